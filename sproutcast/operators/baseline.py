@@ -1,0 +1,103 @@
+"""The baseline: a class-balanced logistic regression on one indicator per attribute value."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sproutcast.operators.columns import cast_labels, require_columns
+from sproutcast.operators.encoders import CATEGORY_KEY, ModeImputer, ValueCounts, look_up_attributes
+from sproutcast.operators.logistic import fit_logistic
+from sproutcast.operators.lookups import LookupTable
+from sproutcast.operators.reshape import constant_rows
+from sproutcast.operators.weights import balanced_weight
+from sproutcast.runtime import files
+from sproutcast.runtime.scratch import checkpoint
+from sproutcast.schema import BASELINE_ATTRIBUTES, DAYS_7
+from sproutcast.sources.outputs import write_table
+
+
+@dataclass(frozen=True)
+class BaselineModel:
+    """A fitted baseline. It scores by lookups and a sum, so it works on streams as well as tables."""
+
+    imputer: ModeImputer
+    coefficients: LookupTable
+    intercept: float
+    n_rows: int
+    positives: int
+
+    @classmethod
+    def fit(
+        cls,
+        sessions: DataFrame,
+        label: str = DAYS_7.label,
+        attributes: Sequence[str] = BASELINE_ATTRIBUTES,
+        allow_one_class: bool = False,
+    ) -> "BaselineModel":
+        """Fill nulls with the commonest value, weigh both classes equally, and fit to convergence.
+
+        Sessions are scanned once: equal ones become one weighted pattern, which leaves the optimum as it is.
+        Sessions of a single class are refused or, with ``allow_one_class``, predict their constant rate.
+        """
+        require_columns(sessions, [*attributes, label], "the training sessions")
+        labelled = cast_labels(sessions, [label])
+        patterns = checkpoint(labelled.groupBy(*attributes, F.col(label).alias("label")).count())
+        classes = dict(patterns.groupBy("label").sum("count").collect())
+        n_rows, positives = sum(classes.values()), classes.get(1, 0)
+        if len(classes) < 2 and not allow_one_class:
+            raise ValueError(f"{label} needs both classes, but {positives} of {n_rows} sessions are positive")
+
+        counts = ValueCounts.of(patterns, attributes, weight="count")
+        imputer = counts.imputer()
+        indicators = LookupTable.build(counts.indicators(imputer), "column_name")
+        if len(classes) < 2:
+            weights = np.zeros(indicators.n_rows)
+            intercept = math.nan if not classes else math.inf if positives else -math.inf
+        else:
+            weight = F.col("count") * balanced_weight(F.col("label"), F.lit(n_rows), F.lit(positives))
+            examples = look_up_attributes(patterns, imputer, indicators, "feature_index").select(
+                "label", weight.alias("weight"), F.array_compact("feature_index").alias("indices")
+            )
+            weights, intercept = fit_logistic(examples, len(imputer.modes), indicators.n_rows)
+
+        solved = pa.table({"feature_index": np.arange(len(weights), dtype=np.int32), "coefficient": weights})
+        coefficients = indicators.rows.join(sessions.sparkSession.createDataFrame(solved), "feature_index")
+        return cls(imputer, LookupTable.build(coefficients, "column_name"), intercept, n_rows, positives)
+
+    def score(self, sessions: DataFrame) -> DataFrame:
+        """Add ``probability``. An attribute value that training never saw contributes nothing."""
+        require_columns(sessions, self.imputer.types, "the sessions")
+        terms = (F.coalesce(F.col("coefficient")[place], F.lit(0.0)) for place in range(len(self.imputer.types)))
+        log_odds = sum(terms, F.lit(self.intercept))
+        scored = look_up_attributes(sessions, self.imputer, self.coefficients, "coefficient")
+        return scored.withColumn("probability", 1 / (1 + F.exp(-log_odds))).drop("coefficient")
+
+    def odds_ratios(self) -> DataFrame:
+        """What each attribute value multiplies the odds by, and one line for the intercept."""
+        table = self.coefficients.rows
+        n_rows = F.lit(self.n_rows).cast("bigint")
+        intercept = {"column_name": "intercept", "category": "", "n_rows": n_rows, "coefficient": self.intercept}
+        lines = table.drop("feature_index").unionByName(constant_rows(table.sparkSession, [intercept]))
+        return lines.select(*CATEGORY_KEY, "n_rows", F.exp("coefficient").alias("odds_ratio"))
+
+    def save(self, folder: str) -> None:
+        """Write the model to a folder. The coefficients come last, and so mark it as complete."""
+        figures = {"intercept": self.intercept, "n_rows": self.n_rows, "positives": self.positives}
+        spark = self.coefficients.rows.sparkSession
+        files.write_json(spark, f"{folder}/baseline.json", {"imputer": asdict(self.imputer), **figures})
+        write_table(self.coefficients.rows, f"{folder}/coefficients")
+
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        return files.is_complete(spark, f"{folder}/coefficients")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "BaselineModel":
+        saved = files.read_json(spark, f"{folder}/baseline.json")
+        coefficients = LookupTable.stored(spark.read.parquet(f"{folder}/coefficients"), "column_name")
+        return cls(ModeImputer(**saved.pop("imputer")), coefficients, **saved)

@@ -1,0 +1,137 @@
+"""Gradient-boosted trees for a rare label, fitted data-parallel by MLlib."""
+
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sproutcast.functions.names import named
+from sproutcast.operators.weights import POSITIVE_WEIGHT, boosted_weight
+from sproutcast.runtime import files
+from sproutcast.runtime.scratch import shared_folder
+from sproutcast.schema import ID
+
+VECTOR = "_features"
+
+# Every tree level is a job over all partitions, so they should be neither tiny nor too large to cache.
+MIN_ROWS_PER_TASK = 20_000
+MAX_ROWS_PER_TASK = 500_000
+
+
+@dataclass(frozen=True)
+class Learner:
+    """The shape of a learner's trees."""
+
+    depth: int
+    min_leaf_rows: int = 1
+    feature_share: float = 0.4
+    positive_weight: float = POSITIVE_WEIGHT
+
+
+LEARNER_A = Learner(depth=4, min_leaf_rows=10)
+LEARNER_B = Learner(depth=5)
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """How long and how fast to boost. Many slow rounds score best; a few fast ones come close."""
+
+    rounds: int = 1500
+    rate: float = 0.01
+
+
+def with_vector(features: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace the named columns by one vector. It carries no metadata, so codes are split as numbers."""
+    values = F.array(*map(named, names)).cast("array<double>")
+    return features.withColumn(VECTOR, array_to_vector(values)).drop(*names)
+
+
+@contextmanager
+def cached_for_fitting(rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+    """Cache rows in an order that depends on their ids alone, so that a seed always grows the same trees."""
+    spark = rows.sparkSession
+    shared_folder(spark)
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    tasks = max(busy, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+    cached = rows.repartition(tasks, ID).sortWithinPartitions(ID).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _weighted(rows: DataFrame, label: str, positive_weight: float) -> DataFrame:
+    weight = boosted_weight(F.col(label), positive_weight)
+    return rows.select(VECTOR, F.col(label).alias("label"), weight.alias("weight"))
+
+
+@dataclass(frozen=True)
+class Trees:
+    """A fitted learner."""
+
+    model: GBTClassificationModel
+
+    def score(self, rows: DataFrame, result: str) -> DataFrame:
+        """Add ``result``, the uncalibrated chance of the positive class."""
+        model = self.model
+        outputs = {model.probabilityCol: result, model.rawPredictionCol: "", model.predictionCol: ""}
+        return model.transform(rows, outputs).withColumn(result, vector_to_array(result)[1])
+
+    def losses(self, rows: DataFrame, label: str, positive_weight: float = POSITIVE_WEIGHT) -> list[float]:
+        """The weighted mean log loss after each boosting round. MLlib reports twice that."""
+        return [loss / 2 for loss in self.model.evaluateEachIteration(_weighted(rows, label, positive_weight))]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.model.write().session(spark).save(path)
+
+
+@dataclass(frozen=True)
+class ConstantRate:
+    """Stands in for a learner whose fitting rows held a single class."""
+
+    rate: float
+
+    def score(self, rows: DataFrame, result: str) -> DataFrame:
+        return rows.withColumn(result, F.lit(self.rate))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        files.write_json(spark, f"{path}/constant.json", self.rate)
+
+
+Scorer = Trees | ConstantRate
+
+
+def load_scorer(spark: SparkSession, path: str) -> Scorer:
+    if files.exists(spark, f"{path}/constant.json"):
+        return ConstantRate(files.read_json(spark, f"{path}/constant.json"))
+    return Trees(GBTClassificationModel.read().session(spark).load(path))
+
+
+def fit_trees(fitting: DataFrame, label: str, learner: Learner, boosting: Boosting, seed: int) -> Trees:
+    """Boost trees for log loss. MLlib cuts their lineage in the shared folder every ten rounds."""
+    estimator = GBTClassifier(
+        featuresCol=VECTOR,
+        weightCol="weight",
+        maxDepth=learner.depth,
+        minInstancesPerNode=learner.min_leaf_rows,
+        featureSubsetStrategy=str(float(learner.feature_share)),
+        maxIter=boosting.rounds,
+        stepSize=boosting.rate,
+        seed=seed,
+    )
+    return Trees(estimator.fit(_weighted(fitting, label, learner.positive_weight)))
+
+
+def fit_scorer(
+    fitting: DataFrame, label: str, positive_rate: float, learner: Learner, boosting: Boosting, seed: int
+) -> Scorer:
+    """``fit_trees``, or the constant rate if the rows' ``positive_rate`` shows that they hold one class."""
+    if positive_rate in (0, 1):
+        return ConstantRate(float(positive_rate))
+    return fit_trees(fitting, label, learner, boosting, seed)

@@ -1,0 +1,193 @@
+"""The cross-validated ensemble: per horizon, fold and seed, two learners are fitted and their scores logged.
+
+Calibration and blending then work on that log, exactly as they do on the log of an outside run.
+"""
+
+import hashlib
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+
+from pyspark.ml.feature import VectorSlicer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sproutcast.functions.probability import Blend
+from sproutcast.operators import blending
+from sproutcast.operators.blending import LEARNERS, Calibrators
+from sproutcast.operators.boosting import (
+    LEARNER_A,
+    LEARNER_B,
+    VECTOR,
+    Boosting,
+    Learner,
+    Scorer,
+    cached_for_fitting,
+    fit_scorer,
+    with_vector,
+)
+from sproutcast.operators.folds import FOLD_SEED, FOLDS, assign_folds, fold_column, split_fold
+from sproutcast.operators.reshape import one_row_each, union_all, unstack
+from sproutcast.runtime.concurrency import concurrently
+from sproutcast.runtime.scratch import stage
+from sproutcast.schema import FARMER_NAME, ID, Horizon
+from sproutcast.sources.stored import BatchLog
+
+
+@dataclass(frozen=True)
+class Settings:
+    """How an ensemble is trained. The defaults are the full recipe: 90 fits of 1,500 trees per horizon."""
+
+    folds: int = FOLDS
+    seeds: tuple[int, ...] = (42, 2024, 888)
+    boosting: Boosting = Boosting()
+    learners: tuple[Learner, Learner] = (LEARNER_A, LEARNER_B)
+    blend: Blend = Blend()
+    fold_seed: int = FOLD_SEED
+    fold_group: str = FARMER_NAME
+    fits_at_once: int = field(default=12, repr=False)
+
+    def __post_init__(self) -> None:
+        if self.folds < 2 or not self.seeds or len(set(self.seeds)) < len(self.seeds):
+            raise ValueError("an ensemble needs at least two folds and one or more distinct seeds")
+
+
+# For trying things out: the same method with six fits of ten trees per horizon.
+QUICK = Settings(folds=3, seeds=(42,), boosting=Boosting(rounds=10, rate=0.2))
+
+
+@dataclass(frozen=True)
+class FoldModels:
+    """The learners that were fitted without one fold, by seed and learner name.
+
+    ``places`` lists the positions in the feature vector that they read; None stands for all.
+    """
+
+    horizon: Horizon
+    fold: int
+    places: list[int] | None
+    scorers: dict[tuple[int, str], Scorer]
+
+    def score(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The score log of ``rows``, from one pass over them."""
+        rows = _narrowed(rows, self.places)
+        for (seed, learner), scorer in self.scorers.items():
+            rows = scorer.score(rows, f"_{learner}_{seed}")
+        repetitions = (
+            {"horizon": self.horizon.days, "fold": self.fold, "random_state": seed}
+            | {f"score_{learner}": F.col(f"_{learner}_{seed}") for learner in LEARNERS}
+            for seed in dict.fromkeys(seed for seed, _ in self.scorers)
+        )
+        return rows.select(ID, one_row_each(repetitions), *keep)
+
+
+@dataclass(frozen=True)
+class CrossValidation:
+    """A finished training run: the score logs of held-out and test sessions, and their calibrators."""
+
+    settings: Settings
+    held_out_log: DataFrame
+    test_log: DataFrame
+    calibrators: Calibrators
+    models: list[FoldModels]
+
+    def out_of_fold(self) -> DataFrame:
+        """Each training session's probability per horizon, from the fold that held it out."""
+        return blending.out_of_fold(self.calibrators.blended(self.held_out_log, self.settings.blend))
+
+    def test_probabilities(self) -> DataFrame:
+        """Each test session's probability per horizon, averaged over the folds."""
+        return blending.average_folds(self.calibrators.blended(self.test_log, self.settings.blend))
+
+
+def cross_validate(
+    features: DataFrame,
+    names: Sequence[str],
+    horizons: Sequence[Horizon],
+    settings: Settings,
+    log_dir: str,
+    hidden: Mapping[Horizon, Sequence[str]] | None = None,
+    keep_models: bool = False,
+) -> CrossValidation:
+    """Train on the ``features`` rows of origin ``train`` and score those of origin ``test``.
+
+    Each finished fold's scores are stored under ``log_dir``, filed by a digest of the features and settings.
+    A rerun on the same input therefore resumes, and one on other input never picks up stale scores.
+    ``hidden`` lists the features that a horizon's learners must not see. ``keep_models`` returns the
+    learners too, which means fitting all of them in this run.
+    """
+    spark = features.sparkSession
+    places = {horizon: _visible_places(names, (hidden or {}).get(horizon)) for horizon in horizons}
+    vectors = stage(with_vector(features, names), "features")
+    test = unstack(vectors, "test").select(ID, VECTOR)
+    train = assign_folds(unstack(vectors, "train"), horizons, settings.folds, settings.fold_seed, settings.fold_group)
+    digest, (n_rows, rates) = concurrently(
+        spark, [partial(_digest, vectors, settings, names, places), partial(_fitting_rates, train, horizons)]
+    )
+    log = BatchLog(spark, f"{log_dir}/run-{digest}")
+
+    def run_fold(train: DataFrame, horizon: Horizon, fold: int, name: str) -> FoldModels | None:
+        fitting, held_out = split_fold(train, horizon, fold)
+        models = _fit_fold(fitting, horizon, fold, places[horizon], rates[horizon.days, fold], settings)
+        held_out = held_out.select(ID, VECTOR, F.col(horizon.label).alias("label"))
+        log.append(name, models.score(union_all([held_out, test]), ["label"]))
+        return models if keep_models else None
+
+    finished = {} if keep_models else log.folders()
+    planned = {f"days{h.tag}_fold{fold}": (h, fold) for h in horizons for fold in range(settings.folds)}
+    pending = [(*unit, name) for name, unit in planned.items() if name not in finished]
+    fitted = []
+    if pending:
+        folds_at_once = math.ceil(settings.fits_at_once / (len(LEARNERS) * len(settings.seeds)))
+        with cached_for_fitting(train, n_rows) as cached:
+            fitted = concurrently(spark, [partial(run_fold, cached, *unit) for unit in pending], folds_at_once)
+
+    scores = log.read()
+    held_out_log = scores.where(F.col("label").isNotNull())
+    test_log = scores.where(F.col("label").isNull()).drop("label")
+    models = fitted if keep_models else []
+    return CrossValidation(settings, held_out_log, test_log, Calibrators.fit(held_out_log), models)
+
+
+def _visible_places(names: Sequence[str], hidden: Sequence[str] | None) -> list[int] | None:
+    return [place for place, name in enumerate(names) if name not in hidden] if hidden else None
+
+
+def _narrowed(rows: DataFrame, places: list[int] | None) -> DataFrame:
+    if places is None:
+        return rows
+    slicer = VectorSlicer(inputCol="_all_features", outputCol=VECTOR, indices=places)
+    return slicer.transform(rows.withColumnRenamed(VECTOR, "_all_features"))
+
+
+def _fit_fold(
+    fitting: DataFrame, horizon: Horizon, fold: int, places: list[int] | None, rate: float, settings: Settings
+) -> FoldModels:
+    fit = partial(fit_scorer, _narrowed(fitting, places), horizon.label, rate)
+    fits = {
+        (seed, name): partial(fit, learner, settings.boosting, seed + fold)
+        for seed in settings.seeds
+        for name, learner in zip(LEARNERS, settings.learners)
+    }
+    scorers = concurrently(fitting.sparkSession, fits.values(), settings.fits_at_once)
+    return FoldModels(horizon, fold, places, dict(zip(fits, scorers)))
+
+
+def _fitting_rates(train: DataFrame, horizons: Sequence[Horizon]) -> tuple[int, dict[tuple[int, int], float]]:
+    """The number of training sessions, and the positive rate of those outside each horizon's each fold."""
+    lines = ({"days": h.days, "fold": F.col(fold_column(h)), "label": F.col(h.label)} for h in horizons)
+    tallies = train.select(one_row_each(lines)).rollup("days", "fold").agg(F.count("*"), F.sum("label")).collect()
+    sizes = {(days, fold): (n_rows, positives) for days, fold, n_rows, positives in tallies}
+    rates = {
+        (days, fold): (sizes[days, None][1] - positives) / (sizes[days, None][0] - n_rows)
+        for (days, fold), (n_rows, positives) in sizes.items()
+        if fold is not None
+    }
+    return sizes[horizons[0].days, None][0], rates
+
+
+def _digest(vectors: DataFrame, *choices: object) -> str:
+    """A short name for the rows, whatever their order, together with the choices made for the run."""
+    content = vectors.agg(F.count("*"), F.bit_xor(F.xxhash64(*vectors.columns))).first()
+    return hashlib.sha256(repr((tuple(content), choices)).encode()).hexdigest()[:16]

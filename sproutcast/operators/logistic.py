@@ -1,0 +1,113 @@
+"""L2-penalised logistic regression on categorical attributes.
+
+The *examples* have a 0/1 ``label``, a ``weight``, and in ``indices`` the indicator that each attribute
+sets. The fit minimises their weighted, summed log loss plus half the squared coefficients; the intercept
+is not penalised.
+"""
+
+import json
+from itertools import combinations
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sproutcast.runtime.scratch import checkpoint
+
+MAX_ITERATIONS = 3000
+
+# Newton steps gather one figure per pair of indicators; up to this many, that matrix stays within 128 MB.
+MAX_NEWTON_INDICATORS = 4095
+
+# MLlib sends the coefficients to every task; up to this many, they stay within 80 MB.
+MAX_INDICATORS = 10_000_000
+
+# Newton's error shrinks quadratically, so a last step this small leaves about twelve correct digits.
+LAST_STEP = 1e-6
+
+
+def fit_logistic(examples: DataFrame, attributes: int, width: int) -> tuple[np.ndarray, float]:
+    """The coefficients of ``width`` indicators, and the intercept."""
+    if width > MAX_INDICATORS:
+        raise ValueError(f"{width} attribute values are more than the {MAX_INDICATORS} that can be fitted")
+    if width > MAX_NEWTON_INDICATORS:
+        return fit_by_gradient(examples, width)
+    return fit_by_margins(examples, attributes, width)
+
+
+def fit_by_gradient(examples: DataFrame, width: int) -> tuple[np.ndarray, float]:
+    """MLlib's L-BFGS. It takes any width, but hundreds of scans to reach four or five digits."""
+    vectors = checkpoint(examples.select("label", "weight", _indicator_vector(F.col("indices"), width)))
+    # MLlib averages the loss, so the penalty is divided by the total weight to match a summed one.
+    penalty = 1 / vectors.agg(F.sum("weight")).first()[0]
+    solver = LogisticRegression(
+        weightCol="weight", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-14
+    )
+    model = solver.fit(vectors)
+    return model.coefficients.toArray(), model.intercept
+
+
+def _indicator_vector(indices: Column, width: int) -> Column:
+    """A sparse MLlib vector of ones. Built through JSON, it never leaves the JVM."""
+    fields = {"type": 0, "size": width, "indices": indices, "values": F.array_repeat(F.lit(1.0), F.size(indices))}
+    vector = F.struct(*(F.lit(content).alias(name) for name, content in fields.items()))
+    layout = StructType().add("features", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector.alias("features"))), layout)["features"].alias("features")
+
+
+def fit_by_margins(examples: DataFrame, attributes: int, width: int) -> tuple[np.ndarray, float]:
+    """Newton steps, which reach the exact minimum in about ten aggregations. A step that overshoots is halved."""
+    examples = checkpoint(examples)
+    penalised = np.r_[np.ones(width), 0.0]
+    solution, step, best = np.zeros(width + 1), np.zeros(width + 1), np.inf
+    for _ in range(MAX_ITERATIONS):
+        trial = solution - step
+        loss, slope, curvature = _margins(examples, attributes, trial)
+        loss += penalised @ trial**2 / 2
+        if loss > best * (1 + 1e-12):
+            step /= 2
+        else:
+            solution, best = trial, loss
+            step = np.linalg.solve(curvature + np.diag(penalised), slope + penalised * solution)
+        if np.abs(step).max() < LAST_STEP:
+            break
+    solution = solution - step
+    return solution[:width], float(solution[width])
+
+
+def _margins(examples: DataFrame, attributes: int, solution: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss at ``solution`` and its two derivatives, with the intercept last.
+
+    With 0/1 features these are plain totals: overall, per attribute value, and per two attribute values.
+    """
+    intercept = len(solution) - 1
+    slots = [f"slot_{place}" for place in range(attributes)]
+    coefficients = F.from_json(F.lit(json.dumps(solution.tolist())), "array<double>")
+    log_odds = " + ".join([f"coefficients[{intercept}]", *(f"coefficients[{slot}]" for slot in slots)])
+    totals = (
+        examples.withColumn("coefficients", coefficients)
+        .selectExpr("*", *(f"indices[{place}] AS {slot}" for place, slot in enumerate(slots)))
+        .selectExpr(*slots, "label", "weight", f"{log_odds} AS z")
+        .selectExpr("*", "1 / (1 + exp(-z)) AS p")
+        .selectExpr(
+            *slots,
+            "weight * (greatest(z, 0) + log1p(exp(-abs(z))) - label * z) AS loss",
+            "weight * (p - label) AS slope",
+            "weight * p * (1 - p) AS curvature",
+        )
+        .groupingSets([list(chosen) for size in range(3) for chosen in combinations(slots, size)], *slots)
+        .agg(*(F.sum(name).alias(name) for name in ("loss", "slope", "curvature")))
+        .withColumn("cell", F.array_compact(F.array(*slots).cast("array<int>")))
+        .selectExpr(*(f"coalesce(get(cell, {side}), {intercept})" for side in (0, 1)), "loss", "slope", "curvature")
+        .toArrow()
+    )
+    first, second, loss, slope, curve = (column.to_numpy() for column in totals.columns)
+    single = second == intercept
+    gradient, curvature = np.zeros(len(solution)), np.zeros((len(solution), len(solution)))
+    gradient[first[single]] = slope[single]
+    curvature[first, second] = curvature[second, first] = curve
+    curvature[first[single], first[single]] = curve[single]
+    return float(loss[first == intercept].sum()), gradient, curvature

@@ -1,0 +1,66 @@
+"""Many-to-one joins against fitted tables whose size is only known once they are built."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sproutcast.runtime.scratch import checkpoint
+
+
+def _bytes_held(table: DataFrame) -> Column:
+    """Aggregate: the table's size in memory, at a word per field and row plus its texts."""
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string")
+    return F.sum(sum(texts, F.lit(8 * (len(table.columns) + 1))))
+
+
+def _broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return F.broadcast(table) if size <= limit else table
+
+
+def sized_for_join(table: DataFrame) -> DataFrame:
+    """Build a table once and mark it for broadcast if it proves smaller than the session's threshold.
+
+    Knowing this before the join is planned spares the large side its shuffle. A larger table is joined by
+    shuffle, where adaptive execution splits the partitions of hot keys.
+    """
+    built = checkpoint(table)
+    return _broadcast_if_small(built, built.agg(_bytes_held(built)).first()[0] or 0)
+
+
+@dataclass(frozen=True)
+class LookupTable:
+    """Several lookups in one table, told apart by a column with a few values, such as ``entity_kind``.
+
+    Each part is measured on its own: at scale, genders are broadcast while farmers are shuffled.
+    """
+
+    rows: DataFrame
+    part_column: str
+    part_sizes: dict[str, int]
+    n_rows: int
+
+    @classmethod
+    def build(cls, rows: DataFrame, part_column: str) -> "LookupTable":
+        """Compute ``rows`` once and measure them."""
+        return cls.stored(checkpoint(rows), part_column)
+
+    @classmethod
+    def stored(cls, rows: DataFrame, part_column: str) -> "LookupTable":
+        """Measure rows that already lie in storage."""
+        parts = rows.groupBy(part_column).agg(_bytes_held(rows), F.count("*")).collect()
+        return cls(rows, part_column, {name: size for name, size, _ in parts}, sum(n for _, _, n in parts))
+
+    def part(self, name: str) -> DataFrame:
+        return self.rows.where(F.col(self.part_column) == name)
+
+    def attach(self, rows: DataFrame, part: str, key: Column, match: str, values: dict[str, str]) -> DataFrame:
+        """Give each row the part's entry whose ``match`` column equals ``key``; nulls if there is none.
+
+        ``values`` maps the new columns' names to columns of the lookup.
+        """
+        picked = (F.col(source).alias(target) for target, source in values.items())
+        entries = self.part(part).select(F.col(match).alias("_match"), *picked)
+        entries = _broadcast_if_small(entries, self.part_sizes.get(part, 0))
+        return rows.join(entries, key == F.col("_match"), "left").drop("_match")

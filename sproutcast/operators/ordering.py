@@ -1,0 +1,68 @@
+"""Exact ranks and running sums over groups of any size.
+
+A window partitioned by the group would sort each group, perhaps a whole horizon, in one task. Here the
+rows are cut into evenly filled slices of the sort order, each slice is summed on its own, and the few
+groups that cross a slice boundary receive the sums of their other slices.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sproutcast.runtime.scratch import checkpoint
+
+_SLICE = "_slice"
+
+
+def running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add two columns per amount: ``NAME`` sums it up to and including the row, ``NAME_total`` over the group.
+
+    ``order`` must tell apart the rows of a group. A null key is a group like any other.
+    """
+    # The checkpoint fixes the sampled slice boundaries, so both readers below see the same slices.
+    sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+
+    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    local |= {f"{name}_total": F.sum(amount).over(whole) for name, amount in amounts.items()}
+
+    # A boundary cuts at most one group, so this table has fewer than two rows per slice.
+    carries = F.broadcast(_sums_of_other_slices(sliced, keys, amounts))
+    same_place = [F.col(key).eqNullSafe(F.col("_carry")[key]) for key in (_SLICE, *keys)]
+    return (
+        sliced.withColumns(local)
+        .join(carries, same_place, "left")
+        .withColumns({name: F.col(name) + F.coalesce(F.col("_carry")[name], F.lit(0)) for name in local})
+        .drop(_SLICE, "_carry")
+    )
+
+
+def _sums_of_other_slices(sliced: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+    """For each slice of a group that spans several: what its earlier slices, and all its others, hold."""
+    group = Window.partitionBy(*keys).orderBy(_SLICE)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carry = F.struct(
+        _SLICE,
+        *keys,
+        *(F.sum(name).over(earlier).alias(name) for name in amounts),
+        *((F.sum(name).over(whole) - F.col(name)).alias(f"{name}_total") for name in amounts),
+    )
+    return (
+        sliced.groupBy(_SLICE, *keys)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(carry.alias("_carry"), F.count("*").over(whole).alias("slices"))
+        .where(F.col("slices") > 1)
+        .select("_carry")
+    )
+
+
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add ``rank_no``, the row's place in its group from 1, and ``group_size``."""
+    ranked = running_sums(rows, keys, order, {"rank_no": F.lit(1)})
+    return ranked.withColumnRenamed("rank_no_total", "group_size")

@@ -1,0 +1,43 @@
+"""Stacking tables and turning columns into rows, so that one job serves many tables or horizons."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sproutcast.schema import ORIGIN
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all tables, matched by column name; a column that a table lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def stack(tables: Mapping[str, DataFrame], tag: str = ORIGIN) -> DataFrame:
+    """All rows of the named tables, led by a ``tag`` column that says which table each came from."""
+    return union_all(table.select(F.lit(name).alias(tag), "*") for name, table in tables.items())
+
+
+def unstack(stacked: DataFrame, name: str, tag: str = ORIGIN) -> DataFrame:
+    """The rows that ``stack`` took from one table."""
+    return stacked.where(F.col(tag) == name).drop(tag)
+
+
+def one_row_each(variants: Iterable[Mapping[str, Any]]) -> Column:
+    """A generator for ``select``: one output row per variant, each a mapping of names to values."""
+    structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in variants)
+    return F.inline(F.array(*structs))
+
+
+def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """A handful of literal rows, built in the JVM."""
+    return spark.range(1, numPartitions=1).select(one_row_each(rows))
+
+
+def with_every(report: DataFrame, key: str, values: Iterable[Any], counts: Sequence[str] = ()) -> DataFrame:
+    """Add the lines that a small report lacks for values of ``key``: 0 in ``counts``, null elsewhere."""
+    expected = constant_rows(report.sparkSession, ({key: value} for value in values))
+    joined = expected.join(report, key, "left")
+    return joined.fillna(0, list(counts)) if counts else joined

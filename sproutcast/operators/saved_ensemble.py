@@ -1,0 +1,109 @@
+"""An ensemble that can be saved, and later score new sessions without the history or any retraining."""
+
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sproutcast.functions.probability import Blend
+from sproutcast.operators.blending import LEARNERS, Calibrators, average_folds
+from sproutcast.operators.boosting import VECTOR, Boosting, Learner, load_scorer, with_vector
+from sproutcast.operators.columns import cast_labels
+from sproutcast.operators.delivery import spread_horizons
+from sproutcast.operators.ensemble import CrossValidation, FoldModels, Settings, cross_validate
+from sproutcast.operators.features import FeatureModel, FeatureSpec
+from sproutcast.operators.lookups import sized_for_join
+from sproutcast.operators.reshape import stack, union_all
+from sproutcast.runtime import files
+from sproutcast.runtime.concurrency import concurrently
+from sproutcast.runtime.scratch import checkpoint, scratch_folder, stage
+from sproutcast.schema import ID, Horizon
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """Everything scoring needs: feature tables, every fold's learners, their calibrators and the settings."""
+
+    settings: Settings
+    features: FeatureModel
+    folds: list[FoldModels]
+    calibrators: Calibrators
+
+    @classmethod
+    def fit(
+        cls,
+        history: DataFrame,
+        train: DataFrame,
+        horizons: Sequence[Horizon],
+        settings: Settings,
+        spec: FeatureSpec = FeatureSpec(),
+    ) -> tuple["Ensemble", CrossValidation]:
+        """The ensemble, and its training run. Vocabulary and codes come from the training sessions alone."""
+        sessions = stack({"train": cast_labels(train, [horizon.label for horizon in horizons])})
+        features = FeatureModel.fit(history, sessions, spec)
+        log_dir = scratch_folder(train.sparkSession, "scores")
+        run = cross_validate(features.transform(sessions), features.names, horizons, settings, log_dir, keep_models=True)
+        return cls(settings, features, run.models, run.calibrators), run
+
+    @property
+    def horizons(self) -> list[Horizon]:
+        return list(dict.fromkeys(fold.horizon for fold in self.folds))
+
+    def score(self, sessions: DataFrame) -> DataFrame:
+        """Each session's id and fold-averaged ``pred_NN`` per horizon. No session affects another's."""
+        vectors = with_vector(self.features.transform(sessions), self.features.names).select(ID, VECTOR)
+        vectors = stage(vectors, "features")
+
+        # Fold by fold, so that a task carries a few learners rather than all of them.
+        def log_of(fold: FoldModels) -> DataFrame:
+            return checkpoint(fold.score(vectors))
+
+        logs = concurrently(sessions.sparkSession, [partial(log_of, fold) for fold in self.folds])
+        averaged = average_folds(self.calibrators.blended(union_all(logs), self.settings.blend))
+        return spread_horizons(averaged, self.horizons)
+
+    def save(self, folder: str) -> None:
+        """Write to a folder that holds no ensemble yet. The description comes last, and marks it as complete."""
+        spark = self.calibrators.pieces.sparkSession
+        writes = [partial(self.features.save, folder), partial(self.calibrators.pieces.write.parquet, f"{folder}/curves")]
+        writes += [
+            partial(scorer.save, spark, _learner_path(folder, fold.horizon, fold.fold, *key))
+            for fold in self.folds
+            for key, scorer in fold.scorers.items()
+        ]
+        concurrently(spark, writes)
+        days = [horizon.days for horizon in self.horizons]
+        files.write_json(spark, f"{folder}/ensemble.json", {"horizons": days, "settings": asdict(self.settings)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Ensemble":
+        saved = files.read_json(spark, f"{folder}/ensemble.json")
+        settings = _settings_from(saved["settings"])
+
+        def load_fold(horizon: Horizon, fold: int) -> FoldModels:
+            keys = [(seed, learner) for seed in settings.seeds for learner in LEARNERS]
+            scorers = {key: load_scorer(spark, _learner_path(folder, horizon, fold, *key)) for key in keys}
+            return FoldModels(horizon, fold, None, scorers)
+
+        loads = [
+            partial(FeatureModel.load, spark, folder),
+            lambda: Calibrators(sized_for_join(spark.read.parquet(f"{folder}/curves"))),
+            *(partial(load_fold, Horizon(days), fold) for days in saved["horizons"] for fold in range(settings.folds)),
+        ]
+        features, calibrators, *folds = concurrently(spark, loads)
+        return cls(settings, features, folds, calibrators)
+
+
+def _learner_path(folder: str, horizon: Horizon, fold: int, seed: int, learner: str) -> str:
+    return f"{folder}/learners/days{horizon.tag}_fold{fold}_seed{seed}_{learner}"
+
+
+def _settings_from(saved: dict) -> Settings:
+    nested = {
+        "seeds": tuple(saved["seeds"]),
+        "boosting": Boosting(**saved["boosting"]),
+        "learners": tuple(Learner(**learner) for learner in saved["learners"]),
+        "blend": Blend(**saved["blend"]),
+    }
+    return Settings(**(saved | nested))

@@ -1,0 +1,22 @@
+"""Reducing the rows of a key to one. Both rules ignore how their input is split and ordered."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def latest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """The whole row that is greatest by ``precedence``, then by the other columns in order, nulls lowest.
+
+    As an aggregate it is applied before the shuffle too, so a key repeated many times costs no more.
+    """
+    compared = [*precedence, *(name for name in rows.columns if name not in (*keys, *precedence))]
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*compared)).alias("_winner"))
+    return winners.select(*keys, "_winner.*").select(*rows.columns)
+
+
+def add_up(tallies: DataFrame, keys: Sequence[str], maxima: Sequence[str] = ()) -> DataFrame:
+    """The sum of every other column, or its largest value for those in ``maxima``."""
+    figures = [name for name in tallies.columns if name not in keys]
+    return tallies.groupBy(*keys).agg(*((F.max if name in maxima else F.sum)(name).alias(name) for name in figures))

@@ -60,7 +60,7 @@ class BaselineModel:
             intercept = math.nan if not classes else math.inf if positives else -math.inf
         else:
             weight = F.col("count") * balanced_weight(F.col("label"), F.lit(n_rows), F.lit(positives))
-            examples = look_up_attributes(patterns, imputer, indicators, "feature_index").select(
+            examples = look_up_attributes(patterns, imputer, indicators, "feature_index", attributes).select(
                 "label", weight.alias("weight"), F.array_compact("feature_index").alias("indices")
             )
             weights, intercept = fit_logistic(examples, len(imputer.modes), indicators.n_rows)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sproutcast.functions.probability import SCORE_FLOOR, Blend, clip
 from sproutcast.operators import isotonic
-from sproutcast.operators.lookups import sized_for_join
+from sproutcast.operators.lookups import LookupTable
 from sproutcast.operators.metrics import ranking_metrics, tie_shares
 from sproutcast.operators.reshape import one_row_each, stack
 from sproutcast.schema import HORIZONS, ID, Horizon
@@ -34,7 +34,7 @@ def logged_label(horizons: Sequence[Horizon] = HORIZONS) -> Column:
     return F.coalesce(*(F.when(F.col("horizon") == h.days, F.col(h.label)) for h in horizons))
 
 
-def with_labels(log: DataFrame, sessions: DataFrame, horizons: Sequence[Horizon] = HORIZONS) -> DataFrame:
+def labelled_log(log: DataFrame, sessions: DataFrame, horizons: Sequence[Horizon] = HORIZONS) -> DataFrame:
     """Add each logged session's ``label`` for the row's horizon. Ids without a session are left out."""
     labels = sessions.select(ID, *(horizon.label for horizon in horizons))
     return log.join(labels, ID).select(*log.columns, logged_label(horizons).alias("label"))
@@ -50,7 +50,7 @@ def by_learner(held_out: DataFrame) -> DataFrame:
 class Calibrators:
     """One isotonic curve per horizon, fold, repetition and learner."""
 
-    pieces: DataFrame
+    pieces: LookupTable
 
     @classmethod
     def fit(cls, held_out: DataFrame) -> "Calibrators":
@@ -73,15 +73,14 @@ class Calibrators:
 
     @classmethod
     def _from_steps(cls, steps: DataFrame) -> "Calibrators":
-        return cls(sized_for_join(isotonic.curve_pieces(steps, CALIBRATOR_KEY)))
+        return cls(LookupTable.build(isotonic.curve_pieces(steps, CALIBRATOR_KEY)))
 
     def apply(self, log: DataFrame) -> DataFrame:
         """Add the clipped ``calibrated_a`` and ``calibrated_b``; null where a row has no curve."""
-        for learner in LEARNERS:
-            curves, result = self.pieces.where(F.col("learner") == learner), f"calibrated_{learner}"
-            log = isotonic.apply_curves(log, curves, FIT_KEY, f"score_{learner}", result)
-            log = log.withColumn(result, clip(F.col(result)))
-        return log
+        fit = {key: F.col(key) for key in FIT_KEY}
+        results = {f"calibrated_{name}": (f"score_{name}", fit | {"learner": F.lit(name)}) for name in LEARNERS}
+        calibrated = isotonic.apply_curves(log, self.pieces, results)
+        return calibrated.withColumns({result: clip(F.col(result)) for result in results})
 
     def blended(self, log: DataFrame, blend: Blend = Blend()) -> DataFrame:
         """``apply``, and the ``blend`` of the two calibrated scores."""
@@ -91,15 +90,20 @@ class Calibrators:
 def fitted_points(held_out: DataFrame) -> DataFrame:
     """Every distinct score of every calibrator, with its counts and its unclipped ``fitted`` value."""
     points = isotonic.score_points(by_learner(held_out), CALIBRATOR_KEY)
-    return isotonic.apply_curves(points, Calibrators.from_points(points).pieces, CALIBRATOR_KEY, "score", "fitted")
+    results = {"fitted": ("score", {key: F.col(key) for key in CALIBRATOR_KEY})}
+    return isotonic.apply_curves(points, Calibrators.from_points(points).pieces, results, spread_by=["score"])
+
+
+def clip_scores(log: DataFrame) -> DataFrame:
+    """Keep both learners' scores just above 0."""
+    return log.withColumns({f"score_{learner}": clip(F.col(f"score_{learner}")) for learner in LEARNERS})
 
 
 def uncalibrated_blends(log: DataFrame, blend: Blend = Blend()) -> DataFrame:
-    """Add the ``arithmetic``, ``geometric`` and ``hybrid`` blends of the clipped scores as they were logged."""
-    a, b = F.col("_a"), F.col("_b")
+    """Clip the scores as they were logged, and add their ``arithmetic``, ``geometric`` and ``hybrid`` blends."""
+    a, b = F.col("score_a"), F.col("score_b")
     blends = {"arithmetic": blend.arithmetic(a, b), "geometric": blend.geometric(a, b), "hybrid": blend.hybrid(a, b)}
-    clipped = log.withColumns({f"_{learner}": clip(F.col(f"score_{learner}")) for learner in LEARNERS})
-    return clipped.withColumns(blends).drop("_a", "_b")
+    return clip_scores(log).withColumns(blends)
 
 
 def average_seeds(blended: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutcast.functions.dates import FIELD_DATE_FORMATS, parse_utc
-from sproutcast.functions.names import named
+from sproutcast.functions.names import named, quoted
 from sproutcast.schema import FARMER_NAME, HINDSIGHT_COLUMNS, ID, LABELS, TOPIC_COLUMNS
 
 # What a missing number becomes in the feature table: far below any real value, so trees can split it off.
@@ -59,6 +59,10 @@ class RoleRules:
         """The columns that have one of the given roles, in table order."""
         return [name for name, role in self.roles(sessions).items() if role in roles]
 
+    def select(self, sessions: DataFrame, *roles: str) -> DataFrame:
+        """The sessions with only those ``columns``."""
+        return sessions.select(*map(quoted, self.columns(sessions, *roles)))
+
     def _attribute_role(self, name: str, kind: str) -> str:
         leaks = name in self.hindsight or any(word in name.lower() for word in CALENDAR_WORDS)
         if name in TOPIC_COLUMNS or (leaks and name not in self.keep):
@@ -66,10 +70,14 @@ class RoleRules:
         return "categorical" if kind == "string" else "numeric"
 
 
+def date_columns(sessions: DataFrame) -> list[str]:
+    """The text columns whose name ends in ``date``."""
+    return [name for name, kind in sessions.dtypes if kind == "string" and name.endswith("date")]
+
+
 def parse_date_columns(sessions: DataFrame, formats: Sequence[str] = FIELD_DATE_FORMATS) -> DataFrame:
-    """Turn every text column whose name ends in ``date`` into a UTC timestamp; bad values become null."""
-    dated = [name for name, kind in sessions.dtypes if kind == "string" and name.endswith("date")]
-    return sessions.withColumns({name: parse_utc(named(name), formats) for name in dated})
+    """Turn the ``date_columns`` into UTC timestamps; bad values become null."""
+    return sessions.withColumns({name: parse_utc(named(name), formats) for name in date_columns(sessions)})
 
 
 def cast_labels(sessions: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutcast.functions.names import named
-from sproutcast.operators.lookups import LookupTable
+from sproutcast.operators.lookups import Lookup, LookupTable, look_up
 from sproutcast.operators.ordering import with_rank
 from sproutcast.runtime.scratch import checkpoint
+from sproutcast.schema import ID
 
 CATEGORY_KEY = ("column_name", "category")
 
@@ -38,13 +39,21 @@ def category_codes(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.select(*CATEGORY_KEY, (F.col("rank_no") - 1).cast("int").alias("code"), "n_rows")
 
 
-def apply_codes(table: DataFrame, codes: LookupTable, columns: Sequence[str]) -> DataFrame:
-    """Replace each column by its code from ``category_codes``; null for a category that has none."""
+def apply_codes(
+    table: DataFrame, codes: LookupTable, columns: Sequence[str], alongside: Sequence[Lookup] = ()
+) -> DataFrame:
+    """Replace each column by its code from ``category_codes``; null for a category that has none.
+
+    The lookups in ``alongside`` still see the categories as text, and share the one scan for hot keys.
+    """
     slots = {name: f"_code_{number}" for number, name in enumerate(columns)}
-    for name, slot in slots.items():
-        category = F.coalesce(named(name).cast("string"), F.lit(MISSING_CATEGORY))
-        table = codes.attach(table, name, category, "category", {slot: "code"})
-    return table.withColumns({name: F.col(slot) for name, slot in slots.items()}).drop(*slots.values())
+    missing = F.lit(MISSING_CATEGORY)
+    lookups = [
+        codes.lookup({"category": F.coalesce(named(name).cast("string"), missing)}, {slot: "code"}, name)
+        for name, slot in slots.items()
+    ]
+    coded = look_up(table, [*alongside, *lookups]).drop(*slots)
+    return coded.withColumnsRenamed({slot: name for name, slot in slots.items()})
 
 
 @dataclass(frozen=True)
@@ -106,15 +115,19 @@ class ValueCounts:
         return [F.when(is_number, F.col("category").try_cast("double")), F.col("category")]
 
 
-def look_up_attributes(table: DataFrame, imputer: ModeImputer, entries: LookupTable, value: str) -> DataFrame:
+def look_up_attributes(
+    table: DataFrame, imputer: ModeImputer, entries: LookupTable, value: str, spread_by: Sequence[str] = (ID,)
+) -> DataFrame:
     """Add an array, named like the lookup's ``value`` column, with that value for each filled attribute.
 
     An attribute value that the lookup does not know gives a null element.
     """
     slots = {name: f"_entry_{number}" for number, name in enumerate(imputer.types)}
-    for name, slot in slots.items():
-        table = entries.attach(table, name, imputer.filled(name).cast("string"), "category", {slot: value})
-    return table.withColumn(value, F.array(*slots.values())).drop(*slots.values())
+    lookups = [
+        entries.lookup({"category": imputer.filled(name).cast("string")}, {slot: value}, name)
+        for name, slot in slots.items()
+    ]
+    return look_up(table, lookups, spread_by).withColumn(value, F.array(*slots.values())).drop(*slots.values())
 
 
 def one_hot(table: DataFrame, imputer: ModeImputer, indicators: LookupTable, keep: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ import hashlib
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame
@@ -30,7 +30,7 @@ from sproutcast.operators.boosting import (
 from sproutcast.operators.folds import FOLD_SEED, FOLDS, assign_folds, fold_column, split_fold
 from sproutcast.operators.reshape import one_row_each, union_all, unstack
 from sproutcast.runtime.concurrency import concurrently
-from sproutcast.runtime.scratch import stage
+from sproutcast.runtime.scratch import checkpoint, stage
 from sproutcast.schema import FARMER_NAME, ID, Horizon
 from sproutcast.sources.stored import BatchLog
 
@@ -92,9 +92,10 @@ class CrossValidation:
     calibrators: Calibrators
     models: list[FoldModels]
 
+    @cached_property
     def out_of_fold(self) -> DataFrame:
         """Each training session's probability per horizon, from the fold that held it out."""
-        return blending.out_of_fold(self.calibrators.blended(self.held_out_log, self.settings.blend))
+        return checkpoint(blending.out_of_fold(self.calibrators.blended(self.held_out_log, self.settings.blend)))
 
     def test_probabilities(self) -> DataFrame:
         """Each test session's probability per horizon, averaged over the folds."""

@@ -105,9 +105,10 @@ class FeatureModel:
 
         numeric = [name for name in layout.attributes if name not in layout.categorical]
         rows = sessions.withColumns({name: named(name).cast("double") for name in numeric})
-        rows = self.records.attach(rows)
         if self.codes:
-            rows = apply_codes(rows, self.codes, layout.categorical)
+            rows = self.records.fall_back(apply_codes(rows, self.codes, layout.categorical, self.records.lookups()))
+        else:
+            rows = self.records.attach(rows)
         rows = fill_missing(rows, [*layout.attributes, *self.records.columns.names])
 
         # The wide text block comes last, so that no join has to carry it.

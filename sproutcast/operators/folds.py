@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sproutcast.functions.dates import usable_day
 from sproutcast.operators.blending import logged_label
-from sproutcast.operators.lookups import sized_for_join
+from sproutcast.operators.lookups import LookupTable, look_up
 from sproutcast.operators.ordering import with_rank
 from sproutcast.operators.reshape import one_row_each
 from sproutcast.runtime.scratch import checkpoint
@@ -68,8 +68,9 @@ def assign_folds(
         )
     )
     per_horizon = (F.max(F.when(F.col("horizon") == h.days, F.col("fold"))).alias(fold_column(h)) for h in horizons)
-    assigned = sized_for_join(dealt.join(seating, seats).groupBy("_group").agg(*per_horizon))
-    return sessions.join(assigned, F.col(group).eqNullSafe(F.col("_group")), "left").drop("_group")
+    assigned = LookupTable.build(dealt.join(seating, seats).groupBy("_group").agg(*per_horizon))
+    columns = {fold_column(horizon): fold_column(horizon) for horizon in horizons}
+    return look_up(sessions, [assigned.lookup({"_group": F.col(group)}, columns)])
 
 
 def _deal(groups: DataFrame, folds: int, seed: int) -> DataFrame:

@@ -6,12 +6,14 @@ history row that is repeated counts every time.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutcast.functions.dates import usable_day
-from sproutcast.operators.lookups import LookupTable
+from sproutcast.operators.columns import require_columns
+from sproutcast.operators.lookups import Lookup, LookupTable, look_up
 from sproutcast.operators.reshape import constant_rows, one_row_each, stack, union_all, with_every
 from sproutcast.schema import ENTITIES, FARMER, HORIZONS, ID, ORIGIN, TRAINING_DAY, Entity, Horizon
 
@@ -21,11 +23,19 @@ ENTITY_KEY = ("entity_kind", "entity")
 EVERYONE = Entity("all", "_everyone")
 
 
+def _name(entity: Entity) -> Column:
+    return F.col(entity.column).cast("string")
+
+
 def by_entity(sessions: DataFrame, entities: Sequence[Entity], keep: Sequence[str] = ()) -> DataFrame:
     """One row per session and entity: the ``keep`` columns, ``entity_kind`` and the name in ``entity``."""
     sessions = sessions.withColumn(EVERYONE.column, F.lit(EVERYONE.kind))
-    names = [F.col(entity.column).cast("string").alias(entity.kind) for entity in entities]
-    return sessions.unpivot(list(keep), names, *ENTITY_KEY)
+    return sessions.unpivot(list(keep), [_name(entity).alias(entity.kind) for entity in entities], *ENTITY_KEY)
+
+
+def mean_labels(horizons: Sequence[Horizon] = HORIZONS) -> list[Column]:
+    """Aggregates: the adoption rate per horizon, over the rows that are labelled for it."""
+    return [F.avg(horizon.label).alias(horizon.rate) for horizon in horizons]
 
 
 def label_tallies(horizons: Sequence[Horizon] = HORIZONS) -> list[Column]:
@@ -108,31 +118,43 @@ class TrackRecords:
         rates = entity_rates(history, columns.entities, columns.horizons)
         return cls(LookupTable.build(rates, "entity_kind"), columns)
 
-    def look_up(self, sessions: DataFrame) -> DataFrame:
-        """Add the history features, leaving them null where an entity has no record."""
-        for entity in self.columns.entities:
-            name = F.col(entity.column).cast("string")
-            sessions = self.rates.attach(sessions, entity.kind, name, "entity", self.columns.sources(entity))
-        return sessions
+    def lookups(self) -> list[Lookup]:
+        """The joins that add the history features, leaving them null where an entity has no record."""
+        return [
+            self.rates.lookup({"entity": _name(entity)}, self.columns.sources(entity), entity.kind)
+            for entity in self.columns.entities
+        ]
 
     def fall_back(self, sessions: DataFrame) -> DataFrame:
-        """Fill what ``look_up`` left null from the overall rates."""
-        overall = self.rates.part(EVERYONE.kind).collect()[0]
-        rates = {horizon: F.lit(overall[horizon.rate]) for horizon in self.columns.horizons}
-        return self.columns.fall_back(sessions, rates)
+        """Fill what the ``lookups`` left null from the overall rates."""
+        return self.columns.fall_back(sessions, self._overall_rates)
 
     def attach(self, sessions: DataFrame) -> DataFrame:
         """Add the history features; no session is lost or repeated."""
-        return self.fall_back(self.look_up(sessions))
+        return self.fall_back(look_up(sessions, self.lookups()))
+
+    def stand_ins(self, sessions: DataFrame) -> DataFrame:
+        """One row per session and rate ``feature`` for which there is no record, with the overall ``rate``."""
+        features = (
+            {"feature": entity.rate(horizon), "own_rate": F.col(entity.rate(horizon)), "rate": overall}
+            for entity in self.columns.entities
+            for horizon, overall in self._overall_rates.items()
+        )
+        rates = look_up(sessions, self.lookups()).select(ID, one_row_each(features))
+        return rates.where(F.isnull("own_rate")).drop("own_rate")
+
+    @cached_property
+    def _overall_rates(self) -> dict[Horizon, Column]:
+        (overall,) = self.rates.part(EVERYONE.kind).collect()
+        return {horizon: F.lit(overall[horizon.rate]).cast("double") for horizon in self.columns.horizons}
 
 
 def flag_cold_starts(sessions: DataFrame, history: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    """Add ``cold_KIND`` per entity: whether the session's name is null or absent from the history."""
-    names = LookupTable.build(by_entity(history, entities).distinct().withColumn("cold", F.lit(False)), "entity_kind")
-    flags = {f"cold_{entity.kind}": entity for entity in entities}
-    for flag, entity in flags.items():
-        sessions = names.attach(sessions, entity.kind, F.col(entity.column).cast("string"), "entity", {flag: "cold"})
-    return sessions.fillna(True, list(flags))
+    """Add each entity's ``cold`` flag: whether the session's name is null or absent from the history."""
+    known = by_entity(history, entities).dropna().distinct().withColumn("cold", F.lit(False))
+    names = LookupTable.build(known, "entity_kind")
+    lookups = [names.lookup({"entity": _name(entity)}, {entity.cold: "cold"}, entity.kind) for entity in entities]
+    return look_up(sessions, lookups).fillna(True, [entity.cold for entity in entities])
 
 
 def attach_known_history(
@@ -148,16 +170,11 @@ def attach_known_history(
     day = F.unix_date(usable_day(F.col(TRAINING_DAY)))
     sessions = sessions.withColumns({"_day": day, EVERYONE.column: F.lit(EVERYONE.kind)})
     known = _rates_known_by_day(sessions, history.withColumn("_day", day), entities, columns.horizons)
-    lookup = LookupTable.build(known, "entity_kind")
-    for entity in entities:
-        key = _day_and_name(F.col(entity.column).cast("string"))
-        sessions = lookup.attach(sessions, entity.kind, key, "day_and_name", columns.sources(entity))
+    rates = LookupTable.build(known, "entity_kind")
+    lookups = [rates.lookup({"entity": _name(e), "_day": F.col("_day")}, columns.sources(e), e.kind) for e in entities]
     overall = {horizon: F.col(EVERYONE.rate(horizon)) for horizon in columns.horizons}
-    return columns.fall_back(sessions, overall).drop("_day", EVERYONE.column, *columns.sources(EVERYONE))
-
-
-def _day_and_name(name: Column) -> Column:
-    return F.concat(F.col("_day").cast("string"), F.lit(":"), name)
+    filled = columns.fall_back(look_up(sessions, lookups), overall)
+    return filled.drop("_day", EVERYONE.column, *columns.sources(EVERYONE))
 
 
 def _rates_known_by_day(
@@ -181,8 +198,7 @@ def _rates_known_by_day(
     return (
         days.withColumns({tally: known(tally, wait) for tally, wait in {"prior_count": 0, **waits}.items()})
         .where("asked")
-        .withColumn("day_and_name", _day_and_name(F.col("entity")))
-        .select("entity_kind", "day_and_name", "prior_count", *tallied_rates(horizons))
+        .select(*ENTITY_KEY, "_day", "prior_count", *tallied_rates(horizons))
     )
 
 

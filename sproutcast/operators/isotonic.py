@@ -10,7 +10,7 @@ a few dozen. MLlib's ``IsotonicRegression`` gives the same fit but needs its own
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sproutcast.functions.names import quoted
+from sproutcast.operators.lookups import LookupTable, look_up
 from sproutcast.operators.reshape import one_row_each
+from sproutcast.schema import ID
 
 # The pooling helpers travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -99,9 +102,9 @@ def fit_steps_without_each_fold(outcomes: DataFrame, keys: Sequence[str], folds:
     return _join_stretches(pooled, fold_keys)
 
 
-def _cell(score: Column) -> Column:
+def _cell(score: str) -> Column:
     """A rising function of the score that is finest near 0, where the scores of rare events crowd."""
-    return F.floor(F.sqrt(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))) * SCORE_CELLS).cast("int")
+    return F.expr(f"int(sqrt(least(greatest({score}, 0), 1)) * {SCORE_CELLS})")
 
 
 def curve_pieces(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -128,22 +131,26 @@ def curve_pieces(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         linked.select(*keys, one_row_each([flat, ramp]))
         .where(F.col("start") < F.col("stop"))
-        .withColumn("cell", F.explode(F.sequence(_cell(F.col("start")), _cell(F.col("stop")))))
+        .withColumn("cell", F.explode(F.sequence(_cell("start"), _cell("stop"))))
     )
 
 
-def apply_curves(rows: DataFrame, pieces: DataFrame, keys: Sequence[str], score: str, result: str) -> DataFrame:
-    """Add ``result``: the finite ``score`` passed through its group's curve; null if either is missing."""
-    piece = {name: F.col(f"_piece_{name}") for name in pieces.columns}
-    pieces = pieces.toDF(*(f"_piece_{name}" for name in pieces.columns))
-    value = F.col(score)
-    holds_score = [
-        *(F.col(key).eqNullSafe(piece[key]) for key in keys),
-        _cell(value) == piece["cell"],
-        value >= piece["start"],
-        value < piece["stop"],
-    ]
-    rise = piece["at_stop"] - piece["at_start"]
-    on_ramp = piece["at_start"] + rise * ((value - piece["start"]) / (piece["stop"] - piece["start"]))
-    calibrated = F.when(rise == 0, piece["at_start"]).otherwise(F.least(on_ramp, piece["at_stop"]))
-    return rows.join(pieces, holds_score, "left").select(*rows.columns, calibrated.alias(result))
+def apply_curves(
+    rows: DataFrame,
+    pieces: LookupTable,
+    results: Mapping[str, tuple[str, Mapping[str, Column]]],
+    spread_by: Sequence[str] = (ID,),
+) -> DataFrame:
+    """Add each of the ``results``: a finite score passed through its group's curve; null if either is missing.
+
+    A result is given as its score column and the expressions that name its group among the ``curve_pieces``.
+    """
+    lookups, calibrated = [], []
+    for result, (score, group) in results.items():
+        piece = {f"_{result}_{name}": name for name in ("start", "stop", "at_start", "at_stop")}
+        start, stop, at_start, at_stop = piece
+        holds_score = F.expr(f"{start} <= {score} AND {score} < {stop}")
+        lookups.append(pieces.lookup({**group, "cell": _cell(score)}, piece, condition=holds_score))
+        on_ramp = f"{at_start} + ({at_stop} - {at_start}) * (({score} - {start}) / ({stop} - {start}))"
+        calibrated.append(f"if({at_start} = {at_stop}, {at_start}, least({on_ramp}, {at_stop})) AS {result}")
+    return look_up(rows, lookups, spread_by).selectExpr(*map(quoted, rows.columns), *calibrated)

@@ -1,66 +1,135 @@
-"""Many-to-one joins against fitted tables whose size is only known once they are built."""
+"""Many-to-one joins against fitted tables whose size is only known once they are built.
 
+A table that proves small is broadcast. A larger one is joined by shuffle, and the keys that hold an outsize
+share of the rows, such as a placeholder name or null, are salted over all tasks.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sproutcast.functions.names import quoted
 from sproutcast.runtime.scratch import checkpoint
+from sproutcast.schema import ID
+
+# At most this many keys of a join are salted. Any other key holds less than a thousandth of the rows.
+MAX_HOT_KEYS = 1000
 
 
-def _bytes_held(table: DataFrame) -> Column:
-    """Aggregate: the table's size in memory, at a word per field and row plus its texts."""
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string")
-    return F.sum(sum(texts, F.lit(8 * (len(table.columns) + 1))))
+def bytes_held(table: DataFrame) -> Column:
+    """Aggregate: the table's size in memory, at a word per row, field and array element, plus its texts."""
+    sizes = [str(8 * (len(table.columns) + 1))]
+    for name, kind in table.dtypes:
+        if kind == "string" or kind.startswith("array"):
+            sizes.append(f"coalesce(octet_length(string({quoted(name)})), 0)")
+        if kind.startswith("array"):
+            sizes.append(f"8 * coalesce(array_size({quoted(name)}), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
-def _broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return F.broadcast(table) if size <= limit else table
+def _fits_broadcast(spark: SparkSession, size: int) -> bool:
+    return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def sized_for_join(table: DataFrame) -> DataFrame:
-    """Build a table once and mark it for broadcast if it proves smaller than the session's threshold.
+    """Build a table once, and mark it for broadcast if it proves smaller than the session's threshold."""
+    built = checkpoint(table)
+    size = built.agg(bytes_held(built)).first()[0]
+    return F.broadcast(built) if _fits_broadcast(table.sparkSession, size) else built
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """One join: a row receives the ``values`` of the single entry that matches it, or else nulls.
 
-    Knowing this before the join is planned spares the large side its shuffle. A larger table is joined by
-    shuffle, where adaptive execution splits the partitions of hot keys.
+    ``keys`` maps entry columns to the row expressions of the same type that they must equal; null equals null.
+    ``values`` maps the new columns' names to entry columns. Where entries share their keys, a ``condition`` on
+    the new columns picks one. ``size`` is the entries' measured size in bytes.
     """
-    built = checkpoint(table)
-    return _broadcast_if_small(built, built.agg(_bytes_held(built)).first()[0] or 0)
+
+    entries: DataFrame
+    size: int
+    keys: Mapping[str, Column]
+    values: Mapping[str, str]
+    condition: Column | None = None
 
 
 @dataclass(frozen=True)
 class LookupTable:
-    """Several lookups in one table, told apart by a column with a few values, such as ``entity_kind``.
+    """A computed and measured table of entries.
 
+    It may hold several lookups, told apart by a ``part_column`` with a few values, such as ``entity_kind``.
     Each part is measured on its own: at scale, genders are broadcast while farmers are shuffled.
     """
 
     rows: DataFrame
-    part_column: str
-    part_sizes: dict[str, int]
+    part_column: str | None
+    sizes: dict[str | None, int]
     n_rows: int
 
     @classmethod
-    def build(cls, rows: DataFrame, part_column: str) -> "LookupTable":
+    def build(cls, rows: DataFrame, part_column: str | None = None) -> "LookupTable":
         """Compute ``rows`` once and measure them."""
         return cls.stored(checkpoint(rows), part_column)
 
     @classmethod
-    def stored(cls, rows: DataFrame, part_column: str) -> "LookupTable":
+    def stored(cls, rows: DataFrame, part_column: str | None = None) -> "LookupTable":
         """Measure rows that already lie in storage."""
-        parts = rows.groupBy(part_column).agg(_bytes_held(rows), F.count("*")).collect()
-        return cls(rows, part_column, {name: size for name, size, _ in parts}, sum(n for _, _, n in parts))
+        parts = rows.groupBy(part_column or F.lit(None)).agg(bytes_held(rows), F.count("*")).collect()
+        return cls(rows, part_column, {part: size for part, size, _ in parts}, sum(n for _, _, n in parts))
+
+    def part(self, name: str | None) -> DataFrame:
+        return self.rows.where(F.col(self.part_column) == name) if self.part_column else self.rows
 
-    def part(self, name: str) -> DataFrame:
-        return self.rows.where(F.col(self.part_column) == name)
+    def lookup(
+        self,
+        keys: Mapping[str, Column],
+        values: Mapping[str, str],
+        part: str | None = None,
+        condition: Column | None = None,
+    ) -> Lookup:
+        return Lookup(self.part(part), self.sizes.get(part, 0), keys, values, condition)
 
-    def attach(self, rows: DataFrame, part: str, key: Column, match: str, values: dict[str, str]) -> DataFrame:
-        """Give each row the part's entry whose ``match`` column equals ``key``; nulls if there is none.
 
-        ``values`` maps the new columns' names to columns of the lookup.
-        """
-        picked = (F.col(source).alias(target) for target, source in values.items())
-        entries = self.part(part).select(F.col(match).alias("_match"), *picked)
-        entries = _broadcast_if_small(entries, self.part_sizes.get(part, 0))
-        return rows.join(entries, key == F.col("_match"), "left").drop("_match")
+def look_up(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str] = (ID,)) -> DataFrame:
+    """Add the values of all lookups; no row is lost or repeated.
+
+    The rows of a hot key are spread by a hash of their ``spread_by`` columns, so a retried task repeats itself.
+    """
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    large = {number: lookup for number, lookup in enumerate(lookups) if not _fits_broadcast(spark, lookup.size)}
+    hot_keys = dict(zip(large, _hot_keys(rows, list(large.values()), tasks)))
+
+    for number, lookup in enumerate(lookups):
+        wanted = {f"_key_{place}": key for place, key in enumerate(lookup.keys.values())}
+        sources = dict(zip(wanted, lookup.keys)) | dict(lookup.values)
+        entries = lookup.entries.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in sources.items()))
+        if number not in large:
+            entries = F.broadcast(entries)
+        elif hot := hot_keys[number]:
+            last_salt = F.when(F.xxhash64(*wanted).isin(hot), tasks - 1).otherwise(0)
+            entries = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+            salt = F.pmod(F.xxhash64(*map(quoted, spread_by)), F.lit(tasks)).cast("int")
+            wanted["_salt"] = F.when(F.xxhash64(*wanted.values()).isin(hot), salt).otherwise(0)
+        matches = [F.equal_null(key, name) for name, key in wanted.items()]
+        if lookup.condition is not None:
+            matches.append(lookup.condition)
+        rows = rows.join(entries, matches, "left").drop(*wanted)
+    return rows
+
+
+def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup], tasks: int) -> list[list[int]]:
+    """Per lookup, the hashes of the keys that alone would fill half a task, sketched in one scan.
+
+    A stream cannot be scanned ahead. Its batches are bounded, and adaptive execution splits their skew.
+    """
+    if rows.isStreaming or not lookups:
+        return [[] for _ in lookups]
+    commonest = (
+        F.call_function("approx_top_k", F.xxhash64(*lookup.keys.values()), F.lit(MAX_HOT_KEYS)) for lookup in lookups
+    )
+    n_rows, *sketches = rows.agg(F.count("*"), *commonest).first()
+    return [[key for key, count in sketch if count > n_rows / tasks / 2] for sketch in sketches]

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from sproutcast.functions.probability import DECISION_THRESHOLD, hard_label, present, summed_loss
 from sproutcast.operators.ordering import running_sums, with_rank
-from sproutcast.operators.reshape import one_row_each
+from sproutcast.operators.reshape import one_row_each, with_every
 from sproutcast.schema import HORIZONS, ID, Horizon
 
 TOP_PERCENTS = (5, 10, 20)
+BY_HORIZON = ("horizon",)
 
 
 def scores_by_horizon(
@@ -34,6 +35,13 @@ def scores_by_horizon(
     return scored.select(ID, *keep, one_row_each(variants)).where(present(F.col("score")).isNotNull())
 
 
+def with_every_horizon(
+    report: DataFrame, counts: Sequence[str] = (), horizons: Sequence[Horizon] = HORIZONS
+) -> DataFrame:
+    """Give a horizon without any outcome its line too: 0 in ``counts``, null elsewhere."""
+    return with_every(report, "horizon", [horizon.days for horizon in horizons], counts)
+
+
 def class_counts() -> list[Column]:
     """Aggregates: the outcomes labelled 1 and 0."""
     return [F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")]

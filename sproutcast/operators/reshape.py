@@ -26,9 +26,16 @@ def unstack(stacked: DataFrame, name: str, tag: str = ORIGIN) -> DataFrame:
 
 
 def one_row_each(variants: Iterable[Mapping[str, Any]]) -> Column:
-    """A generator for ``select``: one output row per variant, each a mapping of names to values."""
-    structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in variants)
-    return F.inline(F.array(*structs))
+    """A generator for ``select``: one output row per variant, each a mapping of the same names to values."""
+    variants = list(variants)
+    names = {name: F.lit(name) for name in variants[0]}
+    fields = ([part for name in names for part in (names[name], F.lit(row[name]))] for row in variants)
+    return F.inline(F.array(*(F.named_struct(*row) for row in fields)))
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a one-row generator, which keeps a later filter on it from repeating the work behind it."""
+    return F.explode(F.array(value))
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> DataFrame:

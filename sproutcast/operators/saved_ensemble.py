@@ -13,7 +13,7 @@ from sproutcast.operators.columns import cast_labels
 from sproutcast.operators.delivery import spread_horizons
 from sproutcast.operators.ensemble import CrossValidation, FoldModels, Settings, cross_validate
 from sproutcast.operators.features import FeatureModel, FeatureSpec
-from sproutcast.operators.lookups import sized_for_join
+from sproutcast.operators.lookups import LookupTable
 from sproutcast.operators.reshape import stack, union_all
 from sproutcast.runtime import files
 from sproutcast.runtime.concurrency import concurrently
@@ -42,8 +42,8 @@ class Ensemble:
         """The ensemble, and its training run. Vocabulary and codes come from the training sessions alone."""
         sessions = stack({"train": cast_labels(train, [horizon.label for horizon in horizons])})
         features = FeatureModel.fit(history, sessions, spec)
-        log_dir = scratch_folder(train.sparkSession, "scores")
-        run = cross_validate(features.transform(sessions), features.names, horizons, settings, log_dir, keep_models=True)
+        table, log_dir = features.transform(sessions), scratch_folder(train.sparkSession, "scores")
+        run = cross_validate(table, features.names, horizons, settings, log_dir, keep_models=True)
         return cls(settings, features, run.models, run.calibrators), run
 
     @property
@@ -65,8 +65,9 @@ class Ensemble:
 
     def save(self, folder: str) -> None:
         """Write to a folder that holds no ensemble yet. The description comes last, and marks it as complete."""
-        spark = self.calibrators.pieces.sparkSession
-        writes = [partial(self.features.save, folder), partial(self.calibrators.pieces.write.parquet, f"{folder}/curves")]
+        curves = self.calibrators.pieces.rows
+        spark = curves.sparkSession
+        writes = [partial(self.features.save, folder), partial(curves.write.parquet, f"{folder}/curves")]
         writes += [
             partial(scorer.save, spark, _learner_path(folder, fold.horizon, fold.fold, *key))
             for fold in self.folds
@@ -88,7 +89,7 @@ class Ensemble:
 
         loads = [
             partial(FeatureModel.load, spark, folder),
-            lambda: Calibrators(sized_for_join(spark.read.parquet(f"{folder}/curves"))),
+            lambda: Calibrators(LookupTable.stored(spark.read.parquet(f"{folder}/curves"))),
             *(partial(load_fold, Horizon(days), fold) for days in saved["horizons"] for fold in range(settings.folds)),
         ]
         features, calibrators, *folds = concurrently(spark, loads)

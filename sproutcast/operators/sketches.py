@@ -90,6 +90,12 @@ def approx_cutoffs(
     return scored.groupBy(*keys).agg(F.count("*").alias("n_rows"), *cutoffs)
 
 
+def cutoff_lines(cutoffs: DataFrame, keys: Sequence[str], percents: Sequence[int] = TOP_PERCENTS) -> DataFrame:
+    """The result of ``approx_cutoffs`` as one row per group and percentage."""
+    lines = ({"top_percent": p, "n_rows": F.col("n_rows"), "cutoff": F.col(f"cutoff_{p}")} for p in percents)
+    return cutoffs.select(*keys, one_row_each(lines))
+
+
 def approx_frequent_terms(sessions: DataFrame, size: int = VOCABULARY_SIZE, error: float = 0.0005) -> DataFrame:
     """The ``size`` most used terms, with ``occurrences`` within ``error`` of all occurrences.
 

@@ -1,7 +1,7 @@
 """Term weights of course titles. Courses come and go between seasons; the words in their titles stay."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutcast.functions.text import terms
+from sproutcast.runtime import files
 
 VOCABULARY_SIZE = 50
 
@@ -55,6 +56,13 @@ class Vocabulary:
             n_documents=[row.n_documents for row in kept],
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        files.write_json(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
+        return cls(**files.read_json(spark, path))
+
     @property
     def idf(self) -> list[float]:
         """Smoothed inverse document frequencies. MLlib's ``IDF`` lacks the final ``+ 1``."""

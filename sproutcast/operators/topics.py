@@ -36,6 +36,13 @@ def with_support(counted: DataFrame, count: str, min_support: int = MIN_SUPPORT)
     return counted.where(F.col(count) > min_support)
 
 
+def support_summary(outcomes: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """How many ``topics`` of ``topic_outcomes``, and ``mentions`` of them, are ``kept`` and how many are not."""
+    return outcomes.groupBy((F.col("frequency") > min_support).alias("kept")).agg(
+        F.count("*").alias("topics"), F.sum("frequency").alias("mentions")
+    )
+
+
 def topic_stats(sessions: DataFrame, horizon: Horizon = DAYS_7, min_support: int = MIN_SUPPORT) -> DataFrame:
     """``topic_outcomes`` without the topics that are too rare to judge."""
     return with_support(topic_outcomes(sessions, horizon), "frequency", min_support)

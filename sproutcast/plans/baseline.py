@@ -25,6 +25,12 @@ def fit_baseline(train: DataFrame, label: str = DAYS_7.label, allow_one_class: b
     return model
 
 
+def ensure_saved_baseline(train: DataFrame, model_dir: str) -> None:
+    """Fit the baseline and save it, unless the folder holds one already. A resumed stream so keeps its model."""
+    if not BaselineModel.is_saved(train.sparkSession, model_dir):
+        fit_baseline(train).save(model_dir)
+
+
 def with_prediction(scored: DataFrame) -> DataFrame:
     """Each session's id, ``probability`` and, in ``predicted``, its hard label."""
     return scored.select(ID, "probability", hard_label(F.col("probability")).alias("predicted"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sproutcast.functions.probability import Blend
-from sproutcast.operators.blending import Calibrators, average_folds, with_labels
+from sproutcast.operators.blending import Calibrators, average_folds, labelled_log
 from sproutcast.operators.delivery import fill_template, finalize, spread_horizons, with_delivery_headers
 from sproutcast.runtime.scratch import checkpoint
 from sproutcast.schema import DAYS_7, ID
@@ -50,6 +50,6 @@ def run_from_logs(
     single_file: bool = False,
 ) -> DataFrame:
     """Finish a training run from its score logs: calibrate, blend, average, finalize and deliver."""
-    calibrators = Calibrators.fit(with_labels(read_input(spark, held_out_log), read_input(spark, train)))
+    calibrators = Calibrators.fit(labelled_log(read_input(spark, held_out_log), read_input(spark, train)))
     probabilities = average_folds(calibrators.blended(read_input(spark, test_log), blend))
     return deliver(finalize(spread_horizons(probabilities)), output, single_file)

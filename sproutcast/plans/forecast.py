@@ -49,7 +49,7 @@ def train_ensemble(
 def report_training(run: CrossValidation, folder: str) -> None:
     """Record the settings and the folds' metrics. These are optimistic; ``backtest`` gives honest ones."""
     report_settings(run.held_out_log.sparkSession, folder, run.settings)
-    report_table(fold_report(run.out_of_fold()), folder, "fold_report")
+    report_table(fold_report(run.out_of_fold), folder, "fold_report")
 
 
 def run_forecast(

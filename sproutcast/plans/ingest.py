@@ -7,6 +7,7 @@ import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,6 +144,14 @@ class RateStore:
         return KeyedTable(self.spark, self.folder, ENTITY_KEY, partial(add_up, keys=ENTITY_KEY))
 
 
+def batches_by_upload_time(sessions: DataFrame, count: int = 2) -> dict[str, DataFrame]:
+    """A finished table as ``count`` named batches over equal spans of upload time, so that a backfill can resume."""
+    second = F.unix_seconds(UPDATED_AT)
+    first, last = sessions.agg(F.min(second), F.max(second)).fillna(0).first()
+    edges = [first + (last + 1 - first) * number // count for number in range(count + 1)]
+    return {f"uploaded_{start}_{end}": sessions.where(second.between(start, end - 1)) for start, end in pairwise(edges)}
+
+
 def run_ingest(spark: SparkSession, uploaded: str, output: str) -> DataFrame:
     """Load uploaded session files into a typed table, setting bad lines aside. A rerun adds no duplicates."""
     store = UploadStore(spark, output)

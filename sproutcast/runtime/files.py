@@ -1,6 +1,7 @@
 """Small file operations through Hadoop, so that a path may lie on any file system Spark can reach."""
 
 import json
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -51,6 +52,15 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(location)
 
 
+def move_into(spark: SparkSession, paths: Iterable[str], folder: str) -> None:
+    """Move files, in the order given, into a folder on the same file system."""
+    system, target = _locate(spark, folder)
+    system.mkdirs(target)
+    for path in paths:
+        if not system.rename(_locate(spark, path)[1], _locate(spark, f"{folder}/{path.rpartition('/')[2]}")[1]):
+            raise OSError(f"could not move {path} into {folder}")
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location)

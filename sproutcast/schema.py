@@ -70,6 +70,10 @@ class Entity:
     def count(self) -> str:
         return f"{self.kind}_prior_count"
 
+    @property
+    def cold(self) -> str:
+        return f"cold_{self.kind}"
+
 
 DAYS_7, DAYS_90, DAYS_120 = HORIZONS = (Horizon(7), Horizon(90), Horizon(120))
 LABELS = tuple(horizon.label for horizon in HORIZONS)

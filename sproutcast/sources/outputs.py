@@ -1,19 +1,28 @@
-"""Writing a job's results to the folder its caller named."""
+"""Writing a job's results to the folder its caller named.
+
+A rerun replaces the earlier result but deletes nothing: the earlier files are kept in the subfolder
+``_replaced``, which Spark and other readers skip because of its leading underscore.
+"""
+
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from sproutcast.runtime import files
 
+REPLACED = "_replaced"
+
 
 def result_writer(rows: DataFrame, folder: str, extension: str) -> DataFrameWriter:
-    """A writer that replaces an earlier result of the same format, and refuses to replace anything else."""
-    spark = rows.sparkSession
-    if not files.exists(spark, folder):
-        return rows.write
-    own = files.count_matching(spark, f"{folder}/{{part-*.{extension},_SUCCESS,_temporary}}")
-    if not files.is_folder(spark, folder) or own != files.count_matching(spark, f"{folder}/*"):
+    """A writer for ``folder``, which may hold an earlier result of the same format but nothing else."""
+    spark, archive = rows.sparkSession, f"{folder}/{REPLACED}"
+    # In sorted order the success marker goes first, so a half-replaced folder never looks complete.
+    earlier = files.matching(spark, f"{folder}/{{_SUCCESS,_temporary,part-*.{extension}}}")
+    if files.count_matching(spark, f"{folder}/*") > len(earlier) + files.exists(spark, archive):
         raise FileExistsError(f"{folder} holds something other than an earlier result")
-    return rows.write.mode("overwrite")
+    if earlier:
+        files.move_into(spark, earlier, f"{archive}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}")
+    return rows.write.mode("append")
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:

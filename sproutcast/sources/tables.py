@@ -1,11 +1,17 @@
 """Input tables, whether they come as Parquet, as headed CSV or from the catalog."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sproutcast.operators.reshape import stack
 from sproutcast.runtime import files
+from sproutcast.runtime.concurrency import concurrently
 from sproutcast.schema import ENTITIES, ID, TOPIC_COLUMNS, TRAINING_DAY
 from sproutcast.sources.csv_files import read_csv, strip_column_names
 
+PERIOD_TABLES = ("prior_sessions", "train_sessions", "test_sessions")
+
 CATALOG_PREFIX = "table:"
 
 # How CSV headers spell the id column.
@@ -15,17 +21,35 @@ CSV_ID = "ID"
 _TEXT_COLUMNS = (ID, CSV_ID, TRAINING_DAY, *TOPIC_COLUMNS, *(entity.column for entity in ENTITIES))
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def table_paths(data_dir: str, *names: str) -> list[str]:
+    """Where a data folder keeps the named tables."""
+    return [f"{data_dir}/{name}.parquet" for name in names]
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(*table_paths(data_dir, name))
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [load_table(spark, data_dir, name) for name in names]
+    """Several tables of a data folder, whose files are listed side by side."""
+    return concurrently(spark, [partial(load_table, spark, data_dir, name) for name in names])
+
+
+def load_periods(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """A data folder's history, training and test sessions."""
+    return load_tables(spark, data_dir, *PERIOD_TABLES)
+
+
+def load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's training and test sessions in one table, with ``origin`` ``train`` or ``test``."""
+    train, test = load_tables(spark, data_dir, "train_sessions", "test_sessions")
+    return stack({"train": train, "test": test})
+
+
+def read_inputs(spark: SparkSession, *sources: str) -> list[DataFrame]:
+    """``read_input`` for several sources side by side."""
+    return concurrently(spark, [partial(read_input, spark, source) for source in sources])
 
 
 def read_input(spark: SparkSession, source: str) -> DataFrame:

@@ -16,7 +16,8 @@ from sproutcast.functions.csv_fields import (
     type_rank,
 )
 from sproutcast.functions.text import strip
-from sproutcast.operators.lookups import sized_for_join
+from sproutcast.operators.lookups import LookupTable, look_up
+from sproutcast.operators.reshape import computed_once
 from sproutcast.runtime.scratch import stage
 from sproutcast.schema import FLAG_COLUMNS, ID, SESSION_SCHEMA, TOPIC_COLUMNS, UPDATED_AT
 from sproutcast.sources.tables import CSV_ID
@@ -48,9 +49,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .select("file_name", "split", (lines_up_to - F.col("last_serial")).alias("shift"))
     )
-    return scanned.join(sized_for_join(shifts), ["file_name", "split"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text", "uploaded_at"
-    )
+    shift = LookupTable.build(shifts).lookup({key: F.col(key) for key in ("file_name", "split")}, {"shift": "shift"})
+    placed = look_up(scanned, [shift], spread_by=["serial"])
+    return placed.selectExpr("file_name", "serial + shift AS line_no", "line_text", "uploaded_at")
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -70,13 +71,14 @@ def _place_in_header(column: str) -> Column:
     return F.coalesce(*places).cast("int")
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    return lines.where((F.col("line_no") > 1) & (F.col("line_text") != "")).distinct()
-
-
-def _fields() -> Column:
-    """The fields of ``line_text``; null if its quotes are broken."""
-    return F.when(is_well_quoted(F.col("line_text")), split_fields(F.col("line_text")))
+def _data_lines(lines: DataFrame, headers: LookupTable) -> DataFrame:
+    """Each non-empty data line once, with its file's row of ``headers`` and, if its quotes are sound, ``fields``."""
+    text = F.col("line_text")
+    about_file = {name: name for name in headers.rows.columns if name != "file_name"}
+    header = headers.lookup({"file_name": F.col("file_name")}, about_file)
+    data = lines.where((F.col("line_no") > 1) & (text != "")).distinct()
+    fields = F.when(is_well_quoted(text), split_fields(text))
+    return look_up(data, [header], spread_by=["line_no"]).withColumn("fields", fields)
 
 
 def header_columns(lines: DataFrame) -> DataFrame:
@@ -101,14 +103,12 @@ def column_types(lines: DataFrame) -> DataFrame:
 
     Only well-quoted lines with as many fields as their header count.
     """
-    headers = sized_for_join(_headers(lines).select("file_name", "names"))
+    headers = LookupTable.build(_headers(lines).select("file_name", "names"))
     # Each header adds a row without fields, so that a file without a usable line still lists its columns.
     usable = F.when(F.size("fields") == F.size("names"), F.col("fields")).alias("field")
     cells = (
-        _data_lines(lines.drop("uploaded_at"))
-        .join(headers, "file_name")
-        .withColumn("fields", _fields())
-        .unionByName(headers, allowMissingColumns=True)
+        _data_lines(lines.drop("uploaded_at"), headers)
+        .unionByName(headers.rows, allowMissingColumns=True)
         .select("file_name", F.inline(F.arrays_zip(F.col("names").alias("column_name"), usable)))
         .withColumn("rank", type_rank(F.col("field")))
     )
@@ -131,22 +131,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.size("names").alias("width"),
         F.array(*map(_place_in_header, RECORD_COLUMNS)).alias("places"),
     )
-    texts = {
-        name: null_if_missing(F.try_element_at("fields", F.col("places")[number]))
-        for number, name in enumerate(RECORD_COLUMNS)
-    }
-    bad_flags = [F.col(name).isNotNull() & parse_flag(F.col(name)).isNull() for name in FLAG_COLUMNS]
+    texts = F.transform("places", lambda place: null_if_missing(F.try_element_at("fields", place)))
+    has_bad_flag = F.exists(F.array(*FLAG_COLUMNS), lambda text: text.isNotNull() & parse_flag(text).isNull())
     reason = (
-        F.when(F.col("fields").isNull(), "bad_quotes")
-        .when(F.size("fields") != F.col("width"), "field_count")
-        .when(F.greatest(*bad_flags), "bad_flag")
+        F.when(F.isnull("fields"), "bad_quotes")
+        .when(~F.equal_null(F.size("fields"), "width"), "field_count")
+        .when(has_bad_flag, "bad_flag")
     )
     return (
-        _data_lines(lines)
-        .join(sized_for_join(layouts), "file_name")
-        .withColumn("fields", _fields())
-        .withColumns(texts)
-        .withColumns({"reason": reason} | {name: parse_flag(F.col(name)) for name in FLAG_COLUMNS})
+        _data_lines(lines, LookupTable.build(layouts))
+        .withColumn("texts", texts)
+        .selectExpr("*", *(f"texts[{number}] AS {name}" for number, name in enumerate(RECORD_COLUMNS)))
+        .withColumn("reason", computed_once(reason))
+        .withColumns({name: parse_flag(F.col(name)) for name in FLAG_COLUMNS})
         .select(*LINE_KEY, *RECORD_COLUMNS, "uploaded_at", "reason", "line_text")
     )
 

@@ -1,4 +1,4 @@
-"""Refer to columns whose names come from data, such as CSV headers."""
+"""Naming columns, and referring to those whose names come from data, such as CSV headers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,8 @@ def quoted(name: str) -> str:
 def named(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quoted(name))
+
+
+def expressions(**formulas: str) -> list[Column]:
+    """One column per keyword, computed by its Spark SQL formula."""
+    return [F.expr(f"{formula} AS {quoted(name)}") for name, formula in formulas.items()]

@@ -21,12 +21,12 @@ DECISION_THRESHOLD = 0.5
 
 def present(score: Column) -> Column:
     """The score, with NaN turned into null."""
-    return F.when(~F.isnan(score), score)
+    return F.nanvl(score, F.lit(None))
 
 
 def clip(score: Column, low: float = SCORE_FLOOR, high: float = 1.0) -> Column:
     """Limit a score to ``[low, high]``. A bare ``greatest`` would turn null into ``low``."""
-    return F.when(score < low, low).when(score <= high, score).when(~F.isnan(score) & (score > high), high)
+    return F.when(score < low, low).when(score <= high, score).when(present(score) > high, high)
 
 
 def hard_label(score: Column, threshold: float = DECISION_THRESHOLD) -> Column:
@@ -34,10 +34,10 @@ def hard_label(score: Column, threshold: float = DECISION_THRESHOLD) -> Column:
     return (present(score) > threshold).cast("int")
 
 
-def summed_loss(score: Column, positives: Column, negatives: Column) -> Column:
-    """The total cross-entropy of some positives and negatives that share one score."""
+def cross_entropy(score: Column, label: Column) -> Column:
+    """The log loss of a score against a 0/1 label, or its mean over rows with that share of positives."""
     safe = clip(score, LOSS_MARGIN, 1 - LOSS_MARGIN)
-    return -(positives * F.log(safe) + negatives * F.log1p(-safe))
+    return (label - 1) * F.log1p(-safe) - label * F.log(safe)
 
 
 def never_falling(scores: Sequence[Column]) -> list[Column]:

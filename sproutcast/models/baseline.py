@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sproutcast.models.logistic import fit_logistic
 from sproutcast.operators.columns import cast_labels, require_columns
 from sproutcast.operators.encoders import CATEGORY_KEY, ModeImputer, ValueCounts, look_up_attributes
-from sproutcast.operators.logistic import fit_logistic
-from sproutcast.operators.lookups import LookupTable
-from sproutcast.operators.reshape import constant_rows
 from sproutcast.operators.weights import balanced_weight
+from sproutcast.relational.lookups import LookupTable
+from sproutcast.relational.reshape import constant_rows
 from sproutcast.runtime import files
 from sproutcast.runtime.scratch import checkpoint
 from sproutcast.schema import BASELINE_ATTRIBUTES, DAYS_7

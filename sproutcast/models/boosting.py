@@ -1,23 +1,19 @@
 """Gradient-boosted trees for a rare label, fitted data-parallel by MLlib."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutcast.functions.names import named
+from sproutcast.operators.features import VECTOR
 from sproutcast.operators.weights import POSITIVE_WEIGHT, boosted_weight
 from sproutcast.runtime import files
-from sproutcast.runtime.scratch import shared_folder
+from sproutcast.runtime.scratch import checkpoint
 from sproutcast.schema import ID
 
-VECTOR = "_features"
-
 # Every tree level is a job over all partitions, so they should be neither tiny nor too large to cache.
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 500_000
@@ -25,16 +21,17 @@ MAX_ROWS_PER_TASK = 500_000
 
 @dataclass(frozen=True)
 class Learner:
-    """The shape of a learner's trees."""
+    """The shape of a learner's trees. Under one seed, learners of different ``stream`` sample different features."""
 
     depth: int
     min_leaf_rows: int = 1
     feature_share: float = 0.4
     positive_weight: float = POSITIVE_WEIGHT
+    stream: int = 0
 
 
 LEARNER_A = Learner(depth=4, min_leaf_rows=10)
-LEARNER_B = Learner(depth=5)
+LEARNER_B = Learner(depth=5, stream=1)
 
 
 @dataclass(frozen=True)
@@ -45,25 +42,14 @@ class Boosting:
     rate: float = 0.01
 
 
-def with_vector(features: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace the named columns by one vector. It carries no metadata, so codes are split as numbers."""
-    values = F.array(*map(named, names)).cast("array<double>")
-    return features.withColumn(VECTOR, array_to_vector(values)).drop(*names)
-
+def laid_out_for_fitting(vectors: DataFrame, n_rows: int) -> DataFrame:
+    """Store rows in an order that depends on their ids alone, so that a seed always grows the same trees.
 
-@contextmanager
-def cached_for_fitting(rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
-    """Cache rows in an order that depends on their ids alone, so that a seed always grows the same trees."""
-    spark = rows.sparkSession
-    shared_folder(spark)
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    Nothing is cached here: each fit reads the rows a few times and then works on a binned copy of its own.
+    """
+    busy = min(vectors.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
     tasks = max(busy, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
-    cached = rows.repartition(tasks, ID).sortWithinPartitions(ID).persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
+    return checkpoint(vectors.repartition(tasks, ID).sortWithinPartitions(ID))
 
 
 def _weighted(rows: DataFrame, label: str, positive_weight: float) -> DataFrame:
@@ -123,7 +109,7 @@ def fit_trees(fitting: DataFrame, label: str, learner: Learner, boosting: Boosti
         featureSubsetStrategy=str(float(learner.feature_share)),
         maxIter=boosting.rounds,
         stepSize=boosting.rate,
-        seed=seed,
+        seed=seed + (learner.stream << 32),
     )
     return Trees(estimator.fit(_weighted(fitting, label, learner.positive_weight)))
 

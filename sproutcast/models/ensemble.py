@@ -5,7 +5,7 @@ Calibration and blending then work on that log, exactly as they do on the log of
 
 import hashlib
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 
@@ -14,30 +14,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutcast.functions.probability import Blend
+from sproutcast.models.boosting import LEARNER_A, LEARNER_B, Boosting, Learner, Scorer, fit_scorer, laid_out_for_fitting
 from sproutcast.operators import blending
 from sproutcast.operators.blending import LEARNERS, Calibrators
-from sproutcast.operators.boosting import (
-    LEARNER_A,
-    LEARNER_B,
-    VECTOR,
-    Boosting,
-    Learner,
-    Scorer,
-    cached_for_fitting,
-    fit_scorer,
-    with_vector,
-)
-from sproutcast.operators.folds import FOLD_SEED, FOLDS, assign_folds, fold_column, split_fold
-from sproutcast.operators.reshape import one_row_each, union_all, unstack
+from sproutcast.operators.columns import cast_labels, require_columns
+from sproutcast.operators.features import VECTOR, FeatureModel, FeatureSpec
+from sproutcast.operators.folds import FOLD_SEED, FOLDS, fold_column, fold_lookup, is_held_out
+from sproutcast.relational.lookups import look_up
+from sproutcast.relational.reshape import one_row_each, stack
 from sproutcast.runtime.concurrency import concurrently
-from sproutcast.runtime.scratch import checkpoint, stage
-from sproutcast.schema import FARMER_NAME, ID, Horizon
+from sproutcast.runtime.scratch import checkpoint
+from sproutcast.schema import HORIZONS, ID, ORIGIN, Horizon
 from sproutcast.sources.stored import BatchLog
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How an ensemble is trained. The defaults are the full recipe: 90 fits of 1,500 trees per horizon."""
+    """How an ensemble is trained. The defaults are the full recipe: 90 fits of 1,500 trees per horizon.
+
+    With ``match_horizons``, a horizon's learners see only that horizon's history rates. ``fits_at_once`` does not
+    affect the scores; every running fit caches a binned copy of its rows, so lower it when memory is short.
+    """
 
     folds: int = FOLDS
     seeds: tuple[int, ...] = (42, 2024, 888)
@@ -45,8 +42,8 @@ class Settings:
     learners: tuple[Learner, Learner] = (LEARNER_A, LEARNER_B)
     blend: Blend = Blend()
     fold_seed: int = FOLD_SEED
-    fold_group: str = FARMER_NAME
-    fits_at_once: int = field(default=12, repr=False)
+    match_horizons: bool = False
+    fits_at_once: int = field(default=18, repr=False)
 
     def __post_init__(self) -> None:
         if self.folds < 2 or not self.seeds or len(set(self.seeds)) < len(self.seeds):
@@ -84,9 +81,10 @@ class FoldModels:
 
 @dataclass(frozen=True)
 class CrossValidation:
-    """A finished training run: the score logs of held-out and test sessions, and their calibrators."""
+    """A finished training run: its features, the score logs of held-out and test sessions, and their calibrators."""
 
     settings: Settings
+    features: FeatureModel
     held_out_log: DataFrame
     test_log: DataFrame
     calibrators: Calibrators
@@ -97,58 +95,82 @@ class CrossValidation:
         """Each training session's probability per horizon, from the fold that held it out."""
         return checkpoint(blending.out_of_fold(self.calibrators.blended(self.held_out_log, self.settings.blend)))
 
+    @cached_property
     def test_probabilities(self) -> DataFrame:
         """Each test session's probability per horizon, averaged over the folds."""
         return blending.average_folds(self.calibrators.blended(self.test_log, self.settings.blend))
 
 
 def cross_validate(
-    features: DataFrame,
-    names: Sequence[str],
-    horizons: Sequence[Horizon],
-    settings: Settings,
+    history: DataFrame,
+    train: DataFrame,
+    test: DataFrame | None,
     log_dir: str,
-    hidden: Mapping[Horizon, Sequence[str]] | None = None,
+    settings: Settings = Settings(),
+    horizons: Sequence[Horizon] = HORIZONS,
+    spec: FeatureSpec = FeatureSpec(),
     keep_models: bool = False,
 ) -> CrossValidation:
-    """Train on the ``features`` rows of origin ``train`` and score those of origin ``test``.
+    """Build the features once, then fit every horizon's folds and score their held-out and the test sessions.
 
     Each finished fold's scores are stored under ``log_dir``, filed by a digest of the features and settings.
     A rerun on the same input therefore resumes, and one on other input never picks up stale scores.
-    ``hidden`` lists the features that a horizon's learners must not see. ``keep_models`` returns the
-    learners too, which means fitting all of them in this run.
+    ``keep_models`` returns the learners too, which means fitting all of them in this run.
     """
-    spark = features.sparkSession
-    places = {horizon: _visible_places(names, (hidden or {}).get(horizon)) for horizon in horizons}
-    vectors = stage(with_vector(features, names), "features")
-    test = unstack(vectors, "test").select(ID, VECTOR)
-    train = assign_folds(unstack(vectors, "train"), horizons, settings.folds, settings.fold_seed, settings.fold_group)
-    digest, (n_rows, rates) = concurrently(
-        spark, [partial(_digest, vectors, settings, names, places), partial(_fitting_rates, train, horizons)]
+    spark = train.sparkSession
+    features, vectors = _prepare(history, train, test, settings, horizons, spec)
+    is_train = F.col(ORIGIN) == "train"
+    digest, rates = concurrently(
+        spark, [partial(_digest, vectors, settings), partial(_fitting_rates, vectors.where(is_train), horizons)]
     )
     log = BatchLog(spark, f"{log_dir}/run-{digest}")
 
-    def run_fold(train: DataFrame, horizon: Horizon, fold: int, name: str) -> FoldModels | None:
-        fitting, held_out = split_fold(train, horizon, fold)
-        models = _fit_fold(fitting, horizon, fold, places[horizon], rates[horizon.days, fold], settings)
-        held_out = held_out.select(ID, VECTOR, F.col(horizon.label).alias("label"))
-        log.append(name, models.score(union_all([held_out, test]), ["label"]))
+    def run_fold(name: str, horizon: Horizon, fold: int) -> FoldModels | None:
+        hidden = spec.history.rates_of_other_horizons(horizon) if settings.match_horizons else None
+        is_fitted_on = is_train & ~is_held_out(horizon, fold)
+        places, rate = _visible_places(features.names, hidden), rates[horizon.days, fold]
+        models = _fit_fold(vectors.where(is_fitted_on), horizon, fold, places, rate, settings)
+        unseen = vectors.where(~is_fitted_on).withColumnRenamed(horizon.label, "label")
+        log.append(name, models.score(unseen, ["label"]))
         return models if keep_models else None
 
     finished = {} if keep_models else log.folders()
     planned = {f"days{h.tag}_fold{fold}": (h, fold) for h in horizons for fold in range(settings.folds)}
-    pending = [(*unit, name) for name, unit in planned.items() if name not in finished]
-    fitted = []
-    if pending:
-        folds_at_once = math.ceil(settings.fits_at_once / (len(LEARNERS) * len(settings.seeds)))
-        with cached_for_fitting(train, n_rows) as cached:
-            fitted = concurrently(spark, [partial(run_fold, cached, *unit) for unit in pending], folds_at_once)
+    pending = [partial(run_fold, name, *unit) for name, unit in planned.items() if name not in finished]
+    folds_at_once = math.ceil(settings.fits_at_once / (len(LEARNERS) * len(settings.seeds)))
+    models = [fitted for fitted in concurrently(spark, pending, folds_at_once) if fitted]
 
     scores = log.read()
-    held_out_log = scores.where(F.col("label").isNotNull())
-    test_log = scores.where(F.col("label").isNull()).drop("label")
-    models = fitted if keep_models else []
-    return CrossValidation(settings, held_out_log, test_log, Calibrators.fit(held_out_log), models)
+    held_out_log, test_log = scores.where("label IS NOT NULL"), scores.where("label IS NULL").drop("label")
+    return CrossValidation(settings, features, held_out_log, test_log, Calibrators.fit(held_out_log), models)
+
+
+def _prepare(
+    history: DataFrame,
+    train: DataFrame,
+    test: DataFrame | None,
+    settings: Settings,
+    horizons: Sequence[Horizon],
+    spec: FeatureSpec,
+) -> tuple[FeatureModel, DataFrame]:
+    """The fitted features, and every session's feature vector, labels and folds."""
+    labels, group = [horizon.label for horizon in horizons], spec.rules.fold_group
+    keys = [ID, *(entity.column for entity in spec.history.entities)]
+    require_columns(train, [*keys, group, *labels], "the training sessions")
+    tables = {"train": cast_labels(train, labels)}
+    if test is not None:
+        require_columns(test, keys, "the test sessions")
+        tables["test"] = test.drop(*labels)
+
+    sessions = stack(tables)
+    steps = [
+        partial(FeatureModel.fit, history, sessions, spec),
+        partial(fold_lookup, tables["train"], horizons, settings.folds, settings.fold_seed, group),
+        train.count,
+    ]
+    features, folds, n_rows = concurrently(train.sparkSession, steps)
+    with_folds = look_up(sessions, [folds])
+    return features, laid_out_for_fitting(features.vectors(with_folds, keep=[ORIGIN, *labels, *folds.values]), n_rows)
 
 
 def _visible_places(names: Sequence[str], hidden: Sequence[str] | None) -> list[int] | None:
@@ -175,20 +197,19 @@ def _fit_fold(
     return FoldModels(horizon, fold, places, dict(zip(fits, scorers)))
 
 
-def _fitting_rates(train: DataFrame, horizons: Sequence[Horizon]) -> tuple[int, dict[tuple[int, int], float]]:
-    """The number of training sessions, and the positive rate of those outside each horizon's each fold."""
+def _fitting_rates(train: DataFrame, horizons: Sequence[Horizon]) -> dict[tuple[int, int], float]:
+    """By horizon and fold, the positive rate of the sessions outside that fold."""
     lines = ({"days": h.days, "fold": F.col(fold_column(h)), "label": F.col(h.label)} for h in horizons)
     tallies = train.select(one_row_each(lines)).rollup("days", "fold").agg(F.count("*"), F.sum("label")).collect()
     sizes = {(days, fold): (n_rows, positives) for days, fold, n_rows, positives in tallies}
-    rates = {
+    return {
         (days, fold): (sizes[days, None][1] - positives) / (sizes[days, None][0] - n_rows)
         for (days, fold), (n_rows, positives) in sizes.items()
         if fold is not None
     }
-    return sizes[horizons[0].days, None][0], rates
 
 
-def _digest(vectors: DataFrame, *choices: object) -> str:
-    """A short name for the rows, whatever their order, together with the choices made for the run."""
+def _digest(vectors: DataFrame, settings: Settings) -> str:
+    """A short name for the rows, whatever their order, together with the settings that affect the scores."""
     content = vectors.agg(F.count("*"), F.bit_xor(F.xxhash64(*vectors.columns))).first()
-    return hashlib.sha256(repr((tuple(content), choices)).encode()).hexdigest()[:16]
+    return hashlib.sha256(repr((tuple(content), settings)).encode()).hexdigest()[:16]

@@ -83,30 +83,30 @@ def _margins(examples: DataFrame, attributes: int, solution: np.ndarray) -> tupl
 
     With 0/1 features these are plain totals: overall, per attribute value, and per two attribute values.
     """
-    intercept = len(solution) - 1
+    size, intercept = len(solution), len(solution) - 1
     slots = [f"slot_{place}" for place in range(attributes)]
-    coefficients = F.from_json(F.lit(json.dumps(solution.tolist())), "array<double>")
-    log_odds = " + ".join([f"coefficients[{intercept}]", *(f"coefficients[{slot}]" for slot in slots)])
+    log_odds = " + ".join(f"coefficients[{slot}]" for slot in [*slots, intercept])
+    # A cell of the curvature matrix is numbered by its row and column; each example adds to a fixed few.
+    cells = [f"{row} * {size} + {column}" for row, column in [*combinations([*slots, intercept], 2), (intercept,) * 2]]
     totals = (
-        examples.withColumn("coefficients", coefficients)
+        examples.withColumn("coefficients", F.from_json(F.lit(json.dumps(solution.tolist())), "array<double>"))
         .selectExpr("*", *(f"indices[{place}] AS {slot}" for place, slot in enumerate(slots)))
-        .selectExpr(*slots, "label", "weight", f"{log_odds} AS z")
-        .selectExpr("*", "1 / (1 + exp(-z)) AS p")
+        .selectExpr("*", f"{log_odds} AS z", "1 / (1 + exp(-z)) AS p")
         .selectExpr(
-            *slots,
+            f"array({', '.join(cells)}) AS cells",
             "weight * (greatest(z, 0) + log1p(exp(-abs(z))) - label * z) AS loss",
             "weight * (p - label) AS slope",
             "weight * p * (1 - p) AS curvature",
         )
-        .groupingSets([list(chosen) for size in range(3) for chosen in combinations(slots, size)], *slots)
-        .agg(*(F.sum(name).alias(name) for name in ("loss", "slope", "curvature")))
-        .withColumn("cell", F.array_compact(F.array(*slots).cast("array<int>")))
-        .selectExpr(*(f"coalesce(get(cell, {side}), {intercept})" for side in (0, 1)), "loss", "slope", "curvature")
+        .withColumn("cell", F.explode_outer("cells"))
+        .groupBy("cell")
+        .sum("loss", "slope", "curvature")
         .toArrow()
     )
-    first, second, loss, slope, curve = (column.to_numpy() for column in totals.columns)
+    cell, loss, slope, curve = (column.to_numpy() for column in totals.columns)
+    first, second = np.divmod(cell, size)
     single = second == intercept
-    gradient, curvature = np.zeros(len(solution)), np.zeros((len(solution), len(solution)))
+    gradient, curvature = np.zeros(size), np.zeros((size, size))
     gradient[first[single]] = slope[single]
     curvature[first, second] = curvature[second, first] = curve
     curvature[first[single], first[single]] = curve[single]

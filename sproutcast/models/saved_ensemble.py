@@ -7,18 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sproutcast.functions.probability import Blend
+from sproutcast.models.boosting import Boosting, Learner, load_scorer
+from sproutcast.models.ensemble import CrossValidation, FoldModels, Settings, cross_validate
 from sproutcast.operators.blending import LEARNERS, Calibrators, average_folds
-from sproutcast.operators.boosting import VECTOR, Boosting, Learner, load_scorer, with_vector
-from sproutcast.operators.columns import cast_labels
 from sproutcast.operators.delivery import spread_horizons
-from sproutcast.operators.ensemble import CrossValidation, FoldModels, Settings, cross_validate
 from sproutcast.operators.features import FeatureModel, FeatureSpec
-from sproutcast.operators.lookups import LookupTable
-from sproutcast.operators.reshape import stack, union_all
+from sproutcast.relational.lookups import LookupTable
+from sproutcast.relational.reshape import union_all
 from sproutcast.runtime import files
 from sproutcast.runtime.concurrency import concurrently
-from sproutcast.runtime.scratch import checkpoint, scratch_folder, stage
-from sproutcast.schema import ID, Horizon
+from sproutcast.runtime.scratch import checkpoint, scratch_folder
+from sproutcast.schema import Horizon
 
 
 @dataclass(frozen=True)
@@ -40,11 +39,9 @@ class Ensemble:
         spec: FeatureSpec = FeatureSpec(),
     ) -> tuple["Ensemble", CrossValidation]:
         """The ensemble, and its training run. Vocabulary and codes come from the training sessions alone."""
-        sessions = stack({"train": cast_labels(train, [horizon.label for horizon in horizons])})
-        features = FeatureModel.fit(history, sessions, spec)
-        table, log_dir = features.transform(sessions), scratch_folder(train.sparkSession, "scores")
-        run = cross_validate(table, features.names, horizons, settings, log_dir, keep_models=True)
-        return cls(settings, features, run.models, run.calibrators), run
+        log_dir = scratch_folder(train.sparkSession, "scores")
+        run = cross_validate(history, train, None, log_dir, settings, horizons, spec, keep_models=True)
+        return cls(settings, run.features, run.models, run.calibrators), run
 
     @property
     def horizons(self) -> list[Horizon]:
@@ -52,8 +49,7 @@ class Ensemble:
 
     def score(self, sessions: DataFrame) -> DataFrame:
         """Each session's id and fold-averaged ``pred_NN`` per horizon. No session affects another's."""
-        vectors = with_vector(self.features.transform(sessions), self.features.names).select(ID, VECTOR)
-        vectors = stage(vectors, "features")
+        vectors = checkpoint(self.features.vectors(sessions))
 
         # Fold by fold, so that a task carries a few learners rather than all of them.
         def log_of(fold: FoldModels) -> DataFrame:

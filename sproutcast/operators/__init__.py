@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks for features, learning, calibration and evaluation."""
+"""DataFrame-to-DataFrame steps: checks, profiles, features, folds, calibration, delivery and metrics."""

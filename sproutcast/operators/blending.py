@@ -11,11 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sproutcast.functions.names import expressions
 from sproutcast.functions.probability import SCORE_FLOOR, Blend, clip
 from sproutcast.operators import isotonic
-from sproutcast.operators.lookups import LookupTable
 from sproutcast.operators.metrics import ranking_metrics, tie_shares
-from sproutcast.operators.reshape import one_row_each, stack
+from sproutcast.relational.lookups import LookupTable
+from sproutcast.relational.reshape import one_row_each, stack
 from sproutcast.schema import HORIZONS, ID, Horizon
 
 LEARNERS = ("a", "b")
@@ -115,17 +116,13 @@ def average_seeds(blended: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def average_folds(blended: DataFrame) -> DataFrame:
     """Per session and horizon: the plain mean of the folds' seed averages, and their extremes."""
-    # One shuffle by id serves both averages, and any later step per session.
-    return (
-        average_seeds(blended.repartition(ID))
-        .groupBy(ID, "horizon")
-        .agg(
-            F.count("probability").cast("int").alias("n_folds"),
-            F.avg("probability").alias("probability"),
-            F.min("probability").alias("lowest"),
-            F.max("probability").alias("highest"),
-        )
+    over_folds = expressions(
+        n_folds="int(count(probability))",
+        probability="avg(probability)",
+        lowest="min(probability)",
+        highest="max(probability)",
     )
+    return average_seeds(blended).groupBy(ID, "horizon").agg(*over_folds)
 
 
 def _short_of_certain(probability: Column) -> Column:

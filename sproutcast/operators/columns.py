@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutcast.functions.dates import FIELD_DATE_FORMATS, parse_utc
@@ -83,9 +83,9 @@ def parse_date_columns(sessions: DataFrame, formats: Sequence[str] = FIELD_DATE_
 def cast_labels(sessions: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """Make the labels integers. The job that reads them fails on any that is not 0 or 1, null included."""
 
-    def checked(label: str):
+    def checked(label: str) -> Column:
         value = F.col(label).try_cast("double")
-        refusal = F.raise_error(F.lit(f"{label} must be 0 or 1 in every training session"))
+        refusal = F.raise_error(f"{label} must be 0 or 1 in every training session")
         return F.when(value.isin(0.0, 1.0), value.cast("int")).otherwise(refusal)
 
     return sessions.withColumns({label: checked(label) for label in labels})
@@ -93,5 +93,4 @@ def cast_labels(sessions: DataFrame, labels: Sequence[str] = LABELS) -> DataFram
 
 def fill_missing(features: DataFrame, names: Sequence[str], value: int = MISSING_FEATURE) -> DataFrame:
     """Replace null and NaN in the named numeric columns, keeping their types."""
-    filled = {name: F.coalesce(F.when(~F.isnan(named(name)), named(name)), F.lit(value)) for name in names}
-    return features.withColumns(filled)
+    return features.fillna(value, [quoted(name) for name in names])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sproutcast.functions.probability import dampen, never_falling, present
 from sproutcast.operators.metrics import ranking_metrics
-from sproutcast.operators.reshape import constant_rows, one_row_each
+from sproutcast.relational.reshape import constant_rows, one_row_each
 from sproutcast.schema import HORIZONS, ID, Horizon
 
 # Scores are judged by two measures, and the delivered file has a column for each. Both hold the same value.

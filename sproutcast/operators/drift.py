@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sproutcast.functions.dates import usable_day
 from sproutcast.operators.encoders import CATEGORY_KEY, by_column
-from sproutcast.operators.reshape import stack, with_every
+from sproutcast.relational.reshape import stack, with_every
 from sproutcast.schema import DAYS_7, ORIGIN, TRAINING_DAY, Horizon
 
 MONTHS = range(1, 13)

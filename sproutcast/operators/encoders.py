@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutcast.functions.names import named
-from sproutcast.operators.lookups import Lookup, LookupTable, look_up
-from sproutcast.operators.ordering import with_rank
+from sproutcast.relational.lookups import Lookup, LookupTable, look_up
+from sproutcast.relational.ordering import with_rank
 from sproutcast.runtime.scratch import checkpoint
 from sproutcast.schema import ID
 

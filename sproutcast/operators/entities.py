@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutcast.operators.history import ENTITY_KEY, by_entity
-from sproutcast.operators.reshape import stack, union_all, with_every
+from sproutcast.relational.reshape import stack, union_all, with_every
 from sproutcast.schema import FARMER, ORIGIN, TRAINER, Entity
 
 PEOPLE = (FARMER, TRAINER)

@@ -1,25 +1,28 @@
 """From raw sessions to an all-numeric table that is blind to calendar time and to hindsight."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutcast.functions.dates import day_of_week, usable_day
-from sproutcast.functions.names import named
+from sproutcast.functions.names import named, quoted
 from sproutcast.functions.text import topic_count
 from sproutcast.operators.columns import RoleRules, fill_missing, find_topic_column, require_columns
 from sproutcast.operators.encoders import apply_codes, category_codes
 from sproutcast.operators.history import HistoryColumns, TrackRecords
-from sproutcast.operators.lookups import LookupTable
-from sproutcast.operators.reshape import stack
-from sproutcast.operators.tfidf import VOCABULARY_SIZE, Vocabulary
+from sproutcast.operators.tfidf import VOCABULARY_SIZE, WEIGHTS, Vocabulary
+from sproutcast.relational.lookups import LookupTable
+from sproutcast.relational.reshape import stack
 from sproutcast.runtime import files
 from sproutcast.runtime.concurrency import concurrently
 from sproutcast.schema import ID, ORIGIN, TRAINING_DAY, Entity, Horizon
 
 WEEKDAY = "training_day_of_week"
 TOPIC_COUNT = "topic_count"
+VECTOR = "_features"
 
 
 def with_habits(sessions: DataFrame, day: str | None, text: str | None) -> DataFrame:
@@ -89,34 +92,47 @@ class FeatureModel:
 
     @property
     def names(self) -> list[str]:
-        """The feature columns that ``transform`` produces."""
-        weekday = [WEEKDAY] if self.layout.day else []
-        topics = [TOPIC_COUNT, *self.vocabulary.feature_names] if self.vocabulary else []
-        return [*self.layout.attributes, *self.records.columns.names, *weekday, *topics]
+        """The features, in the order of the table's columns and of the vector's elements."""
+        return [*self._scalar_names, *(self.vocabulary.feature_names if self.vocabulary else [])]
 
     def transform(self, sessions: DataFrame) -> DataFrame:
-        """One row per session: origin, id, fold group and labels where present, then the features.
+        """One row per session: origin, id, fold group and labels where present, then a column per feature.
 
         A missing number, or a category that was not seen while fitting, becomes -999.
         """
+        rows = self._with_scalars(sessions)
+        kept = [name for name in self.layout.carried if name in sessions.columns] + self._scalar_names
+        if self.vocabulary:
+            return self.vocabulary.dense_weights(rows, self.layout.text, kept)
+        return rows.select(*map(quoted, kept))
+
+    def vectors(self, sessions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Each session's id, ``keep`` columns and features as one ``VECTOR``, whose codes are plain numbers."""
+        rows = self._with_scalars(sessions)
+        values = f"cast(array({', '.join(map(quoted, self._scalar_names))}) AS array<double>)"
+        if self.vocabulary:
+            rows, values = self.vocabulary.weigh(rows, self.layout.text), f"{values} || {WEIGHTS}"
+        return rows.select(ID, *keep, array_to_vector(F.expr(values)).alias(VECTOR))
+
+    @property
+    def _scalar_names(self) -> list[str]:
+        habits = {WEEKDAY: self.layout.day, TOPIC_COUNT: self.layout.text}
+        return [*self.layout.attributes, *self.records.columns.names, *filter(habits.get, habits)]
+
+    def _with_scalars(self, sessions: DataFrame) -> DataFrame:
+        """All features but the term weights, which come last so that no join has to carry them."""
         layout = self.layout
         sources = [layout.day, layout.text, *(entity.column for entity in self.records.columns.entities)]
         require_columns(sessions, filter(None, [ID, *layout.attributes, *sources]), "the sessions")
 
         numeric = [name for name in layout.attributes if name not in layout.categorical]
         rows = sessions.withColumns({name: named(name).cast("double") for name in numeric})
+        rows = with_habits(rows, layout.day, layout.text)
         if self.codes:
             rows = self.records.fall_back(apply_codes(rows, self.codes, layout.categorical, self.records.lookups()))
         else:
             rows = self.records.attach(rows)
-        rows = fill_missing(rows, [*layout.attributes, *self.records.columns.names])
-
-        # The wide text block comes last, so that no join has to carry it.
-        rows = with_habits(rows, layout.day, layout.text)
-        if self.vocabulary:
-            rows = self.vocabulary.dense_weights(rows, layout.text)
-        carried = [name for name in layout.carried if name in sessions.columns]
-        return rows.select(*carried, *map(named, self.names))
+        return fill_missing(rows, self._scalar_names)
 
     def save(self, folder: str) -> None:
         self.records.rates.rows.write.parquet(f"{folder}/rates")
@@ -139,25 +155,21 @@ class FeatureModel:
             counted=tuple(Entity(**entity) for entity in saved["history"]["counted"]),
         )
 
-        def lookup(name: str, part_column: str) -> LookupTable:
-            return LookupTable.stored(spark.read.parquet(f"{folder}/{name}"), part_column)
-
         return cls(
             layout,
-            TrackRecords(lookup("rates", "entity_kind"), history),
+            TrackRecords.stored(spark.read.parquet(f"{folder}/rates"), history),
             Vocabulary(**saved["vocabulary"]) if saved["vocabulary"] else None,
-            lookup("codes", "column_name") if layout.categorical else None,
+            LookupTable.stored(spark.read.parquet(f"{folder}/codes"), "column_name") if layout.categorical else None,
         )
 
 
 def build_features(
     history: DataFrame, train: DataFrame, test: DataFrame, spec: FeatureSpec = FeatureSpec()
-) -> tuple[DataFrame, list[str]]:
-    """The features of train and test sessions, told apart by ``origin``, and the feature names.
+) -> DataFrame:
+    """The feature table of train and test sessions, told apart by ``origin``.
 
     Vocabulary and codes are learned from both sets, so every test category has a code. To score sessions
     that arrive later, fit a ``FeatureModel`` on the training sessions alone.
     """
     sessions = stack({"train": train, "test": test})
-    model = FeatureModel.fit(history, sessions, spec)
-    return model.transform(sessions), model.names
+    return FeatureModel.fit(history, sessions, spec).transform(sessions)

@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutcast.functions.dates import usable_day
+from sproutcast.functions.names import expressions
 from sproutcast.operators.blending import logged_label
-from sproutcast.operators.lookups import LookupTable, look_up
-from sproutcast.operators.ordering import with_rank
-from sproutcast.operators.reshape import one_row_each
+from sproutcast.relational.lookups import Lookup, LookupTable, look_up
+from sproutcast.relational.ordering import with_rank
+from sproutcast.relational.reshape import one_row_each
 from sproutcast.runtime.scratch import checkpoint
 from sproutcast.schema import FARMER_NAME, HORIZONS, ID, TRAINING_DAY, Horizon
 
@@ -47,17 +48,18 @@ def assign_folds(
     group: str = FARMER_NAME,
 ) -> DataFrame:
     """Add each horizon's ``fold_column``, numbered from 0. Null is one farmer; row order does not matter."""
+    return look_up(sessions, [fold_lookup(sessions, horizons, folds, seed, group)])
+
+
+def fold_lookup(sessions: DataFrame, horizons: Sequence[Horizon], folds: int, seed: int, group: str) -> Lookup:
+    """The join behind ``assign_folds``, which serves any table that has the ``group`` column."""
     lines = ({"horizon": horizon.days, "positives": F.col(horizon.label)} for horizon in horizons)
     groups = (
         sessions.groupBy(F.col(group).alias("_group"))
-        .agg(F.count("*").alias("n_rows"), *(F.count_if(F.col(h.label) == 1).alias(h.label) for h in horizons))
+        .agg(*expressions(n_rows="count(*)", **{h.label: f"count_if({h.label} = 1)" for h in horizons}))
         .select("_group", "n_rows", one_row_each(lines))
     )
     dealt = checkpoint(_deal(groups, folds, seed))
-    n_groups = dealt.count() // len(horizons)
-    if n_groups < folds:
-        raise ValueError(f"cannot make {folds} folds from {n_groups} values of {group}")
-
     seats = ["horizon", *_PILE, "seat"]
     seating = (
         dealt.groupBy(*seats)
@@ -67,25 +69,23 @@ def assign_folds(
             lambda piles: _seat_piles(piles, folds), "horizon int, most long, fewest long, seat long, fold int"
         )
     )
-    per_horizon = (F.max(F.when(F.col("horizon") == h.days, F.col("fold"))).alias(fold_column(h)) for h in horizons)
-    assigned = LookupTable.build(dealt.join(seating, seats).groupBy("_group").agg(*per_horizon))
-    columns = {fold_column(horizon): fold_column(horizon) for horizon in horizons}
-    return look_up(sessions, [assigned.lookup({"_group": F.col(group)}, columns)])
+    seated = LookupTable.build(seating).lookup({name: F.col(name) for name in seats}, {"fold": "fold"})
+    per_horizon = {fold_column(horizon): f"max(fold) FILTER (WHERE horizon = {horizon.days})" for horizon in horizons}
+    per_group = look_up(dealt, [seated], spread_by=["_group"]).groupBy("_group")
+    assigned = LookupTable.build(per_group.agg(*expressions(**per_horizon)))
+    if assigned.n_rows < folds:
+        raise ValueError(f"cannot make {folds} folds from {assigned.n_rows} values of {group}")
+    return assigned.lookup({"_group": F.col(group)}, {name: name for name in per_horizon})
 
 
 def _deal(groups: DataFrame, folds: int, seed: int) -> DataFrame:
     """Give each group its ``seat`` in its hand, and its pile: the hand's ``most`` and ``fewest`` positives."""
     order = [F.desc("positives"), F.desc("n_rows"), F.xxhash64(F.lit(seed), "horizon", "_group"), F.col("_group")]
-    place = F.col("rank_no") - 1
-    hand = Window.partitionBy("horizon", place - place % folds)
-    return with_rank(groups, ["horizon"], order).select(
-        "horizon",
-        "_group",
-        "n_rows",
-        (place % folds).alias("seat"),
-        F.max("positives").over(hand).alias("most"),
-        F.min("positives").over(hand).alias("fewest"),
+    hand = f"(PARTITION BY horizon, (rank_no - 1) div {folds})"
+    places = expressions(
+        seat=f"(rank_no - 1) % {folds}", most=f"max(positives) OVER {hand}", fewest=f"min(positives) OVER {hand}"
     )
+    return with_rank(groups, ["horizon"], order).select("horizon", "_group", "n_rows", *places)
 
 
 def _seat_piles(piles: pd.DataFrame, folds: int) -> pd.DataFrame:
@@ -99,10 +99,9 @@ def _seat_piles(piles: pd.DataFrame, folds: int) -> pd.DataFrame:
     return piles.drop(columns="n_rows").assign(fold=chosen)
 
 
-def split_fold(sessions: DataFrame, horizon: Horizon, fold: int) -> tuple[DataFrame, DataFrame]:
-    """One fold's fitting sessions and its held-out sessions."""
-    held_out = F.col(fold_column(horizon)) == fold
-    return sessions.where(~held_out), sessions.where(held_out)
+def is_held_out(horizon: Horizon, fold: int) -> Column:
+    """Whether a session belongs to the fold, and so is scored by its learners instead of fitted on."""
+    return F.col(fold_column(horizon)) == fold
 
 
 def is_dated_from(cutoff: date) -> Column:

@@ -4,19 +4,25 @@ Names compare exactly and a null name matches nothing. There is no smoothing or
 history row that is repeated counts every time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutcast.functions.dates import usable_day
+from sproutcast.functions.names import expressions
 from sproutcast.operators.columns import require_columns
-from sproutcast.operators.lookups import Lookup, LookupTable, look_up
-from sproutcast.operators.reshape import constant_rows, one_row_each, stack, union_all, with_every
+from sproutcast.relational.lookups import Lookup, LookupTable, look_up
+from sproutcast.relational.reshape import constant_rows, one_row_each, stack, union_all
+from sproutcast.runtime.concurrency import concurrently
+from sproutcast.runtime.scratch import checkpoint
 from sproutcast.schema import ENTITIES, FARMER, HORIZONS, ID, ORIGIN, TRAINING_DAY, Entity, Horizon
 
+Default = TypeVar("Default", float, Column)
+
 ENTITY_KEY = ("entity_kind", "entity")
 
 # The entity that every session belongs to. Its rates stand in for those of newcomers.
@@ -40,13 +46,13 @@ def mean_labels(horizons: Sequence[Horizon] = HORIZONS) -> list[Column]:
 
 def label_tallies(horizons: Sequence[Horizon] = HORIZONS) -> list[Column]:
     """Aggregates: positives and labelled rows per horizon. Unlike rates, these can be added up later."""
-    positives = [F.sum(horizon.label).alias(f"positives_{horizon.tag}") for horizon in horizons]
-    return positives + [F.count(horizon.label).alias(f"labelled_{horizon.tag}") for horizon in horizons]
+    positives = {f"positives_{horizon.tag}": f"sum({horizon.label})" for horizon in horizons}
+    return expressions(**positives, **{f"labelled_{horizon.tag}": f"count({horizon.label})" for horizon in horizons})
 
 
 def tallied_rates(horizons: Sequence[Horizon] = HORIZONS) -> list[Column]:
     """The rates that ``label_tallies`` stand for; null where nothing is labelled."""
-    return [F.try_divide(f"positives_{h.tag}", f"labelled_{h.tag}").alias(h.rate) for h in horizons]
+    return expressions(**{h.rate: f"try_divide(positives_{h.tag}, labelled_{h.tag})" for h in horizons})
 
 
 def entity_tallies(
@@ -97,11 +103,10 @@ class HistoryColumns:
     def rates_of_other_horizons(self, horizon: Horizon) -> list[str]:
         return [entity.rate(other) for entity in self.entities for other in self.horizons if other != horizon]
 
-    def fall_back(self, sessions: DataFrame, overall: dict[Horizon, Column]) -> DataFrame:
-        """Cold start: a missing rate becomes the horizon's overall rate, a missing count 0."""
-        defaults = {entity.rate(h): overall[h] for entity in self.entities for h in self.horizons}
-        defaults |= {entity.count: F.lit(0) for entity in self.entities if entity in self.counted}
-        return sessions.withColumns({name: F.coalesce(name, value) for name, value in defaults.items()})
+    def defaults(self, overall: Mapping[Horizon, Default]) -> dict[str, Default | int]:
+        """Cold start: what stands in for each missing feature, given each horizon's overall rate."""
+        rates = {entity.rate(horizon): rate for entity in self.entities for horizon, rate in overall.items()}
+        return rates | {entity.count: 0 for entity in self.entities if entity in self.counted}
 
 
 @dataclass(frozen=True)
@@ -109,14 +114,22 @@ class TrackRecords:
     """The table of ``entity_rates``, ready to be joined to a batch or a stream of sessions."""
 
     rates: LookupTable
-    columns: HistoryColumns = HistoryColumns()
+    overall: dict[Horizon, float | None]
+    columns: HistoryColumns
 
     @classmethod
     def fit(cls, history: DataFrame, columns: HistoryColumns = HistoryColumns()) -> "TrackRecords":
         names, labels = (e.column for e in columns.entities), (h.label for h in columns.horizons)
         require_columns(history, [ID, *names, *labels], "the history sessions")
-        rates = entity_rates(history, columns.entities, columns.horizons)
-        return cls(LookupTable.build(rates, "entity_kind"), columns)
+        return cls.stored(checkpoint(entity_rates(history, columns.entities, columns.horizons)), columns)
+
+    @classmethod
+    def stored(cls, rates: DataFrame, columns: HistoryColumns = HistoryColumns()) -> "TrackRecords":
+        """Use a table of ``entity_rates`` that already lies in storage."""
+        everyone = rates.where(F.col("entity_kind") == EVERYONE.kind)
+        reads = [partial(LookupTable.stored, rates, "entity_kind"), everyone.collect]
+        measured, (overall,) = concurrently(rates.sparkSession, reads)
+        return cls(measured, {horizon: overall[horizon.rate] for horizon in columns.horizons}, columns)
 
     def lookups(self) -> list[Lookup]:
         """The joins that add the history features, leaving them null where an entity has no record."""
@@ -127,7 +140,8 @@ class TrackRecords:
 
     def fall_back(self, sessions: DataFrame) -> DataFrame:
         """Fill what the ``lookups`` left null from the overall rates."""
-        return self.columns.fall_back(sessions, self._overall_rates)
+        known = {horizon: rate for horizon, rate in self.overall.items() if rate is not None}
+        return sessions.fillna(self.columns.defaults(known))
 
     def attach(self, sessions: DataFrame) -> DataFrame:
         """Add the history features; no session is lost or repeated."""
@@ -136,18 +150,13 @@ class TrackRecords:
     def stand_ins(self, sessions: DataFrame) -> DataFrame:
         """One row per session and rate ``feature`` for which there is no record, with the overall ``rate``."""
         features = (
-            {"feature": entity.rate(horizon), "own_rate": F.col(entity.rate(horizon)), "rate": overall}
+            {"feature": entity.rate(h), "own_rate": F.col(entity.rate(h)), "rate": F.lit(rate).cast("double")}
             for entity in self.columns.entities
-            for horizon, overall in self._overall_rates.items()
+            for h, rate in self.overall.items()
         )
         rates = look_up(sessions, self.lookups()).select(ID, one_row_each(features))
         return rates.where(F.isnull("own_rate")).drop("own_rate")
 
-    @cached_property
-    def _overall_rates(self) -> dict[Horizon, Column]:
-        (overall,) = self.rates.part(EVERYONE.kind).collect()
-        return {horizon: F.lit(overall[horizon.rate]).cast("double") for horizon in self.columns.horizons}
-
 
 def flag_cold_starts(sessions: DataFrame, history: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """Add each entity's ``cold`` flag: whether the session's name is null or absent from the history."""
@@ -172,8 +181,9 @@ def attach_known_history(
     known = _rates_known_by_day(sessions, history.withColumn("_day", day), entities, columns.horizons)
     rates = LookupTable.build(known, "entity_kind")
     lookups = [rates.lookup({"entity": _name(e), "_day": F.col("_day")}, columns.sources(e), e.kind) for e in entities]
-    overall = {horizon: F.col(EVERYONE.rate(horizon)) for horizon in columns.horizons}
-    filled = columns.fall_back(look_up(sessions, lookups), overall)
+    defaults = columns.defaults({horizon: F.col(EVERYONE.rate(horizon)) for horizon in columns.horizons})
+    fallbacks = {name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()}
+    filled = look_up(sessions, lookups).withColumns(fallbacks)
     return filled.drop("_day", EVERYONE.column, *columns.sources(EVERYONE))
 
 
@@ -207,32 +217,26 @@ def history_coverage(
 ) -> DataFrame:
     """Per table and entity kind: sessions with no name, an unseen name, a history, or one from their future.
 
-    Like ``attach_known_history`` it works on one row per name and day, and it needs no join.
+    The history is reduced to one row per name and the sessions to one per name and day, so the calendar bounds
+    the window of even the busiest name.
     """
     dated = stack({**tables, "_history": history}).withColumn("day", usable_day(F.col(TRAINING_DAY)))
-    days = by_entity(dated, entities, [ORIGIN, "day"]).groupBy(*ENTITY_KEY, ORIGIN, "day").count()
-
-    past, same_name = F.col(ORIGIN) == "_history", Window.partitionBy(*ENTITY_KEY)
-    days = days.withColumns(
-        {"seen": F.max(past).over(same_name), "last_day": F.max(F.when(past, F.col("day"))).over(same_name)}
+    is_past, same_name = f"{ORIGIN} = '_history'", Window.partitionBy(*ENTITY_KEY)
+    days = (
+        by_entity(dated, entities, [ORIGIN, "day"])
+        .groupBy(*ENTITY_KEY, ORIGIN, F.expr(f"if({is_past}, NULL, day) AS session_day"))
+        .agg(*expressions(n="count(*)", last_day=f"max(day) FILTER (WHERE {is_past})"))
+        .withColumns({"seen": F.max(F.expr(is_past)).over(same_name), "last_day": F.max("last_day").over(same_name)})
+        .where(f"NOT {is_past}")
     )
-    has_name = F.col("entity").isNotNull()
     cases = {
-        "sessions": F.lit(True),
-        "null_name": ~has_name,
-        "unseen": has_name & ~F.col("seen"),
-        "with_history": has_name & F.col("seen"),
-        "future_history": has_name & (F.col("last_day") >= F.col("day")),
+        "sessions": "n > 0",
+        "null_name": "entity IS NULL",
+        "unseen": "entity IS NOT NULL AND NOT seen",
+        "with_history": "entity IS NOT NULL AND seen",
+        "future_history": "entity IS NOT NULL AND last_day >= session_day",
     }
-    sums = {
-        f"{case}_{number}": F.sum(F.when(applies & (F.col(ORIGIN) == origin), F.col("count")))
-        for number, origin in enumerate(tables)
-        for case, applies in cases.items()
-    }
-    report = days.groupBy("entity_kind").agg(*(total.alias(name) for name, total in sums.items()))
-    report = with_every(report, "entity_kind", [entity.kind for entity in entities], list(sums))
-    lines = (
-        {ORIGIN: origin, "entity_kind": F.col("entity_kind")} | {case: F.col(f"{case}_{number}") for case in cases}
-        for number, origin in enumerate(tables)
-    )
-    return report.select(one_row_each(lines))
+    # Lines without sessions change no count, but keep an empty table in the report.
+    blanks = ({ORIGIN: origin, "entity_kind": entity.kind, "n": 0} for origin in tables for entity in entities)
+    counts = expressions(**{case: f"sum(if({applies}, n, 0))" for case, applies in cases.items()})
+    return union_all([days, constant_rows(history.sparkSession, blanks)]).groupBy(ORIGIN, "entity_kind").agg(*counts)

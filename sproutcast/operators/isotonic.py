@@ -18,9 +18,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sproutcast.functions.names import quoted
-from sproutcast.operators.lookups import LookupTable, look_up
-from sproutcast.operators.reshape import one_row_each
+from sproutcast.functions.names import expressions, quoted
+from sproutcast.relational.lookups import LookupTable, look_up
+from sproutcast.relational.reshape import one_row_each
 from sproutcast.schema import ID
 
 # The pooling helpers travel with their tasks, so executors need not have this package installed.
@@ -36,30 +36,30 @@ def score_points(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _pool(steps: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-    """Merge neighbouring steps, sorted by group and score, until the rate rises throughout each group."""
+    """Merge neighbouring steps, which come sorted by score, until the rate rises throughout each group."""
     group = steps.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
-    n_rows, positives = steps["n_rows"].to_numpy(), steps["positives"].to_numpy()
+    order = np.argsort(group, kind="stable")
+    group, n_rows, positives = group[order], steps["n_rows"].to_numpy()[order], steps["positives"].to_numpy()[order]
     first = np.arange(len(steps))
     while len(first) > 1:
-        rate = positives / n_rows
-        starts = np.flatnonzero(np.r_[True, (np.diff(rate) > 0) | (np.diff(group[first]) != 0)])
+        starts = np.flatnonzero(np.r_[True, (np.diff(positives / n_rows) > 0) | (np.diff(group[first]) != 0)])
         if len(starts) == len(first):
             break
         first = first[starts]
         n_rows, positives = np.add.reduceat(n_rows, starts), np.add.reduceat(positives, starts)
-    last = np.r_[first, len(steps)][1:] - 1
-    return steps.iloc[first].assign(high=steps["high"].to_numpy()[last], n_rows=n_rows, positives=positives)
+    last = order[np.r_[first, len(steps)][1:] - 1]
+    return steps.iloc[order[first]].assign(high=steps["high"].to_numpy()[last], n_rows=n_rows, positives=positives)
 
 
 def _pool_stretches(stretches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Pool each batch of a task as it arrives, then what is left of all of them."""
     pooled = [_pool(stretch, keys) for stretch in stretches]
     if pooled:
-        yield _pool(pd.concat(pooled).sort_values([*keys, "low"]), keys)
+        yield _pool(pd.concat(pooled), keys)
 
 
 def _join_stretches(steps: DataFrame, keys: list[str]) -> DataFrame:
-    together = steps.repartition(*keys).sortWithinPartitions(*keys, "low")
+    together = steps.repartition(*keys).sortWithinPartitions("low")
     return together.mapInPandas(lambda batches: _pool_stretches(batches, keys), steps.schema)
 
 
@@ -67,14 +67,15 @@ def _as_steps(points: DataFrame) -> DataFrame:
     return points.withColumns({"low": F.col("score"), "high": F.col("score")}).drop("score")
 
 
-def _in_score_order(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return points.repartitionByRange(*keys, "score").sortWithinPartitions(*keys, "score")
+def _in_score_order(points: DataFrame) -> DataFrame:
+    """Every group shares in every task, so groups of very different sizes still make even tasks."""
+    return points.repartitionByRange("score").sortWithinPartitions("score")
 
 
 def fit_steps(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The calibrator of every group in a table of ``score_points``."""
     keys = list(keys)
-    single = _as_steps(_in_score_order(points, keys))
+    single = _as_steps(_in_score_order(points))
     return _join_stretches(single.mapInPandas(lambda batches: _pool_stretches(batches, keys), single.schema), keys)
 
 
@@ -84,11 +85,9 @@ def fit_steps_without_each_fold(outcomes: DataFrame, keys: Sequence[str], folds:
     Each distinct score is shuffled once, with its counts per fold, rather than once for every fold.
     """
     keys, fold_keys = list(keys), [*keys, "fold"]
-    others = [F.col("fold") != fold for fold in folds]
-    points = outcomes.groupBy(*keys, "score").agg(
-        *(F.count_if(other).alias(f"n_rows_{fold}") for fold, other in zip(folds, others)),
-        *(F.count_if(other & (F.col("label") == 1)).alias(f"positives_{fold}") for fold, other in zip(folds, others)),
-    )
+    tallies = {f"n_rows_{fold}": f"count_if(fold <> {fold})" for fold in folds}
+    tallies |= {f"positives_{fold}": f"count_if(fold <> {fold} AND label = 1)" for fold in folds}
+    points = outcomes.groupBy(*keys, "score").agg(*expressions(**tallies))
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -97,7 +96,7 @@ def fit_steps_without_each_fold(outcomes: DataFrame, keys: Sequence[str], folds:
                 yield batch[[*keys, "low", "high"]].assign(fold=fold, **counts)[counts["n_rows"] > 0]
 
     layout = _as_steps(score_points(outcomes, fold_keys)).schema
-    single = _as_steps(_in_score_order(points, keys))
+    single = _as_steps(_in_score_order(points))
     pooled = single.mapInPandas(lambda batches: _pool_stretches(stretches(batches), fold_keys), layout)
     return _join_stretches(pooled, fold_keys)
 

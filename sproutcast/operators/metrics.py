@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sproutcast.functions.probability import DECISION_THRESHOLD, hard_label, present, summed_loss
-from sproutcast.operators.ordering import running_sums, with_rank
-from sproutcast.operators.reshape import one_row_each, with_every
+from sproutcast.functions.names import expressions
+from sproutcast.functions.probability import DECISION_THRESHOLD, cross_entropy, hard_label
+from sproutcast.relational.ordering import running_sums, with_rank
+from sproutcast.relational.reshape import one_row_each, with_every
 from sproutcast.schema import HORIZONS, ID, Horizon
 
 TOP_PERCENTS = (5, 10, 20)
@@ -32,7 +33,7 @@ def scores_by_horizon(
         {"horizon": h.days, "score": F.col(h.score)} | ({"label": F.col(h.label)} if labelled else {})
         for h in horizons
     )
-    return scored.select(ID, *keep, one_row_each(variants)).where(present(F.col("score")).isNotNull())
+    return scored.select(ID, *keep, one_row_each(variants)).where("score IS NOT NULL AND NOT isnan(score)")
 
 
 def with_every_horizon(
@@ -44,12 +45,17 @@ def with_every_horizon(
 
 def class_counts() -> list[Column]:
     """Aggregates: the outcomes labelled 1 and 0."""
-    return [F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")]
+    return expressions(positives="count_if(label = 1)", negatives="count_if(label = 0)")
 
 
 def row_loss() -> Column:
     """The cross-entropy of one outcome."""
-    return summed_loss(F.col("score"), F.col("label"), 1 - F.col("label"))
+    return cross_entropy(F.col("score"), F.col("label"))
+
+
+def _rounded_score(decimals: int) -> Column:
+    """The score in units of its last decimal, halves up. It ranks like ``round``, at a fraction of the cost."""
+    return F.expr(f"floor(score * 1e{decimals} + 0.5D)")
 
 
 def top_count(rows: Column, percent: int | Column) -> Column:
@@ -71,21 +77,19 @@ def _score_tallies() -> list[Column]:
 
 
 def _mean_loss() -> Column:
-    return F.try_divide(F.sum("loss"), F.sum(F.col("positives") + F.col("negatives"))).alias("log_loss")
+    return F.expr("try_divide(sum(loss), sum(positives + negatives)) AS log_loss")
 
 
 def _threshold_metrics() -> list[Column]:
     """Aggregates over one row per distinct score, with its class counts and their running sums."""
-    positives, negatives, found = F.col("positives"), F.col("negatives"), F.col("true_positives")
-    pairs = F.sum(positives).cast("double") * F.sum(negatives)
-    precision = F.try_divide(found, found + F.col("false_positives"))
-    return [
-        F.sum(positives + negatives).alias("n_rows"),
-        F.sum(positives).alias("positives"),
-        F.sum(negatives).alias("negatives"),
-        F.try_divide(F.sum(negatives * (found - positives / 2)), pairs).alias("auc"),
-        F.try_divide(F.sum(positives * precision), F.sum(positives)).alias("average_precision"),
-    ]
+    precision = "try_divide(true_positives, true_positives + false_positives)"
+    return expressions(
+        n_rows="sum(positives + negatives)",
+        positives="sum(positives)",
+        negatives="sum(negatives)",
+        auc="try_divide(sum(negatives * (true_positives - positives / 2)), double(sum(positives)) * sum(negatives))",
+        average_precision=f"try_divide(sum(positives * {precision}), sum(positives))",
+    )
 
 
 def metrics_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,7 +105,7 @@ def ranking_metrics(
     Computed scores that should tie can differ in their last bits; ``decimals`` rounds them for the ranking
     metrics. Log loss always uses the scores as they are.
     """
-    score = F.col("score") if decimals is None else F.round("score", decimals)
+    score = F.col("score") if decimals is None else _rounded_score(decimals)
     sums = [F.sum(name).alias(name) for name in totals]
     counts = outcomes.groupBy(*keys, score.alias("score")).agg(*_score_tallies(), *sums)
     return _at_least_as_high(counts, keys).groupBy(*keys).agg(*_threshold_metrics(), _mean_loss(), *sums)
@@ -109,16 +113,13 @@ def ranking_metrics(
 
 def threshold_curve(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Hits, false alarms, precision, recall and false-positive rate at every distinct score."""
-    hits, false_alarms = F.col("true_positives"), F.col("false_positives")
-    return _at_least_as_high(outcomes.groupBy(*keys, "score").agg(*class_counts()), keys).select(
-        *keys,
-        F.col("score").alias("threshold"),
-        hits,
-        false_alarms,
-        F.try_divide(hits, hits + false_alarms).alias("precision_value"),
-        F.try_divide(hits, "true_positives_total").alias("recall"),
-        F.try_divide(false_alarms, "false_positives_total").alias("false_positive_rate"),
+    figures = expressions(
+        precision_value="try_divide(true_positives, true_positives + false_positives)",
+        recall="try_divide(true_positives, true_positives_total)",
+        false_positive_rate="try_divide(false_positives, false_positives_total)",
     )
+    counts = _at_least_as_high(outcomes.groupBy(*keys, "score").agg(*class_counts()), keys)
+    return counts.select(*keys, F.col("score").alias("threshold"), "true_positives", "false_positives", *figures)
 
 
 def loss_metrics(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -128,7 +129,7 @@ def loss_metrics(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.count("*").alias("n_rows"),
         rate.alias("prevalence"),
         F.avg(row_loss()).alias("log_loss"),
-        summed_loss(rate, rate, 1 - rate).alias("constant_log_loss"),
+        cross_entropy(rate, rate).alias("constant_log_loss"),
     )
 
 
@@ -148,14 +149,14 @@ def evaluate(outcomes: DataFrame, keys: Sequence[str] = (), percents: Sequence[i
     amounts = {"rank_no": F.lit(1), "found": F.col("label")}
     ranked = running_sums(outcomes.select(*keys, ID, "score", "label"), keys, _best_first(), amounts)
     within = {f"found_{p}": F.col("rank_no") <= top_count(F.col("rank_no_total"), p) for p in percents}
-    thresholds = ranked.groupBy(*keys, "score").agg(
-        *_score_tallies(),
-        F.max("found").alias("true_positives"),
-        (F.max("rank_no") - F.max("found")).alias("false_positives"),
-        *(F.count_if(inside & (F.col("label") == 1)).alias(name) for name, inside in within.items()),
+    thresholds = ranked.withColumns(within).groupBy(*keys, "score")
+    tallies = expressions(
+        true_positives="max(found)",
+        false_positives="max(rank_no) - max(found)",
+        **{name: f"count_if({name} AND label = 1)" for name in within},
     )
-    finds = (F.sum(name).alias(name) for name in within)
-    return thresholds.groupBy(*keys).agg(*_threshold_metrics(), _mean_loss(), *finds)
+    finds = expressions(**{name: f"sum({name})" for name in within})
+    return thresholds.agg(*_score_tallies(), *tallies).groupBy(*keys).agg(*_threshold_metrics(), _mean_loss(), *finds)
 
 
 def recall_lines(evaluated: DataFrame, keys: Sequence[str] = (), percents: Sequence[int] = TOP_PERCENTS) -> DataFrame:
@@ -195,26 +196,17 @@ def top_fraction(scored: DataFrame, keys: Sequence[str] = (), percent: int = 10)
 def reliability(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Mean score against observed rate in ten equally filled bands of rising score."""
     ranked = with_rank(outcomes.select(*keys, ID, "score", "label"), keys, [F.asc("score"), F.asc(ID)])
-    decile = F.call_function("div", (F.col("rank_no") - 1) * 10, F.col("group_size")) + 1
-    return ranked.groupBy(*keys, decile.cast("int").alias("decile")).agg(
-        F.count("*").alias("n_rows"),
-        F.min("score").alias("lowest"),
-        F.max("score").alias("highest"),
-        F.avg("score").alias("mean_score"),
-        F.avg("label").alias("observed_rate"),
-    )
+    bands = ranked.groupBy(*keys, F.expr("int((rank_no - 1) * 10 div group_size + 1) AS decile"))
+    spread = expressions(lowest="min(score)", highest="max(score)", mean_score="avg(score)")
+    return bands.agg(F.count("*").alias("n_rows"), *spread, F.avg("label").alias("observed_rate"))
 
 
 def tie_shares(scored: DataFrame, keys: Sequence[str], decimals: int) -> DataFrame:
     """Per group: the share of score pairs that are tied, and the share of scores on the largest plateau."""
-    size, n = F.col("count").cast("double"), F.sum("count")
-    return (
-        scored.groupBy(*keys, F.round("score", decimals))
-        .count()
-        .groupBy(*keys)
-        .agg(
-            n.alias("n_scores"),
-            F.try_divide(F.sum(size * (size - 1)), n * (n - 1.0)).alias("tied_share"),
-            (F.max(size) / n).alias("largest_plateau_share"),
-        )
+    plateaus = scored.groupBy(*keys, _rounded_score(decimals)).agg(F.count("*").alias("size"))
+    shares = expressions(
+        n_scores="sum(size)",
+        tied_share="try_divide(sum(size * (size - 1D)), sum(size) * (sum(size) - 1D))",
+        largest_plateau_share="max(size) / sum(size)",
     )
+    return plateaus.groupBy(*keys).agg(*shares)

@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sproutcast.functions.names import expressions
 from sproutcast.functions.text import terms
 from sproutcast.operators.columns import topic_column
 from sproutcast.operators.metrics import TOP_PERCENTS
-from sproutcast.operators.reshape import one_row_each, stack, union_all
 from sproutcast.operators.tfidf import VOCABULARY_SIZE
+from sproutcast.relational.reshape import one_row_each, stack, union_all
 from sproutcast.schema import ENTITIES, ORIGIN, Entity
 
 # A frequent-items sketch that tracks m terms errs by at most this factor times occurrences / m.
@@ -27,26 +28,18 @@ def approx_overlap(
     and shared counts are differences, so their error is that share of *all* names.
     """
     columns = [entity.column for entity in entities]
-    sessions = stack({"past": union_all(table.select(*columns) for table in past), "test": test.select(*columns)})
-
-    def sketch(entity: Entity, origin: str) -> Column:
-        # Names are hashed first because the sketch would skip empty text.
-        name = F.col(entity.column)
-        return F.hll_sketch_agg(F.when(name.isNotNull() & (F.col(ORIGIN) == origin), F.xxhash64(name)), precision)
-
-    sketches = ({"entity_kind": e.kind, "past": sketch(e, "past"), "test": sketch(e, "test")} for e in entities)
-    known, in_test, everyone = F.col("n_known"), F.col("n_test"), F.col("n_all")
-    return (
-        sessions.select(one_row_each(sketches))
-        .select(
-            "entity_kind",
-            F.hll_sketch_estimate("past").alias("n_known"),
-            F.hll_sketch_estimate("test").alias("n_test"),
-            F.hll_sketch_estimate(F.hll_union("past", "test")).alias("n_all"),
-        )
-        .withColumn("n_cold", F.greatest(everyone - known, F.lit(0)))
-        .withColumn("n_shared", F.greatest(known + in_test - everyone, F.lit(0)))
+    # Names are hashed first because the sketch would skip empty text.
+    per_kind = {e.kind: f"hll_sketch_agg(nvl2({e.column}, xxhash64({e.column}), NULL), {precision})" for e in entities}
+    periods = {"past": union_all(table.select(*columns) for table in past), "test": test}
+    sketches = stack({name: sessions.agg(*expressions(**per_kind)) for name, sessions in periods.items()})
+    estimates = expressions(
+        n_known=f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE {ORIGIN} = 'past'))",
+        n_test=f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE {ORIGIN} = 'test'))",
+        n_all="hll_sketch_estimate(hll_union_agg(sketch))",
     )
+    differences = expressions(n_cold="greatest(n_all - n_known, 0)", n_shared="greatest(n_known + n_test - n_all, 0)")
+    by_kind = sketches.unpivot(ORIGIN, None, "entity_kind", "sketch").groupBy("entity_kind")
+    return by_kind.agg(*estimates).select("*", *differences)
 
 
 def approx_auc(outcomes: DataFrame, keys: Sequence[str], error: float = 0.001) -> DataFrame:

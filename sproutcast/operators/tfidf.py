@@ -1,6 +1,7 @@
 """Term weights of course titles. Courses come and go between seasons; the words in their titles stay."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
@@ -11,13 +12,13 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sproutcast.functions.names import expressions, quoted
 from sproutcast.functions.text import terms
+from sproutcast.relational.reshape import computed_once
 from sproutcast.runtime import files
 
 VOCABULARY_SIZE = 50
-
-# Added once to every document, so that the pass that counts terms also counts documents. No term is empty.
-_DOCUMENT_MARK = ""
+WEIGHTS = "_weights"
 
 
 @dataclass(frozen=True)
@@ -33,20 +34,20 @@ class Vocabulary:
     @classmethod
     def fit(cls, documents: DataFrame, text: str, size: int = VOCABULARY_SIZE) -> "Vocabulary":
         """Keep the ``size`` terms with most occurrences, ties going to the smaller term."""
-        used = F.col("used")
-        held = F.array_append(F.array_distinct(used), _DOCUMENT_MARK)
+        # Each distinct text lists its terms as used, then each once, and last the empty term to be counted itself.
         mentions = (
-            documents.select(terms(F.col(text)).alias("used"))
-            .select(F.size(used).alias("n_used"), F.concat(used, held).alias("used_then_held"))
-            .select("n_used", F.posexplode_outer("used_then_held").alias("place", "term"))
+            documents.groupBy(text)
+            .agg(F.count("*").alias("copies"))
+            .select("copies", terms(F.col(text)).alias("used"))
+            .selectExpr("copies", "size(used) AS uses", "posexplode(used || array_distinct(used) || array(''))")
+            .toDF("copies", "uses", "place", "term")
         )
-        is_use = F.col("place") < F.col("n_used")
-        best = (
-            mentions.groupBy("term")
-            .agg(F.count_if(is_use).alias("occurrences"), F.count_if(~is_use).alias("n_documents"))
-            .orderBy(F.col("term") != _DOCUMENT_MARK, F.desc("occurrences"), "term")
-            .take(size + 1)
+        counts = expressions(
+            occurrences="sum(copies) FILTER (WHERE place < uses)",
+            n_documents="sum(copies) FILTER (WHERE place >= uses)",
         )
+        ranked = mentions.groupBy("term").agg(*counts).orderBy(F.expr("term <> ''"), F.desc("occurrences"), "term")
+        best = ranked.take(size + 1)
         kept = sorted(best[1:])
         return cls(
             size=size,
@@ -82,31 +83,34 @@ class Vocabulary:
         }
         return spark.createDataFrame(pa.table(columns))
 
-    def dense_weights(self, documents: DataFrame, text: str) -> DataFrame:
-        """Add the columns ``feature_names``, zero where a term is absent or the vocabulary ran short."""
-        weights = [F.col("_weights")[index] for index in range(len(self.terms))]
-        weights += [F.lit(0.0)] * (self.size - len(weights))
-        block = dict(zip(self.feature_names, weights))
-        return self._weigh(documents, text).withColumns(block).drop("_weights")
-
-    def sparse_weights(self, documents: DataFrame, text: str, keep: list[str]) -> DataFrame:
-        """One row per document and vocabulary term it holds: ``keep``, term_index, term and weight."""
-        term = F.lit(self.terms).cast("array<string>")[F.col("term_index")]
-        return (
-            self._weigh(documents, text)
-            .select(*keep, F.posexplode_outer("_weights").alias("term_index", "weight"))
-            .where(F.col("weight") > 0)
-            .select(*keep, "term_index", term.alias("term"), "weight")
-        )
+    def weigh(self, documents: DataFrame, text: str) -> DataFrame:
+        """Add the array ``WEIGHTS``: count times idf per term, scaled to length 1. Rows are not shuffled.
 
-    def _weigh(self, documents: DataFrame, text: str) -> DataFrame:
-        """Add ``_weights``: count times idf per term, scaled to length 1. Rows are not shuffled."""
+        It always has ``size`` elements, with zeros where a term is absent or the vocabulary ran short.
+        """
+        padding = F.array_repeat(F.lit(0.0), self.size - len(self.terms))
         if not self.terms:
-            return documents.withColumn("_weights", F.array().cast("array<double>"))
+            return documents.withColumn(WEIGHTS, padding)
         steps = [
             CountVectorizerModel.from_vocabulary(self.terms, inputCol="_terms", outputCol="_counts"),
             ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="_counts", outputCol="_scaled"),
-            Normalizer(p=2.0, inputCol="_scaled", outputCol="_weights"),
+            Normalizer(p=2.0, inputCol="_scaled", outputCol="_unit"),
         ]
         weighed = PipelineModel(steps).transform(documents.withColumn("_terms", terms(F.col(text))))
-        return weighed.withColumn("_weights", vector_to_array("_weights")).drop("_terms", "_counts", "_scaled")
+        weights = computed_once(F.concat(vector_to_array("_unit"), padding))
+        return weighed.withColumn(WEIGHTS, weights).drop("_terms", "_counts", "_scaled", "_unit")
+
+    def dense_weights(self, documents: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
+        """One row per document: the ``keep`` columns and a column for each of the ``feature_names``."""
+        block = (f"get({WEIGHTS}, {index}) AS {name}" for index, name in enumerate(self.feature_names))
+        return self.weigh(documents, text).selectExpr(*map(quoted, keep), *block)
+
+    def sparse_weights(self, documents: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
+        """One row per document and vocabulary term it holds: ``keep``, term_index, term and weight."""
+        term = F.split(F.lit(" ".join(self.terms)), " ")[F.col("term_index")]
+        return (
+            self.weigh(documents, text)
+            .select(*keep, F.posexplode(WEIGHTS).alias("term_index", "weight"))
+            .where("weight > 0")
+            .select(*keep, "term_index", term.alias("term"), "weight")
+        )

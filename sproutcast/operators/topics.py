@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sproutcast.functions.names import expressions
 from sproutcast.functions.text import strip, terms, topic_pieces
 from sproutcast.operators.columns import topic_column
-from sproutcast.operators.reshape import stack
+from sproutcast.operators.history import label_tallies, tallied_rates
+from sproutcast.relational.reshape import stack
+from sproutcast.relational.versions import add_up
 from sproutcast.schema import DAYS_7, HORIZONS, ID, ORIGIN, Horizon
 
 # A topic or term must occur more often than this before its adoption rate is reported.
@@ -22,13 +25,17 @@ def explode_topics(sessions: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def _per_topic_list(sessions: DataFrame, horizons: Sequence[Horizon], count: Column) -> DataFrame:
+    """Tallies per distinct topic list. Everyone at a meeting shares its list, so far fewer texts need parsing."""
+    return sessions.groupBy(topic_column(sessions)).agg(count, *label_tallies(horizons))
+
+
 def topic_outcomes(sessions: DataFrame, horizon: Horizon = DAYS_7) -> DataFrame:
     """Per topic: its ``frequency`` on rows with an id, and its adoption rate. Repeats count every time."""
-    return (
-        explode_topics(sessions, [ID, horizon.label])
-        .groupBy("topic")
-        .agg(F.count(ID).alias("frequency"), F.avg(horizon.label).alias(f"adoption_{horizon.rate}"))
-    )
+    lists = _per_topic_list(sessions, [horizon], F.count(ID).alias("frequency"))
+    tallies = add_up(explode_topics(lists, lists.columns[1:]).drop("topic_no"), ["topic"])
+    rates = tallies.select("topic", "frequency", *tallied_rates([horizon]))
+    return rates.withColumnRenamed(horizon.rate, f"adoption_{horizon.rate}")
 
 
 def with_support(counted: DataFrame, count: str, min_support: int = MIN_SUPPORT) -> DataFrame:
@@ -44,7 +51,7 @@ def support_summary(outcomes: DataFrame, min_support: int = MIN_SUPPORT) -> Data
 
 
 def topic_stats(sessions: DataFrame, horizon: Horizon = DAYS_7, min_support: int = MIN_SUPPORT) -> DataFrame:
-    """``topic_outcomes`` without the topics that are too rare to judge."""
+    """``topic_outcomes`` without the topics that are too rare to tell anything."""
     return with_support(topic_outcomes(sessions, horizon), "frequency", min_support)
 
 
@@ -66,16 +73,10 @@ def notable_topics(stats: DataFrame, horizon: Horizon = DAYS_7, count: int = 5)
 def topic_shift(train: DataFrame, test: DataFrame) -> DataFrame:
     """Per topic: the sessions of each period that list it, and whether it is new, retired or kept."""
     periods = {"train": train, "test": test}
-
-    def listed(sessions: DataFrame) -> DataFrame:
-        topics = F.transform(topic_pieces(F.col(topic_column(sessions))), strip)
-        return sessions.select(F.explode(F.array_distinct(topics)).alias("topic"))
-
-    counts = (
-        stack({name: listed(sessions) for name, sessions in periods.items()})
-        .groupBy("topic")
-        .agg(*(F.count_if(F.col(ORIGIN) == name).alias(f"n_{name}") for name in periods))
-    )
+    texts = {name: table.select(F.col(topic_column(table)).alias("text")) for name, table in periods.items()}
+    per_period = expressions(**{f"n_{name}": f"count_if({ORIGIN} = '{name}')" for name in periods})
+    listed = F.explode(F.array_distinct(F.transform(topic_pieces(F.col("text")), strip)))
+    counts = add_up(stack(texts).groupBy("text").agg(*per_period).withColumn("topic", listed).drop("text"), ["topic"])
     shares = {
         f"{name}_share": F.try_divide(f"n_{name}", sessions.agg(F.count("*")).scalar())
         for name, sessions in periods.items()
@@ -88,12 +89,9 @@ def keyword_rates(
     sessions: DataFrame, horizons: Sequence[Horizon] = HORIZONS, min_support: int = MIN_SUPPORT
 ) -> DataFrame:
     """Per term: the sessions that hold it, their adoption rates, and the first rate's lift over all sessions."""
-    held = F.array_distinct(terms(F.col(topic_column(sessions))))
-    rates = (
-        sessions.select(F.explode(held).alias("term"), *(horizon.label for horizon in horizons))
-        .groupBy("term")
-        .agg(F.count("*").alias("sessions"), *(F.avg(h.label).alias(h.rate) for h in horizons))
-    )
+    text, lists = topic_column(sessions), _per_topic_list(sessions, horizons, F.count("*").alias("sessions"))
+    held = lists.withColumn("term", F.explode(F.array_distinct(terms(F.col(text))))).drop(text)
+    rates = add_up(held, ["term"]).select("term", "sessions", *tallied_rates(horizons))
     first = horizons[0]
     lift = F.try_divide(first.rate, sessions.agg(F.avg(first.label)).scalar())
     return with_support(rates, "sessions", min_support).withColumn(f"lift_{first.tag}", lift)

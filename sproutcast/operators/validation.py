@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from sproutcast.functions.names import named
+from sproutcast.functions.names import expressions, named
 from sproutcast.operators.columns import RoleRules, fill_missing
 from sproutcast.operators.encoders import CATEGORY_KEY, by_column
 from sproutcast.operators.metrics import metrics_from_counts
-from sproutcast.operators.reshape import constant_rows, one_row_each
+from sproutcast.relational.reshape import constant_rows, one_row_each
 from sproutcast.schema import HORIZONS, ID, Horizon
 
 
@@ -38,34 +38,21 @@ def check_labels(sessions: DataFrame, horizons: Sequence[Horizon] = HORIZONS) ->
 
     Labels that are not cumulative, and ids whose rows disagree, are reported but do not stop training.
     """
-    labels = [F.col(horizon.label) for horizon in horizons]
-    is_bad = F.array_contains(F.array(*(label.isNull() | ~label.isin(0, 1) for label in labels)), True)
-    falls = F.array(F.lit(False), *((short == 1) & (long == 0) for short, long in combinations(labels, 2)))
-
-    def rows_where(condition: Column, rows: str) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col(rows))), F.lit(0))
-
-    per_id = (
-        sessions.groupBy(ID, *labels)
-        .count()
-        .groupBy(ID)
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.count("*").alias("outcomes"),
-            rows_where(is_bad, "count").alias("bad_labels"),
-            rows_where(F.array_contains(falls, True), "count").alias("not_cumulative"),
-        )
-    )
-    has_id, always = F.col(ID).isNotNull(), F.lit(True)
-    report = per_id.agg(
-        rows_where(always, "n_rows").alias("n_rows"),
-        rows_where(~has_id, "n_rows").alias("null_ids"),
-        (rows_where(has_id, "n_rows") - F.count(ID)).alias("surplus_ids"),
-        rows_where(always, "bad_labels").alias("bad_labels"),
-        rows_where(always, "not_cumulative").alias("not_cumulative"),
-        F.count_if(has_id & (F.col("outcomes") > 1)).alias("conflicting_ids"),
+    labels = [horizon.label for horizon in horizons]
+    is_bad = " OR ".join(f"{label} IS NULL OR {label} NOT IN (0, 1)" for label in labels)
+    falls = " OR ".join(["false", *(f"{shorter} = 1 AND {longer} = 0" for shorter, longer in combinations(labels, 2))])
+    varies = " OR ".join(f"min({label}) < max({label}) OR count({label}) NOT IN (0, count(*))" for label in labels)
+    per_id = expressions(n="count(*)", bad=f"count_if({is_bad})", falling=f"count_if({falls})", varies=varies)
+    faults = expressions(
+        n_rows="sum(n)",
+        null_ids=f"sum(n) FILTER (WHERE {ID} IS NULL)",
+        surplus_ids=f"sum(n - 1) FILTER (WHERE {ID} IS NOT NULL)",
+        bad_labels="sum(bad)",
+        not_cumulative="sum(falling)",
+        conflicting_ids=f"count({ID}) FILTER (WHERE varies)",
     )
-    return report.withColumn("trainable", F.greatest("null_ids", "surplus_ids", "bad_labels") == 0)
+    report = sessions.groupBy(ID).agg(*per_id).agg(*faults).fillna(0)
+    return report.withColumn("trainable", F.expr("null_ids + surplus_ids + bad_labels = 0"))
 
 
 def describe_columns(sessions: DataFrame, rules: RoleRules = RoleRules()) -> DataFrame:

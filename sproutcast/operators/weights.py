@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sproutcast.operators.reshape import one_row_each
+from sproutcast.relational.reshape import one_row_each
 from sproutcast.schema import HORIZONS, ID, Horizon
 
 # The tree learners count each positive this many times.

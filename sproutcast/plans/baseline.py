@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutcast.functions.probability import hard_label, present
-from sproutcast.operators.baseline import BaselineModel
+from sproutcast.functions.probability import hard_label
+from sproutcast.models.baseline import BaselineModel
 from sproutcast.operators.columns import cast_labels, parse_date_columns
 from sproutcast.operators.delivery import fill_template
 from sproutcast.operators.folds import split_by_date
@@ -14,7 +14,8 @@ from sproutcast.operators.metrics import evaluate, report_lines
 from sproutcast.plans.deliver import deliver
 from sproutcast.plans.reporting import log
 from sproutcast.schema import DAYS_7, ID
-from sproutcast.sources.tables import read_input
+from sproutcast.sources.outputs import write_table
+from sproutcast.sources.tables import read_input, read_inputs
 
 
 def fit_baseline(train: DataFrame, label: str = DAYS_7.label, allow_one_class: bool = False) -> BaselineModel:
@@ -40,7 +41,7 @@ def run_baseline(
     spark: SparkSession, train: str, test: str, template: str | None, output: str, single_file: bool = False
 ) -> DataFrame:
     """Deliver the baseline's 7-day probabilities for a template's ids or, without one, all test sessions."""
-    training, sessions = (parse_date_columns(read_input(spark, source)) for source in (train, test))
+    training, sessions = map(parse_date_columns, read_inputs(spark, train, test))
     scored = fit_baseline(training).score(sessions)
     wanted = read_input(spark, template) if template else None
     return deliver(fill_template(wanted, scored, "probability"), output, single_file)
@@ -50,10 +51,14 @@ def evaluate_baseline(train: DataFrame, cutoff: date, label: str = DAYS_7.label)
     """Fit on the sessions before ``cutoff`` and report ranking and loss metrics on those from it on."""
     fitting, held_out = split_by_date(cast_labels(train, [label]), cutoff)
     model = fit_baseline(fitting, label, allow_one_class=True)
-    outcomes = model.score(held_out).select(ID, present(F.col("probability")).alias("score"), F.col(label).alias("label"))
-    evaluated = evaluate(outcomes)
+    evaluated = evaluate(model.score(held_out).withColumnsRenamed({"probability": "score", label: "label"}))
     if not model.n_rows:
         # Without fitting sessions there are no scores, so only the class counts mean anything.
         unknown = set(evaluated.columns) - {"n_rows", "positives", "negatives"}
         evaluated = evaluated.withColumns(dict.fromkeys(unknown, F.lit(None).cast("double")))
     return report_lines(evaluated, loss=True)
+
+
+def run_baseline_evaluation(spark: SparkSession, train: str, cutoff: date, output: str) -> DataFrame:
+    """Write the baseline's metrics on the training sessions from a given day on, which it was not fitted on."""
+    return write_table(evaluate_baseline(read_input(spark, train), cutoff), output)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sproutcast.functions.probability import Blend
 from sproutcast.operators.blending import Calibrators, average_folds, labelled_log
-from sproutcast.operators.delivery import fill_template, finalize, spread_horizons, with_delivery_headers
+from sproutcast.operators.delivery import fill_template, finalize, find_problems, spread_horizons, with_delivery_headers
 from sproutcast.runtime.scratch import checkpoint
 from sproutcast.schema import DAYS_7, ID
 from sproutcast.sources.csv_files import write_csv
-from sproutcast.sources.tables import read_input
+from sproutcast.sources.outputs import write_table
+from sproutcast.sources.tables import read_inputs
 
 
 def deliver(table: DataFrame, output: str, single_file: bool = False) -> DataFrame:
@@ -28,7 +29,7 @@ def session_scores(sessions: DataFrame, scores: DataFrame) -> DataFrame:
 
 def run_finalize(spark: SparkSession, sessions: str, scores: str, output: str, single_file: bool = False) -> DataFrame:
     """Deliver the sessions' scores, made monotone over the horizons and kept away from 0 and 1."""
-    scored = session_scores(read_input(spark, sessions), read_input(spark, scores))
+    scored = session_scores(*read_inputs(spark, sessions, scores))
     return deliver(finalize(scored), output, single_file)
 
 
@@ -36,7 +37,7 @@ def run_fill_template(
     spark: SparkSession, template: str, scores: str, output: str, single_file: bool = False
 ) -> DataFrame:
     """Deliver the template with the 7-day score in both of its target columns."""
-    filled = fill_template(read_input(spark, template), read_input(spark, scores), DAYS_7.score)
+    filled = fill_template(*read_inputs(spark, template, scores), DAYS_7.score)
     return deliver(filled, output, single_file)
 
 
@@ -50,6 +51,11 @@ def run_from_logs(
     single_file: bool = False,
 ) -> DataFrame:
     """Finish a training run from its score logs: calibrate, blend, average, finalize and deliver."""
-    calibrators = Calibrators.fit(labelled_log(read_input(spark, held_out_log), read_input(spark, train)))
-    probabilities = average_folds(calibrators.blended(read_input(spark, test_log), blend))
+    held_out, test, sessions = read_inputs(spark, held_out_log, test_log, train)
+    probabilities = average_folds(Calibrators.fit(labelled_log(held_out, sessions)).blended(test, blend))
     return deliver(finalize(spread_horizons(probabilities)), output, single_file)
+
+
+def run_delivery_check(spark: SparkSession, template: str, sessions: str, scores: str, output: str) -> DataFrame:
+    """List the ids and scores that would spoil a delivery, as a table."""
+    return write_table(find_problems(*read_inputs(spark, template, sessions, scores)), output)

@@ -2,21 +2,29 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sproutcast.models.ensemble import CrossValidation, Settings, cross_validate
 from sproutcast.operators.blending import fold_report
-from sproutcast.operators.columns import cast_labels, require_columns
-from sproutcast.operators.delivery import finalize, post_process, spread_horizons
-from sproutcast.operators.ensemble import CrossValidation, Settings, cross_validate
-from sproutcast.operators.features import FeatureSpec, build_features
+from sproutcast.operators.columns import cast_labels
+from sproutcast.operators.delivery import post_process, score_table, spread_horizons
+from sproutcast.operators.features import build_features
 from sproutcast.operators.folds import split_by_date
-from sproutcast.operators.metrics import ranking_metrics, scores_by_horizon
+from sproutcast.operators.metrics import BY_HORIZON, ranking_metrics, scores_by_horizon
 from sproutcast.plans.deliver import deliver
 from sproutcast.plans.reporting import report_settings, report_table
+from sproutcast.runtime.concurrency import concurrently
+from sproutcast.runtime.scratch import checkpoint
 from sproutcast.schema import HINDSIGHT_COLUMNS, HORIZONS, ID, LABELS, Horizon
 from sproutcast.sources.outputs import write_table
-from sproutcast.sources.tables import read_input
+from sproutcast.sources.tables import read_inputs
+
+
+def run_features(spark: SparkSession, history: str, train: str, test: str, output: str) -> DataFrame:
+    """Write the feature table of the training and test sessions, for use with other learners."""
+    return write_table(build_features(*read_inputs(spark, history, train, test)), output)
 
 
 def train_ensemble(
@@ -26,22 +34,9 @@ def train_ensemble(
     work_dir: str,
     settings: Settings = Settings(),
     horizons: Sequence[Horizon] = HORIZONS,
-    match_horizons: bool = False,
-    spec: FeatureSpec = FeatureSpec(),
 ) -> CrossValidation:
-    """Build the features once, cross-validate each horizon on them, and report the folds in ``work_dir``.
-
-    A rerun with the same ``work_dir`` skips the folds that are finished. With ``match_horizons``, a
-    horizon's learners see only that horizon's history rates.
-    """
-    labels = [horizon.label for horizon in horizons]
-    keys = [ID, *(entity.column for entity in spec.history.entities)]
-    require_columns(train, [*keys, settings.fold_group, *labels], "the training sessions")
-    require_columns(test, keys, "the test sessions")
-
-    features, names = build_features(history, cast_labels(train, labels), test, spec)
-    hidden = {horizon: spec.history.rates_of_other_horizons(horizon) for horizon in horizons if match_horizons}
-    run = cross_validate(features, names, horizons, settings, f"{work_dir}/scores", hidden)
+    """Cross-validate the horizons and report their folds in ``work_dir``. A rerun skips the finished folds."""
+    run = cross_validate(history, train, test, f"{work_dir}/scores", settings, horizons)
     report_training(run, work_dir)
     return run
 
@@ -52,6 +47,19 @@ def report_training(run: CrossValidation, folder: str) -> None:
     report_table(fold_report(run.out_of_fold), folder, "fold_report")
 
 
+def forecast(
+    history: DataFrame, train: DataFrame, test: DataFrame, work_dir: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Every test session's final ``pred_NN`` scores. Finished folds and the reports are kept in ``work_dir``."""
+    run = cross_validate(history, train, test, f"{work_dir}/scores", settings)
+
+    def final_scores() -> DataFrame:
+        return post_process(checkpoint(spread_horizons(run.test_probabilities)))
+
+    scores, _ = concurrently(train.sparkSession, [final_scores, partial(report_training, run, work_dir)])
+    return scores
+
+
 def run_forecast(
     spark: SparkSession,
     history: str,
@@ -60,18 +68,15 @@ def run_forecast(
     output: str,
     settings: Settings = Settings(),
     work_dir: str | None = None,
-    match_horizons: bool = False,
     single_file: bool = False,
 ) -> DataFrame:
     """Deliver every test session's 7, 90 and 120-day probabilities as headed CSV.
 
-    Finished folds and the reports are kept in ``work_dir``, by default ``OUTPUT.work``, so running the same
-    command again after a stop resumes.
+    ``work_dir`` is ``OUTPUT.work`` by default, so running the same command again after a stop resumes.
     """
-    tables = [read_input(spark, source) for source in (history, train, test)]
     work_dir = work_dir or f"{output.rstrip('/')}.work"
-    run = train_ensemble(*tables, work_dir, settings, match_horizons=match_horizons)
-    return deliver(finalize(spread_horizons(run.test_probabilities())), output, single_file)
+    scores = forecast(*read_inputs(spark, history, train, test), work_dir, settings)
+    return deliver(score_table(scores), output, single_file)
 
 
 def backtest(history: DataFrame, train: DataFrame, cutoff: date, output: str, settings: Settings) -> DataFrame:
@@ -80,17 +85,15 @@ def backtest(history: DataFrame, train: DataFrame, cutoff: date, output: str, se
     Returns their labels beside their final ``pred_NN`` scores, and reports each horizon's metrics.
     """
     earlier_history, _ = split_by_date(history, cutoff)
-    fitting, held_out = split_by_date(cast_labels(train), cutoff)
-    run = train_ensemble(earlier_history, fitting, held_out.drop(*LABELS, *HINDSIGHT_COLUMNS), output, settings)
-    scores = post_process(spread_horizons(run.test_probabilities()))
-    judged = write_table(held_out.select(ID, *LABELS).join(scores, ID), f"{output}/held_out")
-    outcomes = scores_by_horizon(judged)
-    report_table(ranking_metrics(outcomes, ["horizon"]), output, "held_out_report")
+    fitting, held_out = split_by_date(train, cutoff)
+    scores = forecast(earlier_history, fitting, held_out.drop(*LABELS, *HINDSIGHT_COLUMNS), output, settings)
+    judged = write_table(cast_labels(held_out).select(ID, *LABELS).join(scores, ID), f"{output}/held_out")
+    report_table(ranking_metrics(scores_by_horizon(judged), BY_HORIZON), output, "held_out_report")
     return judged
 
 
 def run_backtest(
     spark: SparkSession, history: str, train: str, cutoff: date, output: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Judge the whole forecast on later sessions that it never learned from."""
-    return backtest(read_input(spark, history), read_input(spark, train), cutoff, output, settings)
+    """Measure the whole forecast on later sessions that it never learned from."""
+    return backtest(*read_inputs(spark, history, train), cutoff, output, settings)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutcast.operators.history import ENTITY_KEY, entity_tallies, tallied_rates
-from sproutcast.operators.versions import add_up, latest
+from sproutcast.relational.versions import add_up, latest
 from sproutcast.runtime.concurrency import concurrently
 from sproutcast.runtime.scratch import stage
 from sproutcast.schema import ID, ORIGIN, SESSION_SCHEMA, UPDATED_AT
@@ -58,7 +58,10 @@ class UploadStore:
         return self._table("sessions").read()
 
     def quarantine(self) -> DataFrame:
-        return self._table("quarantine").read()
+        """The rejected lines, apart from those that have since been sent again in good order."""
+        bad, good = self._table("quarantine").read(), self.sessions()
+        mended = [*(bad[name] == good[name] for name in LINE_KEY), good.uploaded_at >= bad.uploaded_at]
+        return bad.join(good, mended, "left_anti")
 
     def _table(self, part: str) -> KeyedTable:
         return _table_of_lines(self.spark, f"{self.folder}/{part}")
@@ -85,13 +88,13 @@ class HistoryStore:
         ]
         concurrently(self.spark, writes)
 
-    def merge_uploads(self, lines: DataFrame, rewrite: bool = False) -> None:
+    def merge_uploads(self, lines: DataFrame) -> None:
         """Insert new ids and replace older rows. Bad lines, and those without an id, are quarantined."""
         name, parsed = _parsed_batch(lines)
         parsed = parsed.withColumn("reason", F.coalesce("reason", F.when(F.col(ID).isNull(), "no_id")))
         updates = uploads.accepted(parsed).withColumnRenamed("uploaded_at", UPDATED_AT)
         writes = [
-            partial(self._history.merge, name, updates.select(*SESSION_SCHEMA.names, *LINE_KEY), rewrite),
+            partial(self._history.merge, name, updates.select(*SESSION_SCHEMA.names, *LINE_KEY)),
             partial(self._quarantine.merge, name, uploads.rejected(parsed)),
         ]
         concurrently(self.spark, writes)
@@ -159,13 +162,11 @@ def run_ingest(spark: SparkSession, uploaded: str, output: str) -> DataFrame:
     return store.sessions()
 
 
-def run_history_upsert(
-    spark: SparkSession, history: str, uploaded: str, output: str, rewrite: bool = False
-) -> DataFrame:
+def run_history_upsert(spark: SparkSession, history: str, uploaded: str, output: str) -> DataFrame:
     """Merge uploaded sessions into the stored history, which the first run starts from ``history``."""
     store = HistoryStore(spark, output)
     store.start_from(read_input(spark, history))
-    store.merge_uploads(read_uploads(spark, uploaded), rewrite)
+    store.merge_uploads(read_uploads(spark, uploaded))
     return store.sessions()
 
 

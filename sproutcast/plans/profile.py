@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from sproutcast.operators.drift import month_density, month_shift
 from sproutcast.operators.entities import overlap
-from sproutcast.operators.reshape import one_row_each, stack, union_all
 from sproutcast.operators.topics import notable_topics, topic_stats
 from sproutcast.operators.validation import class_balance
+from sproutcast.relational.reshape import one_row_each, stack, union_all
 from sproutcast.runtime.concurrency import concurrently
 from sproutcast.schema import DAYS_7, TRAINING_DAY
 from sproutcast.sources.outputs import write_table
-from sproutcast.sources.tables import read_input
+from sproutcast.sources.tables import read_inputs
 
 _ADOPTION = f"adoption_{DAYS_7.rate}"
 
@@ -61,4 +61,4 @@ def _long_report(sections: dict[str, DataFrame]) -> DataFrame:
 
 def run_profile(spark: SparkSession, history: str, train: str, test: str, output: str) -> DataFrame:
     """Profile three session tables, writing one table per section."""
-    return profile(*(read_input(spark, source) for source in (history, train, test)), output)
+    return profile(*read_inputs(spark, history, train, test), output)

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sproutcast.operators.ensemble import Settings
-from sproutcast.operators.saved_ensemble import Ensemble
+from sproutcast.models.ensemble import Settings
+from sproutcast.models.saved_ensemble import Ensemble
 from sproutcast.plans.forecast import report_training
 from sproutcast.runtime import files
 from sproutcast.schema import HORIZONS, Horizon

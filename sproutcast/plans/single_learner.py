@@ -8,25 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutcast.operators.boosting import (
-    LEARNER_B,
-    Boosting,
-    Learner,
-    Trees,
-    cached_for_fitting,
-    fit_trees,
-    with_vector,
-)
+from sproutcast.models.boosting import LEARNER_B, Boosting, Learner, Trees, fit_trees, laid_out_for_fitting
 from sproutcast.operators.columns import cast_labels
 from sproutcast.operators.features import FeatureModel
 from sproutcast.operators.folds import is_dated_from
-from sproutcast.operators.reshape import stack, union_all, unstack
 from sproutcast.plans.reporting import report_settings
+from sproutcast.relational.reshape import stack, union_all, unstack
 from sproutcast.runtime.concurrency import concurrently
-from sproutcast.runtime.scratch import stage
 from sproutcast.schema import DAYS_120, ID, ORIGIN, Horizon
 from sproutcast.sources.csv_files import write_csv
-from sproutcast.sources.tables import read_input
+from sproutcast.sources.tables import read_inputs
 
 
 @dataclass(frozen=True)
@@ -64,7 +55,8 @@ class FittedTrial:
 
         fitting, held_out = concurrently(spark, [partial(losses, "fitting"), partial(losses, "held_out")])
         numbers = pa.array(range(len(fitting)), pa.int32())
-        return spark.createDataFrame(pa.table({"round_no": numbers, "fitting_loss": fitting, "held_out_loss": held_out}))
+        curve = pa.table({"round_no": numbers, "fitting_loss": fitting, "held_out_loss": held_out})
+        return spark.createDataFrame(curve)
 
 
 def fit_trial(
@@ -74,15 +66,14 @@ def fit_trial(
     label = trial.horizon.label
     origin = F.when(is_dated_from(cutoff), "held_out").otherwise("fitting")
     sessions = union_all([cast_labels(train, [label]).withColumn(ORIGIN, origin), stack({"test": test})])
-    features = FeatureModel.fit(history, sessions)
-    vectors = stage(with_vector(features.transform(sessions), features.names), "features")
-
-    sizes = dict(vectors.groupBy(ORIGIN).count().collect())
+    steps = [partial(FeatureModel.fit, history, sessions), lambda: dict(sessions.groupBy(ORIGIN).count().collect())]
+    features, sizes = concurrently(train.sparkSession, steps)
     if "fitting" not in sizes:
         raise ValueError(f"no training session lies before {cutoff}")
+
     report_settings(train.sparkSession, report_dir, trial, cutoff=cutoff.isoformat(), sessions=sizes)
-    with cached_for_fitting(unstack(vectors, "fitting"), sizes["fitting"]) as fitting:
-        trees = fit_trees(fitting, label, trial.learner, trial.boosting, trial.seed)
+    vectors = laid_out_for_fitting(features.vectors(sessions, keep=[ORIGIN, label]), sizes["fitting"])
+    trees = fit_trees(unstack(vectors, "fitting"), label, trial.learner, trial.boosting, trial.seed)
     return FittedTrial(trial, trees, vectors, sizes)
 
 
@@ -90,7 +81,6 @@ def run_learning_curve(
     spark: SparkSession, history: str, train: str, test: str, cutoff: date, output: str, trial: Trial = Trial()
 ) -> DataFrame:
     """Write a learner's losses per boosting round to ``OUTPUT/losses``, tab-separated."""
-    tables = [read_input(spark, source) for source in (history, train, test)]
-    curve = fit_trial(*tables, cutoff, trial, output).learning_curve()
+    curve = fit_trial(*read_inputs(spark, history, train, test), cutoff, trial, output).learning_curve()
     write_csv(curve, f"{output}/losses", single_file=True, separator="\t")
     return curve

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from sproutcast.operators.columns import RoleRules, fill_missing
 from sproutcast.operators.features import TOPIC_COUNT, WEEKDAY, InputLayout, with_habits
-from sproutcast.operators.reshape import stack
 from sproutcast.queries import sql_parts as sql
 from sproutcast.queries.quality import TRAINING_TABLES
+from sproutcast.relational.reshape import stack
 from sproutcast.schema import ID
 from sproutcast.sources.tables import load_sessions, load_table, load_tables
 

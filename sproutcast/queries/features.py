@@ -8,10 +8,10 @@ from sproutcast.operators import features
 from sproutcast.operators.columns import topic_column
 from sproutcast.operators.encoders import ValueCounts, category_codes, one_hot
 from sproutcast.operators.features import TOPIC_COUNT, WEEKDAY, InputLayout
-from sproutcast.operators.lookups import LookupTable
-from sproutcast.operators.reshape import unstack
 from sproutcast.operators.tfidf import Vocabulary
 from sproutcast.queries import sql_parts as sql
+from sproutcast.relational.lookups import LookupTable
+from sproutcast.relational.reshape import unstack
 from sproutcast.runtime.scratch import scratch_folder
 from sproutcast.schema import BASELINE_ATTRIBUTES, ID, LABELS, ORIGIN, TRAINING_DAY
 from sproutcast.sources.tables import load_periods, load_sessions, load_tables
@@ -163,8 +163,7 @@ def attach_feature_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """``tfidf_features`` as the 50 columns that the trees read, zeros included."""
     sessions = load_sessions(spark, data_dir)
     text = topic_column(sessions)
-    vocabulary = Vocabulary.fit(sessions, text)
-    return vocabulary.dense_weights(sessions, text).select(ORIGIN, ID, *vocabulary.feature_names)
+    return Vocabulary.fit(sessions, text).dense_weights(sessions, text, [ORIGIN, ID])
 
 
 ATTACH_FEATURE_BLOCK_SQL = f"""
@@ -175,8 +174,7 @@ FROM {sql.SESSIONS} LEFT JOIN ({TFIDF_FEATURES_SQL}) USING (origin, id) GROUP BY
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-numeric table that the trees learn from, beside each session's origin, id, farmer and labels."""
-    table, _ = features.build_features(*load_periods(spark, data_dir))
-    return table
+    return features.build_features(*load_periods(spark, data_dir))
 
 
 _CODE = "SELECT code FROM codes WHERE column_name = '@' AND category = coalesce(@, 'nan')"

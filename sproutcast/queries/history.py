@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from sproutcast.operators import history
 from sproutcast.operators.history import HistoryColumns, TrackRecords
-from sproutcast.operators.reshape import stack
 from sproutcast.plans.ingest import RateStore, batches_by_upload_time
 from sproutcast.queries import sql_parts as sql
+from sproutcast.relational.reshape import stack
 from sproutcast.runtime.scratch import scratch_folder
-from sproutcast.schema import FARMER, HORIZONS, ID, ORIGIN
+from sproutcast.schema import FARMER, ID, ORIGIN
 from sproutcast.sources.tables import load_periods, load_table, load_tables
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sproutcast.operators.columns import date_columns, parse_date_columns
-from sproutcast.operators.reshape import stack
 from sproutcast.plans.ingest import run_history_upsert, run_ingest
 from sproutcast.queries import sql_parts as sql
+from sproutcast.relational.reshape import stack
 from sproutcast.runtime.scratch import scratch_folder
 from sproutcast.schema import HORIZON_SCORE_SCHEMA, ID, ORIGIN, SESSION_SCHEMA
 from sproutcast.sources import uploads

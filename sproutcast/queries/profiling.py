@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sproutcast.operators import drift, entities
-from sproutcast.operators.reshape import stack
 from sproutcast.operators.validation import class_balance
 from sproutcast.plans.profile import run_profile
 from sproutcast.queries import sql_parts as sql
 from sproutcast.queries.topics import TOPIC_STATS_SQL
+from sproutcast.relational.reshape import stack
 from sproutcast.runtime.scratch import scratch_folder
 from sproutcast.schema import BASELINE_ATTRIBUTES, GROUP, ID, ORIGIN, TRAINING_DAY
 from sproutcast.sources.tables import PERIOD_TABLES, load_periods, load_sessions, load_table, load_tables, table_paths

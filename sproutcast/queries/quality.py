@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sproutcast.operators import validation
 from sproutcast.operators.columns import cast_labels
-from sproutcast.operators.reshape import stack
 from sproutcast.queries import sql_parts as sql
+from sproutcast.relational.reshape import stack
 from sproutcast.schema import ID, LABELS
 from sproutcast.sources.tables import load_table, load_tables
 

@@ -1,34 +1,27 @@
 """The streaming jobs, run as backfills: a table is replayed in several batches and the stored result returned."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sproutcast.plans.baseline import ensure_saved_baseline
 from sproutcast.queries import sql_parts as sql
 from sproutcast.queries.ingestion import GREATEST_SESSION_FIRST_SQL
 from sproutcast.queries.profiling import COLD_START_ENTITIES_SQL
 from sproutcast.runtime.scratch import scratch_folder
-from sproutcast.schema import HORIZON_SCORE_SCHEMA, SESSION_SCHEMA, UNLABELLED_SESSION_SCHEMA
 from sproutcast.sources.tables import load_table, load_tables, table_paths
 from sproutcast.streaming import history, monitoring, scoring
 from sproutcast.streaming.sources import replay_table
 
-_SCHEMAS = {
-    "prior_sessions": SESSION_SCHEMA,
-    "train_sessions": SESSION_SCHEMA,
-    "test_sessions": UNLABELLED_SESSION_SCHEMA,
-    "horizon_scores": HORIZON_SCORE_SCHEMA,
-}
 
-
-def _replay(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
+def _replay(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     (path,) = table_paths(data_dir, name)
-    return replay_table(spark, path, _SCHEMAS[name], f"{folder}/landing/{name}")
+    return replay_table(spark, path, schema, scratch_folder(spark, "landing"))
 
 
 def stream_session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's latest version, kept while history records come in repeated, corrected and out of order."""
-    folder = scratch_folder(spark, "session-upsert")
-    return history.session_upsert(_replay(spark, data_dir, "prior_sessions", folder), folder).catch_up()
+    records = _replay(spark, data_dir, "prior_sessions", history.SESSION_UPSERT_INPUT)
+    return history.session_upsert(records, scratch_folder(spark, "session-upsert")).catch_up()
 
 
 STREAM_SESSION_UPSERT_SQL = f"""
@@ -39,8 +32,8 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, {GREATEST_S
 
 def stream_entity_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Farmer, trainer and group adoption rates, kept current as history records come in."""
-    folder = scratch_folder(spark, "entity-rates")
-    return history.entity_rates(_replay(spark, data_dir, "prior_sessions", folder), folder).catch_up()
+    records = _replay(spark, data_dir, "prior_sessions", history.ENTITY_RATES_INPUT)
+    return history.entity_rates(records, scratch_folder(spark, "entity-rates")).catch_up()
 
 
 STREAM_ENTITY_RATES_SQL = f"""
@@ -51,8 +44,8 @@ FROM {sql.by_entity("prior_sessions")} WHERE entity IS NOT NULL GROUP BY ALL
 
 def stream_monthly_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and adoption per county and month in which the sessions took place, however late they arrive."""
-    folder = scratch_folder(spark, "monthly-adoption")
-    return history.monthly_adoption(_replay(spark, data_dir, "prior_sessions", folder), folder).catch_up()
+    records = _replay(spark, data_dir, "prior_sessions", history.MONTHLY_ADOPTION_INPUT)
+    return history.monthly_adoption(records, scratch_folder(spark, "monthly-adoption")).catch_up()
 
 
 STREAM_MONTHLY_ADOPTION_SQL = f"""
@@ -64,9 +57,9 @@ FROM (SELECT *, {sql.DAY} AS day FROM prior_sessions) WHERE day IS NOT NULL GROU
 
 def stream_cold_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each farmer or trainer with no earlier record, announced once as their sessions come in."""
-    folder = scratch_folder(spark, "cold-starts")
     past = load_tables(spark, data_dir, "prior_sessions", "train_sessions")
-    return scoring.cold_starts(_replay(spark, data_dir, "test_sessions", folder), past, folder).catch_up()
+    sessions = _replay(spark, data_dir, "test_sessions", scoring.COLD_STARTS_INPUT)
+    return scoring.cold_starts(sessions, past, scratch_folder(spark, "cold-starts")).catch_up()
 
 
 STREAM_COLD_STARTS_SQL = f"SELECT entity_kind, entity FROM ({COLD_START_ENTITIES_SQL}) WHERE entity IS NOT NULL"
@@ -74,9 +67,9 @@ STREAM_COLD_STARTS_SQL = f"SELECT entity_kind, entity FROM ({COLD_START_ENTITIES
 
 def stream_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions enriched with history rates, weekday and topic count as they come in."""
-    folder = scratch_folder(spark, "session-features")
     prior = load_table(spark, data_dir, "prior_sessions")
-    return scoring.session_features(_replay(spark, data_dir, "test_sessions", folder), prior, folder).catch_up()
+    sessions = _replay(spark, data_dir, "test_sessions", scoring.SESSION_FEATURES_INPUT)
+    return scoring.session_features(sessions, prior, scratch_folder(spark, "session-features")).catch_up()
 
 
 STREAM_SESSION_FEATURES_SQL = f"""
@@ -90,15 +83,16 @@ def stream_baseline_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions scored with the saved baseline model as they come in."""
     folder = scratch_folder(spark, "baseline-scoring")
     ensure_saved_baseline(load_table(spark, data_dir, "train_sessions"), f"{folder}/model")
-    sessions = _replay(spark, data_dir, "test_sessions", folder)
+    sessions = _replay(spark, data_dir, "test_sessions", scoring.BASELINE_SCORING_INPUT)
     return scoring.baseline_scoring(sessions, f"{folder}/model", folder).catch_up()
 
 
 def stream_loss_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss per horizon and scoring month, from a stream of scores matched with a stream of outcomes."""
-    folder = scratch_folder(spark, "loss-monitor")
-    scores, outcomes = (_replay(spark, data_dir, name, folder) for name in ("horizon_scores", "train_sessions"))
-    return monitoring.loss_monitor(scores, outcomes, folder).catch_up()
+    scores = _replay(spark, data_dir, "horizon_scores", monitoring.SCORES_INPUT)
+    outcomes = _replay(spark, data_dir, "train_sessions", monitoring.OUTCOMES_INPUT)
+    folder, cores = scratch_folder(spark, "loss-monitor"), spark.sparkContext.defaultParallelism
+    return monitoring.loss_monitor(scores, outcomes, folder, state_partitions=cores).catch_up()
 
 
 STREAM_LOSS_MONITOR_SQL = f"""

@@ -4,19 +4,20 @@ These queries train with the ``QUICK`` settings, which they log and store beside
 ``sproutcast.plans`` take the settings as an argument and default to the full recipe.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sproutcast.models.boosting import LEARNER_A, LEARNER_B, Learner
+from sproutcast.models.ensemble import QUICK
 from sproutcast.operators import folds, weights
-from sproutcast.operators.boosting import LEARNER_A, LEARNER_B, Learner
-from sproutcast.operators.ensemble import QUICK
-from sproutcast.operators.reshape import one_row_each, stack
 from sproutcast.plans.forecast import run_backtest, run_forecast, train_ensemble
 from sproutcast.plans.saved_scoring import run_scoring, run_training
 from sproutcast.plans.single_learner import Trial, fit_trial, run_learning_curve
 from sproutcast.queries import sql_parts as sql
+from sproutcast.relational.reshape import one_row_each, stack
 from sproutcast.runtime.concurrency import concurrently
 from sproutcast.runtime.scratch import scratch_folder
 from sproutcast.schema import DAYS_120, FARMER_NAME, HORIZONS, ID, ORIGIN
@@ -46,10 +47,9 @@ def stratified_group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every training session's ``side`` in the first 120-day fold: ``fitting`` or ``held_out``."""
+    """Whether the first 120-day fold holds each training session out, or else fits on it."""
     assigned = folds.assign_folds(load_table(spark, data_dir, "train_sessions"), [DAYS_120])
-    fitting, held_out = folds.split_fold(assigned, DAYS_120, fold=0)
-    return stack({"fitting": fitting, "held_out": held_out}, "side").select("side", ID, FARMER_NAME, DAYS_120.label)
+    return assigned.select(ID, FARMER_NAME, DAYS_120.label, folds.is_held_out(DAYS_120, fold=0).alias("held_out"))
 
 
 def _single_learner_scores(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
@@ -76,13 +76,14 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validated_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calibrated 120-day blend: out-of-fold for training sessions, fold-averaged for test sessions."""
     run = train_ensemble(*load_periods(spark, data_dir), scratch_folder(spark, "ensemble"), QUICK, [DAYS_120])
-    scores = stack({"train": run.out_of_fold, "test": run.test_probabilities()})
+    scores = stack({"train": run.out_of_fold, "test": run.test_probabilities})
     return scores.select(ORIGIN, ID, "fold", "probability")
 
 
 def horizon_matched_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold scores of blends whose learners see only their own horizon's history rates."""
-    run = train_ensemble(*load_periods(spark, data_dir), scratch_folder(spark, "ensemble"), QUICK, match_horizons=True)
+    settings = replace(QUICK, match_horizons=True)
+    run = train_ensemble(*load_periods(spark, data_dir), scratch_folder(spark, "ensemble"), settings)
     return run.out_of_fold.select(ID, "horizon", "label", "fold", "probability")
 
 

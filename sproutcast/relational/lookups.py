@@ -81,7 +81,7 @@ class LookupTable:
         return cls(rows, part_column, {part: size for part, size, _ in parts}, sum(n for _, _, n in parts))
 
     def part(self, name: str | None) -> DataFrame:
-        return self.rows.where(F.col(self.part_column) == name) if self.part_column else self.rows
+        return self.rows.where(F.equal_null(self.part_column, F.lit(name))) if self.part_column else self.rows
 
     def lookup(
         self,
@@ -103,22 +103,22 @@ def look_up(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str]
     large = {number: lookup for number, lookup in enumerate(lookups) if not _fits_broadcast(spark, lookup.size)}
     hot_keys = dict(zip(large, _hot_keys(rows, list(large.values()), tasks)))
 
+    join_columns = []
     for number, lookup in enumerate(lookups):
-        wanted = {f"_key_{place}": key for place, key in enumerate(lookup.keys.values())}
-        sources = dict(zip(wanted, lookup.keys)) | dict(lookup.values)
+        keys = {f"_key_{number}_{name}": key for name, key in lookup.keys.items()}
+        sources = dict(zip(keys, lookup.keys)) | dict(lookup.values)
         entries = lookup.entries.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in sources.items()))
         if number not in large:
             entries = F.broadcast(entries)
         elif hot := hot_keys[number]:
-            last_salt = F.when(F.xxhash64(*wanted).isin(hot), tasks - 1).otherwise(0)
-            entries = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+            last_salt = F.when(F.xxhash64(*keys).isin(hot), tasks - 1).otherwise(0)
+            entries = entries.withColumn(f"_salt_{number}", F.explode(F.sequence(F.lit(0), last_salt)))
             salt = F.pmod(F.xxhash64(*map(quoted, spread_by)), F.lit(tasks)).cast("int")
-            wanted["_salt"] = F.when(F.xxhash64(*wanted.values()).isin(hot), salt).otherwise(0)
-        matches = [F.equal_null(key, name) for name, key in wanted.items()]
-        if lookup.condition is not None:
-            matches.append(lookup.condition)
-        rows = rows.join(entries, matches, "left").drop(*wanted)
-    return rows
+            keys[f"_salt_{number}"] = F.when(F.xxhash64(*keys.values()).isin(hot), salt).otherwise(0)
+        matches = [F.equal_null(key, name) for name, key in keys.items()]
+        rows = rows.join(entries, matches if lookup.condition is None else [*matches, lookup.condition], "left")
+        join_columns += keys
+    return rows.drop(*join_columns)
 
 
 def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup], tasks: int) -> list[list[int]]:

@@ -22,22 +22,29 @@ def running_sums(
 
     ``order`` must tell apart the rows of a group. A null key is a group like any other.
     """
+    if not keys:
+        return running_sums(rows.withColumn("_all", F.lit(0)), ["_all"], order, amounts).drop("_all")
+
     # The checkpoint fixes the sampled slice boundaries, so both readers below see the same slices.
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    slices = max(sliced.rdd.getNumPartitions(), 1)
 
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
     local |= {f"{name}_total": F.sum(amount).over(whole) for name, amount in amounts.items()}
+    # One task per slice; hashing would hand several slices to some tasks and none to others.
+    summed = sliced.repartitionById(slices, _SLICE).withColumns(local)
+    if slices == 1:
+        return summed.drop(_SLICE)
 
     # A boundary cuts at most one group, so this table has fewer than two rows per slice.
     carries = F.broadcast(_sums_of_other_slices(sliced, keys, amounts))
-    same_place = [F.col(key).eqNullSafe(F.col("_carry")[key]) for key in (_SLICE, *keys)]
+    same_place = " AND ".join(f"{key} <=> _carry.{key}" for key in (_SLICE, *keys))
     return (
-        sliced.withColumns(local)
-        .join(carries, same_place, "left")
-        .withColumns({name: F.col(name) + F.coalesce(F.col("_carry")[name], F.lit(0)) for name in local})
+        summed.join(carries, F.expr(same_place), "left")
+        .withColumns({name: F.expr(f"{name} + coalesce(_carry.{name}, 0)") for name in local})
         .drop(_SLICE, "_carry")
     )
 
@@ -57,7 +64,7 @@ def _sums_of_other_slices(sliced: DataFrame, keys: Sequence[str], amounts: Mappi
         sliced.groupBy(_SLICE, *keys)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(carry.alias("_carry"), F.count("*").over(whole).alias("slices"))
-        .where(F.col("slices") > 1)
+        .where("slices > 1")
         .select("_carry")
     )
 

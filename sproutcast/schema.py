@@ -83,6 +83,7 @@ FARMER, TRAINER, GROUP = ENTITIES = (
     Entity("trainer", "trainer"),
     Entity("group", "group_name"),
 )
+NAME_COLUMNS = tuple(entity.column for entity in ENTITIES)
 
 SESSION_SCHEMA = StructType(
     [
@@ -105,10 +106,6 @@ SESSION_SCHEMA = StructType(
     ]
 )
 
-UNLABELLED_SESSION_SCHEMA = StructType(
-    [field for field in SESSION_SCHEMA if field.name not in (*LABELS, *HINDSIGHT_COLUMNS)]
-)
-
 HORIZON_SCORE_SCHEMA = StructType(
     [
         StructField(ID, StringType()),
@@ -119,3 +116,8 @@ HORIZON_SCORE_SCHEMA = StructType(
 
 # The session columns that hold 0, 1 or null.
 FLAG_COLUMNS = tuple(field.name for field in SESSION_SCHEMA if field.dataType == IntegerType())
+
+
+def session_columns(*names: str) -> StructType:
+    """The declared layout of just these session columns, for a reader that needs no others."""
+    return StructType([SESSION_SCHEMA[name] for name in names])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sproutcast.relational.lookups import sized_for_join
 from sproutcast.runtime import files
 
 # A keyed table is rewritten when its pending changes have grown to this share of its size. That is
@@ -21,6 +22,9 @@ from sproutcast.runtime import files
 REWRITE_SHARE = 0.5
 REWRITE_CHECK_INTERVAL = 8
 
+# Up to this share, reading picks out the changed keys instead of shuffling the whole table.
+FEW_CHANGES_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -68,25 +72,32 @@ class KeyedTable:
         """The names of the batches merged so far, oldest first."""
         return [entry.split(".", 2)[2] for entry in self._log.folders()]
 
-    def merge(self, name: str, rows: DataFrame, rewrite: bool = False) -> None:
-        """Update known keys and insert new ones, unless a batch of that name was merged before.
-
-        With ``rewrite`` the result is stored as one full copy, which any Parquet reader can use.
-        """
+    def merge(self, name: str, rows: DataFrame) -> None:
+        """Update known keys and insert new ones, unless a batch of that name was merged before."""
         applied = self.applied()
         if name in applied:
             return
-        if not applied:
-            kind, rows = "full", self.combine(rows)
-        elif rewrite or self._rewrite_is_due():
-            kind, rows = "full", self._current(rows)
+        if applied and self._rewrite_is_due():
+            kind, rows = "full", self.spark.read.parquet(*self.live_folders()).unionByName(rows)
         else:
-            kind, rows = "changes", self.combine(rows)
-        self._log.append(f"{len(applied):09d}.{kind}.{name}", rows)
+            kind = "changes" if applied else "full"
+        self._log.append(f"{len(applied):09d}.{kind}.{name}", self.combine(rows))
 
     def read(self) -> DataFrame:
         """The table after every merge that ran to its end."""
-        return self._current()
+        full_folder, *change_folders = self.live_folders()
+        full = self.spark.read.parquet(full_folder)
+        if not change_folders:
+            return full
+        changes = self.spark.read.schema(full.schema).parquet(*change_folders)
+        if self._pending_share() > FEW_CHANGES_SHARE:
+            return self.combine(full.unionByName(changes))
+
+        # Only rows whose key has changed are combined anew; the rest pass through.
+        changed = sized_for_join(changes.selectExpr(*(f"{key} AS _changed_{key}" for key in self.keys)).distinct())
+        same_key = [F.equal_null(key, f"_changed_{key}") for key in self.keys]
+        touched = full.join(changed, same_key, "left_semi")
+        return full.join(changed, same_key, "left_anti").unionByName(self.combine(touched.unionByName(changes)))
 
     def live_folders(self) -> list[str]:
         """The last full copy, then the changes since. The data files of other folders are no longer read."""
@@ -101,24 +112,10 @@ class KeyedTable:
     def _log(self) -> BatchLog:
         return BatchLog(self.spark, self.path)
 
-    def _rewrite_is_due(self) -> bool:
-        full, *changes = self.live_folders()
-        if (len(changes) + 1) % REWRITE_CHECK_INTERVAL:
-            return False
-        pending = sum(files.size_in_bytes(self.spark, folder) for folder in changes)
-        return pending >= REWRITE_SHARE * files.size_in_bytes(self.spark, full)
-
-    def _current(self, incoming: DataFrame | None = None) -> DataFrame:
-        full_folder, *change_folders = self.live_folders()
-        full = self.spark.read.parquet(full_folder)
-        if not change_folders and incoming is None:
-            return full
-        changes = self.spark.read.schema(full.schema).parquet(*change_folders)
-        if incoming is not None:
-            changes = changes.unionByName(incoming)
+    def _pending_share(self) -> float:
+        """The size of the changes relative to that of the full copy."""
+        full, *changes = (files.size_in_bytes(self.spark, folder) for folder in self.live_folders())
+        return sum(changes) / full
 
-        # Only rows whose key has changed are combined anew; the rest pass through.
-        changed = changes.select(*(F.col(key).alias(f"_changed_{key}") for key in self.keys)).distinct()
-        same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
-        touched = full.join(changed, same_key, "left_semi")
-        return full.join(changed, same_key, "left_anti").unionByName(self.combine(touched.unionByName(changes)))
+    def _rewrite_is_due(self) -> bool:
+        return len(self.live_folders()) % REWRITE_CHECK_INTERVAL == 0 and self._pending_share() >= REWRITE_SHARE

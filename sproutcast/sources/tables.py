@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sproutcast.operators.reshape import stack
+from sproutcast.relational.reshape import stack
 from sproutcast.runtime import files
 from sproutcast.runtime.concurrency import concurrently
 from sproutcast.schema import ENTITIES, ID, TOPIC_COLUMNS, TRAINING_DAY

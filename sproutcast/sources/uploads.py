@@ -1,7 +1,7 @@
 """CSV files from the field, each with a header of its own, read line by line so that one bad line spoils nothing.
 
 The operators work on a table of lines: ``file_name``, ``line_no`` from 1, ``line_text`` and ``uploaded_at``.
-Line 1 is the header and no record spans lines. A line that was delivered twice counts once.
+Line 1 is the header and no record spans lines. A line may have been delivered twice.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,9 +15,10 @@ from sproutcast.functions.csv_fields import (
     split_fields,
     type_rank,
 )
+from sproutcast.functions.names import expressions
 from sproutcast.functions.text import strip
-from sproutcast.operators.lookups import LookupTable, look_up
-from sproutcast.operators.reshape import computed_once
+from sproutcast.relational.lookups import LookupTable, look_up
+from sproutcast.relational.reshape import computed_once, union_all
 from sproutcast.runtime.scratch import stage
 from sproutcast.schema import FLAG_COLUMNS, ID, SESSION_SCHEMA, TOPIC_COLUMNS, UPDATED_AT
 from sproutcast.sources.tables import CSV_ID
@@ -72,11 +73,11 @@ def _place_in_header(column: str) -> Column:
 
 
 def _data_lines(lines: DataFrame, headers: LookupTable) -> DataFrame:
-    """Each non-empty data line once, with its file's row of ``headers`` and, if its quotes are sound, ``fields``."""
+    """The non-empty data lines with their file's row of ``headers`` and, if their quotes are sound, ``fields``."""
     text = F.col("line_text")
     about_file = {name: name for name in headers.rows.columns if name != "file_name"}
     header = headers.lookup({"file_name": F.col("file_name")}, about_file)
-    data = lines.where((F.col("line_no") > 1) & (text != "")).distinct()
+    data = lines.where("line_no > 1 AND line_text <> ''")
     fields = F.when(is_well_quoted(text), split_fields(text))
     return look_up(data, [header], spread_by=["line_no"]).withColumn("fields", fields)
 
@@ -104,27 +105,32 @@ def column_types(lines: DataFrame) -> DataFrame:
     Only well-quoted lines with as many fields as their header count.
     """
     headers = LookupTable.build(_headers(lines).select("file_name", "names"))
-    # Each header adds a row without fields, so that a file without a usable line still lists its columns.
-    usable = F.when(F.size("fields") == F.size("names"), F.col("fields")).alias("field")
-    cells = (
-        _data_lines(lines.drop("uploaded_at"), headers)
-        .unionByName(headers.rows, allowMissingColumns=True)
-        .select("file_name", F.inline(F.arrays_zip(F.col("names").alias("column_name"), usable)))
-        .withColumn("rank", type_rank(F.col("field")))
+    # Repeats are dropped only once a line has shrunk to the type of each field, which keeps that shuffle small.
+    counted = (
+        _data_lines(lines, headers)
+        .withColumn("usable", computed_once(F.expr("if(size(fields) = size(names), fields, NULL)")))
+        .select(*LINE_KEY, F.transform("usable", type_rank).cast("array<tinyint>").alias("ranks"))
+        .distinct()
+        .select("file_name", F.posexplode("ranks").alias("place", "rank"))
     )
-    is_present = F.col("rank") != FIELD_TYPES.index("empty")
-    return cells.groupBy("file_name", "column_name").agg(
-        F.lit(list(FIELD_TYPES))[F.max("rank")].alias("inferred_type"),
-        F.count_if(is_present).alias("n_present"),
-        F.count_if(~is_present & F.col("field").isNotNull()).alias("n_missing"),
+    declared = headers.rows.select("file_name", F.posexplode("names").alias("place", "column_name"))
+    empty = FIELD_TYPES.index("empty")
+    figures = expressions(
+        column_name="max(column_name)",
+        inferred_type=f"array{FIELD_TYPES}[coalesce(max(rank), {empty})]",
+        n_present=f"sum(if(rank <> {empty}, count, 0))",
+        n_missing=f"sum(if(rank = {empty}, count, 0))",
     )
+    tallies = counted.groupBy("file_name", "place", "rank").count()
+    return union_all([declared, tallies]).groupBy("file_name", "place").agg(*figures).drop("place")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty data line with its typed session columns and, if it cannot be loaded, the ``reason``.
 
     Columns are matched by name per file: absent ones are null and extra ones are ignored. The reason is
-    the first that applies of ``bad_quotes``, ``field_count`` and ``bad_flag``.
+    the first that applies of ``bad_quotes``, ``field_count`` and ``bad_flag``. Repeated lines stay, because
+    the tables that they are merged into keep one row per key anyway.
     """
     layouts = _headers(lines).select(
         "file_name",
@@ -150,9 +156,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The typed sessions among the lines of ``parse_lines``."""
-    return parsed.where(F.col("reason").isNull()).select(*LINE_KEY, *RECORD_COLUMNS, "uploaded_at")
+    return parsed.where("reason IS NULL").select(*LINE_KEY, *RECORD_COLUMNS, "uploaded_at")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """The lines of ``parse_lines`` that must be sent again."""
-    return parsed.where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason", "line_text", "uploaded_at")
+    """The lines of ``parse_lines`` that must be sent again, each once."""
+    return parsed.where("reason IS NOT NULL").select(*LINE_KEY, "reason", "line_text", "uploaded_at").distinct()

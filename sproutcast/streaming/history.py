@@ -9,12 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutcast.functions.dates import usable_day, utc_day
-from sproutcast.operators.history import ENTITY_KEY, entity_tallies, tallied_rates
-from sproutcast.operators.versions import add_up, latest
+from sproutcast.operators.history import ENTITY_KEY, entity_tallies, mean_labels, tallied_rates
+from sproutcast.relational.versions import add_up, latest
 from sproutcast.runtime.scratch import checkpoint
-from sproutcast.schema import ENTITIES, HORIZONS, ID, LABELS, TRAINING_DAY, UPDATED_AT
+from sproutcast.schema import ID, LABELS, NAME_COLUMNS, SESSION_SCHEMA, TRAINING_DAY, UPDATED_AT, session_columns
 from sproutcast.sources.stored import BatchLog, KeyedTable
-from sproutcast.streaming.job import StreamJob
+from sproutcast.streaming.job import STATE_PARTITIONS, StreamJob
+
+# What each job reads of a record. Spark does not prune a stream's columns, so sources declare only these.
+SESSION_UPSERT_INPUT = SESSION_SCHEMA
+ENTITY_RATES_INPUT = session_columns(ID, *NAME_COLUMNS, *LABELS, UPDATED_AT)
+MONTHLY_ADOPTION_INPUT = session_columns(TRAINING_DAY, "county", *LABELS, UPDATED_AT)
+
+# The monthly totals do not grow with the records, and every partition of state costs files in every batch.
+MONTHLY_STATE_PARTITIONS = 4
 
 
 def session_upsert(records: DataFrame, folder: str) -> StreamJob:
@@ -45,9 +53,7 @@ def entity_rates(records: DataFrame, folder: str) -> StreamJob:
     def rates() -> DataFrame:
         return tallies.read().select(*ENTITY_KEY, "prior_count", *tallied_rates(), "last_update")
 
-    # A batch reaches ``add`` with all the stream's columns, so the others are pruned here.
-    needed = records.select(ID, *(entity.column for entity in ENTITIES), *LABELS, UPDATED_AT)
-    return StreamJob(spark, folder, needed.writeStream.foreachBatch(add), rates)
+    return StreamJob(spark, folder, records.writeStream.foreachBatch(add), rates)
 
 
 def monthly_adoption(records: DataFrame, folder: str) -> StreamJob:
@@ -63,7 +69,7 @@ def monthly_adoption(records: DataFrame, folder: str) -> StreamJob:
         .agg(
             F.count("*").alias("sessions"),
             F.count_if(utc_day(F.col(UPDATED_AT)) > F.last_day(day)).alias("late_sessions"),
-            *(F.avg(horizon.label).alias(horizon.rate) for horizon in HORIZONS),
+            *mean_labels(),
         )
     )
     # A line's session count only grows, so the version with the most sessions is the newest.
@@ -73,4 +79,5 @@ def monthly_adoption(records: DataFrame, folder: str) -> StreamJob:
         # State only advances if the batch is computed, even when the table already holds it.
         table.merge(str(number), checkpoint(changed))
 
-    return StreamJob(spark, folder, months.writeStream.outputMode("update").foreachBatch(update), table.read)
+    writer = months.writeStream.outputMode("update").foreachBatch(update)
+    return StreamJob(spark, folder, writer, table.read, {STATE_PARTITIONS: str(MONTHLY_STATE_PARTITIONS)})

@@ -13,6 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sproutcast.runtime import files
 
+# The setting that, at a stream's first start, fixes how its state is split.
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamJob:

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from sproutcast.functions.dates import utc_day
 from sproutcast.operators.metrics import row_loss, scores_by_horizon
-from sproutcast.operators.versions import add_up
+from sproutcast.relational.versions import add_up
 from sproutcast.runtime.scratch import checkpoint
-from sproutcast.schema import HORIZONS, ID, LABELS
+from sproutcast.schema import HORIZON_SCORE_SCHEMA, HORIZONS, ID, LABELS, session_columns
 from sproutcast.sources.stored import KeyedTable
-from sproutcast.streaming.job import StreamJob
+from sproutcast.streaming.job import STATE_PARTITIONS, StreamJob
+
+SCORES_INPUT = HORIZON_SCORE_SCHEMA
+OUTCOMES_INPUT = session_columns(ID, *LABELS)
 
 # The join's state grows with the sessions, so it is kept on disk and checkpointed as changes.
 _STATE_ON_DISK = {
@@ -47,6 +50,6 @@ def loss_monitor(scores: DataFrame, outcomes: DataFrame, folder: str, state_part
         means = {"mean_score": F.col("score") / F.col("n_rows"), "log_loss": F.col("loss") / F.col("n_rows")}
         return totals.read().withColumns(means).drop("score", "loss")
 
-    width = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    width = {STATE_PARTITIONS: str(state_partitions)} if state_partitions else {}
     writer = scores_by_horizon(pairs, ["month_start"]).writeStream.foreachBatch(add)
     return StreamJob(spark, folder, writer, metrics, _STATE_ON_DISK | width)

@@ -5,16 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sproutcast.operators.baseline import BaselineModel
+from sproutcast.models.baseline import BaselineModel
 from sproutcast.operators.columns import topic_column
 from sproutcast.operators.entities import PEOPLE, distinct_names
 from sproutcast.operators.features import TOPIC_COUNT, WEEKDAY, with_habits
 from sproutcast.operators.history import ENTITY_KEY, TrackRecords
-from sproutcast.operators.lookups import sized_for_join
-from sproutcast.schema import ID, TRAINING_DAY, Entity
+from sproutcast.relational.lookups import sized_for_join
+from sproutcast.schema import BASELINE_ATTRIBUTES, ID, NAME_COLUMNS, TRAINING_DAY, Entity, session_columns
 from sproutcast.sources.stored import BatchLog
 from sproutcast.streaming.job import StreamJob, appending
 
+# What each job reads of a session.
+SESSION_FEATURES_INPUT = session_columns(ID, *NAME_COLUMNS, TRAINING_DAY, "topics_list")
+BASELINE_SCORING_INPUT = session_columns(ID, *BASELINE_ATTRIBUTES)
+COLD_STARTS_INPUT = session_columns(*(entity.column for entity in PEOPLE))
+
 
 def session_features(sessions: DataFrame, history: DataFrame, folder: str) -> StreamJob:
     """Append each session's history rates, weekday and topic count. The history is aggregated once per start."""

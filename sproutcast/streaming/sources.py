@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sproutcast.runtime import files
-from sproutcast.sources.outputs import write_table
+from sproutcast.sources.outputs import result_writer
 
+# A replayed batch is split over several files, and so over several tasks, once each would hold this many rows.
+MIN_ROWS_PER_FILE = 25_000
 
-def stream_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Every Parquet file that is in the folder or arrives there later."""
+
+def stream_folder(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """Every Parquet file that is in the folder or arrives there later. Only the schema's columns are read."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(schema).options(**limit).parquet(folder)
 
@@ -18,12 +23,15 @@ def stream_folder(spark: SparkSession, folder: str, schema: StructType, files_pe
 def replay_table(spark: SparkSession, path: str, schema: StructType, landing: str, batches: int = 3) -> DataFrame:
     """All rows of a Parquet table as a stream of several batches.
 
-    A table with enough files is streamed where it lies. One with fewer is first spread over more files in
+    A table with enough files is streamed where it lies. One with fewer is first copied to more files in
     ``landing``; that happens once, so a restarted stream finds the files it knows.
     """
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < batches:
         if not files.is_complete(spark, landing):
-            write_table(table.repartition(batches * max(table.rdd.getNumPartitions(), 1)), landing)
+            per_batch = max(math.ceil(table.count() / batches), 1)
+            tasks = min(math.ceil(per_batch / MIN_ROWS_PER_FILE), spark.sparkContext.defaultParallelism)
+            writer = result_writer(table, landing, "parquet")
+            writer.option("maxRecordsPerFile", math.ceil(per_batch / tasks)).parquet(landing)
         path, table = landing, spark.read.schema(schema).parquet(landing)
     return stream_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))

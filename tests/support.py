@@ -6,7 +6,9 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +21,18 @@ def table(spark: SparkSession, schema: str | StructType, rows) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, layout))
 
 
+def frame(data_dir: str, name: str) -> pd.DataFrame:
+    """A table of a data folder in pandas, with its integers left as they are."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pandas(integer_object_nulls=True)
+
+
+def evaluated(spark: SparkSession, function, kind: str, values: list) -> list:
+    """What a column function gives for each of the values."""
+    inputs = table(spark, f"place int, value {kind}", enumerate(values))
+    results = dict(rows_of(inputs.select("place", function(inputs.value))))
+    return [results[place] for place in range(len(values))]
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)
@@ -63,13 +77,13 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement).arrow())
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
     """The result has the statement's column names, column types and rows."""
 
     def layout(rows: pa.Table) -> list[tuple[str, str]]:
         return [(field.name, str(field.type).partition("[")[0]) for field in rows.schema]
 
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    expected = run_sql(statement, data_dir)
     assert layout(actual) == layout(expected), f"{layout(actual)} instead of {layout(expected)}"
     assert_same_rows(actual, expected)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sproutcast.functions.names import expressions
 from sproutcast.functions.probability import SCORE_FLOOR, Blend, clip
 from sproutcast.operators import isotonic
-from sproutcast.operators.metrics import ranking_metrics, tie_shares
+from sproutcast.operators.metrics import RANKING_DECIMALS, ranking_metrics, tie_shares
 from sproutcast.relational.lookups import LookupTable
 from sproutcast.relational.reshape import one_row_each, stack
 from sproutcast.schema import HORIZONS, ID, Horizon
@@ -23,9 +23,6 @@ LEARNERS = ("a", "b")
 FIT_KEY = ("horizon", "fold", "random_state")
 CALIBRATOR_KEY = (*FIT_KEY, "learner")
 
-# Blended scores are ranked at this many decimals, so that summation order cannot split a tie.
-RANKING_DECIMALS = 9
-
 # The fold number of a report's line of means.
 ALL_FOLDS = -1
 

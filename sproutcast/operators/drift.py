@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutcast.functions.dates import usable_day
+from sproutcast.functions.names import expressions, named
 from sproutcast.operators.encoders import CATEGORY_KEY, by_column
+from sproutcast.operators.metrics import RANKING_DECIMALS, ranking_metrics
 from sproutcast.relational.reshape import stack, with_every
 from sproutcast.schema import DAYS_7, ORIGIN, TRAINING_DAY, Horizon
 
@@ -109,3 +111,16 @@ def attribute_drift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -
         F.when(comparable, unseen_share).alias("unseen_share"),
     )
     return with_every(report, "column_name", columns, ["train_values", "test_values"])
+
+
+def feature_drift(features: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per numeric feature: its mean in each period, and as ``auc`` how well it alone tells test from train.
+
+    A value near 0.5 means that what a model learns about the feature carries over to the test period.
+    """
+    values = [named(name).cast("double").alias(name) for name in names]
+    periods = features.withColumn("label", F.expr(f"int({ORIGIN} = 'test')"))
+    totals = {"in_train": F.expr("score * (1 - label)"), "in_test": F.expr("score * label")}
+    outcomes = periods.unpivot("label", values, "feature", "score").withColumns(totals)
+    means = expressions(train_mean="try_divide(in_train, negatives)", test_mean="try_divide(in_test, positives)")
+    return ranking_metrics(outcomes, ["feature"], RANKING_DECIMALS, list(totals)).select("feature", *means, "auc")

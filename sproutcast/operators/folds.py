@@ -104,14 +104,15 @@ def is_held_out(horizon: Horizon, fold: int) -> Column:
     return F.col(fold_column(horizon)) == fold
 
 
-def is_dated_from(cutoff: date) -> Column:
+def is_dated_from(cutoff: date, day: str = TRAINING_DAY) -> Column:
     """Whether a session has a usable date on or after ``cutoff``; never null."""
-    return F.coalesce(usable_day(F.col(TRAINING_DAY)) >= F.lit(cutoff.isoformat()).cast("date"), F.lit(False))
+    return F.coalesce(usable_day(F.col(day)) >= F.lit(cutoff.isoformat()).cast("date"), F.lit(False))
 
 
-def split_by_date(sessions: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+def split_by_date(sessions: DataFrame, cutoff: date, day: str = TRAINING_DAY) -> tuple[DataFrame, DataFrame]:
     """The sessions to fit on, and those from ``cutoff`` on to hold out. Undated ones are fitted on."""
-    return sessions.where(~is_dated_from(cutoff)), sessions.where(is_dated_from(cutoff))
+    is_late = is_dated_from(cutoff, day)
+    return sessions.where(~is_late), sessions.where(is_late)
 
 
 def audit_folds(log: DataFrame, sessions: DataFrame, group: str = FARMER_NAME) -> DataFrame:

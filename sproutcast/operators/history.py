@@ -46,7 +46,7 @@ def mean_labels(horizons: Sequence[Horizon] = HORIZONS) -> list[Column]:
 
 def label_tallies(horizons: Sequence[Horizon] = HORIZONS) -> list[Column]:
     """Aggregates: positives and labelled rows per horizon. Unlike rates, these can be added up later."""
-    positives = {f"positives_{horizon.tag}": f"sum({horizon.label})" for horizon in horizons}
+    positives = {f"positives_{horizon.tag}": f"bigint(sum({horizon.label}))" for horizon in horizons}
     return expressions(**positives, **{f"labelled_{horizon.tag}": f"count({horizon.label})" for horizon in horizons})
 
 

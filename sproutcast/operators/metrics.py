@@ -19,6 +19,9 @@ from sproutcast.schema import HORIZONS, ID, Horizon
 TOP_PERCENTS = (5, 10, 20)
 BY_HORIZON = ("horizon",)
 
+# Computed scores are ranked at this many decimals, so that summation order cannot split a tie.
+RANKING_DECIMALS = 9
+
 
 def scores_by_horizon(
     scored: DataFrame, keep: Sequence[str] = (), horizons: Sequence[Horizon] = HORIZONS

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutcast.functions.names import expressions
@@ -12,7 +12,8 @@ from sproutcast.functions.text import terms
 from sproutcast.operators.columns import topic_column
 from sproutcast.operators.metrics import TOP_PERCENTS
 from sproutcast.operators.tfidf import VOCABULARY_SIZE
-from sproutcast.relational.reshape import one_row_each, stack, union_all
+from sproutcast.relational.frequent import by_task_group, frequent_values
+from sproutcast.relational.reshape import one_row_each, stack, union_all, with_every
 from sproutcast.schema import ENTITIES, ORIGIN, Entity
 
 # A frequent-items sketch that tracks m terms errs by at most this factor times occurrences / m.
@@ -31,56 +32,56 @@ def approx_overlap(
     # Names are hashed first because the sketch would skip empty text.
     per_kind = {e.kind: f"hll_sketch_agg(nvl2({e.column}, xxhash64({e.column}), NULL), {precision})" for e in entities}
     periods = {"past": union_all(table.select(*columns) for table in past), "test": test}
-    sketches = stack({name: sessions.agg(*expressions(**per_kind)) for name, sessions in periods.items()})
+    sketches = stack({name: by_task_group(table).agg(*expressions(**per_kind)) for name, table in periods.items()})
     estimates = expressions(
         n_known=f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE {ORIGIN} = 'past'))",
         n_test=f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE {ORIGIN} = 'test'))",
         n_all="hll_sketch_estimate(hll_union_agg(sketch))",
     )
     differences = expressions(n_cold="greatest(n_all - n_known, 0)", n_shared="greatest(n_known + n_test - n_all, 0)")
-    by_kind = sketches.unpivot(ORIGIN, None, "entity_kind", "sketch").groupBy("entity_kind")
-    return by_kind.agg(*estimates).select("*", *differences)
+    counts = sketches.unpivot(ORIGIN, list(per_kind), "entity_kind", "sketch").groupBy("entity_kind").agg(*estimates)
+    return with_every(counts, "entity_kind", per_kind, counts.columns[1:]).select("*", *differences)
 
 
-def approx_auc(outcomes: DataFrame, keys: Sequence[str], error: float = 0.001) -> DataFrame:
-    """Per group: exact class counts, and ROC AUC within ``error`` however the scores crowd or tie.
+def _summarised(scored: DataFrame, keys: Sequence[str], error: float) -> tuple[DataFrame, int]:
+    """Each group's scores as evenly spaced quantiles with a ``weight``, and the weight that stands for one row.
 
-    Each class is replaced by evenly spaced quantiles of its scores. That moves the class's distribution
-    function by less than half of ``error``, and the AUC by no more than both moves together.
+    The share of weight below any score is within ``error`` of the share of rows, however scores crowd or tie.
+    A group keeps ``1 / error`` quantiles per several hundred tasks, few enough to be ordered in one window.
     """
-    points = math.ceil(2 / error)
-    levels = F.expr(f"array({', '.join(f'{(step + 0.5) / points}D' for step in range(points))})")
-    quantiles = (
-        outcomes.groupBy(*keys, "label")
-        .agg(F.count("*").alias("n_rows"), F.percentile_approx("score", levels, 4 * points).alias("scores"))
-        .select(*keys, "label", "n_rows", F.explode("scores").alias("score"))
-    )
-    # Each window holds two sets of quantiles, whatever the size of the data.
-    rising, tied = Window.partitionBy(*keys).orderBy("score"), Window.partitionBy(*keys, "score")
-    negative = 1 - F.col("label")
-    beaten = (F.sum(negative).over(rising) - F.sum(negative).over(tied) / 2) / points
+    points = math.ceil(1 / error)
+    levels = F.split(F.lit(" ".join(str((step + 0.5) / points) for step in range(points))), " ").cast("array<double>")
+    quantiles = F.percentile_approx("score", levels, accuracy=4 * points)
+    summaries = by_task_group(scored, keys).agg(F.count("*").alias("weight"), quantiles.alias("scores"))
+    return summaries.select(*keys, "weight", F.explode("scores").alias("score")), points
 
-    def size_of_class(label: int) -> Column:
-        return F.max(F.when(F.col("label") == label, F.col("n_rows")).otherwise(0))
 
-    auc = F.when(size_of_class(0) > 0, F.avg(F.when(F.col("label") == 1, F.col("beaten"))))
-    return (
-        quantiles.withColumn("beaten", beaten)
-        .groupBy(*keys)
-        .agg(size_of_class(1).alias("positives"), size_of_class(0).alias("negatives"), auc.alias("auc"))
+def approx_auc(outcomes: DataFrame, keys: Sequence[str], error: float = 0.001) -> DataFrame:
+    """Per group: exact class counts, and ROC AUC within ``error``, to which each class's summary adds half."""
+    summary, per_row = _summarised(outcomes, [*keys, "label"], error / 2)
+    rising, tied = Window.partitionBy(*keys).orderBy("score"), Window.partitionBy(*keys, "score")
+    negatives = F.sum(F.expr("weight * (1 - label)"))
+    figures = expressions(
+        positives=f"sum(weight * label) div {per_row}",
+        negatives=f"sum(weight * (1 - label)) div {per_row}",
+        auc="try_divide(sum(weight * label * beaten), double(sum(weight * label)) * sum(weight * (1 - label)))",
     )
+    return summary.withColumn("beaten", negatives.over(rising) - negatives.over(tied) / 2).groupBy(*keys).agg(*figures)
 
 
 def approx_cutoffs(
-    scored: DataFrame, keys: Sequence[str], percents: Sequence[int] = TOP_PERCENTS, rank_error: float = 0.0002
+    scored: DataFrame, keys: Sequence[str], percents: Sequence[int] = TOP_PERCENTS, rank_error: float = 0.0005
 ) -> DataFrame:
     """Per group: ``n_rows`` and, as ``cutoff_N``, a real score near the edge of the best N percent.
 
     Its rank is off by at most ``rank_error`` times the number of scores.
     """
-    from_the_top = F.percentile_approx(-F.col("score"), [p / 100 for p in percents], math.ceil(1 / rank_error))
-    cutoffs = ((-from_the_top[place]).alias(f"cutoff_{percent}") for place, percent in enumerate(percents))
-    return scored.groupBy(*keys).agg(F.count("*").alias("n_rows"), *cutoffs)
+    summary, per_row = _summarised(scored, keys, rank_error)
+    whole, weight = Window.partitionBy(*keys), F.sum("weight")
+    percent_above = 100 * weight.over(whole.orderBy(F.desc("score"))) / weight.over(whole)
+    cutoffs = {f"cutoff_{percent}": f"max(score) FILTER (WHERE percent_above >= {percent})" for percent in percents}
+    figures = expressions(n_rows=f"sum(weight) div {per_row}", **cutoffs)
+    return summary.withColumn("percent_above", percent_above).groupBy(*keys).agg(*figures)
 
 
 def cutoff_lines(cutoffs: DataFrame, keys: Sequence[str], percents: Sequence[int] = TOP_PERCENTS) -> DataFrame:
@@ -97,9 +98,8 @@ def approx_frequent_terms(sessions: DataFrame, size: int = VOCABULARY_SIZE, erro
     """
     uses = sessions.select(F.explode(terms(F.col(topic_column(sessions)))).alias("term"))
     tracked = max(size, math.ceil(_FREQUENT_ITEMS_ERROR_FACTOR / error))
-    found = uses.agg(F.call_function("approx_top_k", F.col("term"), F.lit(size), F.lit(tracked))).first()[0]
+    _, (found,) = frequent_values(uses, [F.col("term")], size, tracked)
     if len(found) < size:
         counted = uses.groupBy("term").agg(F.count("*").alias("occurrences"))
         return counted.orderBy(F.desc("occurrences"), "term").limit(size)
-    names, counts = zip(*found)
-    return sessions.sparkSession.createDataFrame(pa.table({"term": names, "occurrences": counts}))
+    return sessions.sparkSession.createDataFrame(pa.table({"term": list(found), "occurrences": list(found.values())}))

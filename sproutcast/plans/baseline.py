@@ -13,7 +13,7 @@ from sproutcast.operators.folds import split_by_date
 from sproutcast.operators.metrics import evaluate, report_lines
 from sproutcast.plans.deliver import deliver
 from sproutcast.plans.reporting import log
-from sproutcast.schema import DAYS_7, ID
+from sproutcast.schema import DAYS_7, ID, TRAINING_DAY
 from sproutcast.sources.outputs import write_table
 from sproutcast.sources.tables import read_input, read_inputs
 
@@ -47,9 +47,9 @@ def run_baseline(
     return deliver(fill_template(wanted, scored, "probability"), output, single_file)
 
 
-def evaluate_baseline(train: DataFrame, cutoff: date, label: str = DAYS_7.label) -> DataFrame:
+def evaluate_baseline(train: DataFrame, cutoff: date, label: str = DAYS_7.label, day: str = TRAINING_DAY) -> DataFrame:
     """Fit on the sessions before ``cutoff`` and report ranking and loss metrics on those from it on."""
-    fitting, held_out = split_by_date(cast_labels(train, [label]), cutoff)
+    fitting, held_out = split_by_date(cast_labels(train, [label]), cutoff, day)
     model = fit_baseline(fitting, label, allow_one_class=True)
     evaluated = evaluate(model.score(held_out).withColumnsRenamed({"probability": "score", label: "label"}))
     if not model.n_rows:

@@ -36,6 +36,7 @@ class FittedTrial:
 
     trial: Trial
     trees: Trees
+    feature_names: list[str]
     vectors: DataFrame
     sizes: dict[str, int]
 
@@ -43,6 +44,11 @@ class FittedTrial:
         """Every session's origin, id and uncalibrated ``probability``."""
         return self.trees.score(self.vectors, "probability").select(ORIGIN, ID, "probability")
 
+    def feature_importance(self) -> DataFrame:
+        """Each ``feature``'s share of the gain of all the trees' splits."""
+        shares = pa.table({"feature": self.feature_names, "importance": self.trees.model.featureImportances.toArray()})
+        return self.vectors.sparkSession.createDataFrame(shares)
+
     def learning_curve(self) -> DataFrame:
         """The weighted fitting and held-out log loss after each boosting round; null without sessions."""
         trial, spark = self.trial, self.vectors.sparkSession
@@ -74,7 +80,7 @@ def fit_trial(
     report_settings(train.sparkSession, report_dir, trial, cutoff=cutoff.isoformat(), sessions=sizes)
     vectors = laid_out_for_fitting(features.vectors(sessions, keep=[ORIGIN, label]), sizes["fitting"])
     trees = fit_trees(unstack(vectors, "fitting"), label, trial.learner, trial.boosting, trial.seed)
-    return FittedTrial(trial, trees, vectors, sizes)
+    return FittedTrial(trial, trees, features.names, vectors, sizes)
 
 
 def run_learning_curve(

@@ -42,3 +42,9 @@ def baseline_pilot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's ranking and loss metrics on sessions later than those it was fitted on."""
     return evaluate_baseline(load_table(spark, data_dir, "train_sessions"), HOLD_OUT_FROM)
+
+
+def baseline_pilot_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``baseline_evaluation`` on the pilot data, split by the date of the first training."""
+    pilot = load_table(spark, data_dir, "pilot_train_sessions")
+    return evaluate_baseline(pilot, HOLD_OUT_FROM, day="first_training_date")

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutcast.functions.text import topic_text
-from sproutcast.operators import features
+from sproutcast.operators import drift, features
 from sproutcast.operators.columns import topic_column
 from sproutcast.operators.encoders import ValueCounts, category_codes, one_hot
-from sproutcast.operators.features import TOPIC_COUNT, WEEKDAY, InputLayout
+from sproutcast.operators.features import TOPIC_COUNT, WEEKDAY, FeatureModel, InputLayout
 from sproutcast.operators.tfidf import Vocabulary
 from sproutcast.queries import sql_parts as sql
 from sproutcast.relational.lookups import LookupTable
 from sproutcast.relational.reshape import unstack
 from sproutcast.runtime.scratch import scratch_folder
 from sproutcast.schema import BASELINE_ATTRIBUTES, ID, LABELS, ORIGIN, TRAINING_DAY
-from sproutcast.sources.tables import load_periods, load_sessions, load_tables
+from sproutcast.sources.tables import load_periods, load_sessions, load_table, load_tables
 
 _CATEGORICAL = ("gender", "registration", "age", "group_name", "county", "subcounty", "ward", "trainer")
 
@@ -198,3 +198,28 @@ SPLIT_BY_ORIGIN_SQL = f"""
 SELECT * EXCLUDE (origin, {sql.ADOPTED_07}, {sql.ADOPTED_90}, {sql.ADOPTED_120})
 FROM ({BUILD_FEATURES_SQL}) WHERE origin = 'test'
 """
+
+
+def pilot_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``build_features`` for the pilot data, which brings attributes of its own and has no day column."""
+    tables = load_tables(spark, data_dir, "prior_sessions", "pilot_train_sessions", "pilot_test_sessions")
+    return features.build_features(*tables)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each built feature alone tells test from training sessions, and so may fail to carry over."""
+    sessions = load_sessions(spark, data_dir)
+    model = FeatureModel.fit(load_table(spark, data_dir, "prior_sessions"), sessions)
+    return drift.feature_drift(model.transform(sessions), model.names)
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH features AS (
+    SELECT (origin = 'test')::INT AS label,
+        COLUMNS(* EXCLUDE (origin, id, farmer_name, {sql.ADOPTED_07}, {sql.ADOPTED_90}, {sql.ADOPTED_120}))::DOUBLE
+    FROM ({BUILD_FEATURES_SQL})
+),
+cells AS MATERIALIZED (UNPIVOT features ON * EXCLUDE (label) INTO NAME feature VALUE score)
+SELECT feature, avg(score) FILTER (label = 0) AS train_mean, avg(score) FILTER (label = 1) AS test_mean, auc
+FROM cells JOIN {sql.metrics("cells", "feature", "round(score, 9)")} USING (feature) GROUP BY feature, auc
+"""

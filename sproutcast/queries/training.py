@@ -15,7 +15,7 @@ from sproutcast.models.ensemble import QUICK
 from sproutcast.operators import folds, weights
 from sproutcast.plans.forecast import run_backtest, run_forecast, train_ensemble
 from sproutcast.plans.saved_scoring import run_scoring, run_training
-from sproutcast.plans.single_learner import Trial, fit_trial, run_learning_curve
+from sproutcast.plans.single_learner import FittedTrial, Trial, fit_trial, run_learning_curve
 from sproutcast.queries import sql_parts as sql
 from sproutcast.relational.reshape import one_row_each, stack
 from sproutcast.runtime.concurrency import concurrently
@@ -23,7 +23,7 @@ from sproutcast.runtime.scratch import scratch_folder
 from sproutcast.schema import DAYS_120, FARMER_NAME, HORIZONS, ID, ORIGIN
 from sproutcast.sources.tables import PERIOD_TABLES, load_periods, load_table, read_input, table_paths
 
-# Training sessions from this day on are held out wherever a model is judged on later sessions.
+# Training sessions from this day on are held out wherever a model is measured on later sessions.
 HOLD_OUT_FROM = date(2024, 10, 1)
 
 
@@ -52,19 +52,24 @@ def fold_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select(ID, FARMER_NAME, DAYS_120.label, folds.is_held_out(DAYS_120, fold=0).alias("held_out"))
 
 
-def _single_learner_scores(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
+def _fit_alone(spark: SparkSession, data_dir: str, learner: Learner) -> FittedTrial:
     trial, report_dir = Trial(learner, QUICK.boosting), scratch_folder(spark, "trial")
-    return fit_trial(*load_periods(spark, data_dir), HOLD_OUT_FROM, trial, report_dir).scores()
+    return fit_trial(*load_periods(spark, data_dir), HOLD_OUT_FROM, trial, report_dir)
 
 
 def boosted_trees_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first learner's uncalibrated 120-day scores for fitting, held-out and test sessions."""
-    return _single_learner_scores(spark, data_dir, LEARNER_A)
+    return _fit_alone(spark, data_dir, LEARNER_A).scores()
 
 
 def boosted_trees_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second, deeper learner's uncalibrated 120-day scores for fitting, held-out and test sessions."""
-    return _single_learner_scores(spark, data_dir, LEARNER_B)
+    return _fit_alone(spark, data_dir, LEARNER_B).scores()
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the second learner's trees split on, to check that history rates do not crowd out the course titles."""
+    return _fit_alone(spark, data_dir, LEARNER_B).feature_importance()
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutcast.functions.names import quoted
+from sproutcast.relational.frequent import frequent_values
 from sproutcast.runtime.scratch import checkpoint
 from sproutcast.schema import ID
 
@@ -128,8 +129,6 @@ def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup], tasks: int) -> list[li
     """
     if rows.isStreaming or not lookups:
         return [[] for _ in lookups]
-    commonest = (
-        F.call_function("approx_top_k", F.xxhash64(*lookup.keys.values()), F.lit(MAX_HOT_KEYS)) for lookup in lookups
-    )
-    n_rows, *sketches = rows.agg(F.count("*"), *commonest).first()
-    return [[key for key, count in sketch if count > n_rows / tasks / 2] for sketch in sketches]
+    hashes = [F.xxhash64(*lookup.keys.values()) for lookup in lookups]
+    n_rows, commonest = frequent_values(rows, hashes, MAX_HOT_KEYS, tracked=10 * MAX_HOT_KEYS)
+    return [[key for key, count in counts.items() if count > n_rows / tasks / 2] for counts in commonest]

@@ -7,12 +7,24 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sproutcast.functions.names import named
 from sproutcast.schema import ORIGIN
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all tables, matched by column name; a column that a table lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    """All rows of all tables, matched by column name.
+
+    A column that a table lacks is null. One that is text in any table becomes text in all; Spark would instead
+    try to read the text as numbers.
+    """
+    tables = list(tables)
+    texts = {name for table in tables for name, kind in table.dtypes if kind == "string"}
+
+    def aligned(table: DataFrame) -> DataFrame:
+        casts = {name: named(name).cast("string") for name, kind in table.dtypes if name in texts and kind != "string"}
+        return table.withColumns(casts) if casts else table
+
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(aligned, tables))
 
 
 def stack(tables: Mapping[str, DataFrame], tag: str = ORIGIN) -> DataFrame:

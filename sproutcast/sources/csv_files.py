@@ -2,12 +2,13 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sproutcast.functions.csv_fields import FIELD_TYPES, null_if_missing, type_rank
 from sproutcast.functions.names import named
+from sproutcast.runtime.scratch import stage
 from sproutcast.sources.outputs import result_writer
 
 # Spark's defaults would escape quotes by backslash, trim text and cut timestamps to milliseconds.
@@ -37,36 +38,38 @@ def read_declared_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
     return _without_missing_tokens(spark.read.options(**DIALECT, multiLine=True, lineSep="\n").csv(path, schema))
 
 
-def read_csv(
-    spark: SparkSession, path: str, keep_as_text: Collection[str] = (), multi_line: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, keep_as_text: Collection[str] = ()) -> DataFrame:
     """Read files that share one header, cleaning the column names and inferring types from all values.
 
-    Spark's own inference would let one ``NA`` turn a numeric column into text. Quoted line breaks make a
-    file unsplittable; pass ``multi_line=False`` for very large files that have none.
+    Spark's own inference would let one ``NA`` turn a numeric column into text. The files are parsed once, however
+    often the result is read, and in splits unless a quoted line break rules that out.
     """
-    raw = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
-    text = _without_missing_tokens(strip_column_names(raw))
+    raw = spark.read.options(**DIALECT, multiLine=_has_quoted_line_break(spark, path), enforceSchema=False).csv(path)
+    text = stage(_without_missing_tokens(strip_column_names(raw)), "csv")
     types = infer_types(text.drop(*keep_as_text))
     return text.withColumns({name: named(name).cast(kind) for name, kind in types.items()})
 
 
+def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    """A line with an odd number of quotes ends inside a field."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
+
+
 def strip_column_names(table: DataFrame) -> DataFrame:
     return table.toDF(*(name.strip() for name in table.columns))
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:
     """The narrowest Spark type that holds every value of each text column, found in one scan."""
-
-    def widest(field: Column) -> Column:
-        rank = type_rank(field)
-        overflows = (rank == FIELD_TYPES.index("integer")) & field.try_cast("bigint").isNull()
-        return F.coalesce(F.max(F.when(overflows, FIELD_TYPES.index("string")).otherwise(rank)), F.lit(0))
-
     if not text.columns:
         return {}
-    ranks = text.agg(*(widest(named(name)) for name in text.columns)).first()
-    return {name: _SPARK_TYPES[FIELD_TYPES[rank]] for name, rank in zip(text.columns, ranks)}
+    field = F.col("field")
+    rank = type_rank(field)
+    overflows = (rank == FIELD_TYPES.index("integer")) & field.try_cast("bigint").isNull()
+    widest = F.max(F.when(overflows, FIELD_TYPES.index("string")).otherwise(rank))
+    ranks = dict(text.unpivot([], None, "name", "field").groupBy("name").agg(widest).collect())
+    return {name: _SPARK_TYPES[FIELD_TYPES[ranks.get(name, 0)]] for name in text.columns}
 
 
 def _without_missing_tokens(table: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ class BatchLog:
         prefix = f"{self.path}/batch-{quote(name, safe='')}-"
         attempt = uuid.uuid4().hex
         if not files.count_matching(self.spark, f"{prefix}{'?' * len(attempt)}/_SUCCESS"):
-            rows.write.parquet(prefix + attempt)
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(prefix + attempt)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All complete batches. Given its schema, a log without any reads as an empty table."""

@@ -91,9 +91,16 @@ def test_streamed_scores_from_the_saved_model(spark, untidy_dir, dense):
     assert_same_rows(streams.stream_baseline_scoring(spark, untidy_dir), expected.items())
 
 
-def test_evaluation_on_later_sessions(spark, medium_dir):
-    sessions = frame(medium_dir, "train_sessions")
-    is_late = pd.to_datetime(sessions.training_day, format="%Y-%m-%d", errors="coerce") >= "2024-10-01"
+@pytest.mark.parametrize(
+    "query, name, day",
+    [
+        (baseline.baseline_evaluation, "train_sessions", "training_day"),
+        (baseline.baseline_pilot_evaluation, "pilot_train_sessions", "first_training_date"),
+    ],
+)
+def test_evaluation_on_later_sessions(spark, medium_dir, query, name, day):
+    sessions = frame(medium_dir, name)
+    is_late = pd.to_datetime(sessions[day], format="%Y-%m-%d", errors="coerce") >= "2024-10-01"
     late = sessions[is_late].assign(score=DenseFit(sessions[~is_late]).scores(sessions[is_late]).values())
     late = late.sort_values(["score", "id"], ascending=[False, True])
     labels, scores = late[LABEL], late.score
@@ -104,7 +111,7 @@ def test_evaluation_on_later_sessions(spark, medium_dir):
         "Naive PR AUC (prevalence)": labels.mean(),
         "LogLoss": mean_loss(labels, scores),
     }
-    assert dict(rows_of(baseline.baseline_evaluation(spark, medium_dir))) == pytest.approx(expected)
+    assert dict(rows_of(query(spark, medium_dir))) == pytest.approx(expected)
 
 
 def test_a_null_label_stops_the_fit(train):

@@ -56,6 +56,15 @@ def test_input_gets_clean_names_and_types_from_all_values(spark, tmp_path, line_
     assert rows_of(sessions) == [("007", None, 1.0, "2024-01-01", None), ("2", 3, 2.5, 'x, "y"', None)]
 
 
+@pytest.mark.parametrize("topic, splittable", [("hay, bees", True), ("hay,\nbees", False)])
+def test_a_large_file_is_split_unless_a_record_spans_lines(spark, configure, tmp_path, topic, splittable):
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    (tmp_path / "in.csv").write_text("ID,topics\n" + "".join(f'{n},"{topic}"\n' for n in range(500)))
+    sessions = read_input(spark, str(tmp_path / "in.csv"))
+    assert rows_of(sessions) == rows_of((str(n), topic) for n in range(500))
+    assert (len(sessions.inputFiles()) > 1) == splittable
+
+
 def test_input_may_be_a_catalog_table(spark):
     table(spark, "` ID` string", [("a",)]).createOrReplaceTempView("made_up_sessions")
     assert read_input(spark, "table:made_up_sessions").columns == ["id"]

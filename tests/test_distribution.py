@@ -6,6 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from sproutcast.relational import frequent
 from sproutcast.relational.lookups import LookupTable, look_up
 from sproutcast.relational.ordering import running_sums, with_rank
 from tests.support import assert_same_rows, table
@@ -69,3 +70,10 @@ def test_hot_and_null_keys_are_spread_over_tasks(skewed_join, configure):
     configure(BROADCAST_LIMIT, -1)
     configure("spark.sql.shuffle.partitions", 24)
     assert largest_task_share(skewed_join(), "found") < 0.15
+
+
+def test_sketches_merged_in_two_steps_count_every_task(spark, monkeypatch):
+    monkeypatch.setattr(frequent, "FAN_IN", 2)
+    rows = spark.range(700, numPartitions=7)
+    found = frequent.frequent_values(rows, [F.expr("least(id, 10)"), F.expr("string(id < 100)")], count=1, tracked=100)
+    assert found == (700, [{10: 690}, {"false": 600}])

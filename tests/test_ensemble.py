@@ -16,8 +16,8 @@ from sproutcast.models.boosting import Boosting
 from sproutcast.models.ensemble import QUICK, Settings, cross_validate
 from sproutcast.models.saved_ensemble import Ensemble
 from sproutcast.plans.forecast import forecast, train_ensemble
-from sproutcast.queries import training
-from sproutcast.schema import DAYS_7, DAYS_120, HORIZONS, LABELS
+from sproutcast.queries import features, training
+from sproutcast.schema import DAYS_7, DAYS_120, GROUP, HORIZONS, LABELS
 from sproutcast.sources.tables import load_periods
 from tests import made_up
 from tests.support import assert_same_rows, frame, mean_loss, pairwise_auc, rows_of
@@ -76,6 +76,17 @@ def test_a_learner_finds_the_signal_without_the_held_out_labels(spark, signal_di
     assert_same_rows(query(spark, altered_dir), scores, tolerance=0)
 
 
+def test_the_planted_causes_are_the_most_important_features(spark, signal_dir):
+    importance = dict(rows_of(training.feature_importance(spark, signal_dir)))
+    terms = dict(rows_of(features.tfidf_vocabulary(spark, signal_dir).select("term", "term_index")))
+    # A dairy lesson takes the place of one of a session's two "care" lessons, so that word shows it too.
+    dairy_lesson = [f"tfidf_{terms[term]}" for term in ("dairy", "feed", "care")]
+    causes = [[GROUP.rate(horizon) for horizon in HORIZONS], dairy_lesson]
+    assert len(importance) == 71 and sum(importance.values()) == pytest.approx(1)
+    shares = [sum(map(importance.pop, names)) for names in causes]
+    assert min(shares) > max(importance.values())
+
+
 def test_the_learning_curve_ends_at_the_finished_models_losses(spark, signal_dir, train):
     curve = training.learning_curve(spark, signal_dir).toPandas().set_index("round_no").sort_index()
     scored = training.boosted_trees_b(spark, signal_dir).toPandas().merge(train, on="id")

@@ -1,5 +1,7 @@
 """Feature building on worked examples, and its promise that nothing known only afterwards gets in."""
 
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -9,9 +11,11 @@ from sproutcast.operators.encoders import ValueCounts, category_codes
 from sproutcast.operators.features import VECTOR, FeatureModel, build_features
 from sproutcast.operators.history import HistoryColumns, TrackRecords, attach_known_history
 from sproutcast.operators.tfidf import Vocabulary
+from sproutcast.queries.features import BUILD_FEATURES_SQL, pilot_features
 from sproutcast.schema import DAYS_7, FARMER, LABELS
-from sproutcast.sources.tables import load_periods, load_table
-from tests.support import assert_same_rows, rows_of, table
+from sproutcast.sources.tables import PERIOD_TABLES, load_periods
+from tests.made_up import write_tables
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, table
 
 FARMERS_ONLY = HistoryColumns(entities=(FARMER,), horizons=(DAYS_7,))
 DATED = f"id string, farmer_name string, training_day string, {DAYS_7.label} int"
@@ -91,14 +95,35 @@ def test_a_loaded_model_gives_the_same_features_and_marks_unseen_categories(spar
     assert rows_of(features.select("county").distinct()) == [(-999,)]
 
 
-def test_the_pilot_layout_brings_its_own_attributes_and_no_weekday(spark, untidy_dir, periods):
-    pilot = load_table(spark, untidy_dir, "pilot_train_sessions").withColumnRenamed("herd_size", "herd.size")
-    features = FeatureModel.fit(periods[0], pilot).transform(pilot)
-    assert {"value_chain", "herd.size", "tfidf_49"} <= set(features.columns)
-    assert not {"training_day_of_week", "days_to_second_training", "subsidy_candidate"} & set(features.columns)
-    assert features.drop("farmer_name").toPandas().notna().all(axis=None)
+def test_the_pilot_layout_brings_its_own_attributes_and_no_weekday(spark, untidy_dir, tmp_path):
+    pilot = pd.concat(frame(untidy_dir, f"pilot_{period}_sessions") for period in ("train", "test"))
+    codes = pilot.value_chain.map({"eggs": 0, "milk": 1, None: 2})
+    features = pilot_features(spark, untidy_dir)
+    own = ["value_chain", "herd_size"]
+    assert_same_rows(features.select("id", *own), zip(pilot.id, codes, pilot.herd_size.astype(float).fillna(-999)))
+
+    usual_names = {"first_training_date": "training_day", "topics": "topics_list"}
+    tables = {name: pq.read_table(f"{untidy_dir}/pilot_{name}.parquet") for name in PERIOD_TABLES[1:]}
+    tables = {name: rows.rename_columns(usual_names) for name, rows in tables.items()}
+    tables["prior_sessions"] = pq.read_table(f"{untidy_dir}/prior_sessions.parquet")
+    statement = f"SELECT * EXCLUDE (training_day_of_week) FROM ({BUILD_FEATURES_SQL})"
+    assert_matches_sql(features.drop(*own).toArrow(), statement, write_tables(tmp_path, tables))
+
+
+def test_column_names_may_hold_dots_and_spaces(periods):
+    history, *tables = periods
+    renamed = {"ward": "ward no.", "belong_to_cooperative": "co.op"}
+    features = build_features(history, *(sessions.withColumnsRenamed(renamed) for sessions in tables))
+    assert set(renamed.values()) <= set(features.columns)
+    assert_same_rows(features, build_features(*periods))
 
 
 def test_sessions_without_topics_get_no_text_features(periods):
     history, train, test = (sessions.drop("topics_list") for sessions in periods)
     assert build_features(history, train, test).toPandas().columns[-1] == "training_day_of_week"
+
+
+def test_a_column_that_is_text_in_one_file_only_is_coded_in_both(periods):
+    history, train, test = periods
+    numbers, texts = (test.withColumn("age", F.lit(35).cast(kind)) for kind in ("bigint", "string"))
+    assert_same_rows(build_features(history, train, numbers), build_features(history, train, texts))

@@ -63,7 +63,8 @@ class BaselineModel:
             examples = look_up_attributes(patterns, imputer, indicators, "feature_index", attributes).select(
                 "label", weight.alias("weight"), F.array_compact("feature_index").alias("indices")
             )
-            weights, intercept = fit_logistic(examples, len(imputer.modes), indicators.n_rows)
+            widths = [indicators.counts[name] for name in attributes if name in indicators.counts]
+            weights, intercept = fit_logistic(examples, widths)
 
         solved = pa.table({"feature_index": np.arange(len(weights), dtype=np.int32), "coefficient": weights})
         coefficients = indicators.rows.join(sessions.sparkSession.createDataFrame(solved), "feature_index")

@@ -3,12 +3,18 @@
 The *examples* have a 0/1 ``label``, a ``weight``, and in ``indices`` the indicator that each attribute
 sets. The fit minimises their weighted, summed log loss plus half the squared coefficients; the intercept
 is not penalised.
+
+Wards lie within counties, and every attribute's indicators add up to one, so only the penalty tells many
+coefficients apart. Gradient methods need about a thousand scans for that. Newton steps need ten, and with 0/1
+features each is one plain aggregation, so they are used wherever its result is known to stay small.
 """
 
 import json
+from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -19,27 +25,28 @@ from sproutcast.runtime.scratch import checkpoint
 
 MAX_ITERATIONS = 3000
 
-# Newton steps gather one figure per pair of indicators; up to this many, that matrix stays within 128 MB.
-MAX_NEWTON_INDICATORS = 4095
+# A Newton step gathers at most this many totals per figure, which is 128 MB; real tables have far fewer.
+MAX_NEWTON_TOTALS = 16_000_000
 
 # MLlib sends the coefficients to every task; up to this many, they stay within 80 MB.
 MAX_INDICATORS = 10_000_000
 
-# Newton's error shrinks quadratically, so a last step this small leaves about twelve correct digits.
-LAST_STEP = 1e-6
+# Newton's error shrinks quadratically, so a last step this small leaves about ten correct digits.
+LAST_STEP = 1e-5
 
 
-def fit_logistic(examples: DataFrame, attributes: int, width: int) -> tuple[np.ndarray, float]:
-    """The coefficients of ``width`` indicators, and the intercept."""
+def fit_logistic(examples: DataFrame, widths: Sequence[int]) -> tuple[np.ndarray, float]:
+    """The indicators' coefficients and the intercept. ``widths`` counts each attribute's indicators, in order."""
+    width = sum(widths)
     if width > MAX_INDICATORS:
         raise ValueError(f"{width} attribute values are more than the {MAX_INDICATORS} that can be fitted")
-    if width > MAX_NEWTON_INDICATORS:
-        return fit_by_gradient(examples, width)
-    return fit_by_margins(examples, attributes, width)
+    if width * (width - max(widths, default=0) + 1) > MAX_NEWTON_TOTALS:
+        return _fit_by_gradient(examples, width)
+    return _fit_by_newton(examples, widths)
 
 
-def fit_by_gradient(examples: DataFrame, width: int) -> tuple[np.ndarray, float]:
-    """MLlib's L-BFGS. It takes any width, but hundreds of scans to reach four or five digits."""
+def _fit_by_gradient(examples: DataFrame, width: int) -> tuple[np.ndarray, float]:
+    """MLlib's L-BFGS, which reaches four or five digits."""
     vectors = checkpoint(examples.select("label", "weight", _indicator_vector(F.col("indices"), width)))
     # MLlib averages the loss, so the penalty is divided by the total weight to match a summed one.
     penalty = 1 / vectors.agg(F.sum("weight")).first()[0]
@@ -58,56 +65,72 @@ def _indicator_vector(indices: Column, width: int) -> Column:
     return F.from_json(F.to_json(F.struct(vector.alias("features"))), layout)["features"].alias("features")
 
 
-def fit_by_margins(examples: DataFrame, attributes: int, width: int) -> tuple[np.ndarray, float]:
-    """Newton steps, which reach the exact minimum in about ten aggregations. A step that overshoots is halved."""
-    examples = checkpoint(examples)
-    penalised = np.r_[np.ones(width), 0.0]
-    solution, step, best = np.zeros(width + 1), np.zeros(width + 1), np.inf
+def _fit_by_newton(examples: DataFrame, widths: Sequence[int]) -> tuple[np.ndarray, float]:
+    """The intercept is the last coefficient: an indicator that every example sets. A step that overshoots is halved."""
+    examples, size = checkpoint(examples), sum(widths) + 1
+    attribute = np.repeat(np.arange(len(widths)), widths)
+    is_widest = np.append(attribute == np.argmax([*widths, 0]), False)
+    solution, step, best = np.zeros(size), np.zeros(size), np.inf
     for _ in range(MAX_ITERATIONS):
         trial = solution - step
-        loss, slope, curvature = _margins(examples, attributes, trial)
-        loss += penalised @ trial**2 / 2
+        totals = _pair_totals(examples, len(widths), trial)
+        loss = totals.loss[totals.row == size - 1].sum() + np.sum(trial[:-1] ** 2) / 2
         if loss > best * (1 + 1e-12):
             step /= 2
         else:
-            solution, best = trial, loss
-            step = np.linalg.solve(curvature + np.diag(penalised), slope + penalised * solution)
+            solution, best, step = trial, loss, _newton_step(totals, trial, is_widest)
         if np.abs(step).max() < LAST_STEP:
             break
     solution = solution - step
-    return solution[:width], float(solution[width])
-
+    return solution[:-1], float(solution[-1])
 
-def _margins(examples: DataFrame, attributes: int, solution: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The loss at ``solution`` and its two derivatives, with the intercept last.
 
-    With 0/1 features these are plain totals: overall, per attribute value, and per two attribute values.
-    """
+def _pair_totals(examples: DataFrame, attributes: int, solution: np.ndarray) -> pd.DataFrame:
+    """The ``loss``, ``slope`` and ``curvature`` at a solution, summed per two indicators that are set together."""
     size, intercept = len(solution), len(solution) - 1
     slots = [f"slot_{place}" for place in range(attributes)]
     log_odds = " + ".join(f"coefficients[{slot}]" for slot in [*slots, intercept])
-    # A cell of the curvature matrix is numbered by its row and column; each example adds to a fixed few.
-    cells = [f"{row} * {size} + {column}" for row, column in [*combinations([*slots, intercept], 2), (intercept,) * 2]]
+    # A pair travels as one number, which is cheaper to group by. Eight attributes make 37 pairs per example.
+    pairs = [f"{row} * {size}L + {column}" for row, column in [*combinations([*slots, intercept], 2), (intercept,) * 2]]
     totals = (
         examples.withColumn("coefficients", F.from_json(F.lit(json.dumps(solution.tolist())), "array<double>"))
         .selectExpr("*", *(f"indices[{place}] AS {slot}" for place, slot in enumerate(slots)))
         .selectExpr("*", f"{log_odds} AS z", "1 / (1 + exp(-z)) AS p")
         .selectExpr(
-            f"array({', '.join(cells)}) AS cells",
+            f"array({', '.join(pairs)}) AS pairs",
             "weight * (greatest(z, 0) + log1p(exp(-abs(z))) - label * z) AS loss",
             "weight * (p - label) AS slope",
             "weight * p * (1 - p) AS curvature",
         )
-        .withColumn("cell", F.explode_outer("cells"))
-        .groupBy("cell")
-        .sum("loss", "slope", "curvature")
+        .withColumn("pair", F.explode_outer("pairs"))
+        .groupBy("pair")
+        .agg(*(F.sum(name).alias(name) for name in ("loss", "slope", "curvature")))
         .toArrow()
+        .to_pandas()
     )
-    cell, loss, slope, curve = (column.to_numpy() for column in totals.columns)
-    first, second = np.divmod(cell, size)
-    single = second == intercept
-    gradient, curvature = np.zeros(size), np.zeros((size, size))
-    gradient[first[single]] = slope[single]
-    curvature[first, second] = curvature[second, first] = curve
-    curvature[first[single], first[single]] = curve[single]
-    return float(loss[first == intercept].sum()), gradient, curvature
+    return totals.assign(row=totals.pair // size, column=totals.pair % size)
+
+
+def _newton_step(totals: pd.DataFrame, solution: np.ndarray, is_widest: np.ndarray) -> np.ndarray:
+    """Solve ``curvature @ step = slope``, penalty included.
+
+    No example sets two indicators of one attribute, so the widest attribute's part of the matrix is a diagonal.
+    It is eliminated instead of stored, and the work grows only linearly with, say, the number of trainers.
+    """
+    size, is_other = len(solution), ~is_widest
+    penalty, place_among_others = np.append(np.ones(size - 1), 0), np.cumsum(is_other) - 1
+    singles = totals[totals.column == size - 1]
+    slope = np.bincount(singles.row, singles.slope, size) + penalty * solution
+    diagonal = np.bincount(singles.row, singles.curvature, size) + penalty
+
+    curvature = np.zeros((size, is_other.sum()))
+    for row, column in ((totals.row, totals.column), (totals.column, totals.row)):
+        stored = is_other[column]
+        curvature[row[stored], place_among_others[column[stored]]] = totals.curvature[stored]
+    across, within = curvature[is_widest], curvature[is_other]
+    np.fill_diagonal(within, diagonal[is_other])
+
+    scaled, step = across / diagonal[is_widest, None], slope / diagonal
+    step[is_other] = np.linalg.solve(within - across.T @ scaled, slope[is_other] - scaled.T @ slope[is_widest])
+    step[is_widest] -= scaled @ step[is_other]
+    return step

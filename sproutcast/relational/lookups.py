@@ -5,7 +5,7 @@ share of the rows, such as a placeholder name or null, are salted over all tasks
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,10 @@ from sproutcast.schema import ID
 # At most this many keys of a join are salted. Any other key holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
+_SALT = "_salt"
 
-def bytes_held(table: DataFrame) -> Column:
+
+def _bytes_held(table: DataFrame) -> Column:
     """Aggregate: the table's size in memory, at a word per row, field and array element, plus its texts."""
     sizes = [str(8 * (len(table.columns) + 1))]
     for name, kind in table.dtypes:
@@ -37,7 +39,7 @@ def _fits_broadcast(spark: SparkSession, size: int) -> bool:
 def sized_for_join(table: DataFrame) -> DataFrame:
     """Build a table once, and mark it for broadcast if it proves smaller than the session's threshold."""
     built = checkpoint(table)
-    size = built.agg(bytes_held(built)).first()[0]
+    size = built.agg(_bytes_held(built)).first()[0]
     return F.broadcast(built) if _fits_broadcast(table.sparkSession, size) else built
 
 
@@ -68,7 +70,7 @@ class LookupTable:
     rows: DataFrame
     part_column: str | None
     sizes: dict[str | None, int]
-    n_rows: int
+    counts: dict[str | None, int]
 
     @classmethod
     def build(cls, rows: DataFrame, part_column: str | None = None) -> "LookupTable":
@@ -78,8 +80,12 @@ class LookupTable:
     @classmethod
     def stored(cls, rows: DataFrame, part_column: str | None = None) -> "LookupTable":
         """Measure rows that already lie in storage."""
-        parts = rows.groupBy(part_column or F.lit(None)).agg(bytes_held(rows), F.count("*")).collect()
-        return cls(rows, part_column, {part: size for part, size, _ in parts}, sum(n for _, _, n in parts))
+        parts = rows.groupBy(part_column or F.lit(None)).agg(_bytes_held(rows), F.count("*")).collect()
+        return cls(rows, part_column, {part: size for part, size, _ in parts}, {part: n for part, _, n in parts})
+
+    @property
+    def n_rows(self) -> int:
+        return sum(self.counts.values())
 
     def part(self, name: str | None) -> DataFrame:
         return self.rows.where(F.equal_null(self.part_column, F.lit(name))) if self.part_column else self.rows
@@ -97,29 +103,38 @@ class LookupTable:
 def look_up(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str] = (ID,)) -> DataFrame:
     """Add the values of all lookups; no row is lost or repeated.
 
-    The rows of a hot key are spread by a hash of their ``spread_by`` columns, so a retried task repeats itself.
+    The rows of a hot key are spread by a hash of their ``spread_by`` columns and, to split exact copies too, of the
+    partition they come from. Unlike with a random salt, a retried task sends every row the same way again.
     """
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     large = {number: lookup for number, lookup in enumerate(lookups) if not _fits_broadcast(spark, lookup.size)}
     hot_keys = dict(zip(large, _hot_keys(rows, list(large.values()), tasks)))
+    if any(hot_keys.values()):
+        spread = F.xxhash64(F.spark_partition_id(), *map(quoted, spread_by))
+        rows = rows.withColumn(_SALT, F.pmod(spread, F.lit(tasks)).cast("int"))
 
     join_columns = []
     for number, lookup in enumerate(lookups):
-        keys = {f"_key_{number}_{name}": key for name, key in lookup.keys.items()}
-        sources = dict(zip(keys, lookup.keys)) | dict(lookup.values)
+        if hot_keys.get(number):
+            lookup = _salted(lookup, hot_keys[number], tasks)
+        renamed = {f"_key_{number}_{name}": name for name in lookup.keys}
+        sources = renamed | dict(lookup.values)
         entries = lookup.entries.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in sources.items()))
-        if number not in large:
-            entries = F.broadcast(entries)
-        elif hot := hot_keys[number]:
-            last_salt = F.when(F.xxhash64(*keys).isin(hot), tasks - 1).otherwise(0)
-            entries = entries.withColumn(f"_salt_{number}", F.explode(F.sequence(F.lit(0), last_salt)))
-            salt = F.pmod(F.xxhash64(*map(quoted, spread_by)), F.lit(tasks)).cast("int")
-            keys[f"_salt_{number}"] = F.when(F.xxhash64(*keys.values()).isin(hot), salt).otherwise(0)
-        matches = [F.equal_null(key, name) for name, key in keys.items()]
-        rows = rows.join(entries, matches if lookup.condition is None else [*matches, lookup.condition], "left")
-        join_columns += keys
-    return rows.drop(*join_columns)
+        matches = [F.equal_null(lookup.keys[old], new) for new, old in renamed.items()]
+        if lookup.condition is not None:
+            matches.append(lookup.condition)
+        rows = rows.join(entries if number in large else F.broadcast(entries), matches, "left")
+        join_columns += renamed
+    return rows.drop(_SALT, *join_columns)
+
+
+def _salted(lookup: Lookup, hot: list[int], tasks: int) -> Lookup:
+    """The same join with a salt in its key. Only the entries of hot keys are repeated for every salt."""
+    last_salt = F.when(F.xxhash64(*lookup.keys).isin(hot), tasks - 1).otherwise(0)
+    entries = lookup.entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    salt = F.when(F.xxhash64(*lookup.keys.values()).isin(hot), F.col(_SALT)).otherwise(0)
+    return replace(lookup, entries=entries, keys={**lookup.keys, _SALT: salt})
 
 
 def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup], tasks: int) -> list[list[int]]:

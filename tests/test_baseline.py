@@ -66,7 +66,7 @@ def test_odds_ratios_are_those_at_the_minimum(spark, request, tables):
 
 
 def test_the_solver_for_wide_models_finds_the_same_minimum(train, dense, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_INDICATORS", 0)
+    monkeypatch.setattr(logistic, "MAX_NEWTON_TOTALS", 0)
     assert_same_rows(BaselineModel.fit(train).odds_ratios(), dense.odds_ratios(), tolerance=1e-5)
 
 
@@ -141,3 +141,8 @@ def test_an_attribute_without_any_value_gets_no_indicator(train):
     model = BaselineModel.fit(train.withColumn("ward", F.lit(None).cast("string")), attributes=["ward", "gender"])
     assert {row.column_name for row in model.odds_ratios().collect()} == {"gender", "intercept"}
     assert model.score(train).where("probability IS NULL").isEmpty()
+
+
+def test_without_any_attribute_value_both_classes_weigh_the_same(train):
+    model = BaselineModel.fit(train.withColumn("ward", F.lit(None).cast("string")), attributes=["ward"])
+    assert_same_rows(model.score(train).select("probability").distinct(), [(0.5,)])

@@ -72,6 +72,15 @@ def test_hot_and_null_keys_are_spread_over_tasks(skewed_join, configure):
     assert largest_task_share(skewed_join(), "found") < 0.15
 
 
+def test_exact_copies_are_spread_too(spark, configure):
+    configure(BROADCAST_LIMIT, -1)
+    configure("spark.sql.shuffle.partitions", 24)
+    copies = spark.range(9000, numPartitions=30).selectExpr("string(id * 0) AS id")
+    entries = LookupTable.build(table(spark, "name string, value int", [("0", 1)]))
+    found = look_up(copies, [entries.lookup({"name": F.col("id")}, {"found": "value"})])
+    assert found.where("found = 1").count() == 9000 and largest_task_share(found, "found") < 0.3
+
+
 def test_sketches_merged_in_two_steps_count_every_task(spark, monkeypatch):
     monkeypatch.setattr(frequent, "FAN_IN", 2)
     rows = spark.range(700, numPartitions=7)

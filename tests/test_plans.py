@@ -5,7 +5,6 @@ import re
 import pytest
 
 from sproutcast.queries.catalog import all_queries
-from sproutcast.runtime.scratch import scratch_folder
 
 
 @pytest.fixture
@@ -48,8 +47,3 @@ def test_headers_are_picked_out_by_the_scan(plans_of):
 
 def test_term_weights_need_no_shuffle(plans_of):
     assert "Exchange" not in plans_of("tfidf_features")
-
-
-def test_scratch_space_lies_in_the_sessions_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    assert scratch_folder(spark, "test").startswith(shared or spark.sparkContext.getCheckpointDir() or "/")

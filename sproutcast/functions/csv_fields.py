@@ -57,16 +57,16 @@ def _unquote(field: Column) -> Column:
 
 def null_if_missing(field: Column) -> Column:
     """The field, or null if it is one of the ``MISSING_TOKENS``."""
-    return F.when(~F.array_contains(F.expr(f"array{MISSING_TOKENS}"), field), field)
+    return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
 def type_rank(field: Column) -> Column:
     """The position in ``FIELD_TYPES`` of the narrowest type that holds the untrimmed field."""
     return (
         F.when(F.isnull(null_if_missing(field)), FIELD_TYPES.index("empty"))
+        .when(~field.rlike(_DECIMAL), FIELD_TYPES.index("string"))
         .when(field.rlike(_INTEGER), FIELD_TYPES.index("integer"))
-        .when(field.rlike(_DECIMAL), FIELD_TYPES.index("double"))
-        .otherwise(FIELD_TYPES.index("string"))
+        .otherwise(FIELD_TYPES.index("double"))
     )
 
 

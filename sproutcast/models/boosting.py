@@ -36,7 +36,7 @@ LEARNER_B = Learner(depth=5, stream=1)
 
 @dataclass(frozen=True)
 class Boosting:
-    """How long and how fast to boost. Many slow rounds score best; a few fast ones come close."""
+    """How long and how fast to boost. A learning curve shows where more trees stop helping."""
 
     rounds: int = 1500
     rate: float = 0.01

@@ -20,7 +20,6 @@ from sproutcast.operators.blending import LEARNERS, Calibrators
 from sproutcast.operators.columns import cast_labels, require_columns
 from sproutcast.operators.features import VECTOR, FeatureModel, FeatureSpec
 from sproutcast.operators.folds import FOLD_SEED, FOLDS, fold_column, fold_lookup, is_held_out
-from sproutcast.relational.lookups import look_up
 from sproutcast.relational.reshape import one_row_each, stack
 from sproutcast.runtime.concurrency import concurrently
 from sproutcast.runtime.scratch import checkpoint
@@ -169,8 +168,8 @@ def _prepare(
         train.count,
     ]
     features, folds, n_rows = concurrently(train.sparkSession, steps)
-    with_folds = look_up(sessions, [folds])
-    return features, laid_out_for_fitting(features.vectors(with_folds, keep=[ORIGIN, *labels, *folds.values]), n_rows)
+    vectors = features.vectors(sessions, keep=[ORIGIN, *labels, *folds.values], alongside=[folds])
+    return features, laid_out_for_fitting(vectors, n_rows)
 
 
 def _visible_places(names: Sequence[str], hidden: Sequence[str] | None) -> list[int] | None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sproutcast.functions.dates import usable_day
 from sproutcast.functions.names import expressions, named
 from sproutcast.operators.encoders import CATEGORY_KEY, by_column
-from sproutcast.operators.metrics import RANKING_DECIMALS, ranking_metrics
+from sproutcast.operators.metrics import RANKING_DECIMALS, class_counts, metrics_from_counts, rounded_score
 from sproutcast.relational.reshape import stack, with_every
 from sproutcast.schema import DAYS_7, ORIGIN, TRAINING_DAY, Horizon
 
@@ -118,9 +118,12 @@ def feature_drift(features: DataFrame, names: Sequence[str]) -> DataFrame:
 
     A value near 0.5 means that what a model learns about the feature carries over to the test period.
     """
-    values = [named(name).cast("double").alias(name) for name in names]
-    periods = features.withColumn("label", F.expr(f"int({ORIGIN} = 'test')"))
-    totals = {"in_train": F.expr("score * (1 - label)"), "in_test": F.expr("score * label")}
-    outcomes = periods.unpivot("label", values, "feature", "score").withColumns(totals)
+    values = F.array(*map(named, names)).cast("array<double>")
+    counts = (
+        features.select(F.expr(f"int({ORIGIN} = 'test') AS label"), F.posexplode(values).alias("place", "score"))
+        .groupBy("place", rounded_score(RANKING_DECIMALS).alias("score"))
+        .agg(*class_counts(), *expressions(in_train="sum(score * (1 - label))", in_test="sum(score * label)"))
+    )
+    feature = F.lit(list(names))[F.col("place")].alias("feature")
     means = expressions(train_mean="try_divide(in_train, negatives)", test_mean="try_divide(in_test, positives)")
-    return ranking_metrics(outcomes, ["feature"], RANKING_DECIMALS, list(totals)).select("feature", *means, "auc")
+    return metrics_from_counts(counts, ["place"], ["in_train", "in_test"]).select(feature, *means, "auc")

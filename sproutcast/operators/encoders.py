@@ -5,7 +5,7 @@ Groups and trainers grow with the data, so category tables stay distributed and
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,14 +44,13 @@ def apply_codes(
 ) -> DataFrame:
     """Replace each column by its code from ``category_codes``; null for a category that has none.
 
-    The lookups in ``alongside`` still see the categories as text, and share the one scan for hot keys.
+    The lookups in ``alongside`` still see the categories as text, and share their shuffles with the codes.
     """
+    # Null gets an entry of its own, so that the join is on the plain column like any other lookup of it.
+    spellings = F.expr(f"explode(if(category = '{MISSING_CATEGORY}', array(category, NULL), array(category)))")
+    codes = replace(codes, rows=codes.rows.withColumn("category", spellings))
     slots = {name: f"_code_{number}" for number, name in enumerate(columns)}
-    missing = F.lit(MISSING_CATEGORY)
-    lookups = [
-        codes.lookup({"category": F.coalesce(named(name).cast("string"), missing)}, {slot: "code"}, name)
-        for name, slot in slots.items()
-    ]
+    lookups = [codes.lookup({"category": named(name).cast("string")}, {slots[name]: "code"}, name) for name in columns]
     coded = look_up(table, [*alongside, *lookups]).drop(*slots)
     return coded.withColumnsRenamed({slot: name for name, slot in slots.items()})
 

@@ -14,7 +14,7 @@ from sproutcast.operators.columns import RoleRules, fill_missing, find_topic_col
 from sproutcast.operators.encoders import apply_codes, category_codes
 from sproutcast.operators.history import HistoryColumns, TrackRecords
 from sproutcast.operators.tfidf import VOCABULARY_SIZE, WEIGHTS, Vocabulary
-from sproutcast.relational.lookups import LookupTable
+from sproutcast.relational.lookups import Lookup, LookupTable, look_up
 from sproutcast.relational.reshape import stack
 from sproutcast.runtime import files
 from sproutcast.runtime.concurrency import concurrently
@@ -106,9 +106,12 @@ class FeatureModel:
             return self.vocabulary.dense_weights(rows, self.layout.text, kept)
         return rows.select(*map(quoted, kept))
 
-    def vectors(self, sessions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Each session's id, ``keep`` columns and features as one ``VECTOR``, whose codes are plain numbers."""
-        rows = self._with_scalars(sessions)
+    def vectors(self, sessions: DataFrame, keep: Sequence[str] = (), alongside: Sequence[Lookup] = ()) -> DataFrame:
+        """Each session's id, ``keep`` columns and features as one ``VECTOR``, whose codes are plain numbers.
+
+        ``keep`` may name values of the lookups in ``alongside``, which share their shuffles with the features.
+        """
+        rows = self._with_scalars(sessions, alongside)
         values = f"cast(array({', '.join(map(quoted, self._scalar_names))}) AS array<double>)"
         if self.vocabulary:
             rows, values = self.vocabulary.weigh(rows, self.layout.text), f"{values} || {WEIGHTS}"
@@ -119,7 +122,7 @@ class FeatureModel:
         habits = {WEEKDAY: self.layout.day, TOPIC_COUNT: self.layout.text}
         return [*self.layout.attributes, *self.records.columns.names, *filter(habits.get, habits)]
 
-    def _with_scalars(self, sessions: DataFrame) -> DataFrame:
+    def _with_scalars(self, sessions: DataFrame, alongside: Sequence[Lookup] = ()) -> DataFrame:
         """All features but the term weights, which come last so that no join has to carry them."""
         layout = self.layout
         sources = [layout.day, layout.text, *(entity.column for entity in self.records.columns.entities)]
@@ -127,11 +130,9 @@ class FeatureModel:
 
         numeric = [name for name in layout.attributes if name not in layout.categorical]
         rows = sessions.withColumns({name: named(name).cast("double") for name in numeric})
-        rows = with_habits(rows, layout.day, layout.text)
-        if self.codes:
-            rows = self.records.fall_back(apply_codes(rows, self.codes, layout.categorical, self.records.lookups()))
-        else:
-            rows = self.records.attach(rows)
+        lookups = [*self.records.lookups(), *alongside]
+        rows = apply_codes(rows, self.codes, layout.categorical, lookups) if self.codes else look_up(rows, lookups)
+        rows = with_habits(self.records.fall_back(rows), layout.day, layout.text)
         return fill_missing(rows, self._scalar_names)
 
     def save(self, folder: str) -> None:

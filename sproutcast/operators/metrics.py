@@ -56,7 +56,7 @@ def row_loss() -> Column:
     return cross_entropy(F.col("score"), F.col("label"))
 
 
-def _rounded_score(decimals: int) -> Column:
+def rounded_score(decimals: int) -> Column:
     """The score in units of its last decimal, halves up. It ranks like ``round``, at a fraction of the cost."""
     return F.expr(f"floor(score * 1e{decimals} + 0.5D)")
 
@@ -79,8 +79,8 @@ def _score_tallies() -> list[Column]:
     return [*class_counts(), F.sum(row_loss()).alias("loss")]
 
 
-def _mean_loss() -> Column:
-    return F.expr("try_divide(sum(loss), sum(positives + negatives)) AS log_loss")
+def _with_mean_loss(measured: DataFrame) -> DataFrame:
+    return measured.withColumn("log_loss", F.try_divide("loss", "n_rows")).drop("loss")
 
 
 def _threshold_metrics() -> list[Column]:
@@ -95,9 +95,10 @@ def _threshold_metrics() -> list[Column]:
     )
 
 
-def metrics_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``ranking_metrics`` without the loss, from the positives and negatives per group and distinct score."""
-    return _at_least_as_high(counts, keys).groupBy(*keys).agg(*_threshold_metrics())
+def metrics_from_counts(counts: DataFrame, keys: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
+    """``ranking_metrics`` without the loss, from the ``class_counts`` per group and distinct score."""
+    sums = expressions(**{name: f"sum({name})" for name in totals})
+    return _at_least_as_high(counts, keys).groupBy(*keys).agg(*_threshold_metrics(), *sums)
 
 
 def ranking_metrics(
@@ -108,10 +109,10 @@ def ranking_metrics(
     Computed scores that should tie can differ in their last bits; ``decimals`` rounds them for the ranking
     metrics. Log loss always uses the scores as they are.
     """
-    score = F.col("score") if decimals is None else _rounded_score(decimals)
-    sums = [F.sum(name).alias(name) for name in totals]
+    score = F.col("score") if decimals is None else rounded_score(decimals)
+    sums = expressions(**{name: f"sum({name})" for name in totals})
     counts = outcomes.groupBy(*keys, score.alias("score")).agg(*_score_tallies(), *sums)
-    return _at_least_as_high(counts, keys).groupBy(*keys).agg(*_threshold_metrics(), _mean_loss(), *sums)
+    return _with_mean_loss(metrics_from_counts(counts, keys, ["loss", *totals]))
 
 
 def threshold_curve(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -158,8 +159,8 @@ def evaluate(outcomes: DataFrame, keys: Sequence[str] = (), percents: Sequence[i
         false_positives="max(rank_no) - max(found)",
         **{name: f"count_if({name} AND label = 1)" for name in within},
     )
-    finds = expressions(**{name: f"sum({name})" for name in within})
-    return thresholds.agg(*_score_tallies(), *tallies).groupBy(*keys).agg(*_threshold_metrics(), _mean_loss(), *finds)
+    sums = expressions(**{name: f"sum({name})" for name in ("loss", *within)})
+    return _with_mean_loss(thresholds.agg(*_score_tallies(), *tallies).groupBy(*keys).agg(*_threshold_metrics(), *sums))
 
 
 def recall_lines(evaluated: DataFrame, keys: Sequence[str] = (), percents: Sequence[int] = TOP_PERCENTS) -> DataFrame:
@@ -206,7 +207,7 @@ def reliability(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def tie_shares(scored: DataFrame, keys: Sequence[str], decimals: int) -> DataFrame:
     """Per group: the share of score pairs that are tied, and the share of scores on the largest plateau."""
-    plateaus = scored.groupBy(*keys, _rounded_score(decimals)).agg(F.count("*").alias("size"))
+    plateaus = scored.groupBy(*keys, rounded_score(decimals)).agg(F.count("*").alias("size"))
     shares = expressions(
         n_scores="sum(size)",
         tied_share="try_divide(sum(size * (size - 1D)), sum(size) * (sum(size) - 1D))",

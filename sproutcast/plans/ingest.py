@@ -152,6 +152,7 @@ def batches_by_upload_time(sessions: DataFrame, count: int = 2) -> dict[str, Dat
     second = F.unix_seconds(UPDATED_AT)
     first, last = sessions.agg(F.min(second), F.max(second)).fillna(0).first()
     edges = [first + (last + 1 - first) * number // count for number in range(count + 1)]
+    second = F.coalesce(second, F.lit(first))
     return {f"uploaded_{start}_{end}": sessions.where(second.between(start, end - 1)) for start, end in pairwise(edges)}
 
 

@@ -32,15 +32,16 @@ def _bytes_held(table: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
-def _fits_broadcast(spark: SparkSession, size: int) -> bool:
-    return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def sized_for_join(table: DataFrame) -> DataFrame:
     """Build a table once, and mark it for broadcast if it proves smaller than the session's threshold."""
     built = checkpoint(table)
     size = built.agg(_bytes_held(built)).first()[0]
-    return F.broadcast(built) if _fits_broadcast(table.sparkSession, size) else built
+    return F.broadcast(built) if size <= _broadcast_limit(table.sparkSession) else built
 
 
 @dataclass(frozen=True)
@@ -101,32 +102,37 @@ class LookupTable:
 
 
 def look_up(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str] = (ID,)) -> DataFrame:
-    """Add the values of all lookups; no row is lost or repeated.
+    """Add the values of all lookups; no row is lost or repeated. Lookups with equal keys share one shuffle.
 
     The rows of a hot key are spread by a hash of their ``spread_by`` columns and, to split exact copies too, of the
     partition they come from. Unlike with a random salt, a retried task sends every row the same way again.
     """
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    large = {number: lookup for number, lookup in enumerate(lookups) if not _fits_broadcast(spark, lookup.size)}
-    hot_keys = dict(zip(large, _hot_keys(rows, list(large.values()), tasks)))
-    if any(hot_keys.values()):
+    columns = [*rows.columns, *(name for lookup in lookups for name in lookup.values)]
+    limit = _broadcast_limit(spark)
+    large = sorted((lookup for lookup in lookups if lookup.size > limit), key=lambda each: str([*each.keys.values()]))
+
+    hot_keys = _hot_keys(rows, large, tasks)
+    if any(hot_keys):
         spread = F.xxhash64(F.spark_partition_id(), *map(quoted, spread_by))
         rows = rows.withColumn(_SALT, F.pmod(spread, F.lit(tasks)).cast("int"))
+    for lookup, hot in zip(large, hot_keys):
+        rows = _join(rows, _salted(lookup, hot, tasks) if hot else lookup)
+    for lookup in lookups:
+        if lookup.size <= limit:
+            rows = _join(rows, replace(lookup, entries=F.broadcast(lookup.entries)))
+    return rows.selectExpr(*map(quoted, columns))
+
 
-    join_columns = []
-    for number, lookup in enumerate(lookups):
-        if hot_keys.get(number):
-            lookup = _salted(lookup, hot_keys[number], tasks)
-        renamed = {f"_key_{number}_{name}": name for name in lookup.keys}
-        sources = renamed | dict(lookup.values)
-        entries = lookup.entries.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in sources.items()))
-        matches = [F.equal_null(lookup.keys[old], new) for new, old in renamed.items()]
-        if lookup.condition is not None:
-            matches.append(lookup.condition)
-        rows = rows.join(entries if number in large else F.broadcast(entries), matches, "left")
-        join_columns += renamed
-    return rows.drop(_SALT, *join_columns)
+def _join(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    renamed = {f"_key_{name}": name for name in lookup.keys}
+    sources = renamed | dict(lookup.values)
+    entries = lookup.entries.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in sources.items()))
+    matches = [F.equal_null(lookup.keys[old], new) for new, old in renamed.items()]
+    if lookup.condition is not None:
+        matches.append(lookup.condition)
+    return rows.join(entries, matches, "left").drop(*renamed)
 
 
 def _salted(lookup: Lookup, hot: list[int], tasks: int) -> Lookup:
@@ -146,4 +152,4 @@ def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup], tasks: int) -> list[li
         return [[] for _ in lookups]
     hashes = [F.xxhash64(*lookup.keys.values()) for lookup in lookups]
     n_rows, commonest = frequent_values(rows, hashes, MAX_HOT_KEYS, tracked=10 * MAX_HOT_KEYS)
-    return [[key for key, count in counts.items() if count > n_rows / tasks / 2] for counts in commonest]
+    return [sorted(key for key, count in counts.items() if count > n_rows / tasks / 2) for counts in commonest]

@@ -47,3 +47,13 @@ def test_headers_are_picked_out_by_the_scan(plans_of):
 
 def test_term_weights_need_no_shuffle(plans_of):
     assert "Exchange" not in plans_of("tfidf_features")
+
+
+def test_rates_and_codes_of_one_name_share_a_shuffle_of_the_sessions(spark, small_dir, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 16)
+    all_queries()["build_features"](spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    session_shuffles = [line for line in plan.splitlines() if "Exchange" in line and "_key_" not in line]
+    assert (plan.count("SortMergeJoin"), len(session_shuffles)) == (11, 9)
+    assert "_salt" in plan and "updated_at" not in plan

@@ -21,7 +21,6 @@ from sproutcast.queries.catalog import all_queries
 from sproutcast.runtime.session import start_session
 from sproutcast.schema import HORIZONS, Horizon
 from sproutcast.sources.outputs import write_table
-from sproutcast.streaming.job import StreamJob
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
@@ -34,10 +33,12 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None)
 
 
 # A command's options are the parameters of its function, and its help is the function's first line.
-COMMANDS: dict[str, Callable[..., Any]] = {
+_MERGES = {
     "ingest": ingest.run_ingest,
     "upsert-history": ingest.run_history_upsert,
     "merge-rates": ingest.run_rates_merge,
+}
+_JOBS = {
     "profile": profile.run_profile,
     "baseline": baseline.run_baseline,
     "evaluate-baseline": baseline.run_baseline_evaluation,
@@ -51,6 +52,9 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "finalize": deliver.run_finalize,
     "fill-template": deliver.run_fill_template,
     "check-delivery": deliver.run_delivery_check,
+    "query": run_query,
+}
+_WATCHES = {
     "watch-session-versions": live.watch_session_versions,
     "watch-entity-rates": live.watch_entity_rates,
     "watch-monthly-adoption": live.watch_monthly_adoption,
@@ -58,8 +62,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "watch-session-features": live.watch_session_features,
     "watch-baseline-scores": live.watch_baseline_scores,
     "watch-loss": live.watch_loss,
-    "query": run_query,
 }
+COMMANDS: dict[str, Callable[..., Any]] = _MERGES | _JOBS | _WATCHES
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "history": {"help": "past sessions with their labels"},
@@ -150,7 +154,9 @@ def build_parser() -> argparse.ArgumentParser:
                 option = _OPTIONS[parameter.name]
                 required = "default" not in option and parameter.annotation != str | None
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", required=required, **option)
-        if inspect.signature(job).return_annotation is StreamJob:
+        if name not in _JOBS:
+            command.add_argument("--export", help="afterwards, copy the stored table to this folder as plain Parquet")
+        if name in _WATCHES:
             command.add_argument("--once", action="store_true", help="stop when all files that have arrived are done")
     return parser
 
@@ -160,8 +166,10 @@ def run(spark: SparkSession, chosen: argparse.Namespace) -> None:
     job = COMMANDS[chosen.command]
     names = [parameter.name for parameter in _parameters(job)]
     result = job(spark, *(_COMPOSED[name][1](chosen) if name in _COMPOSED else getattr(chosen, name) for name in names))
-    if isinstance(result, StreamJob):
-        result.start(**({"availableNow": True} if chosen.once else {})).awaitTermination()
+    if chosen.command in _WATCHES:
+        result = result.catch_up() if chosen.once else result.keep_running()
+    if getattr(chosen, "export", None):
+        write_table(result, chosen.export)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -35,7 +35,11 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Work through all input that has arrived, stop, and return the table."""
-        query = self.start(availableNow=True)
+        return self.keep_running(availableNow=True)
+
+    def keep_running(self, **trigger) -> DataFrame:
+        """``start`` the job, wait until it ends or is stopped, and return the table."""
+        query = self.start(**trigger)
         try:
             query.awaitTermination()
         finally:

@@ -20,7 +20,7 @@ _ODD_DAYS = [None, "", "tbc", "2024-02-30", "2024-3-5", " 2024-03-05", "2024-03-
 _OTHER_FORMATS = ["05/03/2024", "5/3/2024", "31/04/2024", "2024-03-10 02:30:00", "2024-03-05 24:00:00", "2024-03-05T10"]
 _ODD_TOPICS = [
     *(None, "", ",", "a,,b,", "NA", "Feed, feed ,FEED", "['Dairy', 'Bees']", 'say "hay", back\\slash'),
-    *("\tcalf care ,\ngoats ", "café, Café, m² plot", "土壌 test_kit, 🐄", "!?", "hay, " * 1500),
+    *("\tcalf care\u00a0,\ngoats ", "cafe\u0301, Café, m² plot", "土壌 test_kit, 🐄", "!?", "hay, " * 1500),
 ]
 _WORDS = [f"{stem}{number}" for stem in ("dairy", "bee", "goat") for number in range(22)]
 
@@ -50,7 +50,7 @@ def _untidy_sessions(chance: random.Random, prefix: str, count: int) -> list[dic
     pick = chance.choice
 
     def name(kind: str, variety: int) -> str | None:
-        odd = pick([None, "", "nan", "all", f"{kind} 1 ", f"{kind.upper()} 1", f"{kind} of {prefix}", "￿", "🐄"])
+        odd = pick([None, "", "nan", "all", f"{kind} 1 ", f"{kind.upper()} 1", f"{kind} of {prefix}", "\uffff", "🐄"])
         return pick([f"Hot {kind}"] * 2 + [f"{kind} {chance.randrange(variety)}"] * 3 + [odd])
 
     def session(number: int) -> dict:
@@ -107,7 +107,7 @@ def _uploads(history: list[dict]) -> pa.Table:
     restated = [csv_line(row[name] for name in ["id", *columns]) for row in history[:40]]
     files = {
         "full.csv": [csv_line(["ID", *columns]), *(line for line in restated if "\n" not in line)],
-        "odd.csv": ['" ID ",farmer_name\t, adopted_within_07_days,topics', *_ODD_LINES],
+        "odd.csv": ['" ID ",farmer_name\t,\u00a0adopted_within_07_days,topics', *_ODD_LINES],
         "numbers.csv": ["topics,acres,ID,herd,note,topics_list", "x,1e3,P1,+4,NA,y", "x,.5,P1,-0,,z", "x,7,P2,1,null,"],
         "only header.csv": ["ID,ward"],
     }

@@ -11,7 +11,6 @@ import pytest
 
 from sproutcast import cli
 from sproutcast.models.ensemble import Settings
-from sproutcast.plans.ingest import HistoryStore, RateStore, UploadStore
 from tests.support import frame
 
 TINY = "--folds 2 --seeds 5 --rounds 2 --rate 0.3"
@@ -99,19 +98,20 @@ def test_profile_writes_every_section(run, tmp_path):
     assert {folder.name for folder in tmp_path.iterdir() if len(pd.read_parquet(folder))} == sections
 
 
-def test_stores(spark, run, tmp_path):
-    run("ingest --uploaded {upload_lines} --output {out}/uploads")
-    run("upsert-history --history {prior} --uploaded {upload_lines} --output {out}/history")
-    run("merge-rates --batches {train_sessions} {train_sessions} --output {out}/rates")
-    assert UploadStore(spark, f"{tmp_path}/uploads").sessions().where("id = 'U7'").count() == 2
-    assert HistoryStore(spark, f"{tmp_path}/history").sessions().where("id = 'U7'").first().farmer_name == "Bo"
-    assert len(RateStore(spark, f"{tmp_path}/rates").applied()) == 1
+def test_stored_tables_can_be_exported_for_other_jobs(run, tmp_path):
+    run("ingest --uploaded {upload_lines} --output {out}/uploads --export {out}/a")
+    run("upsert-history --history {prior} --uploaded {upload_lines} --output {out}/history --export {out}/b")
+    run("merge-rates --batches {out}/b {out}/b/ --output {out}/rates --export {out}/c")
+    uploads, history, rates = (pd.read_parquet(tmp_path / name) for name in "abc")
+    assert sorted(uploads.farmer_name[uploads.id == "U7"]) == ['Ann "A", Jr', "Bo"]
+    assert list(history.farmer_name[history.id == "U7"]) == ["Bo"]
+    assert list(rates.prior_count[rates.entity == "Bo"]) == [1]
 
 
 def test_a_watch_can_stop_when_it_has_caught_up(spark, run, inputs, tmp_path):
     spark.read.parquet(inputs["test_sessions"]).write.parquet(f"{tmp_path}/inbox")
-    run("watch-session-features --source {out}/inbox --history {prior} --output {out}/job --once")
-    assert spark.read.parquet(f"{tmp_path}/job/table").count() == 60
+    run("watch-session-features --source {out}/inbox --history {prior} --output {out}/job --once --export {out}/copy")
+    assert len(pd.read_parquet(tmp_path / "copy")) == 60
 
 
 def test_the_program_names_a_missing_column_and_fails(inputs, tmp_path):

@@ -182,6 +182,14 @@ def test_a_fitted_ensemble_scores_each_session_on_its_own(periods):
         fitted.score(test.drop("ward"))
 
 
+@pytest.mark.parametrize("emptied, n_scored", [("history", 60), ("test", 0)])
+def test_a_forecast_needs_neither_history_nor_test_sessions(spark, untidy_dir, tmp_path, emptied, n_scored):
+    tables = dict(zip(["history", "train", "test"], load_periods(spark, untidy_dir)))
+    tables[emptied] = tables[emptied].limit(0)
+    run = cross_validate(**tables, log_dir=str(tmp_path), settings=TINY, horizons=[DAYS_120])
+    assert run.test_probabilities.where("probability > 0").count() == n_scored
+
+
 def test_bad_input_stops_the_forecast(periods, tmp_path):
     history, train, test = periods
     with pytest.raises(ValueError, match="test sessions lack required columns: trainer"):

@@ -15,7 +15,7 @@ from sproutcast.sources.tables import read_input
 from tests.made_up import csv_line
 from tests.support import assert_same_rows, evaluated, rows_of, table
 
-AWKWARD = st.text(alphabet=',"\\ \t\r\n#a\x00é🐄\ufeff ', max_size=6)
+AWKWARD = st.text(alphabet=',"\\ \t\r\n#a\x00é🐄\ufeff\u2028', max_size=6)
 
 
 def read_delivery(folder: Path) -> list[dict]:

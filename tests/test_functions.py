@@ -36,8 +36,8 @@ def test_every_comma_starts_a_topic(spark):
 
 
 def test_terms_and_stripping_follow_python(spark):
-    scripts = ["Café m² x_1", "cafés 土壌", "İSTANBUL ΟΔΟΣ"]
-    texts = [*scripts, "\t  a \n b  \r\n", " ", "", "a" + " " * 50_000 + "b "]
+    scripts = ["Café m² x_1", "cafe\u0301s 土壌", "İSTANBUL ΟΔΟΣ"]
+    texts = [*scripts, "\t\u00a0 a \n b \u2003\r\n", "\u00a0", "", "a" + " " * 50_000 + "b "]
     assert evaluated(spark, text.terms, "string", texts) == [re.findall(r"\w+", each.lower()) for each in texts]
     assert evaluated(spark, text.strip, "string", texts) == [each.strip() for each in texts]
 

@@ -101,11 +101,14 @@ class LookupTable:
         return Lookup(self.part(part), self.sizes.get(part, 0), keys, values, condition)
 
 
-def look_up(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str] = (ID,)) -> DataFrame:
+def look_up(
+    rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str] = (ID,), like: DataFrame | None = None
+) -> DataFrame:
     """Add the values of all lookups; no row is lost or repeated. Lookups with equal keys share one shuffle.
 
     The rows of a hot key are spread by a hash of their ``spread_by`` columns and, to split exact copies too, of the
     partition they come from. Unlike with a random salt, a retried task sends every row the same way again.
+    A stream cannot be scanned ahead for hot keys, so they are taken from a table ``like`` it, if one is given.
     """
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -113,7 +116,7 @@ def look_up(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str]
     limit = _broadcast_limit(spark)
     large = sorted((lookup for lookup in lookups if lookup.size > limit), key=lambda each: str([*each.keys.values()]))
 
-    hot_keys = _hot_keys(rows, large, tasks)
+    hot_keys = _hot_keys(rows if like is None else like, large, tasks)
     if any(hot_keys):
         spread = F.xxhash64(F.spark_partition_id(), *map(quoted, spread_by))
         rows = rows.withColumn(_SALT, F.pmod(spread, F.lit(tasks)).cast("int"))
@@ -144,10 +147,7 @@ def _salted(lookup: Lookup, hot: list[int], tasks: int) -> Lookup:
 
 
 def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup], tasks: int) -> list[list[int]]:
-    """Per lookup, the hashes of the keys that alone would fill half a task, sketched in one scan.
-
-    A stream cannot be scanned ahead. Its batches are bounded, and adaptive execution splits their skew.
-    """
+    """Per lookup, the hashes of the keys that alone would fill half a task, sketched in one scan."""
     if rows.isStreaming or not lookups:
         return [[] for _ in lookups]
     hashes = [F.xxhash64(*lookup.keys.values()) for lookup in lookups]

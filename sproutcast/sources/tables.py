@@ -14,6 +14,9 @@ PERIOD_TABLES = ("prior_sessions", "train_sessions", "test_sessions")
 
 CATALOG_PREFIX = "table:"
 
+# The names of CSV files, compressed or not.
+CSV_FILES = "*.[cC][sS][vV]*"
+
 # How CSV headers spell the id column.
 CSV_ID = "ID"
 
@@ -71,5 +74,5 @@ def is_csv(spark: SparkSession, path: str) -> bool:
     if path.startswith(CATALOG_PREFIX):
         return False
     if files.is_folder(spark, path):
-        return files.count_matching(spark, f"{path}/*.csv*") > 0
+        return files.count_matching(spark, f"{path}/{CSV_FILES}") > 0
     return ".csv" in path.rpartition("/")[2].lower()

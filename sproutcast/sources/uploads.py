@@ -21,7 +21,7 @@ from sproutcast.relational.lookups import LookupTable, look_up
 from sproutcast.relational.reshape import computed_once, union_all
 from sproutcast.runtime.scratch import stage
 from sproutcast.schema import FLAG_COLUMNS, ID, SESSION_SCHEMA, TOPIC_COLUMNS, UPDATED_AT
-from sproutcast.sources.tables import CSV_ID
+from sproutcast.sources.tables import CSV_FILES, CSV_ID
 
 LINE_KEY = ("file_name", "line_no")
 RECORD_COLUMNS = tuple(name for name in SESSION_SCHEMA.names if name != UPDATED_AT)
@@ -36,7 +36,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Large files are read in splits. Each split numbers its own lines, and only the splits' line counts
     are brought together to place them within the file.
     """
-    scanned = spark.read.text(folder).select(
+    scanned = spark.read.text(folder, pathGlobFilter=CSV_FILES).select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),

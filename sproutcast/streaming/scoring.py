@@ -24,7 +24,7 @@ COLD_STARTS_INPUT = session_columns(*(entity.column for entity in PEOPLE))
 def session_features(sessions: DataFrame, history: DataFrame, folder: str) -> StreamJob:
     """Append each session's history rates, weekday and topic count. The history is aggregated once per start."""
     records = TrackRecords.fit(history)
-    enriched = records.attach(with_habits(sessions, TRAINING_DAY, topic_column(sessions)))
+    enriched = records.attach(with_habits(sessions, TRAINING_DAY, topic_column(sessions)), like=history)
     return appending(enriched.select(ID, *records.columns.names, WEEKDAY, TOPIC_COUNT), folder)
 
 

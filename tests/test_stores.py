@@ -70,7 +70,8 @@ def test_a_growing_folder_is_loaded_without_duplicates(spark, tmp_path):
     run_ingest(spark, str(inbox), output)
     assert rows_of(UploadStore(spark, output).quarantine().select("line_no", "reason")) == [(3, "bad_quotes")]
 
-    (inbox / "2.csv").write_text("belong_to_cooperative,ID\n1.0,c\n")
+    (inbox / "notes.txt").write_text("not\nan upload\n")
+    (inbox / "2.CSV").write_text("belong_to_cooperative,ID\n1.0,c\n")
     sessions = run_ingest(spark, str(inbox), output).select("id", "topics_list", "belong_to_cooperative")
     assert rows_of(sessions) == [("a", "hay, bees", None), ("c", None, 1)]
 

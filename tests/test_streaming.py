@@ -12,6 +12,7 @@ from sproutcast.queries import streams
 from sproutcast.schema import SESSION_SCHEMA
 from sproutcast.sources.tables import load_table
 from sproutcast.streaming.job import StreamJob
+from sproutcast.streaming.scoring import SESSION_FEATURES_INPUT, session_features
 from sproutcast.streaming.sources import replay_table
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -64,6 +65,17 @@ def test_restarted_scoring_keeps_its_saved_model(spark, untidy_dir, tmp_path):
     assert_same_rows(result, at_once.select("id", "probability"), tolerance=0)
 
 
+def test_a_history_too_large_to_broadcast_is_joined_with_salt(spark, configure, untidy_dir, tmp_path, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    sessions = replay_table(spark, f"{untidy_dir}/{TEST}.parquet", SESSION_FEATURES_INPUT, f"{tmp_path}/landing")
+    job = session_features(sessions, load_table(spark, untidy_dir, PRIOR), str(tmp_path))
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert_matches_sql(job.result().toArrow(), streams.STREAM_SESSION_FEATURES_SQL, untidy_dir)
+
+
 def test_a_table_is_replayed_whole_in_several_batches(spark, untidy_dir, tmp_path):
     records = replay_table(spark, f"{untidy_dir}/{TRAIN}.parquet", SESSION_SCHEMA, f"{tmp_path}/landing")
     sizes = []

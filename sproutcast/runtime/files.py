@@ -43,6 +43,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return its full name, which starts with that of its file system."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that does not exist yet and have it removed when the application ends."""
     system, location = _locate(spark, folder)

@@ -12,6 +12,8 @@ regrouped by their rarest shingles, which dissolves a crowd that merely shares b
 is cut into blocks, and compared block against block except where both blocks already hang on the same hub.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +25,7 @@ from sproutcast.llm.arrays import bounds_of, scrambled
 from sproutcast.llm.components import connected_components
 from sproutcast.llm.darts import dart_signatures
 from sproutcast.llm.documents import KEY, keep_once, keyed
+from sproutcast.llm.hash_index import HashIndex
 from sproutcast.llm.shingles import ROUNDING, reaches, similar_sets, token_sets, weighted_shingles
 from sproutcast.llm.staging import settle
 from sproutcast.llm.words import powers, text_portions
@@ -30,6 +33,9 @@ from sproutcast.llm.words import powers, text_portions
 # In a block, a text counts as one more document for each this many bytes.
 _BYTES_PER_DOCUMENT = 16_384
 
+# At most this many tokens are broadcast as common. Any further ones count as rare, which loses no link.
+MAX_COMMON_TOKENS = 500_000
+
 _TEXTS_AT_ONCE = 256
 
 
@@ -69,14 +75,14 @@ class NearCopies:
     def _classes(self, docs: DataFrame) -> DataFrame:
         texts = keyed(docs)
         digest, load = F.unhex(F.sha2("text", 256)), 1 + F.octet_length("text") / _BYTES_PER_DOCUMENT
-        signed = texts.withColumns({"digest": digest, "load": load, "bands": self._bands(F.col("text"))})
+        signed = texts.withColumns({"digest": digest, "load": load, "buckets": self._bands(F.col("text"))})
         signed = settle(signed.drop("text"), "signatures")
-        first = F.min(F.struct(*KEY, "doc_id", "load", "bands")).alias("first")
+        first = F.min(F.struct(*KEY, "doc_id", "load", "buckets")).alias("first")
         nodes = signed.groupBy("digest").agg(first, F.count("*").alias("copies")).select("digest", "copies", "first.*")
         nodes = settle(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
         roots = connected_components(self._links(texts, nodes))
-        rooted = nodes.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rooted = nodes.drop("buckets").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         keeper = F.min(F.struct(*KEY, "doc_id")).alias("keeper")
         classes = settle(rooted.groupBy("root").agg(keeper, F.sum("copies").alias("class_size")), "classes")
         return signed.join(rooted.select("digest", "root").join(classes, "root"), "digest").selectExpr(
@@ -106,7 +112,7 @@ class NearCopies:
 
     def _links(self, texts: DataFrame, nodes: DataFrame) -> DataFrame:
         """Pairs of nodes that connect the same classes as all links would."""
-        members = _neighbourhoods(nodes.select("node", "load", F.explode("bands").alias("bucket")))
+        members = _neighbourhoods(nodes)
         wanted = nodes.select(*KEY, "node").join(members, "node", "left_semi")
         bodies = settle(texts.dropDuplicates(KEY).join(wanted, KEY).select("node", "text"), "candidate-texts")
 
@@ -117,7 +123,8 @@ class NearCopies:
         if crowds.isEmpty():
             return self._compare(placed, bodies)
         crowded = self._hang_on_hubs(members.join(crowds, "leader"), bodies)
-        regrouped = _neighbourhoods(self._rare_tokens(crowded)).join(crowded.select("node", "label"), "node")
+        rare = settle(crowded.select("node", "load", self._rare_buckets(crowded).alias("buckets")), "rare-buckets")
+        regrouped = _neighbourhoods(rare).join(crowded.select("node", "label"), "node")
         placed = placed.unionByName(self._tiles(settle(regrouped, "regrouped")))
         return self._compare(placed, bodies).union(crowded.select("node", "label"))
 
@@ -138,33 +145,50 @@ class NearCopies:
             return pa.array(verdicts, pa.bool_())
 
         hubs = members.groupBy("node", "load").agg(F.max_by("leader", F.struct("pull", "leader")).alias("hub"))
-        pairs = hubs.join(bodies.toDF("hub", "hub_text"), "hub").join(bodies, "node")
+        pairs = hubs.join(bodies, "node").join(bodies.toDF("hub", "hub_text"), "hub")
         label = F.when(linked("text", "hub_text"), F.col("hub")).otherwise(F.col("node"))
         return settle(pairs.select("node", "load", "text", label.alias("label")), "crowd-members")
 
-    def _rare_tokens(self, crowded: DataFrame) -> DataFrame:
-        """Each member's rarest tokens as its buckets, less those that no other member has.
+    def _common_tokens(self, crowded: DataFrame) -> pa.Table:
+        """The ``token`` values that many members have, roughly how many (``uses``), and one of them as ``holder``."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sets = token_sets(batch["text"], self.shingle_size)
+                holders = np.repeat(batch["node"].to_numpy(), [len(tokens) for tokens in sets])
+                token, first, uses = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+                # The members of a hub lie together, so a common token repeats within a batch.
+                yield pa.record_batch({"token": token, "uses": uses, "holder": holders[first]}).filter(uses > 1)
+
+        counts = crowded.select("node", "text").mapInArrow(count, "token long, uses long, holder long")
+        totals = counts.groupBy("token").agg(F.sum("uses").alias("uses"), F.min("holder").alias("holder"))
+        common = totals.where(F.col("uses") > self.block_size // 16)
+        return common.orderBy(F.desc("uses"), "token").limit(MAX_COMMON_TOKENS).toArrow()
+
+    def _rare_buckets(self, crowded: DataFrame) -> Column:
+        """Buckets for a member's rarest tokens, one of which it shares with every text that it is linked to.
 
         Linked texts share at least the ``threshold`` of either's tokens. So in any one order of all tokens, the first
-        that they share comes within the remaining share, plus one, of both.
+        that they share comes within the remaining share, plus one, of both. Putting common tokens last only makes the
+        buckets small; no link depends on which tokens count as common. Those of one holder share a bucket.
         """
+        common = self._common_tokens(crowded)
+        tokens, uses, holders = (column.to_numpy() for column in common.columns)
+        shared = crowded.sparkSession.sparkContext.broadcast((HashIndex(tokens.view(np.uint64)), uses, holders))
+
+        def buckets_of(tokens: np.ndarray) -> np.ndarray:
+            index, uses, holders = shared.value
+            places, entries = index.find(tokens.view(np.uint64))
+            commonness, buckets = np.zeros_like(tokens), tokens.copy()
+            commonness[places], buckets[places] = uses[entries], holders[entries]
+            n_rarest = len(tokens) - math.ceil(len(tokens) * self.threshold - ROUNDING) + 1
+            return np.unique(buckets[np.lexsort((tokens, commonness))[:n_rarest]])
 
-        def emit(batches):
-            for batch in batches:
-                for first in range(0, len(batch), _TEXTS_AT_ONCE):
-                    part = batch.slice(first, _TEXTS_AT_ONCE)
-                    sets = token_sets(part["text"], self.shingle_size)
-                    sizes = np.array([len(tokens) for tokens in sets])
-                    columns = {"node": part["node"].to_numpy(), "size": sizes}
-                    columns = {name: np.repeat(values, sizes) for name, values in columns.items()}
-                    yield pa.record_batch(columns | {"bucket": np.concatenate(sets)})
-
-        tokens = crowded.select("node", "text").mapInArrow(emit, "node long, size long, bucket long")
-        uses = settle(tokens.groupBy("bucket").count().where("count > 1"), "shared-tokens")
-        from_commonest = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-        shared = tokens.join(uses, "bucket").withColumn("place", F.row_number().over(from_commonest))
-        rare = shared.where(F.col("place") >= F.col("size") * self.threshold - ROUNDING).select("node", "bucket")
-        return settle(rare.join(crowded.select("node", "load"), "node"), "rare-tokens")
+        @F.arrow_udf("array<long>")
+        def rare_buckets(column: pa.Array) -> pa.Array:
+            return pa.array(map(buckets_of, token_sets(column, self.shingle_size)), pa.list_(pa.int64()))
+
+        return rare_buckets("text")
 
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Copy each member into the tiles, or pairs of blocks, in which it meets all others that it might link anew.
@@ -203,8 +227,9 @@ class NearCopies:
         return placed.join(bodies, "node").groupBy("leader", "tile").applyInArrow(forest, "node long, label long")
 
 
-def _neighbourhoods(entries: DataFrame) -> DataFrame:
-    """Per ``node`` and ``leader`` of a ``bucket`` that it is not alone in: how many they have ``shared``."""
+def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+    """Per ``node`` and ``leader`` of any of its ``buckets`` that it is not alone in: how many they have ``shared``."""
+    entries = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     leaders = settle(buckets.where("leader < last").drop("last"), "bucket-leaders")
     members = entries.join(leaders, "bucket").groupBy("leader", "node", "load").agg(F.count("*").alias("shared"))

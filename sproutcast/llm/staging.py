@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame
 
 from sproutcast.runtime.scratch import stage
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_SETTLING = {
+    # Nothing reads the shuffle files again, yet they would fill the executors' disks until some garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts exists several times over outside the heap: in the executor and in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` into the shared folder, and have Spark free the shuffle files behind them at once.
-
-    Nothing will read those files again, yet they would otherwise fill the executors' disks until some later
-    garbage collection.
-    """
+    """Compute ``rows`` into the shared folder, sparing the executors' disks and memory."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _WHILE_SETTLING}
     try:
+        for name, value in _WHILE_SETTLING.items():
+            settings.set(name, value)
         return stage(rows, purpose)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -22,6 +22,7 @@ from sproutcast.llm.staging import settle
 from sproutcast.llm.words import Ragged, hashed_words, text_portions
 from sproutcast.relational.lookups import sized_for_join
 from sproutcast.relational.ordering import running_sums
+from sproutcast.runtime.shipping import ship_library
 
 
 def closest_passage(masks: Mapping[int, int], length: int, text: Iterable[int]) -> tuple[int, int]:
@@ -119,6 +120,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, blo
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must lie in [0, 1)")
     spark, texts = docs.sparkSession, keyed(docs)
+    ship_library(spark)
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text")).distinct()
     sized = running_sums(items, [], [F.col("item_id"), F.col("text")], {"bytes": F.octet_length("text") + 16})
     items = settle(sized.selectExpr("item_id", "text", f"bytes div {block_bytes} AS block"), "benchmark-blocks")

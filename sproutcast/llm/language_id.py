@@ -18,6 +18,7 @@ from sproutcast.llm.arrays import GOLDEN_STEP, begins_run, scrambled
 from sproutcast.llm.documents import packed, whole_text
 from sproutcast.llm.words import Ragged, folded_characters, text_portions
 from sproutcast.relational.reshape import computed_once
+from sproutcast.runtime.shipping import ship_library
 
 UNDETERMINED = "und"
 
@@ -61,6 +62,7 @@ class LanguageModel:
         N-grams of 1 to ``longest`` characters are hashed into ``2 ** bits`` buckets. A bucket that no language
         filled says nothing about a text. Without any labelled row, the model calls every text undetermined.
         """
+        ship_library(docs.sparkSession)
         labelled = docs.select(whole_text().alias("text"), F.col("lang").cast("string")).where("lang IS NOT NULL")
         sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
         languages = tuple(sizes)
@@ -112,6 +114,7 @@ class LanguageModel:
 
         Ties go to the language that sorts first. A text that is null or has no letter is ``und`` with score 0.
         """
+        ship_library(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double")

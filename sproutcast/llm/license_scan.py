@@ -19,6 +19,7 @@ from sproutcast.llm.documents import whole_text
 from sproutcast.llm.hash_index import HashIndex
 from sproutcast.llm.license_templates import KINDS, Template, standard_templates
 from sproutcast.llm.words import Ragged, gram_hashes, hashed_words, text_portions
+from sproutcast.runtime.shipping import ship_library
 
 _ROUNDING = 1e-9
 _NOTICES = "array<struct<license: string, kind: string, dice: double, first_word: long, n_words: long>>"
@@ -99,6 +100,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     the closest match counts, then the first. Without a notice, as for a null or empty text, the list is empty and
     the three columns are null. Repeated rows get the same result, and an empty table gives no rows.
     """
+    ship_library(docs.sparkSession)
     finder = NoticeFinder(standard_templates() if templates is None else templates, min_dice)
 
     @F.arrow_udf(_NOTICES)

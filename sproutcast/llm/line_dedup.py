@@ -24,6 +24,7 @@ from sproutcast.llm.arrays import GOLDEN_STEP, scrambled
 from sproutcast.llm.documents import KEY, keyed
 from sproutcast.llm.staging import settle, shuffle_width
 from sproutcast.llm.words import PORTION, code_points, powers
+from sproutcast.runtime.shipping import ship_library
 
 # Where a line stands; sorting by it puts earlier lines first.
 _PLACE = [*KEY, "line_no"]
@@ -43,6 +44,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
+    ship_library(docs.sparkSession)
     texts = keyed(docs)
     lines = texts.selectExpr(*KEY, f"posexplode({_LINES}) AS (line_no, line)").where(f"line RLIKE {_NOT_BLANK}")
     described = lines.select(

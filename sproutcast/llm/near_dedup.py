@@ -29,6 +29,7 @@ from sproutcast.llm.hash_index import HashIndex
 from sproutcast.llm.shingles import ROUNDING, reaches, similar_sets, token_sets, weighted_shingles
 from sproutcast.llm.staging import settle
 from sproutcast.llm.words import powers, text_portions
+from sproutcast.runtime.shipping import ship_library
 
 # In a block, a text counts as one more document for each this many bytes.
 _BYTES_PER_DOCUMENT = 16_384
@@ -73,6 +74,7 @@ class NearCopies:
         return keep_once(docs, settle(self._classes(docs).where("kept").select(*KEY), "kept-documents"))
 
     def _classes(self, docs: DataFrame) -> DataFrame:
+        ship_library(docs.sparkSession)
         texts = keyed(docs)
         digest, load = F.unhex(F.sha2("text", 256)), 1 + F.octet_length("text") / _BYTES_PER_DOCUMENT
         signed = texts.withColumns({"digest": digest, "load": load, "buckets": self._bands(F.col("text"))})

@@ -27,6 +27,7 @@ from sproutcast.llm.staging import settle, shuffle_width
 from sproutcast.llm.suffix_sort import rank_suffixes
 from sproutcast.llm.words import Ragged
 from sproutcast.relational.lookups import sized_for_join
+from sproutcast.runtime.shipping import ship_library
 
 # A bucket is split if it would fill half a task, but never below the first size and always above the second.
 BUCKET_SIZES = (200, 100_000)
@@ -53,6 +54,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    ship_library(docs.sparkSession)
     texts = keyed(docs)
     anchors = texts.drop("doc_id").mapInArrow(
         partial(_count_anchors, min_bytes), f"anchor long, copies long, {_RUN_SCHEMA}"

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from sproutcast.llm.arrays import binary_column, bounds_of, enumerated, flat_bytes, portions
 from sproutcast.llm.documents import whole_text
 from sproutcast.llm.words import Ragged
+from sproutcast.runtime.shipping import ship_library
 
 ID_TYPE = np.dtype("<u4")
 
@@ -87,6 +88,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    ship_library(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

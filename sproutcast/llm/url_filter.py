@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sproutcast.llm.documents import lower_ascii
 from sproutcast.llm.staging import settle
 from sproutcast.relational.lookups import LookupTable, look_up
+from sproutcast.runtime.shipping import ship_library
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -131,6 +132,7 @@ def host_reputation(
     ``outcomes`` are labelled pages with a ``url`` and a boolean ``bad``. Repeated ones all count; those without a
     host or a label do not. A host without labelled pages inherits from the nearest level above it that has some.
     """
+    ship_library(hosts.sparkSession)
     labelled = outcomes.select(url_host(F.col("url")).alias("host"), F.col("bad").cast("boolean"))
     counted = labelled.where("host != '' AND bad IS NOT NULL").groupBy("host")
     counts = counted.agg(F.count("*").alias("n_pages"), F.count_if("bad").alias("n_bad"))

@@ -34,6 +34,7 @@ from sproutcast.llm.staging import settle, shuffle_width
 from sproutcast.llm.warc_format import GZIP_MAGIC, PLAIN_MAGIC, encode_record, record_at
 from sproutcast.relational.lookups import LookupTable, look_up
 from sproutcast.runtime import files
+from sproutcast.runtime.shipping import ship_library
 
 PAGE_ID_FIELD = "WARC-Page-ID"
 
@@ -80,6 +81,7 @@ def write_warc(
     are percent-encoded. A file gets its name only once it is complete, so a repeated task leaves no duplicates.
     """
     spark = pages.sparkSession
+    ship_library(spark)
     folder = files.make_folder(spark, folder)
     if files.count_matching(spark, f"{folder}/*"):
         raise FileExistsError(f"{folder} is not empty")
@@ -140,6 +142,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 8 << 20) -> Dat
     ``fields`` under lower-case names, and its ``payload``. Empty files and folders give no rows. A file whose chain of
     records breaks off before its end raises an error that names the place.
     """
+    ship_library(spark)
     archives = spark.read.format("binaryFile").load(path).selectExpr("path", "length AS size").where("size > 0")
     archives = settle(archives, "archives")
     largest = archives.agg(F.max("size")).first()[0] or 1

@@ -115,9 +115,9 @@ def _cut_excerpts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _distinct_excerpts(batch: pa.RecordBatch, texts: Ragged, found: Stretches, window: int) -> pa.RecordBatch:
-    data = memoryview(texts.values)
     cuts = zip(found.first.tolist(), (found.stop + window - 1).tolist())
-    coded = pa.array([data[first:end] for first, end in cuts], pa.binary()).dictionary_encode()
+    # Copies, not views: Arrow never releases a memoryview, and with it the whole batch.
+    coded = pa.array([texts.values[first:end].tobytes() for first, end in cuts], pa.binary()).dictionary_encode()
     _, examples, copies = np.unique(coded.indices.to_numpy(), return_index=True, return_counts=True)
     row, first, _, anchor, anchor_hash = found.where(examples)
     columns = {"bucket": anchor_hash, "lead": anchor - first, "excerpt": coded.dictionary, "copies": copies}

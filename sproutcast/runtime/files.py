@@ -1,7 +1,8 @@
 """Small file operations through Hadoop, so that a path may lie on any file system Spark can reach."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -59,13 +60,29 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Create a folder that does not exist yet, and remove it again afterwards."""
+    make_temporary_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def move_into(spark: SparkSession, paths: Iterable[str], folder: str) -> None:
     """Move files, in the order given, into a folder on the same file system."""
-    system, target = _locate(spark, folder)
-    system.mkdirs(target)
+    make_folder(spark, folder)
     for path in paths:
-        if not system.rename(_locate(spark, path)[1], _locate(spark, f"{folder}/{path.rpartition('/')[2]}")[1]):
-            raise OSError(f"could not move {path} into {folder}")
+        rename(spark, path, f"{folder}/{path.rpartition('/')[2]}")
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

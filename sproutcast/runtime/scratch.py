@@ -16,7 +16,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="sproutcast-")
+        folder = f"{tempfile.gettempdir()}/sproutcast-{uuid.uuid4().hex}"
+        files.make_temporary_folder(spark, folder)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

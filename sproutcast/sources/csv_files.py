@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from sproutcast.functions.csv_fields import FIELD_TYPES, null_if_missing, type_rank
 from sproutcast.functions.names import named
 from sproutcast.runtime.scratch import stage
-from sproutcast.sources.outputs import result_writer
+from sproutcast.sources.outputs import write_file, write_folder
 
 # Spark's defaults would escape quotes by backslash, trim text and cut timestamps to milliseconds.
 DIALECT = {
@@ -24,13 +24,15 @@ DIALECT = {
 _SPARK_TYPES = {"empty": "double", "integer": "bigint", "double": "double", "string": "string"}
 
 
-def write_csv(rows: DataFrame, folder: str, single_file: bool = False, separator: str = ",") -> None:
+def write_csv(rows: DataFrame, path: str, single_file: bool = False, separator: str = ",") -> None:
     """Write a folder of headed files without an index column, replacing an earlier result.
 
-    ``single_file`` hands the finished rows to one task, so ask for it only when they are few.
+    A ``path`` that ends in ``.csv`` becomes one file of exactly that name, and ``single_file`` gives a folder one
+    file. Either hands the finished rows to one task, so ask for it only when they are few.
     """
-    rows = rows.repartition(1).sortWithinPartitions(named(rows.columns[0])) if single_file else rows
-    result_writer(rows, folder, "csv").options(**DIALECT, sep=separator).csv(folder)
+    is_file = path.lower().endswith(".csv")
+    rows = rows.repartition(1).sortWithinPartitions(named(rows.columns[0])) if single_file or is_file else rows
+    (write_file if is_file else write_folder)(rows, path, "csv", **DIALECT, sep=separator)
 
 
 def read_declared_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,31 +1,54 @@
-"""Writing a job's results to the folder its caller named.
+"""Writing a job's results to the folder or file that its caller named.
 
-A rerun replaces the earlier result but deletes nothing: the earlier files are kept in the subfolder
-``_replaced``, which Spark and other readers skip because of its leading underscore.
+A result is first written in full under a hidden name, so a failed run leaves the earlier result in place. A rerun
+deletes nothing: the earlier files are kept in a folder ``_replaced``, which Spark and other readers skip because of
+its leading underscore.
 """
 
+import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
 from sproutcast.runtime import files
 
 REPLACED = "_replaced"
+_UNFINISHED = "_unfinished-"
 
 
-def result_writer(rows: DataFrame, folder: str, extension: str) -> DataFrameWriter:
-    """A writer for ``folder``, which may hold an earlier result of the same format but nothing else."""
-    spark, archive = rows.sparkSession, f"{folder}/{REPLACED}"
-    # In sorted order the success marker goes first, so a half-replaced folder never looks complete.
-    earlier = files.matching(spark, f"{folder}/{{_SUCCESS,_temporary,part-*.{extension}}}")
-    if files.count_matching(spark, f"{folder}/*") > len(earlier) + files.exists(spark, archive):
+def _archive(folder: str) -> str:
+    return f"{folder}/{REPLACED}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+
+
+def write_folder(rows: DataFrame, folder: str, kind: str, **options) -> None:
+    """Write files of the format ``kind`` to ``folder``, which may hold an earlier such result but nothing else."""
+    spark, result = rows.sparkSession, f"{{_SUCCESS,part-*.{kind}}}"
+    earlier = files.matching(spark, f"{folder}/{result}")
+    hidden = files.count_matching(spark, f"{folder}/{{{REPLACED},{_UNFINISHED}*}}")
+    if files.count_matching(spark, f"{folder}/*") > len(earlier) + hidden:
         raise FileExistsError(f"{folder} holds something other than an earlier result")
-    if earlier:
-        files.move_into(spark, earlier, f"{archive}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}")
-    return rows.write.mode("append")
+    with files.temporary_folder(spark, f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}") as unfinished:
+        rows.write.save(unfinished, kind, "append", **options)
+        # The success marker sorts first. It leaves first and arrives last, so a half-swapped folder never has one.
+        if earlier:
+            files.move_into(spark, earlier, _archive(folder))
+        files.move_into(spark, reversed(files.matching(spark, f"{unfinished}/{result}")), folder)
+
+
+def write_file(rows: DataFrame, path: str, kind: str, **options) -> None:
+    """Write rows that lie in one partition as one file at exactly ``path``, replacing an earlier file."""
+    spark, folder = rows.sparkSession, path.rpartition("/")[0] if "/" in path else "."
+    if files.is_folder(spark, path):
+        raise FileExistsError(f"{path} is a folder")
+    with files.temporary_folder(spark, f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}") as unfinished:
+        rows.write.save(unfinished, kind, "append", **options)
+        (written,) = files.matching(spark, f"{unfinished}/part-*")
+        if files.exists(spark, path):
+            files.move_into(spark, [path], _archive(folder))
+        files.rename(spark, written, path)
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write a result as Parquet and return it as stored."""
-    result_writer(rows, folder, "parquet").parquet(folder)
+    write_folder(rows, folder, "parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

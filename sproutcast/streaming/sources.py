@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sproutcast.runtime import files
-from sproutcast.sources.outputs import result_writer
+from sproutcast.sources.outputs import write_folder
 
 # A replayed batch is split over several files, and so over several tasks, once each would hold this many rows.
 MIN_ROWS_PER_FILE = 25_000
@@ -31,7 +31,6 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, landing: st
         if not files.is_complete(spark, landing):
             per_batch = max(math.ceil(table.count() / batches), 1)
             tasks = min(math.ceil(per_batch / MIN_ROWS_PER_FILE), spark.sparkContext.defaultParallelism)
-            writer = result_writer(table, landing, "parquet")
-            writer.option("maxRecordsPerFile", math.ceil(per_batch / tasks)).parquet(landing)
+            write_folder(table, landing, "parquet", maxRecordsPerFile=math.ceil(per_batch / tasks))
         path, table = landing, spark.read.schema(schema).parquet(landing)
     return stream_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))

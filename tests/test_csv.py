@@ -88,3 +88,11 @@ def test_a_folder_with_other_files_is_left_alone(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_csv(spark.range(1), str(tmp_path))
     assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+@pytest.mark.parametrize("name", ["folder", "file.csv"])
+def test_a_failed_rerun_leaves_the_earlier_result_in_place(spark, tmp_path, name):
+    write_csv(spark.range(2), str(tmp_path / name))
+    with pytest.raises(Exception, match="made-up stop"):
+        write_csv(spark.range(4).selectExpr("if(id = 3, raise_error('made-up stop'), id) AS id"), str(tmp_path / name))
+    assert rows_of(read_input(spark, str(tmp_path / name))) == [("0",), ("1",)]

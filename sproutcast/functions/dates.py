@@ -1,5 +1,6 @@
 """Strict date parsing that turns bad values into nulls and ignores the session's time zone."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -11,6 +12,10 @@ ISO_DAY = "yyyy-MM-dd"
 FIELD_DATE_FORMATS = (ISO_DAY, "yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy")
 
 UNKNOWN_WEEKDAY = -1
+MISSING, UNREADABLE = "missing", "unreadable"
+
+# Quoted text, a field's run of letters, or any other character of a date pattern.
+_PATTERN_PIECE = re.compile(r"'[^']*'|(?P<letter>[A-Za-z])(?P=letter)*|.")
 
 # Spark's cast alone would also accept padding, short fields and a trailing time.
 _ISO_DAY_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -22,12 +27,38 @@ def usable_day(value: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY_SHAPE), text.try_cast("date"))
 
 
+def _shape(pattern: str) -> str:
+    """What a text in a date pattern looks like. Spark's year field alone would also take a sign and more digits."""
+
+    def piece(found: re.Match) -> str:
+        if not found["letter"]:
+            return re.escape(found[0].strip("'") or "'")
+        is_number = found["letter"] in "yMdHhms" and (len(found[0]) == 2 or found[0] == "yyyy")
+        return f"[0-9]{{{len(found[0])}}}" if is_number else ".+"
+
+    return rf"\A{_PATTERN_PIECE.sub(piece, pattern)}\z"
+
+
+def _parse_one(text: Column, pattern: str) -> Column:
+    instant = F.when(text.rlike(_shape(pattern)), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X")))
+    # No calendar has a year zero.
+    return F.when(F.year(utc_day(instant)).between(1, 9999), instant)
+
+
 def parse_utc(text: Column, formats: Sequence[str] = FIELD_DATE_FORMATS) -> Column:
     """The instant that the whole text names in the first format that fits, read as UTC; otherwise null."""
-    zoned = F.concat(text, F.lit("Z"))
-    instant = F.coalesce(*(F.try_to_timestamp(zoned, F.lit(f"{pattern}X")) for pattern in formats))
-    # Spark's year field also takes a sign and year zero, neither of which a calendar has.
-    return F.when(F.year(utc_day(instant)).between(1, 9999), instant)
+    return F.coalesce(*(_parse_one(text, pattern) for pattern in formats))
+
+
+def format_of(text: Column, formats: Sequence[str] = FIELD_DATE_FORMATS) -> Column:
+    """The first format that fits the text; otherwise ``missing`` if it is null or empty, or else ``unreadable``."""
+    fitting = (F.when(_parse_one(text, pattern).isNotNull(), pattern) for pattern in formats)
+    return F.coalesce(*fitting, F.when(text != "", UNREADABLE).otherwise(MISSING))
+
+
+def iso_day(text: Column, formats: Sequence[str] = FIELD_DATE_FORMATS) -> Column:
+    """The day that the text names in one of the formats, written ``yyyy-MM-dd``; otherwise null."""
+    return utc_day(parse_utc(text, formats)).cast("string")
 
 
 def utc_day(instant: Column) -> Column:

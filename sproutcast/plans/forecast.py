@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sproutcast.functions.dates import ISO_DAY
 from sproutcast.models.ensemble import CrossValidation, Settings, cross_validate
 from sproutcast.operators.blending import fold_report
 from sproutcast.operators.columns import cast_labels
@@ -19,12 +20,14 @@ from sproutcast.runtime.concurrency import concurrently
 from sproutcast.runtime.scratch import checkpoint
 from sproutcast.schema import HINDSIGHT_COLUMNS, HORIZONS, ID, LABELS, Horizon
 from sproutcast.sources.outputs import write_table
-from sproutcast.sources.tables import read_inputs
+from sproutcast.sources.tables import read_inputs, read_sessions
 
 
-def run_features(spark: SparkSession, history: str, train: str, test: str, output: str) -> DataFrame:
+def run_features(
+    spark: SparkSession, history: str, train: str, test: str, output: str, day_formats: Sequence[str] = (ISO_DAY,)
+) -> DataFrame:
     """Write the feature table of the training and test sessions, for use with other learners."""
-    return write_table(build_features(*read_inputs(spark, history, train, test)), output)
+    return write_table(build_features(*read_sessions(spark, [history, train, test], day_formats)), output)
 
 
 def train_ensemble(
@@ -69,13 +72,14 @@ def run_forecast(
     settings: Settings = Settings(),
     work_dir: str | None = None,
     single_file: bool = False,
+    day_formats: Sequence[str] = (ISO_DAY,),
 ) -> DataFrame:
     """Deliver every test session's 7, 90 and 120-day probabilities as headed CSV.
 
     ``work_dir`` is ``OUTPUT.work`` by default, so running the same command again after a stop resumes.
     """
     work_dir = work_dir or f"{output.rstrip('/')}.work"
-    scores = forecast(*read_inputs(spark, history, train, test), work_dir, settings)
+    scores = forecast(*read_sessions(spark, [history, train, test], day_formats), work_dir, settings)
     return deliver(score_table(scores), output, single_file)
 
 

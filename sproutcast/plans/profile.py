@@ -1,10 +1,12 @@
 """The exploratory job: seasonal shift, cold starts, adoption per horizon and topic success."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sproutcast.functions.dates import ISO_DAY
 from sproutcast.operators.drift import month_density, month_shift
 from sproutcast.operators.entities import overlap
 from sproutcast.operators.topics import notable_topics, topic_stats
@@ -13,7 +15,7 @@ from sproutcast.relational.reshape import one_row_each, stack, union_all
 from sproutcast.runtime.concurrency import concurrently
 from sproutcast.schema import DAYS_7, TRAINING_DAY
 from sproutcast.sources.outputs import write_table
-from sproutcast.sources.tables import read_inputs
+from sproutcast.sources.tables import read_sessions
 
 _ADOPTION = f"adoption_{DAYS_7.rate}"
 
@@ -59,6 +61,8 @@ def _long_report(sections: dict[str, DataFrame]) -> DataFrame:
     return union_all(lines(section, sections[section], *listed) for section, listed in figures.items())
 
 
-def run_profile(spark: SparkSession, history: str, train: str, test: str, output: str) -> DataFrame:
+def run_profile(
+    spark: SparkSession, history: str, train: str, test: str, output: str, day_formats: Sequence[str] = (ISO_DAY,)
+) -> DataFrame:
     """Profile three session tables, writing one table per section."""
-    return profile(*read_inputs(spark, history, train, test), output)
+    return profile(*read_sessions(spark, [history, train, test], day_formats), output)

@@ -1,16 +1,19 @@
 """Getting sessions in and out: untidy uploads from the field, CSV exchange files and the stored history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sproutcast.functions.dates import day_of_week, usable_day
 from sproutcast.operators.columns import date_columns, parse_date_columns
 from sproutcast.plans.ingest import run_history_upsert, run_ingest
+from sproutcast.plans.repair import run_day_repair
 from sproutcast.queries import sql_parts as sql
 from sproutcast.relational.reshape import stack
 from sproutcast.runtime.scratch import scratch_folder
-from sproutcast.schema import HORIZON_SCORE_SCHEMA, ID, ORIGIN, SESSION_SCHEMA
+from sproutcast.schema import HORIZON_SCORE_SCHEMA, ID, ORIGIN, SESSION_SCHEMA, TRAINING_DAY
 from sproutcast.sources import uploads
 from sproutcast.sources.csv_files import read_declared_csv, write_csv
-from sproutcast.sources.tables import load_table, load_tables, table_paths
+from sproutcast.sources.tables import PERIOD_TABLES, load_table, load_tables, table_paths
 
 # Field texts that stand for a missing value.
 MISSING_TOKENS_SQL = """(
@@ -176,3 +179,29 @@ FROM (
     UNION ALL BY NAME SELECT 'test' AS origin, * FROM pilot_test_sessions
 )
 """
+
+
+def repair_training_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session's training day as it came and as ``yyyy-MM-dd``, with its format, weekday and month."""
+    repaired = run_day_repair(spark, *table_paths(data_dir, *PERIOD_TABLES), scratch_folder(spark, "repair"))
+    day = usable_day(F.col(TRAINING_DAY))
+    return repaired.withColumns({"training_day_of_week": day_of_week(day), "month_no": F.month(day)})
+
+
+REPAIR_TRAINING_DAYS_SQL = f"""
+SELECT origin, id, raw_day,
+    CASE
+        WHEN readings[1] IS NOT NULL THEN 'yyyy-MM-dd'
+        WHEN readings[2] IS NOT NULL THEN 'yyyy-MM-dd HH:mm:ss'
+        WHEN readings[3] IS NOT NULL THEN 'dd/MM/yyyy'
+        WHEN raw_day <> '' THEN 'unreadable'
+        ELSE 'missing'
+    END AS day_format,
+    strftime(day, '%Y-%m-%d') AS training_day, coalesce(isodow(day) - 1, -1)::INT AS training_day_of_week,
+    month(day)::INT AS month_no
+FROM (
+    SELECT origin, id, training_day AS raw_day, [{sql.each(_PARSED, ["training_day"])}] AS readings,
+        coalesce(readings[1], readings[2], readings[3]) AS day
+    FROM (SELECT 'prior' AS origin, * FROM prior_sessions UNION ALL BY NAME FROM {sql.SESSIONS})
+)
+"""

@@ -1,9 +1,12 @@
 """Input tables, whether they come as Parquet, as headed CSV or from the catalog."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sproutcast.functions.dates import ISO_DAY, iso_day
 from sproutcast.relational.reshape import stack
 from sproutcast.runtime import files
 from sproutcast.runtime.concurrency import concurrently
@@ -55,6 +58,14 @@ def read_inputs(spark: SparkSession, *sources: str) -> list[DataFrame]:
     return concurrently(spark, [partial(read_input, spark, source) for source in sources])
 
 
+def read_sessions(spark: SparkSession, sources: Sequence[str], day_formats: Sequence[str]) -> list[DataFrame]:
+    """``read_inputs``, with training days in any of the formats rewritten as ``yyyy-MM-dd``, which operators expect."""
+    tables, day = read_inputs(spark, *sources), iso_day(F.col(TRAINING_DAY), day_formats)
+    if list(day_formats) == [ISO_DAY]:
+        return tables
+    return [rows.withColumn(TRAINING_DAY, day) if (TRAINING_DAY, "string") in rows.dtypes else rows for rows in tables]
+
+
 def read_input(spark: SparkSession, source: str) -> DataFrame:
     """Read a job's input, with white space stripped from its column names and ``ID`` renamed ``id``.
 

@@ -71,3 +71,8 @@ def test_scores_never_fall_and_a_gap_spreads_to_later_horizons(spark):
 
     scores = [[0.3, 0.2, 0.5], [0.3, NAN, 0.5], [None, 0.2, 0.5]]
     assert evaluated(spark, raised, "array<double>", scores) == [[0.3, 0.3, 0.5], [0.3, None, None], [None] * 3]
+
+
+def test_a_signed_or_longer_year_is_no_date(spark):
+    texts = ["+02024-01-05", "05/01/+02024", "+2024-01-05 10:00:00", "02024-01-05"]
+    assert evaluated(spark, dates.parse_utc, "string", texts) == [None] * 4

@@ -1,9 +1,10 @@
 """Estimates with stated error bounds. Each needs one scan and shuffles only fixed-size summaries."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,13 +13,10 @@ from sproutcast.functions.text import terms
 from sproutcast.operators.columns import topic_column
 from sproutcast.operators.metrics import TOP_PERCENTS
 from sproutcast.operators.tfidf import VOCABULARY_SIZE
-from sproutcast.relational.frequent import by_task_group, frequent_values
+from sproutcast.relational.frequent import by_task_group
 from sproutcast.relational.reshape import one_row_each, stack, union_all, with_every
 from sproutcast.schema import ENTITIES, ORIGIN, Entity
 
-# A frequent-items sketch that tracks m terms errs by at most this factor times occurrences / m.
-_FREQUENT_ITEMS_ERROR_FACTOR = 3.5
-
 
 def approx_overlap(
     past: Sequence[DataFrame], test: DataFrame, entities: Sequence[Entity] = ENTITIES, precision: int = 16
@@ -93,13 +91,21 @@ def cutoff_lines(cutoffs: DataFrame, keys: Sequence[str], percents: Sequence[int
 def approx_frequent_terms(sessions: DataFrame, size: int = VOCABULARY_SIZE, error: float = 0.0005) -> DataFrame:
     """The ``size`` most used terms, with ``occurrences`` within ``error`` of all occurrences.
 
-    The sketch withholds terms that it cannot tell from its own noise. If the text is so uniform that too
-    few remain, the terms are counted exactly instead.
+    Each task keeps a Misra-Gries summary of ``1 / error`` terms: when it has more, all counts drop by that of the
+    first term beyond them. Terms whose count reaches zero may stay, so that even uniform text yields ``size`` terms.
     """
+    tracked = max(size, math.ceil(1 / error))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = pa.schema({"term": pa.string(), "n": pa.int64()}).empty_table()
+        for batch in batches:
+            seen = pa.table(pc.value_counts(batch["term"]).flatten(), schema=summary.schema)
+            merged = pa.concat_tables([summary, seen]).group_by("term", use_threads=False).aggregate([("n", "sum")])
+            merged = merged.sort_by([("n_sum", "descending"), ("term", "ascending")])
+            beyond = merged["n_sum"][tracked] if len(merged) > tracked else 0
+            summary = pa.table([merged["term"], pc.subtract(merged["n_sum"], beyond)], schema=summary.schema)[:tracked]
+        yield from summary.to_batches()
+
     uses = sessions.select(F.explode(terms(F.col(topic_column(sessions)))).alias("term"))
-    tracked = max(size, math.ceil(_FREQUENT_ITEMS_ERROR_FACTOR / error))
-    _, (found,) = frequent_values(uses, [F.col("term")], size, tracked)
-    if len(found) < size:
-        counted = uses.groupBy("term").agg(F.count("*").alias("occurrences"))
-        return counted.orderBy(F.desc("occurrences"), "term").limit(size)
-    return sessions.sparkSession.createDataFrame(pa.table({"term": list(found), "occurrences": list(found.values())}))
+    counted = uses.mapInArrow(summarise, "term string, n long").groupBy("term")
+    return counted.agg(F.expr("greatest(sum(n), 1) AS occurrences")).orderBy(F.desc("occurrences"), "term").limit(size)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutcast.models.logistic import fit_logistic
+from sproutcast.models.logistic import MAX_ITERATIONS, fit_logistic
 from sproutcast.operators.columns import cast_labels, require_columns
 from sproutcast.operators.encoders import CATEGORY_KEY, ModeImputer, ValueCounts, look_up_attributes
 from sproutcast.operators.weights import balanced_weight
@@ -23,13 +23,14 @@ from sproutcast.sources.outputs import write_table
 
 @dataclass(frozen=True)
 class BaselineModel:
-    """A fitted baseline. It scores by lookups and a sum, so it works on streams as well as tables."""
+    """A fitted baseline. Its coefficients are a table, and it scores by lookups and a sum."""
 
     imputer: ModeImputer
     coefficients: LookupTable
     intercept: float
     n_rows: int
     positives: int
+    converged: bool = True
 
     @classmethod
     def fit(
@@ -38,11 +39,13 @@ class BaselineModel:
         label: str = DAYS_7.label,
         attributes: Sequence[str] = BASELINE_ATTRIBUTES,
         allow_one_class: bool = False,
+        max_iterations: int = MAX_ITERATIONS,
     ) -> "BaselineModel":
         """Fill nulls with the commonest value, weigh both classes equally, and fit to convergence.
 
         Sessions are scanned once: equal ones become one weighted pattern, which leaves the optimum as it is.
         Sessions of a single class are refused or, with ``allow_one_class``, predict their constant rate.
+        If ``max_iterations`` do not suffice, the model says so in ``converged``.
         """
         require_columns(sessions, [*attributes, label], "the training sessions")
         labelled = cast_labels(sessions, [label])
@@ -56,26 +59,25 @@ class BaselineModel:
         imputer = counts.imputer()
         indicators = LookupTable.build(counts.indicators(imputer), "column_name")
         if len(classes) < 2:
-            weights = np.zeros(indicators.n_rows)
+            weights, converged = np.zeros(indicators.n_rows), True
             intercept = math.nan if not classes else math.inf if positives else -math.inf
         else:
             weight = F.col("count") * balanced_weight(F.col("label"), F.lit(n_rows), F.lit(positives))
             examples = look_up_attributes(patterns, imputer, indicators, "feature_index", attributes).select(
                 "label", weight.alias("weight"), F.array_compact("feature_index").alias("indices")
             )
-            widths = [indicators.counts[name] for name in attributes if name in indicators.counts]
-            weights, intercept = fit_logistic(examples, widths)
+            weights, intercept, converged = fit_logistic(examples, indicators.n_rows, max_iterations)
 
         solved = pa.table({"feature_index": np.arange(len(weights), dtype=np.int32), "coefficient": weights})
         coefficients = indicators.rows.join(sessions.sparkSession.createDataFrame(solved), "feature_index")
-        return cls(imputer, LookupTable.build(coefficients, "column_name"), intercept, n_rows, positives)
+        return cls(imputer, LookupTable.build(coefficients, "column_name"), intercept, n_rows, positives, converged)
 
-    def score(self, sessions: DataFrame) -> DataFrame:
-        """Add ``probability``. An attribute value that training never saw contributes nothing."""
+    def score(self, sessions: DataFrame, few: bool = False) -> DataFrame:
+        """Add ``probability``. A value that training never saw contributes nothing. See ``look_up`` for ``few``."""
         require_columns(sessions, self.imputer.types, "the sessions")
         terms = (F.coalesce(F.col("coefficient")[place], F.lit(0.0)) for place in range(len(self.imputer.types)))
         log_odds = sum(terms, F.lit(self.intercept))
-        scored = look_up_attributes(sessions, self.imputer, self.coefficients, "coefficient")
+        scored = look_up_attributes(sessions, self.imputer, self.coefficients, "coefficient", few=few)
         return scored.withColumn("probability", 1 / (1 + F.exp(-log_odds))).drop("coefficient")
 
     def odds_ratios(self) -> DataFrame:
@@ -88,7 +90,7 @@ class BaselineModel:
 
     def save(self, folder: str) -> None:
         """Write the model to a folder. The coefficients come last, and so mark it as complete."""
-        figures = {"intercept": self.intercept, "n_rows": self.n_rows, "positives": self.positives}
+        figures = {name: getattr(self, name) for name in ("intercept", "n_rows", "positives", "converged")}
         spark = self.coefficients.rows.sparkSession
         files.write_json(spark, f"{folder}/baseline.json", {"imputer": asdict(self.imputer), **figures})
         write_table(self.coefficients.rows, f"{folder}/coefficients")

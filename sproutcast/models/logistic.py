@@ -1,136 +1,160 @@
-"""L2-penalised logistic regression on categorical attributes.
+"""L2-penalised logistic regression on categorical attributes, solved in the same way at every size.
 
 The *examples* have a 0/1 ``label``, a ``weight``, and in ``indices`` the indicator that each attribute
 sets. The fit minimises their weighted, summed log loss plus half the squared coefficients; the intercept
 is not penalised.
 
 Wards lie within counties, and every attribute's indicators add up to one, so only the penalty tells many
-coefficients apart. Gradient methods need about a thousand scans for that. Newton steps need ten, and with 0/1
-features each is one plain aggregation, so they are used wherever its result is known to stay small.
+coefficients apart. MLlib's L-BFGS needs about a thousand scans for five digits of those. Here each Newton step is found
+by conjugate gradients, whose every product with the curvature is one aggregation over the examples. A sketch of the
+curvature, of bounded size, steers them: it decides how many scans a step takes, never what the step is.
 """
 
-import json
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sproutcast.runtime.scratch import checkpoint
+from sproutcast.runtime.shipping import ship_library
 
 MAX_ITERATIONS = 3000
 
-# A Newton step gathers at most this many totals per figure, which is 128 MB; real tables have far fewer.
-MAX_NEWTON_TOTALS = 16_000_000
-
-# MLlib sends the coefficients to every task; up to this many, they stay within 80 MB.
-MAX_INDICATORS = 10_000_000
-
 # Newton's error shrinks quadratically, so a last step this small leaves about ten correct digits.
 LAST_STEP = 1e-5
 
+# The sketch holds the curvature of this many pairs of indicators, the heaviest ones: 32 MB.
+SKETCHED_PAIRS = 1_000_000
+
+Vector = np.ndarray
+LinearMap = Callable[[Vector], Vector]
+
+
+class LogisticFit(NamedTuple):
+    coefficients: Vector
+    intercept: float
+    converged: bool
+
+
+class _Terms(NamedTuple):
+    """A batch of examples at some solution: their indicators, the intercept's last, and their parts of the loss."""
+
+    indices: np.ndarray
+    loss: Vector
+    slope: Vector
+    curvature: Vector
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, solution: Vector) -> "_Terms":
+        indices = batch["indices"].flatten().to_numpy().astype(np.int64).reshape(len(batch), -1)
+        label, weight, log_odds = batch["label"].to_numpy(), batch["weight"].to_numpy(), solution[indices].sum(axis=1)
+        log_total = np.logaddexp(0, log_odds)
+        p = np.exp(log_odds - log_total)
+        return cls(indices, weight * (log_total - label * log_odds), weight * (p - label), weight * p * (1 - p))
+
+
+def _totals(keys: np.ndarray, **amounts: Vector) -> pa.RecordBatch:
+    """Each example's amounts, added up under every one of its row of ``keys``."""
+    distinct, places = np.unique(keys.ravel(), return_inverse=True)
+    sums = {name: np.bincount(places, np.repeat(amount, keys.shape[1])) for name, amount in amounts.items()}
+    return pa.record_batch({"key": distinct} | sums)
+
+
+def _pair_totals(batch: pa.RecordBatch, solution: Vector) -> pa.RecordBatch:
+    """Totals per two indicators that are set together. Paired with the intercept, they are an indicator's own."""
+    indices, loss, slope, curvature = _Terms.of(batch, solution)
+    rows, columns = (np.append(places, -1) for places in np.triu_indices(indices.shape[1], 1))
+    return _totals(indices[:, rows] * len(solution) + indices[:, columns], loss=loss, slope=slope, curvature=curvature)
+
+
+def _product_totals(batch: pa.RecordBatch, solution: Vector, direction: Vector) -> pa.RecordBatch:
+    terms = _Terms.of(batch, solution)
+    return _totals(terms.indices, product=terms.curvature * direction[terms.indices].sum(axis=1))
 
-def fit_logistic(examples: DataFrame, widths: Sequence[int]) -> tuple[np.ndarray, float]:
-    """The indicators' coefficients and the intercept. ``widths`` counts each attribute's indicators, in order."""
-    width = sum(widths)
-    if width > MAX_INDICATORS:
-        raise ValueError(f"{width} attribute values are more than the {MAX_INDICATORS} that can be fitted")
-    if width * (width - max(widths, default=0) + 1) > MAX_NEWTON_TOTALS:
-        return _fit_by_gradient(examples, width)
-    return _fit_by_newton(examples, widths)
-
-
-def _fit_by_gradient(examples: DataFrame, width: int) -> tuple[np.ndarray, float]:
-    """MLlib's L-BFGS, which reaches four or five digits."""
-    vectors = checkpoint(examples.select("label", "weight", _indicator_vector(F.col("indices"), width)))
-    # MLlib averages the loss, so the penalty is divided by the total weight to match a summed one.
-    penalty = 1 / vectors.agg(F.sum("weight")).first()[0]
-    solver = LogisticRegression(
-        weightCol="weight", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-14
-    )
-    model = solver.fit(vectors)
-    return model.coefficients.toArray(), model.intercept
-
-
-def _indicator_vector(indices: Column, width: int) -> Column:
-    """A sparse MLlib vector of ones. Built through JSON, it never leaves the JVM."""
-    fields = {"type": 0, "size": width, "indices": indices, "values": F.array_repeat(F.lit(1.0), F.size(indices))}
-    vector = F.struct(*(F.lit(content).alias(name) for name, content in fields.items()))
-    layout = StructType().add("features", VectorUDT())
-    return F.from_json(F.to_json(F.struct(vector.alias("features"))), layout)["features"].alias("features")
-
-
-def _fit_by_newton(examples: DataFrame, widths: Sequence[int]) -> tuple[np.ndarray, float]:
-    """The intercept is the last coefficient: an indicator that every example sets. A step that overshoots is halved."""
-    examples, size = checkpoint(examples), sum(widths) + 1
-    attribute = np.repeat(np.arange(len(widths)), widths)
-    is_widest = np.append(attribute == np.argmax([*widths, 0]), False)
-    solution, step, best = np.zeros(size), np.zeros(size), np.inf
-    for _ in range(MAX_ITERATIONS):
-        trial = solution - step
-        totals = _pair_totals(examples, len(widths), trial)
-        loss = totals.loss[totals.row == size - 1].sum() + np.sum(trial[:-1] ** 2) / 2
+
+@dataclass
+class _Objective:
+    """The penalised loss over the examples, and how often they have been scanned."""
+
+    examples: DataFrame
+    penalty: Vector
+    scans: int = 0
+
+    def around(self, solution: Vector) -> tuple[float, Vector, LinearMap]:
+        """The loss and its slope, and a map that roughly undoes its curvature."""
+        size = len(solution)
+        totals = self._scan(_pair_totals, ["loss", "slope", "curvature"], solution)
+        heaviest_first = totals.orderBy(F.col("key") % size != size - 1, F.desc("curvature"), "key")
+        key, loss, slope, curvature = map(np.asarray, heaviest_first.limit(size + SKETCHED_PAIRS).toArrow().columns)
+        row, column = np.divmod(key, size)
+        own, across = column == size - 1, row != column
+        diagonal = np.bincount(row[own], curvature[own], size)
+        total = loss[~across].sum() + self.penalty @ solution**2 / 2
+        gradient = np.bincount(row[own], slope[own], size) + self.penalty * solution
+        return total, gradient, self._rough_inverse(diagonal, row[across], column[across], curvature[across])
+
+    def curvature_times(self, solution: Vector, direction: Vector) -> Vector:
+        key, product = map(np.asarray, self._scan(_product_totals, ["product"], solution, direction).toArrow().columns)
+        return np.bincount(key, product, len(solution)) + self.penalty * direction
+
+    def _rough_inverse(self, diagonal: Vector, row: np.ndarray, column: np.ndarray, curvature: Vector) -> LinearMap:
+        rows, columns, weights = np.append(row, column), np.append(column, row), np.tile(curvature, 2)
+
+        def across(vector: Vector) -> Vector:
+            return np.bincount(rows, weights * vector[columns], len(vector))
+
+        # The weight of the pairs beyond the sketch moves to the diagonal, which keeps the sketch positive definite.
+        per_example = round(diagonal.sum() / diagonal[-1])
+        diagonal = per_example * diagonal - across(np.ones(len(diagonal))) + self.penalty
+        return partial(_solve, lambda v: across(v) + diagonal * v, lambda v: v / diagonal, 1e-9, MAX_ITERATIONS)
+
+    def _scan(self, totals: Callable[..., pa.RecordBatch], amounts: list[str], *vectors: Vector) -> DataFrame:
+        self.scans += 1
+        shared = self.examples.sparkSession.sparkContext.broadcast(vectors)
+
+        def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (totals(batch, *shared.value) for batch in batches)
+
+        parts = self.examples.mapInArrow(per_batch, ", ".join(["key long", *(f"{name} double" for name in amounts)]))
+        return parts.groupBy("key").agg(*(F.sum(name).alias(name) for name in amounts))
+
+
+def _solve(times: LinearMap, rough_inverse: LinearMap, tolerance: float, most_products: int, target: Vector) -> Vector:
+    """The vector that ``times`` maps to ``target``, by preconditioned conjugate gradients."""
+    solution, residual, direction = np.zeros(len(target)), target, rough_inverse(target)
+    error = residual @ direction
+    enough = tolerance**2 * error
+    for _ in range(most_products):
+        if error <= enough:
+            break
+        product = times(direction)
+        length = error / (direction @ product)
+        solution, residual = solution + length * direction, residual - length * product
+        correction = rough_inverse(residual)
+        error, previous = residual @ correction, error
+        direction = correction + error / previous * direction
+    return solution
+
+
+def fit_logistic(examples: DataFrame, width: int, max_iterations: int = MAX_ITERATIONS) -> LogisticFit:
+    """Fit ``width`` indicators within ``max_iterations`` scans in all. A step that overshoots is halved."""
+    ship_library(examples.sparkSession)
+    # The intercept is the last coefficient: an indicator that every example sets.
+    examples = checkpoint(examples.withColumn("indices", F.array_append("indices", width)))
+    objective = _Objective(examples, penalty=np.append(np.ones(width), 0))
+    solution, step, best, converged = np.zeros(width + 1), np.zeros(width + 1), np.inf, False
+    while objective.scans < max_iterations and not converged:
+        loss, slope, rough_inverse = objective.around(solution - step)
         if loss > best * (1 + 1e-12):
-            step /= 2
+            step = step / 2
         else:
-            solution, best, step = trial, loss, _newton_step(totals, trial, is_widest)
-        if np.abs(step).max() < LAST_STEP:
-            break
+            solution, best, scans_left = solution - step, loss, max_iterations - objective.scans
+            step = _solve(partial(objective.curvature_times, solution), rough_inverse, 1e-5, scans_left, slope)
+        converged = objective.scans < max_iterations and bool(np.abs(step).max() < LAST_STEP)
     solution = solution - step
-    return solution[:-1], float(solution[-1])
-
-
-def _pair_totals(examples: DataFrame, attributes: int, solution: np.ndarray) -> pd.DataFrame:
-    """The ``loss``, ``slope`` and ``curvature`` at a solution, summed per two indicators that are set together."""
-    size, intercept = len(solution), len(solution) - 1
-    slots = [f"slot_{place}" for place in range(attributes)]
-    log_odds = " + ".join(f"coefficients[{slot}]" for slot in [*slots, intercept])
-    # A pair travels as one number, which is cheaper to group by. Eight attributes make 37 pairs per example.
-    pairs = [f"{row} * {size}L + {column}" for row, column in [*combinations([*slots, intercept], 2), (intercept,) * 2]]
-    totals = (
-        examples.withColumn("coefficients", F.from_json(F.lit(json.dumps(solution.tolist())), "array<double>"))
-        .selectExpr("*", *(f"indices[{place}] AS {slot}" for place, slot in enumerate(slots)))
-        .selectExpr("*", f"{log_odds} AS z", "1 / (1 + exp(-z)) AS p")
-        .selectExpr(
-            f"array({', '.join(pairs)}) AS pairs",
-            "weight * (greatest(z, 0) + log1p(exp(-abs(z))) - label * z) AS loss",
-            "weight * (p - label) AS slope",
-            "weight * p * (1 - p) AS curvature",
-        )
-        .withColumn("pair", F.explode_outer("pairs"))
-        .groupBy("pair")
-        .agg(*(F.sum(name).alias(name) for name in ("loss", "slope", "curvature")))
-        .toArrow()
-        .to_pandas()
-    )
-    return totals.assign(row=totals.pair // size, column=totals.pair % size)
-
-
-def _newton_step(totals: pd.DataFrame, solution: np.ndarray, is_widest: np.ndarray) -> np.ndarray:
-    """Solve ``curvature @ step = slope``, penalty included.
-
-    No example sets two indicators of one attribute, so the widest attribute's part of the matrix is a diagonal.
-    It is eliminated instead of stored, and the work grows only linearly with, say, the number of trainers.
-    """
-    size, is_other = len(solution), ~is_widest
-    penalty, place_among_others = np.append(np.ones(size - 1), 0), np.cumsum(is_other) - 1
-    singles = totals[totals.column == size - 1]
-    slope = np.bincount(singles.row, singles.slope, size) + penalty * solution
-    diagonal = np.bincount(singles.row, singles.curvature, size) + penalty
-
-    curvature = np.zeros((size, is_other.sum()))
-    for row, column in ((totals.row, totals.column), (totals.column, totals.row)):
-        stored = is_other[column]
-        curvature[row[stored], place_among_others[column[stored]]] = totals.curvature[stored]
-    across, within = curvature[is_widest], curvature[is_other]
-    np.fill_diagonal(within, diagonal[is_other])
-
-    scaled, step = across / diagonal[is_widest, None], slope / diagonal
-    step[is_other] = np.linalg.solve(within - across.T @ scaled, slope[is_other] - scaled.T @ slope[is_widest])
-    step[is_widest] -= scaled @ step[is_other]
-    return step
+    return LogisticFit(solution[:-1], float(solution[-1]), converged)

@@ -115,7 +115,12 @@ class ValueCounts:
 
 
 def look_up_attributes(
-    table: DataFrame, imputer: ModeImputer, entries: LookupTable, value: str, spread_by: Sequence[str] = (ID,)
+    table: DataFrame,
+    imputer: ModeImputer,
+    entries: LookupTable,
+    value: str,
+    spread_by: Sequence[str] = (ID,),
+    few: bool = False,
 ) -> DataFrame:
     """Add an array, named like the lookup's ``value`` column, with that value for each filled attribute.
 
@@ -126,7 +131,7 @@ def look_up_attributes(
         entries.lookup({"category": imputer.filled(name).cast("string")}, {slot: value}, name)
         for name, slot in slots.items()
     ]
-    return look_up(table, lookups, spread_by).withColumn(value, F.array(*slots.values())).drop(*slots.values())
+    return look_up(table, lookups, spread_by, few).withColumn(value, F.array(*slots.values())).drop(*slots.values())
 
 
 def one_hot(table: DataFrame, imputer: ModeImputer, indicators: LookupTable, keep: Sequence[str]) -> DataFrame:

@@ -143,9 +143,9 @@ class TrackRecords:
         known = {horizon: rate for horizon, rate in self.overall.items() if rate is not None}
         return sessions.fillna(self.columns.defaults(known))
 
-    def attach(self, sessions: DataFrame, like: DataFrame | None = None) -> DataFrame:
-        """Add the history features; no session is lost or repeated. A stream's hot names are those of ``like``."""
-        return self.fall_back(look_up(sessions, self.lookups(), like=like))
+    def attach(self, sessions: DataFrame, few: bool = False) -> DataFrame:
+        """Add the history features; no session is lost or repeated. See ``look_up`` for ``few``."""
+        return self.fall_back(look_up(sessions, self.lookups(), few=few))
 
     def stand_ins(self, sessions: DataFrame) -> DataFrame:
         """One row per session and rate ``feature`` for which there is no record, with the overall ``rate``."""

@@ -23,6 +23,8 @@ def fit_baseline(train: DataFrame, label: str = DAYS_7.label, allow_one_class: b
     model = BaselineModel.fit(train, label, allow_one_class=allow_one_class)
     rate = model.positives / model.n_rows if model.n_rows else None
     log.info("baseline for %s: %d rows, %d positives, positive rate %s", label, model.n_rows, model.positives, rate)
+    if not model.converged:
+        log.warning("baseline for %s: the fit used up its iterations before it converged", label)
     return model
 
 

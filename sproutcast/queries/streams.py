@@ -91,8 +91,7 @@ def stream_loss_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss per horizon and scoring month, from a stream of scores matched with a stream of outcomes."""
     scores = _replay(spark, data_dir, "horizon_scores", monitoring.SCORES_INPUT)
     outcomes = _replay(spark, data_dir, "train_sessions", monitoring.OUTCOMES_INPUT)
-    folder, cores = scratch_folder(spark, "loss-monitor"), spark.sparkContext.defaultParallelism
-    return monitoring.loss_monitor(scores, outcomes, folder, state_partitions=cores).catch_up()
+    return monitoring.loss_monitor(scores, outcomes, scratch_folder(spark, "loss-monitor")).catch_up()
 
 
 STREAM_LOSS_MONITOR_SQL = f"""

@@ -102,21 +102,24 @@ class LookupTable:
 
 
 def look_up(
-    rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str] = (ID,), like: DataFrame | None = None
+    rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str] = (ID,), few: bool = False
 ) -> DataFrame:
     """Add the values of all lookups; no row is lost or repeated. Lookups with equal keys share one shuffle.
 
     The rows of a hot key are spread by a hash of their ``spread_by`` columns and, to split exact copies too, of the
     partition they come from. Unlike with a random salt, a retried task sends every row the same way again.
-    A stream cannot be scanned ahead for hot keys, so they are taken from a table ``like`` it, if one is given.
+    Where the rows are ``few``, as in a stream's batch, large lookups are first cut down to the entries that the rows
+    ask for, which spares those tables a shuffle.
     """
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = [*rows.columns, *(name for lookup in lookups for name in lookup.values)]
     limit = _broadcast_limit(spark)
+    if few:
+        lookups = [_asked_for(lookup, rows) if lookup.size > limit else lookup for lookup in lookups]
     large = sorted((lookup for lookup in lookups if lookup.size > limit), key=lambda each: str([*each.keys.values()]))
 
-    hot_keys = _hot_keys(rows if like is None else like, large, tasks)
+    hot_keys = _hot_keys(rows, large, tasks)
     if any(hot_keys):
         spread = F.xxhash64(F.spark_partition_id(), *map(quoted, spread_by))
         rows = rows.withColumn(_SALT, F.pmod(spread, F.lit(tasks)).cast("int"))
@@ -128,6 +131,18 @@ def look_up(
     return rows.selectExpr(*map(quoted, columns))
 
 
+def matching_rows(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``table`` that equal a row of ``wanted`` in its columns. If that is small, nothing is shuffled."""
+    keys = sized_for_join(wanted.distinct().toDF(*(f"_wanted_{name}" for name in wanted.columns)))
+    return table.join(keys, [F.equal_null(name, f"_wanted_{name}") for name in wanted.columns], "left_semi")
+
+
+def _asked_for(lookup: Lookup, rows: DataFrame) -> Lookup:
+    wanted = rows.select(*(key.alias(name) for name, key in lookup.keys.items()))
+    entries = LookupTable.build(matching_rows(lookup.entries, wanted))
+    return entries.lookup(lookup.keys, lookup.values, condition=lookup.condition)
+
+
 def _join(rows: DataFrame, lookup: Lookup) -> DataFrame:
     renamed = {f"_key_{name}": name for name in lookup.keys}
     sources = renamed | dict(lookup.values)
@@ -148,8 +163,8 @@ def _salted(lookup: Lookup, hot: list[int], tasks: int) -> Lookup:
 
 def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup], tasks: int) -> list[list[int]]:
     """Per lookup, the hashes of the keys that alone would fill half a task, sketched in one scan."""
-    if rows.isStreaming or not lookups:
-        return [[] for _ in lookups]
+    if not lookups:
+        return []
     hashes = [F.xxhash64(*lookup.keys.values()) for lookup in lookups]
     n_rows, commonest = frequent_values(rows, hashes, MAX_HOT_KEYS, tracked=10 * MAX_HOT_KEYS)
     return [sorted(key for key, count in counts.items() if count > n_rows / tasks / 2) for counts in commonest]

@@ -1,11 +1,12 @@
 """Parquet folders that take in named batches exactly once, however often a job is stopped or rerun.
 
-Every write goes to a new subfolder and counts only once Spark has marked it complete. Nothing is renamed,
-overwritten or deleted, so a stop at any moment leaves the earlier state readable, on object stores too.
-One job at a time may write to a folder.
+Every write goes to a new subfolder and counts only once it is marked complete. No data is renamed, overwritten or
+deleted, so a stop at any moment leaves the earlier state readable, on object stores too. One job at a time may write
+to a folder.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -14,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sproutcast.relational.lookups import sized_for_join
+from sproutcast.relational.lookups import matching_rows, sized_for_join
 from sproutcast.runtime import files
 
-# A keyed table is rewritten when its pending changes have grown to this share of its size. That is
-# checked once per so many batches, and keeps the cost of a merge proportional to the batch.
+# A keyed table never has more live folders than this. A merge that would exceed it takes in the newest folder, and
+# each older one of whose size it has gathered this share. That keeps its average cost in proportion to its batch.
+MAX_LIVE_FOLDERS = 8
 REWRITE_SHARE = 0.5
-REWRITE_CHECK_INTERVAL = 8
 
 # Up to this share, reading picks out the changed keys instead of shuffling the whole table.
 FEW_CHANGES_SHARE = 0.1
@@ -58,9 +59,10 @@ class BatchLog:
 class KeyedTable:
     """A table with one row per key, into which batches are merged.
 
-    ``combine`` reduces rows to one per key, such as their sum or their latest version. It must give the
-    same result however its input is split and ordered. A merge stores only the batch's combined rows, as
-    changes that reading applies to the last full copy, so a small batch never rewrites a large table.
+    ``combine`` reduces rows to at most one per key, such as their sum or their latest version. It must give the
+    same result however its input is split and ordered. A merge stores only the batch's combined rows, as changes that
+    reading applies to the last full copy, so a small batch never rewrites a large table. It then publishes a numbered
+    manifest of the live folders, so that nothing ever lists all that were written.
     """
 
     spark: SparkSession
@@ -70,27 +72,41 @@ class KeyedTable:
 
     def applied(self) -> list[str]:
         """The names of the batches merged so far, oldest first."""
-        return [entry.split(".", 2)[2] for entry in self._log.folders()]
+        return [self._manifest(number)["batch"] for number in range(self._count_merges())]
+
+    def has_applied(self, name: str) -> bool:
+        """Whether a batch of that name was merged. Its claims tell in which manifests to look."""
+        claims = files.matching(self.spark, f"{self._claims(name)}/*")
+        numbers = [int(claim.rpartition("/")[2]) for claim in claims]
+        return any(self._is_published(number) and self._manifest(number)["batch"] == name for number in numbers)
 
     def merge(self, name: str, rows: DataFrame) -> None:
         """Update known keys and insert new ones, unless a batch of that name was merged before."""
-        applied = self.applied()
-        if name in applied:
+        if self.has_applied(name):
             return
-        if applied and self._rewrite_is_due():
-            kind, rows = "full", self.spark.read.parquet(*self.live_folders()).unionByName(rows)
-        else:
-            kind = "changes" if applied else "full"
-        self._log.append(f"{len(applied):09d}.{kind}.{name}", self.combine(rows))
+        number = self._count_merges()
+        live, absorbed = self._manifest(number - 1)["sizes"] if number else {}, {}
+        while len(live) >= MAX_LIVE_FOLDERS or live and sum(absorbed.values()) >= REWRITE_SHARE * [*live.values()][-1]:
+            absorbed.update([live.popitem()])
+        if absorbed:
+            rows = self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in absorbed)).unionByName(rows)
+
+        folder = f"batch-{number:09d}-{uuid.uuid4().hex}"
+        self.combine(rows).write.parquet(f"{self.path}/{folder}")
+        live[folder] = files.size_in_bytes(self.spark, f"{self.path}/{folder}")
+        draft = f"{self.path}/manifests/_{folder}"
+        files.write_json(self.spark, draft, {"batch": name, "sizes": live})
+        files.write_json(self.spark, f"{self._claims(name)}/{number}", None)
+        files.rename(self.spark, draft, self._manifest_path(number))
 
     def read(self) -> DataFrame:
         """The table after every merge that ran to its end."""
-        full_folder, *change_folders = self.live_folders()
+        (full_folder, full_size), *later = self._live_sizes().items()
         full = self.spark.read.parquet(full_folder)
-        if not change_folders:
+        if not later:
             return full
-        changes = self.spark.read.schema(full.schema).parquet(*change_folders)
-        if self._pending_share() > FEW_CHANGES_SHARE:
+        changes = self.spark.read.schema(full.schema).parquet(*dict(later))
+        if sum(size for _, size in later) > FEW_CHANGES_SHARE * full_size:
             return self.combine(full.unionByName(changes))
 
         # Only rows whose key has changed are combined anew; the rest pass through.
@@ -99,23 +115,37 @@ class KeyedTable:
         touched = full.join(changed, same_key, "left_semi")
         return full.join(changed, same_key, "left_anti").unionByName(self.combine(touched.unionByName(changes)))
 
+    def rows_like(self, batch: DataFrame) -> DataFrame:
+        """The current rows with the keys of a batch in the table's layout. The others are scanned but not shuffled."""
+        if not self._is_published(0):
+            return batch.limit(0)
+        stored = self.spark.read.schema(batch.schema).parquet(*self.live_folders())
+        return self.combine(matching_rows(stored, batch.select(*self.keys)))
+
     def live_folders(self) -> list[str]:
         """The last full copy, then the changes since. The data files of other folders are no longer read."""
-        live = []
-        for entry, folder in self._log.folders().items():
-            live = [folder] if entry.split(".")[1] == "full" else [*live, folder]
-        if not live:
+        return list(self._live_sizes())
+
+    def _live_sizes(self) -> dict[str, int]:
+        if not (merges := self._count_merges()):
             raise FileNotFoundError(f"{self.path} holds no table")
-        return live
+        return {f"{self.path}/{folder}": size for folder, size in self._manifest(merges - 1)["sizes"].items()}
+
+    def _count_merges(self) -> int:
+        """Manifests are numbered without gaps, so their number is found by doubling and halving."""
+        bound = 1
+        while self._is_published(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2, key=lambda number: not self._is_published(number))
+
+    def _is_published(self, number: int) -> bool:
+        return files.exists(self.spark, self._manifest_path(number))
 
-    @property
-    def _log(self) -> BatchLog:
-        return BatchLog(self.spark, self.path)
+    def _manifest(self, number: int) -> dict:
+        return files.read_json(self.spark, self._manifest_path(number))
 
-    def _pending_share(self) -> float:
-        """The size of the changes relative to that of the full copy."""
-        full, *changes = (files.size_in_bytes(self.spark, folder) for folder in self.live_folders())
-        return sum(changes) / full
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/manifests/{number:09d}.json"
 
-    def _rewrite_is_due(self) -> bool:
-        return len(self.live_folders()) % REWRITE_CHECK_INTERVAL == 0 and self._pending_share() >= REWRITE_SHARE
+    def _claims(self, name: str) -> str:
+        return f"{self.path}/claims/batch-{quote(name, safe='')}"

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sproutcast.runtime import files
+from sproutcast.sources.stored import BatchLog
 
 # The setting that, at a stream's first start, fixes how its state is split.
 STATE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -47,14 +47,18 @@ class StreamJob:
         return self.result()
 
 
-def appending(rows: DataFrame, folder: str) -> StreamJob:
-    """Append a stream to the Parquet table ``FOLDER/table``, exactly once."""
-    spark, path = rows.sparkSession, f"{folder}/table"
+def appending(rows: DataFrame, step: Callable[[DataFrame], DataFrame], folder: str) -> StreamJob:
+    """Append what ``step`` makes of each batch of a stream to the log ``FOLDER/table``, exactly once."""
+    spark = rows.sparkSession
+    log = BatchLog(spark, f"{folder}/table")
+
+    def append(batch: DataFrame, number: int) -> None:
+        log.append(str(number), step(batch))
 
     def result() -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(*([path] if files.exists(spark, path) else []))
+        return log.read() if log.folders() else step(spark.read.schema(rows.schema).parquet())
 
-    return StreamJob(spark, folder, rows.writeStream.format("parquet").option("path", path), result)
+    return StreamJob(spark, folder, rows.writeStream.foreachBatch(append), result)
 
 
 @contextmanager

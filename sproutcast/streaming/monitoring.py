@@ -2,54 +2,64 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutcast.functions.dates import utc_day
 from sproutcast.operators.metrics import row_loss, scores_by_horizon
+from sproutcast.relational.reshape import union_all
 from sproutcast.relational.versions import add_up
 from sproutcast.runtime.scratch import checkpoint
 from sproutcast.schema import HORIZON_SCORE_SCHEMA, HORIZONS, ID, LABELS, session_columns
 from sproutcast.sources.stored import KeyedTable
-from sproutcast.streaming.job import STATE_PARTITIONS, StreamJob
+from sproutcast.streaming.job import StreamJob
 
 SCORES_INPUT = HORIZON_SCORE_SCHEMA
 OUTCOMES_INPUT = session_columns(ID, *LABELS)
 
-# The join's state grows with the sessions, so it is kept on disk and checkpointed as changes.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_MATCHED = "scored IS NOT NULL AND labelled IS NOT NULL"
 
 
-def loss_monitor(scores: DataFrame, outcomes: DataFrame, folder: str, state_partitions: int | None = None) -> StreamJob:
+def _side_by_side(rows: DataFrame) -> DataFrame:
+    """One row per id, with whatever has arrived of its scores and its labels."""
+    return add_up(rows, [ID], maxima=rows.columns)
+
+
+def waiting_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The monitor's scores that await their outcomes, and the reverse. Two that meet cancel each other."""
+    return KeyedTable(spark, f"{folder}/waiting", [ID], lambda rows: _side_by_side(rows).where(f"NOT ({_MATCHED})"))
+
+
+def loss_monitor(scores: DataFrame, outcomes: DataFrame, folder: str) -> StreamJob:
     """Keep pairs, positives, mean score and log loss per horizon and UTC month of scoring.
 
-    Either side may come first by any delay, so both wait in the join's state without a watermark.
-    ``state_partitions`` fixes how that state is split at the first start; the default is the shuffle width.
+    An id comes at most once on each side, and either may come first by any delay. Only the unmatched wait, in a
+    table rather than in stream state, so the job can resume on a cluster of any size.
     """
     spark, keys = scores.sparkSession, ["month_start", "horizon"]
     month = F.trunc(utc_day(F.col("scored_at")), "month").alias("month_start")
-    pairs = scores.select(ID, month, *(h.score for h in HORIZONS)).join(outcomes.select(ID, *LABELS), ID)
+    sides = [
+        scores.select(ID, F.lit(True).alias("scored"), month, *(h.score for h in HORIZONS)),
+        outcomes.select(ID, F.lit(True).alias("labelled"), *LABELS),
+    ]
     totals = KeyedTable(spark, f"{folder}/table", keys, partial(add_up, keys=keys))
+    waiting = waiting_table(spark, folder)
 
     def add(batch: DataFrame, number: int) -> None:
-        tallies = batch.groupBy(*keys).agg(
+        arrived = checkpoint(batch.where(F.col(ID).isNotNull()))
+        pairs = _side_by_side(arrived.unionByName(waiting.rows_like(arrived))).where(_MATCHED)
+        tallies = scores_by_horizon(pairs, ["month_start"]).groupBy(*keys).agg(
             F.count("*").alias("n_rows"),
             F.sum("label").alias("positives"),
             F.sum("score").alias("score"),
             F.sum(row_loss()).alias("loss"),
         )
-        # State only advances if the batch is computed, even when the table already holds it.
-        totals.merge(str(number), checkpoint(tallies))
+        # In this order, a batch that is replayed after a stop still finds its partners waiting, unless it is counted.
+        totals.merge(str(number), tallies)
+        waiting.merge(str(number), arrived)
 
     def metrics() -> DataFrame:
         means = {"mean_score": F.col("score") / F.col("n_rows"), "log_loss": F.col("loss") / F.col("n_rows")}
         return totals.read().withColumns(means).drop("score", "loss")
 
-    width = {STATE_PARTITIONS: str(state_partitions)} if state_partitions else {}
-    writer = scores_by_horizon(pairs, ["month_start"]).writeStream.foreachBatch(add)
-    return StreamJob(spark, folder, writer, metrics, _STATE_ON_DISK | width)
+    return StreamJob(spark, folder, union_all(sides).writeStream.foreachBatch(add), metrics)

@@ -1,4 +1,7 @@
-"""Jobs on a stream of sessions that are yet to be scored: enrich them, score them, announce newcomers."""
+"""Jobs on a stream of sessions that are yet to be scored: enrich them, score them, announce newcomers.
+
+A batch is small beside the history that it meets, so the history is filtered by the batch's names and never shuffled.
+"""
 
 from collections.abc import Sequence
 
@@ -10,9 +13,10 @@ from sproutcast.operators.columns import topic_column
 from sproutcast.operators.entities import PEOPLE, distinct_names
 from sproutcast.operators.features import TOPIC_COUNT, WEEKDAY, with_habits
 from sproutcast.operators.history import ENTITY_KEY, TrackRecords
-from sproutcast.relational.lookups import sized_for_join
+from sproutcast.relational.lookups import matching_rows
+from sproutcast.runtime.scratch import checkpoint
 from sproutcast.schema import BASELINE_ATTRIBUTES, ID, NAME_COLUMNS, TRAINING_DAY, Entity, session_columns
-from sproutcast.sources.stored import BatchLog
+from sproutcast.sources.stored import BatchLog, KeyedTable
 from sproutcast.streaming.job import StreamJob, appending
 
 # What each job reads of a session.
@@ -24,14 +28,18 @@ COLD_STARTS_INPUT = session_columns(*(entity.column for entity in PEOPLE))
 def session_features(sessions: DataFrame, history: DataFrame, folder: str) -> StreamJob:
     """Append each session's history rates, weekday and topic count. The history is aggregated once per start."""
     records = TrackRecords.fit(history)
-    enriched = records.attach(with_habits(sessions, TRAINING_DAY, topic_column(sessions)), like=history)
-    return appending(enriched.select(ID, *records.columns.names, WEEKDAY, TOPIC_COUNT), folder)
+
+    def enrich(batch: DataFrame) -> DataFrame:
+        enriched = records.attach(with_habits(batch, TRAINING_DAY, topic_column(batch)), few=True)
+        return enriched.select(ID, *records.columns.names, WEEKDAY, TOPIC_COUNT)
+
+    return appending(sessions, enrich, folder)
 
 
 def baseline_scoring(sessions: DataFrame, model_dir: str, folder: str) -> StreamJob:
     """Append each session's id and ``probability`` under the baseline model saved in ``model_dir``."""
     model = BaselineModel.load(sessions.sparkSession, model_dir)
-    return appending(model.score(sessions).select(ID, "probability"), folder)
+    return appending(sessions, lambda batch: model.score(batch, few=True).select(ID, "probability"), folder)
 
 
 def cold_starts(
@@ -39,16 +47,14 @@ def cold_starts(
 ) -> StreamJob:
     """Append each non-null name that no ``past`` table holds, once, in the batch that first brings it."""
     spark = sessions.sparkSession
-    known, announced = BatchLog(spark, f"{folder}/known"), BatchLog(spark, f"{folder}/table")
+    known = BatchLog(spark, f"{folder}/known")
     known.append("past", distinct_names(past, entities))
-    past_names = known.read()
+    past_names, announced = known.read(), KeyedTable(spark, f"{folder}/table", ENTITY_KEY, DataFrame.distinct)
 
     def announce(batch: DataFrame, number: int) -> None:
-        names = sized_for_join(distinct_names([batch], entities).where(F.col("entity").isNotNull()))
-        # Filtering the many earlier names by the batch's few spares them a shuffle in every batch.
-        earlier = past_names.unionByName(announced.read(past_names.schema))
-        seen = earlier.join(names, list(ENTITY_KEY), "left_semi")
-        announced.append(str(number), names.join(seen, list(ENTITY_KEY), "left_anti"))
+        names = checkpoint(distinct_names([batch], entities).where(F.col("entity").isNotNull()))
+        seen = matching_rows(past_names, names).unionByName(announced.rows_like(names))
+        announced.merge(str(number), names.join(seen, list(ENTITY_KEY), "left_anti"))
 
     named = sessions.select(*(entity.column for entity in entities))
-    return StreamJob(spark, folder, named.writeStream.foreachBatch(announce), lambda: announced.read(past_names.schema))
+    return StreamJob(spark, folder, named.writeStream.foreachBatch(announce), announced.read)

@@ -65,9 +65,27 @@ def test_odds_ratios_are_those_at_the_minimum(spark, request, tables):
     assert_same_rows(baseline.logistic_fit(spark, data_dir), DenseFit(frame(data_dir, "train_sessions")).odds_ratios())
 
 
-def test_the_solver_for_wide_models_finds_the_same_minimum(train, dense, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_TOTALS", 0)
-    assert_same_rows(BaselineModel.fit(train).odds_ratios(), dense.odds_ratios(), tolerance=1e-5)
+def test_fifty_thousand_trainers_converge_to_a_vanishing_slope(spark):
+    columns = ["string(id) AS id", "string(id % 50000) AS trainer", "string(id % 40) AS county"]
+    sessions = spark.range(60_000).selectExpr(*columns, f"int(pmod(hash(id), 100) < 5 + id % 40) AS {LABEL}")
+    model = BaselineModel.fit(sessions, attributes=["trainer", "county"])
+    rows, odds = model.score(sessions).toArrow().to_pandas(), model.odds_ratios().toArrow().to_pandas()
+    slopes = (rows.probability - rows[LABEL]) * len(rows) / (2 * rows.groupby(LABEL).id.transform("size"))
+    assert model.converged and len(odds) == 50_041
+    for name in ("trainer", "county"):
+        coefficients = np.log(odds[odds.column_name == name].set_index("category").odds_ratio)
+        assert (slopes.groupby(rows[name]).sum() + coefficients).abs().max() < 1e-6
+
+
+def test_the_size_of_the_curvature_sketch_does_not_affect_the_result(train, monkeypatch):
+    whole = BaselineModel.fit(train, attributes=["gender", "belong_to_cooperative"]).odds_ratios()
+    monkeypatch.setattr(logistic, "SKETCHED_PAIRS", 3)
+    assert_same_rows(BaselineModel.fit(train, attributes=["gender", "belong_to_cooperative"]).odds_ratios(), whole)
+
+
+def test_a_fit_reports_its_class_balance_and_that_it_was_cut_short(train, dense):
+    model = BaselineModel.fit(train, max_iterations=3)
+    assert (model.n_rows, model.positives, model.converged) == (len(dense.train), dense.train[LABEL].sum(), False)
 
 
 def test_submission_fills_the_template(spark, untidy_dir, dense):

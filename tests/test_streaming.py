@@ -5,16 +5,20 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sproutcast.models.baseline import BaselineModel
+from sproutcast.operators.history import TrackRecords
 from sproutcast.plans import live
 from sproutcast.queries import streams
+from sproutcast.relational.lookups import LookupTable, look_up, matching_rows
 from sproutcast.schema import SESSION_SCHEMA
 from sproutcast.sources.tables import load_table
 from sproutcast.streaming.job import StreamJob
+from sproutcast.streaming.monitoring import waiting_table
 from sproutcast.streaming.scoring import SESSION_FEATURES_INPUT, session_features
 from sproutcast.streaming.sources import replay_table
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, frame
 
 PRIOR, TRAIN, TEST, SCORES = "prior_sessions", "train_sessions", "test_sessions", "horizon_scores"
 
@@ -67,13 +71,28 @@ def test_restarted_scoring_keeps_its_saved_model(spark, untidy_dir, tmp_path):
 
 def test_a_history_too_large_to_broadcast_is_joined_with_salt(spark, configure, untidy_dir, tmp_path, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    sessions = replay_table(spark, f"{untidy_dir}/{TEST}.parquet", SESSION_FEATURES_INPUT, f"{tmp_path}/landing")
-    job = session_features(sessions, load_table(spark, untidy_dir, PRIOR), str(tmp_path))
-    query = job.start(availableNow=True)
-    query.awaitTermination()
-    query.explain()
+    history = load_table(spark, untidy_dir, PRIOR)
+    TrackRecords.fit(history).attach(load_table(spark, untidy_dir, TEST), few=True).explain()
     assert "_salt" in capsys.readouterr().out
-    assert_matches_sql(job.result().toArrow(), streams.STREAM_SESSION_FEATURES_SQL, untidy_dir)
+    sessions = replay_table(spark, f"{untidy_dir}/{TEST}.parquet", SESSION_FEATURES_INPUT, f"{tmp_path}/landing")
+    result = session_features(sessions, history, str(tmp_path)).catch_up()
+    assert_matches_sql(result.toArrow(), streams.STREAM_SESSION_FEATURES_SQL, untidy_dir)
+
+
+def test_a_small_batch_meets_a_large_history_without_any_shuffle_of_it(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1000)
+    history, batch = LookupTable.build(spark.range(10_000).selectExpr("id", "-id AS rate")), spark.range(3)
+    enriched = look_up(batch, [history.lookup({"id": F.col("id")}, {"rate": "rate"})], few=True)
+    for step in (matching_rows(history.rows, batch), enriched):
+        step.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_same_rows(enriched, [(0, 0), (1, -1), (2, -2)])
+
+
+def test_the_loss_monitor_keeps_only_unmatched_ids(spark, untidy_dir, tmp_path):
+    run_with_a_stop(spark, untidy_dir, tmp_path, live.watch_loss, [SCORES, TRAIN], [])
+    unmatched = set(frame(untidy_dir, SCORES).id) ^ set(frame(untidy_dir, TRAIN).id)
+    assert_same_rows(waiting_table(spark, f"{tmp_path}/job").read().select("id"), zip(unmatched))
 
 
 def test_a_table_is_replayed_whole_in_several_batches(spark, untidy_dir, tmp_path):

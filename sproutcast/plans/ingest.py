@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutcast.operators.history import ENTITY_KEY, entity_tallies, tallied_rates
+from sproutcast.relational.fingerprints import fingerprint
+from sproutcast.relational.lookups import LookupTable, look_up
 from sproutcast.relational.versions import add_up, latest
 from sproutcast.runtime.concurrency import concurrently
 from sproutcast.runtime.scratch import stage
@@ -31,40 +33,63 @@ def read_uploads(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _parsed_batch(lines: DataFrame) -> tuple[str, DataFrame]:
-    """Parse the lines once, and name the batch after its content so that a rerun is recognised."""
-    parsed = stage(uploads.parse_lines(lines), "uploads")
-    content = F.bit_xor(F.xxhash64(*LINE_KEY, "line_text", "uploaded_at"))
-    return parsed.agg(F.concat_ws("_", F.lit("lines"), F.count("*"), F.hex(content))).first()[0], parsed
+    """Parse the lines once, and name the batch after its distinct lines so that a rerun is recognised."""
+    steps = [
+        partial(fingerprint, lines.select(*LINE_KEY, "line_text", "uploaded_at"), distinct=True),
+        lambda: stage(uploads.parse_lines(lines), "uploads"),
+    ]
+    name, parsed = concurrently(lines.sparkSession, steps)
+    return name, parsed
 
 
-def _table_of_lines(spark: SparkSession, path: str) -> KeyedTable:
-    """A table with one row per file and line; a line that is sent again replaces its earlier version."""
-    return KeyedTable(spark, path, LINE_KEY, partial(latest, keys=LINE_KEY, precedence=["uploaded_at"]))
+@dataclass(frozen=True)
+class _LineTables:
+    """Tables with one row per file and line, in which a newer upload of a whole file replaces all of its lines."""
+
+    spark: SparkSession
+    folder: str
+
+    def merge(self, name: str, lines: DataFrame, parts: Mapping[str, DataFrame]) -> None:
+        """Store the tables' rows, and only then note when their files were sent, which hides the older lines."""
+        concurrently(self.spark, [partial(self._table(part).merge, name, rows) for part, rows in parts.items()])
+        sent = lines.groupBy("file_name").agg(F.min("uploaded_at").alias("sent_at"), F.min("line_no").alias("first"))
+        self._files.merge(name, sent.selectExpr("file_name", "if(first = 1, sent_at, NULL) AS sent_at"))
+
+    def read(self, part: str) -> DataFrame:
+        sent = LookupTable.build(self._files.read()).lookup({"file_name": F.col("file_name")}, {"sent_at": "sent_at"})
+        lines = look_up(self._table(part).read(), [sent], spread_by=["line_no"])
+        return lines.where("coalesce(uploaded_at >= sent_at, true)").drop("sent_at")
+
+    def _table(self, part: str) -> KeyedTable:
+        newest = partial(latest, keys=LINE_KEY, precedence=["uploaded_at"])
+        return KeyedTable(self.spark, f"{self.folder}/{part}", LINE_KEY, newest)
+
+    @property
+    def _files(self) -> KeyedTable:
+        newest = partial(add_up, keys=["file_name"], maxima=["sent_at"])
+        return KeyedTable(self.spark, f"{self.folder}/files", ["file_name"], newest)
 
 
 @dataclass(frozen=True)
 class UploadStore:
-    """The typed sessions of all files loaded so far, and the lines that were set aside."""
+    """The typed sessions of each file's latest upload, and its lines that were set aside."""
 
     spark: SparkSession
     folder: str
 
     def load(self, lines: DataFrame) -> None:
         name, parsed = _parsed_batch(lines)
-        parts = {"sessions": uploads.accepted(parsed), "quarantine": uploads.rejected(parsed)}
-        concurrently(self.spark, [partial(self._table(part).merge, name, rows) for part, rows in parts.items()])
+        self._lines.merge(name, lines, {"sessions": uploads.accepted(parsed), "quarantine": uploads.rejected(parsed)})
 
     def sessions(self) -> DataFrame:
-        return self._table("sessions").read()
+        return self._lines.read("sessions")
 
     def quarantine(self) -> DataFrame:
-        """The rejected lines, apart from those that have since been sent again in good order."""
-        bad, good = self._table("quarantine").read(), self.sessions()
-        mended = [*(bad[name] == good[name] for name in LINE_KEY), good.uploaded_at >= bad.uploaded_at]
-        return bad.join(good, mended, "left_anti")
+        return self._lines.read("quarantine")
 
-    def _table(self, part: str) -> KeyedTable:
-        return _table_of_lines(self.spark, f"{self.folder}/{part}")
+    @property
+    def _lines(self) -> _LineTables:
+        return _LineTables(self.spark, self.folder)
 
 
 @dataclass(frozen=True)
@@ -95,7 +120,7 @@ class HistoryStore:
         updates = uploads.accepted(parsed).withColumnRenamed("uploaded_at", UPDATED_AT)
         writes = [
             partial(self._history.merge, name, updates.select(*SESSION_SCHEMA.names, *LINE_KEY)),
-            partial(self._quarantine.merge, name, uploads.rejected(parsed)),
+            partial(self._lines.merge, name, lines, {"quarantine": uploads.rejected(parsed)}),
         ]
         concurrently(self.spark, writes)
 
@@ -105,7 +130,7 @@ class HistoryStore:
         return self._history.read().select(*SESSION_SCHEMA.names, origin.alias(ORIGIN))
 
     def quarantined_lines(self) -> DataFrame:
-        return self._quarantine.read()
+        return self._lines.read("quarantine")
 
     def sessions_without_id(self) -> DataFrame:
         return self._without_id.read()
@@ -116,8 +141,8 @@ class HistoryStore:
         return KeyedTable(self.spark, f"{self.folder}/sessions", [ID], newest)
 
     @property
-    def _quarantine(self) -> KeyedTable:
-        return _table_of_lines(self.spark, f"{self.folder}/quarantine")
+    def _lines(self) -> _LineTables:
+        return _LineTables(self.spark, self.folder)
 
     @property
     def _without_id(self) -> BatchLog:
@@ -172,9 +197,17 @@ def run_history_upsert(spark: SparkSession, history: str, uploaded: str, output:
 
 
 def run_rates_merge(spark: SparkSession, batches: list[str], output: str) -> DataFrame:
-    """Add batches of labelled sessions to the stored rate table. A batch is known by its path."""
+    """Add batches of labelled sessions to the stored rate table.
+
+    A batch is known by its path. Other content under a path that was merged before is refused, because the earlier
+    content cannot be taken out again.
+    """
     store = RateStore(spark, output)
-    names = {hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:32]: source for source in batches}
-    applied = store.applied()
-    store.merge({name: read_input(spark, source) for name, source in names.items() if name not in applied})
+    applied = dict(name.partition("-")[::2] for name in store.applied())
+    for source in batches:
+        sessions, place = read_input(spark, source), hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:32]
+        content = fingerprint(sessions)
+        if applied.get(place, content) != content:
+            raise ValueError(f"{source} has changed since it was merged; offer its new sessions under another path")
+        store.merge({f"{place}-{content}": sessions})
     return store.rates()

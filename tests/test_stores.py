@@ -5,12 +5,14 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from sproutcast.plans.ingest import HistoryStore, RateStore, UploadStore, run_ingest
+from sproutcast.plans.ingest import HistoryStore, RateStore, UploadStore, run_ingest, run_rates_merge
 from sproutcast.queries import history, ingestion
 from sproutcast.relational.versions import add_up
-from sproutcast.sources.stored import KeyedTable
+from sproutcast.schema import SESSION_SCHEMA
+from sproutcast.sources.stored import MAX_LIVE_FOLDERS, KeyedTable
 from sproutcast.sources.tables import load_tables
 from sproutcast.sources.uploads import read_lines
+from tests.made_up import moment
 from tests.support import assert_matches_sql, rows_of, table
 
 
@@ -103,3 +105,42 @@ def test_rates_do_not_depend_on_how_batches_are_cut_ordered_or_repeated(spark, u
     resumed = RateStore(spark, str(tmp_path))
     resumed.merge(batches)
     assert_matches_sql(resumed.rates().toArrow(), history.ENTITY_RATES_MERGE_SQL, untidy_dir)
+
+
+def upload(spark, file_name: str, ids: list[str], hour: int = 0, copies: int = 1):
+    lines = [(file_name, number, text, moment(hour)) for number, text in enumerate(["ID", *ids], start=1)]
+    return table(spark, "file_name string, line_no long, line_text string, uploaded_at timestamp", lines * copies)
+
+
+def test_doubly_delivered_files_of_equal_length_are_both_loaded(spark, tmp_path):
+    uploads, stored = UploadStore(spark, f"{tmp_path}/uploads"), HistoryStore(spark, f"{tmp_path}/history")
+    stored.start_from(table(spark, SESSION_SCHEMA, []))
+    for name in "ab":
+        uploads.load(upload(spark, name, [name], copies=2))
+        stored.merge_uploads(upload(spark, name, [name], copies=2))
+    assert rows_of(uploads.sessions().select("id")) == rows_of(stored.sessions().select("id")) == [("a",), ("b",)]
+
+
+def test_a_file_sent_again_shorter_replaces_all_its_lines(spark, tmp_path):
+    store = UploadStore(spark, str(tmp_path))
+    for hour, ids in [(1, ["a", "b", "c", '"open']), (2, ["b", "c"]), (0, list("stale"))]:
+        store.load(upload(spark, "1.csv", ids, hour))
+    assert rows_of(store.sessions().select("id")) == [("b",), ("c",)] and store.quarantine().isEmpty()
+
+
+def test_fifty_small_batches_leave_few_folders_and_the_large_copy_untouched(spark, totals):
+    totals.merge("large", spark.range(20_000).selectExpr("string(id) AS key", "id AS amount"))
+    (large,), small = totals.live_folders(), amounts(spark, ("x", -1)).coalesce(1)
+    for number in range(50):
+        totals.merge(str(number), small)
+    assert totals.live_folders()[0] == large and len(totals.live_folders()) <= MAX_LIVE_FOLDERS
+    assert rows_of(totals.rows_like(small)) == rows_of(totals.read().where("amount < 0")) == [("x", -50)]
+
+
+def test_new_sessions_under_a_merged_path_are_refused(spark, untidy_dir, tmp_path):
+    prior, train = load_tables(spark, untidy_dir, "prior_sessions", "train_sessions")
+    prior.createOrReplaceTempView("made_up_batch")
+    run_rates_merge(spark, ["table:made_up_batch"], str(tmp_path))
+    train.createOrReplaceTempView("made_up_batch")
+    with pytest.raises(ValueError, match="has changed since it was merged"):
+        run_rates_merge(spark, ["table:made_up_batch"], str(tmp_path))

@@ -1,9 +1,10 @@
-"""Gradient-boosted trees for a rare label, fitted data-parallel by MLlib."""
+"""Gradient-boosted trees, or any other classifier of MLlib, for a rare label. All are fitted data-parallel."""
 
-import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Any
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml import classification
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,23 +12,28 @@ from pyspark.sql import functions as F
 from sproutcast.operators.features import VECTOR
 from sproutcast.operators.weights import POSITIVE_WEIGHT, boosted_weight
 from sproutcast.runtime import files
-from sproutcast.runtime.scratch import checkpoint
-from sproutcast.schema import ID
 
-# Every tree level is a job over all partitions, so they should be neither tiny nor too large to cache.
-MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 500_000
+BOOSTED_TREES, FOREST = "GBTClassifier", "RandomForestClassifier"
 
 
 @dataclass(frozen=True)
 class Learner:
-    """The shape of a learner's trees. Under one seed, learners of different ``stream`` sample different features."""
+    """The shape of a learner's trees. Under one seed, learners of different ``stream`` sample different features.
+
+    Each tree sees ``row_share`` of the rows, and a feature is cut into at most ``bins`` ranges. ``classifier`` names
+    any class of ``pyspark.ml.classification`` that gives probabilities; it takes those of these settings that it
+    knows, and any further ``options`` under MLlib's own names, such as ``cacheNodeIds``.
+    """
 
     depth: int
     min_leaf_rows: int = 1
     feature_share: float = 0.4
     positive_weight: float = POSITIVE_WEIGHT
     stream: int = 0
+    row_share: float = 1.0
+    bins: int = 32
+    classifier: str = BOOSTED_TREES
+    options: Mapping[str, Any] = field(default_factory=dict)
 
 
 LEARNER_A = Learner(depth=4, min_leaf_rows=10)
@@ -42,16 +48,6 @@ class Boosting:
     rate: float = 0.01
 
 
-def laid_out_for_fitting(vectors: DataFrame, n_rows: int) -> DataFrame:
-    """Store rows in an order that depends on their ids alone, so that a seed always grows the same trees.
-
-    Nothing is cached here: each fit reads the rows a few times and then works on a binned copy of its own.
-    """
-    busy = min(vectors.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    tasks = max(busy, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
-    return checkpoint(vectors.repartition(tasks, ID).sortWithinPartitions(ID))
-
-
 def _weighted(rows: DataFrame, label: str, positive_weight: float) -> DataFrame:
     weight = boosted_weight(F.col(label), positive_weight)
     return rows.select(VECTOR, F.col(label).alias("label"), weight.alias("weight"))
@@ -61,7 +57,7 @@ def _weighted(rows: DataFrame, label: str, positive_weight: float) -> DataFrame:
 class Trees:
     """A fitted learner."""
 
-    model: GBTClassificationModel
+    model: classification.ProbabilisticClassificationModel
 
     def score(self, rows: DataFrame, result: str) -> DataFrame:
         """Add ``result``, the uncalibrated chance of the positive class."""
@@ -96,21 +92,28 @@ Scorer = Trees | ConstantRate
 def load_scorer(spark: SparkSession, path: str) -> Scorer:
     if files.exists(spark, f"{path}/constant.json"):
         return ConstantRate(files.read_json(spark, f"{path}/constant.json"))
-    return Trees(GBTClassificationModel.read().session(spark).load(path))
+    kind = spark.read.json(f"{path}/metadata", "class string").first()[0].rpartition(".")[2]
+    return Trees(getattr(classification, kind).read().session(spark).load(path))
 
 
 def fit_trees(fitting: DataFrame, label: str, learner: Learner, boosting: Boosting, seed: int) -> Trees:
-    """Boost trees for log loss. MLlib cuts their lineage in the shared folder every ten rounds."""
-    estimator = GBTClassifier(
-        featuresCol=VECTOR,
-        weightCol="weight",
-        maxDepth=learner.depth,
-        minInstancesPerNode=learner.min_leaf_rows,
-        featureSubsetStrategy=str(float(learner.feature_share)),
-        maxIter=boosting.rounds,
-        stepSize=boosting.rate,
-        seed=seed + (learner.stream << 32),
-    )
+    """Fit the learner with one tree or iteration per round. MLlib cuts their lineage in the shared folder."""
+    settings = {
+        "featuresCol": VECTOR,
+        "weightCol": "weight",
+        "maxDepth": learner.depth,
+        "maxBins": learner.bins,
+        "minInstancesPerNode": learner.min_leaf_rows,
+        "featureSubsetStrategy": str(float(learner.feature_share)),
+        "subsamplingRate": learner.row_share,
+        "maxIter": boosting.rounds,
+        "numTrees": boosting.rounds,
+        "stepSize": boosting.rate,
+        "seed": seed + (learner.stream << 32),
+    }
+    estimator = getattr(classification, learner.classifier)()
+    known = {name: value for name, value in settings.items() if estimator.hasParam(name)}
+    estimator.setParams(**(known | dict(learner.options)))
     return Trees(estimator.fit(_weighted(fitting, label, learner.positive_weight)))
 
 

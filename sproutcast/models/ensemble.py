@@ -3,10 +3,9 @@
 Calibration and blending then work on that log, exactly as they do on the log of an outside run.
 """
 
-import hashlib
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
 from pyspark.ml.feature import VectorSlicer
@@ -14,25 +13,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutcast.functions.probability import Blend
-from sproutcast.models.boosting import LEARNER_A, LEARNER_B, Boosting, Learner, Scorer, fit_scorer, laid_out_for_fitting
+from sproutcast.models.boosting import LEARNER_A, LEARNER_B, Boosting, Learner, Scorer, fit_scorer
+from sproutcast.models.layout import laid_out, task_count
 from sproutcast.operators import blending
 from sproutcast.operators.blending import LEARNERS, Calibrators
 from sproutcast.operators.columns import cast_labels, require_columns
 from sproutcast.operators.features import VECTOR, FeatureModel, FeatureSpec
 from sproutcast.operators.folds import FOLD_SEED, FOLDS, fold_column, fold_lookup, is_held_out
-from sproutcast.relational.reshape import one_row_each, stack
+from sproutcast.relational.fingerprints import fingerprint
+from sproutcast.relational.reshape import one_row_each, stack, unstack
 from sproutcast.runtime.concurrency import concurrently
 from sproutcast.runtime.scratch import checkpoint
-from sproutcast.schema import HORIZONS, ID, ORIGIN, Horizon
+from sproutcast.schema import HORIZONS, ID, Horizon
 from sproutcast.sources.stored import BatchLog
 
+_TASK_WAVES = 5
+
 
 @dataclass(frozen=True)
 class Settings:
     """How an ensemble is trained. The defaults are the full recipe: 90 fits of 1,500 trees per horizon.
 
     With ``match_horizons``, a horizon's learners see only that horizon's history rates. ``fits_at_once`` does not
-    affect the scores; every running fit caches a binned copy of its rows, so lower it when memory is short.
+    affect the scores. Every running fit caches a binned copy of its rows, so fewer run where each fills the cluster.
     """
 
     folds: int = FOLDS
@@ -117,19 +120,19 @@ def cross_validate(
     ``keep_models`` returns the learners too, which means fitting all of them in this run.
     """
     spark = train.sparkSession
-    features, vectors = _prepare(history, train, test, settings, horizons, spec)
-    is_train = F.col(ORIGIN) == "train"
+    data = prepare(history, train, test, settings, horizons, spec)
+    features, settings = data.features, replace(settings, fits_at_once=data.fits_at_once)
     digest, rates = concurrently(
-        spark, [partial(_digest, vectors, settings), partial(_fitting_rates, vectors.where(is_train), horizons)]
+        spark, [partial(fingerprint, data.train.union(data.test), settings), partial(data.fitting_rates, horizons)]
     )
     log = BatchLog(spark, f"{log_dir}/run-{digest}")
 
     def run_fold(name: str, horizon: Horizon, fold: int) -> FoldModels | None:
         hidden = spec.history.rates_of_other_horizons(horizon) if settings.match_horizons else None
-        is_fitted_on = is_train & ~is_held_out(horizon, fold)
+        held_out = is_held_out(horizon, fold)
         places, rate = _visible_places(features.names, hidden), rates[horizon.days, fold]
-        models = _fit_fold(vectors.where(is_fitted_on), horizon, fold, places, rate, settings)
-        unseen = vectors.where(~is_fitted_on).withColumnRenamed(horizon.label, "label")
+        models = _fit_fold(data.train.where(~held_out), horizon, fold, places, rate, settings)
+        unseen = data.train.where(held_out).union(data.test).withColumnRenamed(horizon.label, "label")
         log.append(name, models.score(unseen, ["label"]))
         return models if keep_models else None
 
@@ -144,15 +147,41 @@ def cross_validate(
     return CrossValidation(settings, features, held_out_log, test_log, Calibrators.fit(held_out_log), models)
 
 
-def _prepare(
+@dataclass(frozen=True)
+class Prepared:
+    """The fitted features, and each session's feature vector, labels and folds.
+
+    Training and test sessions are laid out apart, so that few labels never leave many sessions to one scoring task.
+    """
+
+    features: FeatureModel
+    train: DataFrame
+    test: DataFrame
+    fits_at_once: int
+
+    def fitting_rates(self, horizons: Sequence[Horizon]) -> dict[tuple[int, int], float]:
+        """By horizon and fold, the positive rate of the training sessions outside that fold."""
+        lines = ({"days": h.days, "fold": F.col(fold_column(h)), "label": F.col(h.label)} for h in horizons)
+        tallies = self.train.select(one_row_each(lines)).rollup("days", "fold").agg(F.count("*"), F.sum("label"))
+        sizes = {(days, fold): (n_rows, positives) for days, fold, n_rows, positives in tallies.collect()}
+        return {
+            (days, fold): (sizes[days, None][1] - positives) / (sizes[days, None][0] - n_rows)
+            for (days, fold), (n_rows, positives) in sizes.items()
+            if fold is not None
+        }
+
+
+def prepare(
     history: DataFrame,
     train: DataFrame,
     test: DataFrame | None,
     settings: Settings,
     horizons: Sequence[Horizon],
     spec: FeatureSpec,
-) -> tuple[FeatureModel, DataFrame]:
-    """The fitted features, and every session's feature vector, labels and folds."""
+    score_test: bool = True,
+) -> Prepared:
+    """Fit the features and deal the folds. Without ``score_test``, the test sessions only shape the features."""
+    spark = train.sparkSession
     labels, group = [horizon.label for horizon in horizons], spec.rules.fold_group
     keys = [ID, *(entity.column for entity in spec.history.entities)]
     require_columns(train, [*keys, group, *labels], "the training sessions")
@@ -165,11 +194,18 @@ def _prepare(
     steps = [
         partial(FeatureModel.fit, history, sessions, spec),
         partial(fold_lookup, tables["train"], horizons, settings.folds, settings.fold_seed, group),
-        train.count,
+        *(table.count for table in tables.values()),
     ]
-    features, folds, n_rows = concurrently(train.sparkSession, steps)
-    vectors = features.vectors(sessions, keep=[ORIGIN, *labels, *folds.values], alongside=[folds])
-    return features, laid_out_for_fitting(vectors, n_rows)
+    features, folds, *sizes = concurrently(spark, steps)
+
+    def vectors(origin: str, n_rows: int) -> DataFrame:
+        return laid_out(features.vectors(unstack(sessions, origin), [*labels, *folds.values], [folds]), n_rows)
+
+    layouts = [partial(vectors, *part) for part in zip(tables, sizes) if score_test or part[0] == "train"]
+    fitting, *scored = concurrently(spark, layouts)
+    # A few waves of tasks keep the cluster busy; more fits than that would only take memory.
+    useful = math.ceil(_TASK_WAVES * spark.sparkContext.defaultParallelism / task_count(spark, sizes[0]))
+    return Prepared(features, fitting, scored[0] if scored else fitting.limit(0), min(settings.fits_at_once, useful))
 
 
 def _visible_places(names: Sequence[str], hidden: Sequence[str] | None) -> list[int] | None:
@@ -194,21 +230,3 @@ def _fit_fold(
     }
     scorers = concurrently(fitting.sparkSession, fits.values(), settings.fits_at_once)
     return FoldModels(horizon, fold, places, dict(zip(fits, scorers)))
-
-
-def _fitting_rates(train: DataFrame, horizons: Sequence[Horizon]) -> dict[tuple[int, int], float]:
-    """By horizon and fold, the positive rate of the sessions outside that fold."""
-    lines = ({"days": h.days, "fold": F.col(fold_column(h)), "label": F.col(h.label)} for h in horizons)
-    tallies = train.select(one_row_each(lines)).rollup("days", "fold").agg(F.count("*"), F.sum("label")).collect()
-    sizes = {(days, fold): (n_rows, positives) for days, fold, n_rows, positives in tallies}
-    return {
-        (days, fold): (sizes[days, None][1] - positives) / (sizes[days, None][0] - n_rows)
-        for (days, fold), (n_rows, positives) in sizes.items()
-        if fold is not None
-    }
-
-
-def _digest(vectors: DataFrame, settings: Settings) -> str:
-    """A short name for the rows, whatever their order, together with the settings that affect the scores."""
-    content = vectors.agg(F.count("*"), F.bit_xor(F.xxhash64(*vectors.columns))).first()
-    return hashlib.sha256(repr((tuple(content), settings)).encode()).hexdigest()[:16]

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sproutcast.functions.probability import Blend
-from sproutcast.models.boosting import Boosting, Learner, load_scorer
+from sproutcast.models.boosting import Boosting, Learner, Trees, load_scorer
 from sproutcast.models.ensemble import CrossValidation, FoldModels, Settings, cross_validate
 from sproutcast.operators.blending import LEARNERS, Calibrators, average_folds
 from sproutcast.operators.delivery import spread_horizons
@@ -70,25 +70,29 @@ class Ensemble:
             for key, scorer in fold.scorers.items()
         ]
         concurrently(spark, writes)
-        days = [horizon.days for horizon in self.horizons]
-        files.write_json(spark, f"{folder}/ensemble.json", {"horizons": days, "settings": asdict(self.settings)})
+        names = self.features.names
+        read = {fold.horizon.days: [names[place] for place in fold.places or range(len(names))] for fold in self.folds}
+        files.write_json(spark, f"{folder}/ensemble.json", {"features": read, "settings": asdict(self.settings)})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Ensemble":
+        """Read what ``save`` wrote, and refuse learners that do not fit the features listed for their horizon."""
         saved = files.read_json(spark, f"{folder}/ensemble.json")
-        settings = _settings_from(saved["settings"])
+        settings, features = _settings_from(saved["settings"]), FeatureModel.load(spark, folder)
 
-        def load_fold(horizon: Horizon, fold: int) -> FoldModels:
+        def load_fold(horizon: Horizon, names: list[str], fold: int) -> FoldModels:
             keys = [(seed, learner) for seed in settings.seeds for learner in LEARNERS]
             scorers = {key: load_scorer(spark, _learner_path(folder, horizon, fold, *key)) for key in keys}
-            return FoldModels(horizon, fold, None, scorers)
-
-        loads = [
-            partial(FeatureModel.load, spark, folder),
-            lambda: Calibrators(LookupTable.stored(spark.read.parquet(f"{folder}/curves"))),
-            *(partial(load_fold, Horizon(days), fold) for days in saved["horizons"] for fold in range(settings.folds)),
-        ]
-        features, calibrators, *folds = concurrently(spark, loads)
+            widths = {scorer.model.numFeatures for scorer in scorers.values() if isinstance(scorer, Trees)}
+            if widths - {len(names)} or not set(names) <= set(features.names):
+                raise ValueError(f"the {horizon.days}-day learners in {folder} were fitted on other features")
+            places = None if names == features.names else [features.names.index(name) for name in names]
+            return FoldModels(horizon, fold, places, scorers)
+
+        loads = [lambda: Calibrators(LookupTable.stored(spark.read.parquet(f"{folder}/curves")))]
+        for days, names in saved["features"].items():
+            loads += [partial(load_fold, Horizon(int(days)), names, fold) for fold in range(settings.folds)]
+        calibrators, *folds = concurrently(spark, loads)
         return cls(settings, features, folds, calibrators)
 
 

@@ -119,7 +119,8 @@ def average_folds(blended: DataFrame) -> DataFrame:
         lowest="min(probability)",
         highest="max(probability)",
     )
-    return average_seeds(blended).groupBy(ID, "horizon").agg(*over_folds)
+    # One shuffle by id serves both averages, and the spreading of horizons that usually follows.
+    return average_seeds(blended.repartition(ID)).groupBy(ID, "horizon").agg(*over_folds)
 
 
 def _short_of_certain(probability: Column) -> Column:

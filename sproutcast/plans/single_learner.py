@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutcast.models.boosting import LEARNER_B, Boosting, Learner, Trees, fit_trees, laid_out_for_fitting
+from sproutcast.models.boosting import LEARNER_B, Boosting, Learner, Trees, fit_trees
+from sproutcast.models.layout import laid_out
 from sproutcast.operators.columns import cast_labels
 from sproutcast.operators.features import FeatureModel
 from sproutcast.operators.folds import is_dated_from
@@ -78,9 +79,17 @@ def fit_trial(
         raise ValueError(f"no training session lies before {cutoff}")
 
     report_settings(train.sparkSession, report_dir, trial, cutoff=cutoff.isoformat(), sessions=sizes)
-    vectors = laid_out_for_fitting(features.vectors(sessions, keep=[ORIGIN, label]), sizes["fitting"])
-    trees = fit_trees(unstack(vectors, "fitting"), label, trial.learner, trial.boosting, trial.seed)
-    return FittedTrial(trial, trees, features.names, vectors, sizes)
+
+    def vectors(*origins: str) -> DataFrame:
+        own = features.vectors(sessions.where(F.col(ORIGIN).isin(*origins)), keep=[ORIGIN, label])
+        return laid_out(own, sum(sizes.get(name, 0) for name in origins))
+
+    def fit() -> tuple[DataFrame, Trees]:
+        fitting = vectors("fitting")
+        return fitting, fit_trees(fitting, label, trial.learner, trial.boosting, trial.seed)
+
+    (fitting, trees), unseen = concurrently(train.sparkSession, [fit, partial(vectors, "held_out", "test")])
+    return FittedTrial(trial, trees, features.names, fitting.union(unseen), sizes)
 
 
 def run_learning_curve(

@@ -32,13 +32,14 @@ _MODULES = (
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of ``(spark, data_dir)`` that a query module defines."""
+    """Every public function of a query module that needs just ``(spark, data_dir)``."""
     return {
         name: member
         for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-        if list(inspect.signature(member).parameters) == ["spark", "data_dir"]
+        if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+        if len(inspect.signature(member).parameters) - len(member.__defaults__ or ()) == 2
     }
 
 

@@ -1,7 +1,7 @@
 """Folds, boosted trees and the cross-validated ensemble.
 
-These queries train with the ``QUICK`` settings, which they log and store beside their reports. The jobs in
-``sproutcast.plans`` take the settings as an argument and default to the full recipe.
+These queries take their training ``settings`` as an argument, and log and store them beside their reports. They
+default to the ``QUICK`` ones, whereas the jobs in ``sproutcast.plans`` default to the full recipe.
 """
 
 from dataclasses import replace
@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutcast.models.boosting import LEARNER_A, LEARNER_B, Learner
-from sproutcast.models.ensemble import QUICK
+from sproutcast.models.ensemble import QUICK, Settings
 from sproutcast.operators import folds, weights
 from sproutcast.plans.forecast import run_backtest, run_forecast, train_ensemble
 from sproutcast.plans.saved_scoring import run_scoring, run_training
+from sproutcast.plans.selection import Contest, run_selection
 from sproutcast.plans.single_learner import FittedTrial, Trial, fit_trial, run_learning_curve
 from sproutcast.queries import sql_parts as sql
 from sproutcast.relational.reshape import one_row_each, stack
@@ -52,64 +52,68 @@ def fold_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select(ID, FARMER_NAME, DAYS_120.label, folds.is_held_out(DAYS_120, fold=0).alias("held_out"))
 
 
-def _fit_alone(spark: SparkSession, data_dir: str, learner: Learner) -> FittedTrial:
-    trial, report_dir = Trial(learner, QUICK.boosting), scratch_folder(spark, "trial")
+def _trial(settings: Settings, learner: int) -> Trial:
+    return Trial(settings.learners[learner], settings.boosting, seed=settings.seeds[0])
+
+
+def _fit_alone(spark: SparkSession, data_dir: str, settings: Settings, learner: int) -> FittedTrial:
+    trial, report_dir = _trial(settings, learner), scratch_folder(spark, "trial")
     return fit_trial(*load_periods(spark, data_dir), HOLD_OUT_FROM, trial, report_dir)
 
 
-def boosted_trees_a(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_trees_a(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """The first learner's uncalibrated 120-day scores for fitting, held-out and test sessions."""
-    return _fit_alone(spark, data_dir, LEARNER_A).scores()
+    return _fit_alone(spark, data_dir, settings, learner=0).scores()
 
 
-def boosted_trees_b(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_trees_b(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """The second, deeper learner's uncalibrated 120-day scores for fitting, held-out and test sessions."""
-    return _fit_alone(spark, data_dir, LEARNER_B).scores()
+    return _fit_alone(spark, data_dir, settings, learner=1).scores()
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """What the second learner's trees split on, to check that history rates do not crowd out the course titles."""
-    return _fit_alone(spark, data_dir, LEARNER_B).feature_importance()
+    return _fit_alone(spark, data_dir, settings, learner=1).feature_importance()
 
 
-def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """The second learner's fitting and held-out loss after every tree, for choosing how long to boost."""
     inputs, output = table_paths(data_dir, *PERIOD_TABLES), scratch_folder(spark, "curve")
-    return run_learning_curve(spark, *inputs, HOLD_OUT_FROM, output, Trial(LEARNER_B, QUICK.boosting))
+    return run_learning_curve(spark, *inputs, HOLD_OUT_FROM, output, _trial(settings, learner=1))
 
 
-def cross_validated_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validated_ensemble(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """The calibrated 120-day blend: out-of-fold for training sessions, fold-averaged for test sessions."""
-    run = train_ensemble(*load_periods(spark, data_dir), scratch_folder(spark, "ensemble"), QUICK, [DAYS_120])
+    run = train_ensemble(*load_periods(spark, data_dir), scratch_folder(spark, "ensemble"), settings, [DAYS_120])
     scores = stack({"train": run.out_of_fold, "test": run.test_probabilities})
     return scores.select(ORIGIN, ID, "fold", "probability")
 
 
-def horizon_matched_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def horizon_matched_ensemble(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """Out-of-fold scores of blends whose learners see only their own horizon's history rates."""
-    settings = replace(QUICK, match_horizons=True)
+    settings = replace(settings, match_horizons=True)
     run = train_ensemble(*load_periods(spark, data_dir), scratch_folder(spark, "ensemble"), settings)
     return run.out_of_fold.select(ID, "horizon", "label", "fold", "probability")
 
 
-def multi_horizon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_horizon_scores(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """The whole forecast: the delivered file of every test session's 7, 90 and 120-day probabilities."""
     output = f"{scratch_folder(spark, 'forecast')}/delivery"
-    return run_forecast(spark, *table_paths(data_dir, *PERIOD_TABLES), output, QUICK)
+    return run_forecast(spark, *table_paths(data_dir, *PERIOD_TABLES), output, settings)
 
 
-def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def temporal_backtest(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """The forecast for the latest training sessions, made without them, beside their real outcomes."""
     inputs = table_paths(data_dir, "prior_sessions", "train_sessions")
-    judged = run_backtest(spark, *inputs, HOLD_OUT_FROM, scratch_folder(spark, "backtest"), QUICK)
+    judged = run_backtest(spark, *inputs, HOLD_OUT_FROM, scratch_folder(spark, "backtest"), settings)
     return judged.withColumnsRenamed({horizon.score: f"p{horizon.tag}" for horizon in HORIZONS})
 
 
-def saved_ensemble_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_ensemble_scoring(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """The test sessions' 120-day scores from a saved and reloaded ensemble, beside those from before saving."""
     history, train, test = table_paths(data_dir, *PERIOD_TABLES)
     folder = scratch_folder(spark, "saved-ensemble")
-    fitted = run_training(spark, history, train, f"{folder}/model", QUICK, [DAYS_120])
+    fitted = run_training(spark, history, train, f"{folder}/model", settings, [DAYS_120])
     scorings = {
         "probability": lambda: run_scoring(spark, f"{folder}/model", test, f"{folder}/scores"),
         "probability_before_save": lambda: fitted.score(read_input(spark, test)),
@@ -117,3 +121,9 @@ def saved_ensemble_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = concurrently(spark, scorings.values())
     loaded, unsaved = (table.withColumnRenamed(DAYS_120.score, name) for name, table in zip(scorings, scores))
     return loaded.join(unsaved, ID)
+
+
+def learner_selection(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
+    """Four candidate learners' out-of-fold 120-day scores on the same folds, with the best-ranking one marked."""
+    contest = Contest(folds=settings.folds, boosting=settings.boosting, seed=settings.seeds[0])
+    return run_selection(spark, *table_paths(data_dir, *PERIOD_TABLES), scratch_folder(spark, "selection"), contest)

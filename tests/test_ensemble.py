@@ -12,13 +12,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sproutcast.models import ensemble
-from sproutcast.models.boosting import Boosting
-from sproutcast.models.ensemble import QUICK, Settings, cross_validate
+from sproutcast.models.boosting import FOREST, Boosting, Learner
+from sproutcast.models.ensemble import QUICK, Settings, cross_validate, prepare
 from sproutcast.models.saved_ensemble import Ensemble
+from sproutcast.operators.features import FeatureSpec
 from sproutcast.plans.forecast import forecast, train_ensemble
+from sproutcast.plans.saved_scoring import run_scoring, run_training
 from sproutcast.queries import features, training
 from sproutcast.schema import DAYS_7, DAYS_120, GROUP, HORIZONS, LABELS
-from sproutcast.sources.tables import load_periods
+from sproutcast.sources.tables import PERIOD_TABLES, load_periods, table_paths
 from tests import made_up
 from tests.support import assert_same_rows, frame, mean_loss, pairwise_auc, rows_of
 
@@ -202,3 +204,37 @@ def test_bad_input_stops_the_forecast(periods, tmp_path):
 def test_unusable_settings_are_refused(change):
     with pytest.raises(ValueError):
         Settings(**change)
+
+
+def test_matched_horizons_and_any_classifier_score_alike_after_saving(spark, signal_dir, periods, tmp_path):
+    history, train, test = table_paths(signal_dir, *PERIOD_TABLES)
+    settings = replace(TINY, match_horizons=True, learners=(Learner(3, row_share=0.8), Learner(3, classifier=FOREST)))
+    fitted = run_training(spark, history, train, f"{tmp_path}/model", settings)
+    loaded = run_scoring(spark, f"{tmp_path}/model", test, f"{tmp_path}/scores")
+    assert len(loaded.columns) == 4
+    assert_same_rows(loaded, fitted.score(periods[2]), tolerance=1e-12)
+
+
+def test_many_test_sessions_are_spread_however_few_the_training_sessions(spark, periods):
+    history, train, test = periods
+    copies = test.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(375))))
+    many = copies.withColumn("id", F.concat_ws("-", "id", "copy")).drop("copy")
+    data = prepare(history, train, many, TINY, [DAYS_120], FeatureSpec())
+    shares = [n_rows for _, n_rows in data.test.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 150_000 and max(shares) < 1.1 * 150_000 / min(spark.sparkContext.defaultParallelism, 8)
+
+
+def test_all_candidates_differ_and_rank_well_and_the_best_is_chosen(spark, large_dir):
+    train, means = frame(large_dir, "train_sessions"), {}
+    scores = training.learner_selection(spark, large_dir).toArrow().to_pandas().merge(train, on="id")
+    assert scores.groupby("farmer_name", dropna=False).fold.nunique().max() == 1
+    for name, rows in scores.groupby("candidate"):
+        means[name] = np.mean([pairwise_auc(fold.label, fold.probability) for _, fold in rows.groupby("fold")])
+        assert len(rows) == len(train) and means[name] >= 0.72
+    assert len(set(means.values())) == 4 and set(scores.candidate[scores.chosen]) == {max(means, key=means.get)}
+
+
+def test_a_learner_ranks_the_sample_sessions_well(spark, large_dir):
+    scores = training.boosted_trees_b(spark, large_dir).toPandas().merge(frame(large_dir, "train_sessions"), on="id")
+    reached = {origin: pairwise_auc(rows[LABEL], rows.probability) for origin, rows in scores.groupby("origin")}
+    assert reached["fitting"] >= 0.75 and reached["held_out"] >= 0.72

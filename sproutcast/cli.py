@@ -5,17 +5,33 @@ An input is a Parquet path, a headed .csv file or a folder of them, or table:NAM
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from sproutcast.functions.dates import FIELD_DATE_FORMATS, ISO_DAY
 from sproutcast.functions.probability import Blend
+from sproutcast.models.boosting import Learner
 from sproutcast.models.ensemble import QUICK, Settings
-from sproutcast.plans import baseline, deliver, forecast, ingest, live, profile, saved_scoring, single_learner
+from sproutcast.plans import (
+    baseline,
+    deliver,
+    forecast,
+    ingest,
+    live,
+    measure,
+    profile,
+    repair,
+    saved_scoring,
+    selection,
+    single_learner,
+)
 from sproutcast.plans.reporting import log
 from sproutcast.queries.catalog import all_queries
 from sproutcast.runtime.session import start_session
@@ -23,9 +39,10 @@ from sproutcast.schema import HORIZONS, Horizon
 from sproutcast.sources.outputs import write_table
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
+def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None, training: Settings) -> None:
     """Run a ready-made query over a data folder, and write its result or show the first rows."""
-    result = all_queries()[name](spark, data_dir)
+    query = all_queries()[name]
+    result = query(spark, data_dir, *([training] if "settings" in inspect.signature(query).parameters else []))
     if output:
         write_table(result, output)
     else:
@@ -39,11 +56,13 @@ _MERGES = {
     "merge-rates": ingest.run_rates_merge,
 }
 _JOBS = {
+    "repair-days": repair.run_day_repair,
     "profile": profile.run_profile,
     "baseline": baseline.run_baseline,
     "evaluate-baseline": baseline.run_baseline_evaluation,
     "features": forecast.run_features,
     "learning-curve": single_learner.run_learning_curve,
+    "select-learner": selection.run_selection,
     "forecast": forecast.run_forecast,
     "backtest": forecast.run_backtest,
     "train": saved_scoring.run_training,
@@ -52,6 +71,7 @@ _JOBS = {
     "finalize": deliver.run_finalize,
     "fill-template": deliver.run_fill_template,
     "check-delivery": deliver.run_delivery_check,
+    "evaluate": measure.run_evaluation,
     "query": run_query,
 }
 _WATCHES = {
@@ -79,7 +99,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "source": {"help": "the folder in which Parquet files arrive"},
     "outcomes": {"help": "the folder in which labelled sessions arrive"},
     "model_dir": {"help": "the folder of the saved ensemble"},
-    "output": {"help": "the folder for the result"},
+    "delivered": {"help": "a delivered file of scores"},
+    "labels": {"help": "ids with their outcomes"},
+    "formats": {"nargs": "+", "default": FIELD_DATE_FORMATS, "help": "date patterns to try (default: %(default)s)"},
+    "day_formats": {"nargs": "+", "default": (ISO_DAY,), "help": "how days are written (default: %(default)s)"},
+    "output": {"help": "the folder for the result; a delivery named *.csv becomes one file"},
     "work_dir": {"help": "the folder for finished folds and reports (default: OUTPUT.work)"},
     "cutoff": {"type": date.fromisoformat, "help": "the first day to hold out, as YYYY-MM-DD"},
     "horizons": {"nargs": "+", "type": lambda days: Horizon(int(days)), "default": HORIZONS, "help": "days to train"},
@@ -101,15 +125,31 @@ def _add_blend_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--geometric-share", type=float, help="the geometric mean's share of the blend")
 
 
-def _add_ensemble_options(command: argparse.ArgumentParser) -> None:
+def _add_fold_options(command: argparse.ArgumentParser) -> None:
     _add_boosting_options(command)
-    _add_blend_options(command)
     command.add_argument("--folds", type=int, help="cross-validation folds")
+
+
+def _learner(path: str) -> Learner:
+    return Learner(**json.loads(Path(path).read_text()))
+
+
+def _add_ensemble_options(command: argparse.ArgumentParser) -> None:
+    _add_fold_options(command)
+    _add_blend_options(command)
+    for name in ("a", "b"):
+        command.add_argument(f"--learner-{name}", type=_learner, help="a learner.json, as select-learner writes it")
     command.add_argument("--seeds", type=int, nargs="+", help="one repetition of every fit per seed")
     command.add_argument("--fits-at-once", type=int, help="how many learners are fitted side by side")
     command.add_argument("--match-horizons", action="store_true", help="show each horizon only its own history rates")
 
 
+def _add_query_options(command: argparse.ArgumentParser) -> None:
+    _add_ensemble_options(command)
+    command.add_argument("--full", dest="quick", action="store_false", help="train with the full recipe")
+    command.set_defaults(quick=True)
+
+
 def _overridden(defaults: Any, chosen: argparse.Namespace, *names: str) -> Any:
     return replace(defaults, **{name: getattr(chosen, name) for name in names if getattr(chosen, name) is not None})
 
@@ -126,12 +166,20 @@ def _blend(chosen: argparse.Namespace) -> Blend:
 def _settings(chosen: argparse.Namespace) -> Settings:
     recipe = _overridden(QUICK if chosen.quick else Settings(), chosen, "folds", "fits_at_once", "match_horizons")
     seeds = tuple(chosen.seeds or recipe.seeds)
-    return replace(recipe, seeds=seeds, boosting=_trial(chosen).boosting, blend=_blend(chosen))
+    learners = (chosen.learner_a or recipe.learners[0], chosen.learner_b or recipe.learners[1])
+    return replace(recipe, seeds=seeds, boosting=_trial(chosen).boosting, learners=learners, blend=_blend(chosen))
+
+
+def _contest(chosen: argparse.Namespace) -> selection.Contest:
+    recipe = _overridden(QUICK if chosen.quick else Settings(), chosen, "folds")
+    return selection.Contest(folds=recipe.folds, boosting=_trial(chosen).boosting)
 
 
 # Parameters that are put together from several options: how to add those, and how to read them.
 _COMPOSED = {
     "settings": (_add_ensemble_options, _settings),
+    "training": (_add_query_options, _settings),
+    "contest": (_add_fold_options, _contest),
     "trial": (_add_boosting_options, _trial),
     "blend": (_add_blend_options, _blend),
 }

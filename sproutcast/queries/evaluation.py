@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from sproutcast.functions.probability import hard_label
 from sproutcast.operators import delivery, metrics
+from sproutcast.operators.comparison import compare_scores
 from sproutcast.operators.entities import PEOPLE
 from sproutcast.operators.history import flag_cold_starts
 from sproutcast.operators.metrics import BY_HORIZON, with_every_horizon
+from sproutcast.plans.deliver import deliver
+from sproutcast.plans.measure import run_evaluation
 from sproutcast.queries import sql_parts as sql
+from sproutcast.queries.calibration import CROSS_FITTED_CALIBRATION_SQL, cross_fitted_calibration
+from sproutcast.runtime.scratch import scratch_folder
 from sproutcast.schema import FARMER_NAME, ID, TRAINER
-from sproutcast.sources.tables import load_table, load_tables
+from sproutcast.sources.tables import load_table, load_tables, table_paths
 
 _BY_HORIZON = f"{sql.HORIZONS} LEFT JOIN {sql.metrics(sql.OUTCOMES, 'horizon')} USING (horizon)"
 _EVERY_HORIZON = f"{sql.HORIZONS} LEFT JOIN {sql.OUTCOMES} USING (horizon)"
@@ -232,3 +237,75 @@ LEFT JOIN {sql.metrics(_STAGED, "horizon, stage")} USING (horizon, stage)
 LEFT JOIN (SELECT horizon, stage, count(*) AS raised FROM {_STAGED} WHERE was_raised AND stage <> 'raw' GROUP BY ALL)
     USING (horizon, stage)
 """
+
+
+def evaluate_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished scores, delivered as one named file and then measured, as read back, against the labels."""
+    folder = scratch_folder(spark, "submission")
+    deliver(delivery.finalize(load_table(spark, data_dir, "horizon_scores")), f"{folder}/scores.csv")
+    return run_evaluation(spark, f"{folder}/scores.csv", *table_paths(data_dir, "train_sessions"), f"{folder}/report")
+
+
+EVALUATE_SUBMISSION_SQL = f"""
+WITH delivered AS (
+    SELECT id, horizon, 0.999::DOUBLE * list_max(so_far) + 0.0005::DOUBLE AS score
+    FROM (
+        SELECT *, [pred_07, pred_90, pred_120][:list_position([7, 90, 120], horizon)] AS so_far
+        FROM horizon_scores, {sql.HORIZONS}
+    )
+    WHERE len([score FOR score IN so_far IF NOT isnan(score)]) = len(so_far)
+),
+lines AS (
+    FROM delivered
+    FULL JOIN (SELECT id, horizon, {sql.LABEL} AS label FROM train_sessions, {sql.HORIZONS}) USING (id, horizon)
+),
+matched AS (
+    SELECT *, 100 * (row_number() OVER (PARTITION BY horizon ORDER BY score DESC, id) - 1) AS ahead,
+        count(*) OVER (PARTITION BY horizon) AS n
+    FROM lines WHERE score + label IS NOT NULL
+)
+SELECT horizon, coalesce(n_rows, 0) AS n_rows, coalesce(positives, 0) AS positives,
+    (SELECT count(*) FROM lines WHERE lines.horizon = horizons.horizon AND score IS NULL) AS n_unscored,
+    (SELECT count(*) FROM lines WHERE lines.horizon = horizons.horizon AND label IS NULL) AS n_unlabelled,
+    auc, average_precision, recall_05, recall_10, recall_20, prevalence, log_loss
+FROM {sql.HORIZONS} LEFT JOIN {sql.metrics("matched", "horizon")} USING (horizon)
+LEFT JOIN (
+    SELECT horizon, avg(label) AS prevalence,
+        {sql.each("avg((ahead < @ * n)::INT) FILTER (label = 1) AS recall_@", ["05", "10", "20"])}
+    FROM matched GROUP BY horizon
+) USING (horizon)
+"""
+
+
+def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the logged run, calibrated across folds, beats the model in use: both metrics and their gaps' errors."""
+    new = cross_fitted_calibration(spark, data_dir).groupBy(ID, "horizon").agg(F.avg("probability").alias("new"))
+    pairs = _outcomes(spark, data_dir).withColumnRenamed("score", "old").join(new.dropna(), [ID, "horizon"])
+    return with_every_horizon(compare_scores(pairs, BY_HORIZON), ["n_rows", "positives"])
+
+
+_PLACEMENT = """
+    if(label = 1,
+        (sum(1 - label) OVER (PARTITION BY horizon ORDER BY @) - sum(1 - label) OVER (PARTITION BY horizon, @) / 2)
+            / nullif(sum(1 - label) OVER (PARTITION BY horizon), 0),
+        (sum(label) OVER (PARTITION BY horizon ORDER BY @ DESC) - sum(label) OVER (PARTITION BY horizon, @) / 2)
+            / nullif(sum(label) OVER (PARTITION BY horizon), 0))
+"""
+_GAP_VARIANCE = "var_samp(new_placement - old_placement) FILTER (label = @) / count(*) FILTER (label = @)"
+COMPARE_RUNS_SQL = f"""
+SELECT horizon, count(label) AS n_rows, count(*) FILTER (label = 1) AS positives,
+    avg(old_placement) FILTER (label = 1) AS auc_old, avg(new_placement) FILTER (label = 1) AS auc_new,
+    sqrt({sql.each(_GAP_VARIANCE, [0, 1], " + ")}) AS auc_gap_error,
+    avg(old_loss) AS log_loss_old, avg(new_loss) AS log_loss_new,
+    stddev_samp(new_loss - old_loss) / sqrt(count(label)) AS loss_gap_error
+FROM {sql.HORIZONS} LEFT JOIN (
+    SELECT horizon, label, {sql.loss("score")} AS old_loss, {sql.loss("calibrated")} AS new_loss,
+        {sql.each(_PLACEMENT, ["score"])} AS old_placement,
+        {sql.each(_PLACEMENT, ["round(calibrated, 9)"])} AS new_placement
+    FROM {sql.OUTCOMES}
+    JOIN (SELECT id, horizon, avg(probability) AS calibrated FROM ({CROSS_FITTED_CALIBRATION_SQL}) GROUP BY ALL)
+        USING (id, horizon)
+    WHERE calibrated IS NOT NULL
+) USING (horizon)
+GROUP BY horizon
+"""

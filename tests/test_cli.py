@@ -1,9 +1,11 @@
 """The command line, from files on disk to files on disk."""
 
 import json
+import math
 import shlex
 import subprocess
 import sys
+from dataclasses import asdict
 from pathlib import Path
 
 import pandas as pd
@@ -11,6 +13,7 @@ import pytest
 
 from sproutcast import cli
 from sproutcast.models.ensemble import Settings
+from sproutcast.plans.selection import CANDIDATES
 from tests.support import frame
 
 TINY = "--folds 2 --seeds 5 --rounds 2 --rate 0.3"
@@ -120,3 +123,46 @@ def test_the_program_names_a_missing_column_and_fails(inputs, tmp_path):
     ended = subprocess.run(command, capture_output=True, text=True, timeout=300, cwd=Path(cli.__file__).parents[1])
     assert ended.returncode == 1
     assert "error: the training sessions lack required columns: adopted_within_07_days" in ended.stderr
+
+
+def test_one_named_file_is_delivered_again_and_measured(run, tmp_path):
+    for sessions in ("{test}", "{train}"):
+        run(f"finalize --sessions {sessions} --scores {{horizon_scores}} --output {{out}}/scores.csv")
+    assert list(pd.read_csv(tmp_path / "scores.csv").columns) == HORIZON_HEADER
+    run("evaluate --delivered {out}/scores.csv --labels {train} --output {out}/report")
+    assert pd.read_parquet(tmp_path / "report").eval("n_rows + n_unscored").tolist() == [120] * 3
+
+
+def test_the_baselines_layout_is_ranked_by_one_column_and_charged_by_the_other(run, tmp_path):
+    (tmp_path / "in.csv").write_text("ID,Target_LogLoss,Target_AUC\na,0.5,0.9\nb,0.5,0.1\nc,0.5,0.9\nd,,\nx,1,1\n")
+    (tmp_path / "labels.csv").write_text("ID,adopted_within_07_days\na,1\nb,0\nc,0\nd,1\ne,0\n")
+    run("evaluate --delivered {out}/in.csv --labels {out}/labels.csv --output {out}/report")
+    (line,) = pd.read_parquet(tmp_path / "report").to_numpy().tolist()
+    assert line == pytest.approx([7, 3, 1, 2, 1, 0.75, 0.5, 1, 1, 1, 1 / 3, math.log(2)])
+
+
+@pytest.mark.parametrize(
+    "scores, label, complaint",
+    [("a,0,0\na,1,1", 1, "repeat the id a"), ("a,0,0\nx,0,1.5", 1, "must lie in"), ("a,0,0", 2, "must be 0 or 1")],
+)
+def test_a_faulty_file_stops_the_measuring(run, tmp_path, scores, label, complaint):
+    (tmp_path / "in.csv").write_text(f"ID,Target_LogLoss,Target_AUC\n{scores}\n")
+    (tmp_path / "labels.csv").write_text(f"ID,adopted_within_07_days\na,{label}\n")
+    with pytest.raises(Exception, match=complaint):
+        run("evaluate --delivered {out}/in.csv --labels {out}/labels.csv --output {out}/report")
+
+
+def test_features_read_the_same_day_formats_as_the_repair(run, tmp_path):
+    periods, formats = "--history {prior} --train {train} --test {test}", "dd/MM/yyyy 'yyyy-MM-dd HH:mm:ss'"
+    run(f"repair-days {periods} --formats {formats} --output {{out}}/repaired")
+    run(f"features {periods} --day-formats {formats} --output {{out}}/features")
+    repaired = pd.read_parquet(tmp_path / "repaired/train_sessions.parquet")
+    days = repaired.merge(pd.read_parquet(tmp_path / "features"), on="id")
+    found = set(zip(days.training_day, days.training_day_of_week))
+    assert {(None, -1)} < found <= {(None, -1), ("2024-03-05", 1), ("2024-03-10", 6)}
+
+
+def test_a_query_trains_with_the_given_settings_and_learner(run, tmp_path):
+    (tmp_path / "learner.json").write_text(json.dumps(asdict(CANDIDATES["row_sampled"])))
+    run("query --name learning_curve --data-dir {data} --rounds 3 --learner-b {out}/learner.json --output {out}/curve")
+    assert len(pd.read_parquet(tmp_path / "curve")) == 3

@@ -1,7 +1,6 @@
 from collections import Counter
 from itertools import combinations, pairwise
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

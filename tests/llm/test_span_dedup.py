@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 from collections import Counter
@@ -7,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sproutcast.llm import span_dedup
+from sproutcast.llm import queries, span_dedup
 from sproutcast.llm.suffix_sort import rank_suffixes
 from tests.llm.corpus import documents, odd_rows, prose, reworded
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 
 def brute_force(rows, window: int) -> list[tuple]:
@@ -69,3 +70,12 @@ def test_crowded_buckets_are_split_without_losing_a_repeat(spark, monkeypatch, w
     rows = [(number, noise() + line[:cut] + noise()) for number, cut in enumerate(cuts)]
     cleaned = span_dedup.remove_repeated_spans(documents(spark, rows), window)
     assert_same_rows(cleaned.drop("text"), brute_force(rows, window))
+
+
+def test_the_query_on_the_sample_documents(spark, medium_dir):
+    docs = frame(medium_dir, "documents")
+    expected = [
+        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, n_bytes, spans, kept in brute_force(zip(docs.doc_id, docs.text), 200)
+    ]
+    assert_same_rows(queries.repeated_spans(spark, medium_dir), expected)

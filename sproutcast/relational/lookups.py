@@ -22,10 +22,10 @@ _SALT = "_salt"
 
 
 def _bytes_held(table: DataFrame) -> Column:
-    """Aggregate: the table's size in memory, at a word per row, field and array element, plus its texts."""
+    """Aggregate: the table's size in memory, at a word per row, field and array element, plus its texts and bytes."""
     sizes = [str(8 * (len(table.columns) + 1))]
     for name, kind in table.dtypes:
-        if kind == "string" or kind.startswith("array"):
+        if kind in ("string", "binary") or kind.startswith(("array", "struct", "map")):
             sizes.append(f"coalesce(octet_length(string({quoted(name)})), 0)")
         if kind.startswith("array"):
             sizes.append(f"8 * coalesce(array_size({quoted(name)}), 0)")
@@ -131,6 +131,12 @@ def look_up(
     return rows.selectExpr(*map(quoted, columns))
 
 
+def with_entry(rows: DataFrame, entries: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """A left join on ``keys`` through ``look_up``, for ``entries`` that lie in storage and repeat no key."""
+    values = {name: name for name in entries.columns if name not in keys}
+    return look_up(rows, [LookupTable.stored(entries).lookup({key: F.col(key) for key in keys}, values)], spread_by)
+
+
 def matching_rows(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``table`` that equal a row of ``wanted`` in its columns. If that is small, nothing is shuffled."""
     keys = sized_for_join(wanted.distinct().toDF(*(f"_wanted_{name}" for name in wanted.columns)))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sproutcast.relational import frequent
-from sproutcast.relational.lookups import LookupTable, look_up
+from sproutcast.relational.lookups import LookupTable, look_up, with_entry
 from sproutcast.relational.ordering import running_sums, with_rank
 from tests.support import assert_same_rows, table
 
@@ -81,6 +81,21 @@ def test_exact_copies_are_spread_too(spark, configure):
     assert found.where("found = 1").count() == 9000 and largest_task_share(found, "found") < 0.3
 
 
+@pytest.mark.parametrize("limit", ["1MB", -1])
+def test_each_row_gets_its_entry_or_nulls(spark, configure, limit):
+    configure(BROADCAST_LIMIT, limit)
+    rows = table(spark, "id int, digest binary", [(n, b"\xff" if n else b"other") for n in range(30)])
+    entries = table(spark, "digest binary, size int", [(b"\xff", 29), (b"\xfe", 1)])
+    found = with_entry(rows, entries, ["digest"], ["id"]).drop("digest")
+    assert_same_rows(found, [(n, 29 if n else None) for n in range(30)])
+
+
+@pytest.mark.parametrize("wrapped", ["text", "binary(text)", "array(text)", "struct(text)", "map(1, text)"])
+def test_a_table_is_measured_with_the_bytes_in_its_nested_columns(spark, wrapped):
+    rows = spark.range(3).selectExpr("repeat(string(id), 1000) AS text").selectExpr(f"{wrapped} AS value")
+    assert 3000 < LookupTable.stored(rows).sizes[None] < 3200
+
+
 def test_sketches_merged_in_two_steps_count_every_task(spark, monkeypatch):
     monkeypatch.setattr(frequent, "FAN_IN", 2)
     rows = spark.range(700, numPartitions=7)

@@ -3,8 +3,12 @@
 Fitting counts the n-grams of all labelled texts: each task adds up its own, and one shuffle adds up the tasks'.
 The resulting log-probability matrix is broadcast, and scoring needs no shuffle. Texts are case-folded, and every
 run of characters other than letters and marks counts as one space.
+
+Beside the learned languages stands an *unknown* one, in which all n-grams are equally likely. It is never predicted,
+but it takes the probability of a text that no learned language explains, such as one in another script.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,9 +26,12 @@ from sproutcast.runtime.shipping import ship_library
 
 UNDETERMINED = "und"
 
-# The matrix never exceeds this many cells, or 64 MB: with more than 64 languages it has fewer buckets.
+# The matrix never exceeds this many cells, or 64 MB: with 64 languages or more it has fewer buckets.
 MAX_CELLS = 1 << 24
 
+# No n-gram speaks for the unknown language by more than this factor, so that names and codes do not outvote prose.
+MAX_SURPRISE = 4
+
 _CELLS_AT_ONCE = 1 << 20
 _GUESS = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
@@ -48,7 +55,7 @@ def _hashed_grams(texts: Sequence[str], longest: int, bits: int) -> Iterator[Rag
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_likelihoods`` has a row per hash bucket and a column per language."""
+    """``log_likelihoods`` has a row per hash bucket and a column per language, with the unknown one last."""
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
@@ -60,13 +67,13 @@ class LanguageModel:
         """Learn from the ``text`` and ``lang`` of every row whose ``lang`` is not null; repeated rows all count.
 
         N-grams of 1 to ``longest`` characters are hashed into ``2 ** bits`` buckets. A bucket that no language
-        filled says nothing about a text. Without any labelled row, the model calls every text undetermined.
+        filled does not tell them apart. Without any labelled row, the model calls every text undetermined.
         """
         ship_library(docs.sparkSession)
         labelled = docs.select(whole_text().alias("text"), F.col("lang").cast("string")).where("lang IS NOT NULL")
         sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
         languages = tuple(sizes)
-        bits = min(bits, (MAX_CELLS // max(len(languages), 1)).bit_length() - 1)
+        bits = min(bits, (MAX_CELLS // (len(languages) + 1)).bit_length() - 1)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros((len(languages), 1 << bits), np.int64)
@@ -84,35 +91,43 @@ class LanguageModel:
         counts.ravel()[found["cell"].to_numpy()] = found["n"].to_numpy()
         seen = counts.any(axis=0)
         totals = counts.sum(axis=1, keepdims=True) + np.float32(smoothing * max(seen.sum(), 1))
-        log_likelihoods = np.log((counts + np.float32(smoothing)) / totals) * seen
-        log_priors = np.log(np.array(list(sizes.values())) / max(sum(sizes.values()), 1))
+        learned = np.log((counts + np.float32(smoothing)) / totals)
+        likeliest = learned.max(axis=0, initial=-np.inf)
+        unknown = np.minimum(likeliest + math.log(MAX_SURPRISE), -bits * math.log(2))
+        log_likelihoods = np.vstack([np.where(seen, learned, likeliest), unknown])
+        # The unknown language counts as one more document.
+        log_priors = np.log(np.array([*sizes.values(), 1]) / (sum(sizes.values()) + 1))
         return cls(languages, log_priors, np.ascontiguousarray(log_likelihoods.T), longest)
 
-    def posteriors(self, texts: Sequence[str]) -> np.ndarray:
-        """Each text's probability of being in each language."""
+    def log_posteriors(self, texts: Sequence[str]) -> np.ndarray:
+        """The log of each text's probability of being in each learned language."""
         scores = np.tile(self.log_priors, (len(texts), 1))
-        step = max(_CELLS_AT_ONCE // len(self.languages), 1)
+        step = max(_CELLS_AT_ONCE // len(self.log_priors), 1)
         for grams in _hashed_grams(texts, self.longest, len(self.log_likelihoods).bit_length() - 1):
             owners = np.repeat(np.arange(len(texts)), np.diff(grams.bounds))
             for first in range(0, len(owners), step):
                 starts = np.flatnonzero(begins_run(owners[first : first + step]))
                 terms = self.log_likelihoods.take(grams.values[first : first + step], axis=0)
                 scores[owners[first + starts]] += np.add.reduceat(terms, starts, dtype=np.float64)
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        scores -= scores.max(axis=1, keepdims=True)
+        return scores[:, :-1] - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
     def _guesses(self, texts: Sequence[str]) -> list[tuple[str, float]]:
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
+        log_chances = self.log_posteriors(texts)
+        # A score of exactly 0 is left to the undetermined texts.
+        scores = np.maximum(np.exp(log_chances.max(axis=1)), np.finfo(float).tiny)
         return [
-            (self.languages[chances.argmax()], chances.max()) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
-            for text, chances in zip(texts, self.posteriors(texts))
+            (self.languages[best], score) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
+            for text, best, score in zip(texts, log_chances.argmax(axis=1), scores)
         ]
 
     def guess(self, spark: SparkSession) -> Column:
         """A struct of the likeliest language of a row's ``text``, ``lang_pred``, and its probability, ``score``.
 
-        Ties go to the language that sorts first. A text that is null or has no letter is ``und`` with score 0.
+        Ties go to the language that sorts first. A text that is null or has no letter is ``und`` with score 0. A text
+        in none of the learned languages gets the least unlikely of them, with a score near 0.
         """
         ship_library(spark)
         shared = spark.sparkContext.broadcast(self)

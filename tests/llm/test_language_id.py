@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 from sproutcast.llm.language_id import LanguageModel, identify_languages, keep_identified
-from tests.llm.corpus import documents, odd_rows, with_clashes
+from sproutcast.sources.tables import load_table
+from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, table
 
 LABELLED = [
@@ -54,6 +55,19 @@ def test_the_whole_text_decides_and_unwanted_languages_go(spark, model):
     assert_same_rows(keep_identified(docs, model, min_score=0).select("doc_id"), [(1,), (2,), (5,)])
 
 
+def test_texts_in_unlearned_scripts_go_while_unfamiliar_words_and_all_sample_documents_stay(spark, medium_dir):
+    samples = load_table(spark, medium_dir, "documents")
+    model = LanguageModel.fit(samples)
+    foreign = ["Кошка сидит на ковре и смотрит в окно.", "猫坐在垫子上看着窗外。", "Η γάτα κάθεται στο χαλί. " * 5000]
+    quoting = f"{samples.where('n_chars > 500').first().text} {foreign[0]}"
+    familiar = [quoting, "Quick zephyrs blow, vexing daft Jim.", prose("random letters", 300)]
+    docs = documents(spark, list(enumerate([*familiar, *foreign])))
+    assert_same_rows(keep_identified(docs, model).select("doc_id"), [(0,), (1,), (2,)])
+    assert {row.lang_pred for row in identify_languages(docs, model).collect()} <= set(model.languages)
+    assert keep_identified(docs, model, min_score=0).count() == 6
+    assert keep_identified(samples, model).count() == samples.count()
+
+
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark):
     docs = table(spark, "doc_id long, text string, lang string", [(1, "words", None), (2, "12", None)])
     blank = LanguageModel.fit(docs)

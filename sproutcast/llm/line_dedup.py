@@ -24,6 +24,7 @@ from sproutcast.llm.arrays import GOLDEN_STEP, scrambled
 from sproutcast.llm.documents import KEY, keyed
 from sproutcast.llm.staging import settle, shuffle_width
 from sproutcast.llm.words import PORTION, code_points, powers
+from sproutcast.relational.lookups import with_entry
 from sproutcast.runtime.shipping import ship_library
 
 # Where a line stands; sorting by it puts earlier lines first.
@@ -93,8 +94,9 @@ def _segments(max_edits: int) -> Column:
 def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """The distinct lines that share a segment with another, each with a ``rank`` that follows their order."""
     segments = distinct.select(*_PLACE, F.explode("segments").alias("segment"))
-    shared = settle(segments.groupBy("segment").count().where("count > 1").select("segment"), "shared-segments")
-    wanted = _by_document(segments.join(shared, "segment", "left_semi"))
+    shared = settle(segments.groupBy("segment").count().where("count > 1"), "shared-segments")
+    # Any number of lines may begin alike, so hot segments are salted. The alphabet bounds the lines of one variant.
+    wanted = _by_document(with_entry(segments, shared, ["segment"], _PLACE).where("count > 1").select(*_PLACE))
     picked = "inline(transform(line_nos, n -> struct(n AS line_no, make_valid_utf8(lines[n]) AS line)))"
     lines = texts.join(wanted, KEY).selectExpr(*KEY, "line_nos", f"explode(array({_LINES})) AS lines")
     ordered = settle(lines.selectExpr(*KEY, picked), "suspect-lines").orderBy(*_PLACE)

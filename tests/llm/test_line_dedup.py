@@ -43,6 +43,14 @@ def test_lines_go_exactly_if_an_earlier_one_is_within_the_bound(spark, edits):
     assert_same_rows(remove_repeated_lines(documents(spark, rows), edits), expected)
 
 
+def test_lines_that_all_begin_alike_are_told_apart_without_a_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    lines = [f"{'Posted in the archive under':<40}{prose(number, 20)[:30]}" for number in range(90)]
+    rows = list(enumerate([*lines, lines[7][:-1], lines[8]]))
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    assert_same_rows(cleaned.select("doc_id", "text"), [*enumerate([*lines, "", ""])])
+
+
 def test_odd_rows_and_a_common_line(spark):
     long, footer = prose("long", 30_000), prose("footer", 12)
     untouched = [(doc_id, (text or "").count("\n") + 1, 0, [], text or "") for doc_id, text in odd_rows()]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutcast.llm.staging import settle
+from sproutcast.relational.lookups import LookupTable, look_up
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -11,16 +12,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two integer columns. In each round a node takes its smallest neighbour as its parent and then
     hangs itself on its grandparent, while its other edges move up to the parents of their ends. The edges never
-    grow in number, and long chains halve, until only stars are left. No step gathers a node's neighbours.
+    grow in number, and long chains halve, until only stars are left. No step gathers a node's neighbours, and the
+    edges of a very large star are spread over all tasks.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lower")).where("node > lower")
     edges = settle(edges.distinct(), "edges")
     while True:
-        parents = settle(edges.groupBy("node").agg(F.min("lower").alias("parent")), "parents")
+        parents = LookupTable.stored(settle(edges.groupBy("node").agg(F.min("lower").alias("parent")), "parents"))
+        of_node = parents.lookup({"node": F.col("node")}, {"parent": "parent"})
+        of_lower = parents.lookup({"node": F.col("lower")}, {"above": "parent"})
         lifted = (
-            edges.join(parents, "node")
-            .join(parents.toDF("lower", "above"), "lower", "left")
+            look_up(edges, [of_node, of_lower], ["node", "lower"])
             .selectExpr(
                 "if(lower = parent, node, parent) AS one",
                 "coalesce(above, lower) AS other",

@@ -10,6 +10,8 @@ A *crowd* is a neighbourhood too large for a task. Three steps deal with it, and
 first compared with one central *hub*, which settles a large group of close copies in linear time. They are then
 regrouped by their rarest shingles, which dissolves a crowd that merely shares boilerplate. What is still too large
 is cut into blocks, and compared block against block except where both blocks already hang on the same hub.
+
+One text, bucket, leader, hub or class may stand for much of the corpus, so every join on these salts its hot keys.
 """
 
 import math
@@ -29,6 +31,7 @@ from sproutcast.llm.hash_index import HashIndex
 from sproutcast.llm.shingles import ROUNDING, reaches, similar_sets, token_sets, weighted_shingles
 from sproutcast.llm.staging import settle
 from sproutcast.llm.words import powers, text_portions
+from sproutcast.relational.lookups import with_entry
 from sproutcast.runtime.shipping import ship_library
 
 # In a block, a text counts as one more document for each this many bytes.
@@ -86,13 +89,17 @@ class NearCopies:
         roots = connected_components(self._links(texts, nodes))
         rooted = nodes.drop("buckets").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         keeper = F.min(F.struct(*KEY, "doc_id")).alias("keeper")
-        classes = settle(rooted.groupBy("root").agg(keeper, F.sum("copies").alias("class_size")), "classes")
-        return signed.join(rooted.select("digest", "root").join(classes, "root"), "digest").selectExpr(
+        classes = rooted.groupBy("root").agg(keeper, F.sum("copies").alias("class_size"))
+        # Most documents are alone in their class, and need no entry.
+        classes = settle(classes.where("class_size > 1"), "classes")
+        classed = with_entry(rooted.select("digest", "root"), classes, ["root"], ["digest"]).where("class_size > 1")
+        classed = settle(classed.drop("root"), "classed-texts")
+        return with_entry(signed.select(*KEY, "doc_id", "digest"), classed, ["digest"], KEY).selectExpr(
             *KEY,
             "doc_id",
-            "keeper.doc_id AS class_id",
-            "class_size",
-            "id_key = keeper.id_key AND text_key = keeper.text_key AS kept",
+            "if(keeper IS NULL, doc_id, keeper.doc_id) AS class_id",
+            "coalesce(class_size, 1) AS class_size",
+            "keeper IS NULL OR id_key = keeper.id_key AND text_key = keeper.text_key AS kept",
         )
 
     def _bands(self, text: Column) -> Column:
@@ -120,11 +127,11 @@ class NearCopies:
 
         sizes = members.groupBy("leader").agg(F.sum("load").alias("total"), F.sum("shared").alias("pull"))
         crowds = settle(sizes.where(F.col("total") > self.block_size), "crowds")
-        roomy = members.join(crowds, "leader", "left_anti")
-        placed = roomy.selectExpr("leader", "-1L AS tile", "node", "node AS label")
+        members = with_entry(members, crowds, ["leader"], ["node"])
+        placed = members.where("total IS NULL").selectExpr("leader", "-1L AS tile", "node", "node AS label")
         if crowds.isEmpty():
             return self._compare(placed, bodies)
-        crowded = self._hang_on_hubs(members.join(crowds, "leader"), bodies)
+        crowded = self._hang_on_hubs(members.where("total IS NOT NULL"), bodies)
         rare = settle(crowded.select("node", "load", self._rare_buckets(crowded).alias("buckets")), "rare-buckets")
         regrouped = _neighbourhoods(rare).join(crowded.select("node", "label"), "node")
         placed = placed.unionByName(self._tiles(settle(regrouped, "regrouped")))
@@ -133,7 +140,8 @@ class NearCopies:
     def _hang_on_hubs(self, members: DataFrame, bodies: DataFrame) -> DataFrame:
         """Each member's text and ``label``: its hub if the two are linked, or else itself.
 
-        Its hub is that of its leaders which shares the most bands with all of its own members.
+        Its hub is that of its leaders which shares the most bands with all of its own members. A hub's members are
+        dealt into parts of about a block, and each part meets a copy of the hub's text.
         """
 
         @F.arrow_udf("boolean")
@@ -147,7 +155,12 @@ class NearCopies:
             return pa.array(verdicts, pa.bool_())
 
         hubs = members.groupBy("node", "load").agg(F.max_by("leader", F.struct("pull", "leader")).alias("hub"))
-        pairs = hubs.join(bodies, "node").join(bodies.toDF("hub", "hub_text"), "hub")
+        hubs = settle(hubs, "hubs")
+        parts = settle(hubs.groupBy("hub").agg(F.ceil(F.sum("load") / self.block_size).alias("parts")), "hub-parts")
+        dealt = with_entry(hubs, parts, ["hub"], ["node"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        hub_texts = bodies.toDF("hub", "hub_text").join(parts, "hub")
+        hub_texts = hub_texts.selectExpr("hub", "hub_text", "explode(sequence(0, parts - 1)) AS part")
+        pairs = dealt.join(bodies, "node").repartition("hub", "part").join(hub_texts.hint("merge"), ["hub", "part"])
         label = F.when(linked("text", "hub_text"), F.col("hub")).otherwise(F.col("node"))
         return settle(pairs.select("node", "load", "text", label.alias("label")), "crowd-members")
 
@@ -210,7 +223,8 @@ class NearCopies:
         block = "if(label = core, open_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), open_blocks))"
         partners = "explode(sequence(0, open_blocks - 1 + if(label = core, 0, core_blocks)))"
         tile = "least(block, partner) * (open_blocks + core_blocks) + greatest(block, partner)"
-        blocked = members.join(settle(layouts, "layouts"), "leader").selectExpr("*", f"{block} AS block")
+        laid_out = with_entry(members, settle(layouts, "layouts"), ["leader"], ["node"])
+        blocked = laid_out.where("core IS NOT NULL").selectExpr("*", f"{block} AS block")
         paired = blocked.selectExpr("*", f"{partners} AS partner")
         return paired.selectExpr("leader", f"{tile} AS tile", "node", "label")
 
@@ -234,5 +248,5 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     leaders = settle(buckets.where("leader < last").drop("last"), "bucket-leaders")
-    members = entries.join(leaders, "bucket").groupBy("leader", "node", "load").agg(F.count("*").alias("shared"))
-    return settle(members, "neighbourhoods")
+    led = with_entry(entries, leaders, ["bucket"], ["node"]).where("leader IS NOT NULL")
+    return settle(led.groupBy("leader", "node", "load").agg(F.count("*").alias("shared")), "neighbourhoods")

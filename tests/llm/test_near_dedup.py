@@ -11,6 +11,8 @@ from sproutcast.llm.near_dedup import NearCopies
 from tests.llm.corpus import documents, odd_rows, prose, reworded, words
 from tests.support import assert_same_rows, table
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
 
 def brute_force(rows) -> list[tuple]:
     shingles = {}
@@ -36,20 +38,23 @@ def test_signatures_agree_as_often_as_the_weighted_similarity_says(n_elements, s
     assert np.array_equal(left, dart_signatures(sets.where(sets.owner == 0), 1, 4096)[0])
 
 
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, configure):
+    configure(BROADCAST_LIMIT, -1)
     chain = random.Random(0).sample(range(40), 40)
     edges = [*pairwise(chain), *((199, leaf) for leaf in range(100, 199)), *pairwise([300, 301, 302, 300]), (9, 9)]
     expected = [(node, node // 100 * 100) for node in (*range(1, 40), *range(101, 200), 301, 302)]
     assert_same_rows(connected_components(table(spark, "a long, b long", edges * 2)), expected)
 
 
-@pytest.mark.parametrize("block_size", [256, 4])
-def test_classes_are_those_of_comparing_all_pairs(spark, block_size):
+@pytest.mark.parametrize("block_size, broadcast_limit", [(256, "10MB"), (4, "10MB"), (4, -1)])
+def test_classes_are_those_of_comparing_all_pairs(spark, configure, block_size, broadcast_limit):
+    configure(BROADCAST_LIMIT, broadcast_limit)
     texts = [reworded(prose("crowd", 150), number, number % 7) for number in range(60)]
     texts += [f"{prose('boilerplate', 70)} {prose(number, 4 + number)}" for number in range(30)]
     texts += [" ".join(prose("drift", 200).split()[first : first + 100]) for first in range(0, 100, 9)]
     texts += [reworded(prose(number // 2, 120), number, number % 2 * (1 + number % 5)) for number in range(30)]
     texts += ["again " * 44, "again " * 54, "again " * 100, "Two words", "two, WORDS!", "two", texts[0], texts[0]]
+    texts += [prose("copied", 30)] * 80
     rows = list(zip(random.Random(0).sample(range(1000), len(texts)), texts))
     assert_same_rows(NearCopies(block_size=block_size).classes(documents(spark, rows)), brute_force(rows))
 

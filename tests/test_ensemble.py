@@ -108,6 +108,17 @@ def test_the_ensemble_scores_held_out_and_test_sessions(spark, signal_dir, train
     assert_skilful(test, LABEL, "probability")
 
 
+def test_fifteen_folds_and_three_seeds_log_every_score_once(periods, train, test_outcomes, tmp_path):
+    run = cross_validate(*periods, str(tmp_path), Settings(boosting=Boosting(rounds=1)), [DAYS_120])
+    held_out, test = run.held_out_log.toPandas(), run.test_log.toPandas()
+    assert len(held_out) == len(held_out.drop_duplicates(["id", "random_state"])) == 1500 * 3
+    assert len(test) == len(test.drop_duplicates(["id", "fold", "random_state"])) == 400 * 15 * 3
+    assert set(held_out.fold) == set(range(15)) and set(held_out.random_state) == {42, 2024, 888}
+    assert held_out.merge(train, on="id").groupby("farmer_name", dropna=False).fold.nunique().max() == 1
+    assert test.groupby(["fold", "random_state"]).score_b.mean().nunique() == 15 * 3
+    assert_skilful(run.test_probabilities.toPandas().merge(test_outcomes, on="id"), LABEL, "probability")
+
+
 def test_the_forecast_is_monotone_dampened_and_skilful(spark, signal_dir, test_outcomes):
     delivered = training.multi_horizon_scores(spark, signal_dir).toPandas().merge(test_outcomes, on="id")
     scores = delivered.filter(regex="_auc$").to_numpy()

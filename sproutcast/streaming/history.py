@@ -9,21 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutcast.functions.dates import usable_day, utc_day
-from sproutcast.operators.history import ENTITY_KEY, entity_tallies, mean_labels, tallied_rates
+from sproutcast.operators.history import ENTITY_KEY, entity_tallies, label_tallies, tallied_rates
 from sproutcast.relational.versions import add_up, latest
-from sproutcast.runtime.scratch import checkpoint
 from sproutcast.schema import ID, LABELS, NAME_COLUMNS, SESSION_SCHEMA, TRAINING_DAY, UPDATED_AT, session_columns
 from sproutcast.sources.stored import BatchLog, KeyedTable
-from sproutcast.streaming.job import STATE_PARTITIONS, StreamJob
+from sproutcast.streaming.job import StreamJob
 
 # What each job reads of a record. Spark does not prune a stream's columns, so sources declare only these.
 SESSION_UPSERT_INPUT = SESSION_SCHEMA
 ENTITY_RATES_INPUT = session_columns(ID, *NAME_COLUMNS, *LABELS, UPDATED_AT)
 MONTHLY_ADOPTION_INPUT = session_columns(TRAINING_DAY, "county", *LABELS, UPDATED_AT)
 
-# The monthly totals do not grow with the records, and every partition of state costs files in every batch.
-MONTHLY_STATE_PARTITIONS = 4
-
 
 def session_upsert(records: DataFrame, folder: str) -> StreamJob:
     """Keep each id's latest version. Records without an id go to the log ``FOLDER/quarantine``.
@@ -59,25 +55,21 @@ def entity_rates(records: DataFrame, folder: str) -> StreamJob:
 def monthly_adoption(records: DataFrame, folder: str) -> StreamJob:
     """Keep volume, late arrivals and adoption rates per county and month in which the sessions took place.
 
-    Months and counties are few, so their running totals live in stream state and only changed lines are stored.
+    Each batch's tallies are added to the table. Without stream state, the job can resume on a cluster of any size.
     """
     spark, keys, day = records.sparkSession, ["month_start", "county"], F.col("day")
-    months = (
-        records.withColumn("day", usable_day(F.col(TRAINING_DAY)))
-        .where(day.isNotNull())
-        .groupBy(F.trunc(day, "month").alias("month_start"), "county")
-        .agg(
+    tallies = KeyedTable(spark, f"{folder}/table", keys, partial(add_up, keys=keys))
+    dated = records.withColumn("day", usable_day(F.col(TRAINING_DAY))).where(day.isNotNull())
+
+    def add(batch: DataFrame, number: int) -> None:
+        months = batch.groupBy(F.trunc(day, "month").alias("month_start"), "county").agg(
             F.count("*").alias("sessions"),
             F.count_if(utc_day(F.col(UPDATED_AT)) > F.last_day(day)).alias("late_sessions"),
-            *mean_labels(),
+            *label_tallies(),
         )
-    )
-    # A line's session count only grows, so the version with the most sessions is the newest.
-    table = KeyedTable(spark, f"{folder}/table", keys, partial(latest, keys=keys, precedence=["sessions"]))
+        tallies.merge(str(number), months)
 
-    def update(changed: DataFrame, number: int) -> None:
-        # State only advances if the batch is computed, even when the table already holds it.
-        table.merge(str(number), checkpoint(changed))
+    def rates() -> DataFrame:
+        return tallies.read().select(*keys, "sessions", "late_sessions", *tallied_rates())
 
-    writer = months.writeStream.outputMode("update").foreachBatch(update)
-    return StreamJob(spark, folder, writer, table.read, {STATE_PARTITIONS: str(MONTHLY_STATE_PARTITIONS)})
+    return StreamJob(spark, folder, dated.writeStream.foreachBatch(add), rates)

@@ -4,34 +4,28 @@ Each job owns one folder that holds both its table and its checkpoint. Starting
 resumes it, and a batch that Spark replays after a stop is recognised by its number and not applied twice.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sproutcast.sources.stored import BatchLog
 
-# The setting that, at a stream's first start, fixes how its state is split.
-STATE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class StreamJob:
-    """``result`` reads the job's table as it stands. ``settings`` are Spark settings for this stream alone."""
+    """``result`` reads the job's table as it stands."""
 
     spark: SparkSession
     folder: str
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
-    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job. The arguments are those of ``DataStreamWriter.trigger``."""
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _session_settings(self.spark, self.settings):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Work through all input that has arrived, stop, and return the table."""
@@ -59,19 +53,3 @@ def appending(rows: DataFrame, step: Callable[[DataFrame], DataFrame], folder: s
         return log.read() if log.folders() else step(spark.read.schema(rows.schema).parquet())
 
     return StreamJob(spark, folder, rows.writeStream.foreachBatch(append), result)
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies its session's settings as it starts, so they need only hold for that moment."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -14,6 +14,7 @@ from sproutcast.queries import streams
 from sproutcast.relational.lookups import LookupTable, look_up, matching_rows
 from sproutcast.schema import SESSION_SCHEMA
 from sproutcast.sources.tables import load_table
+from sproutcast.streaming.history import MONTHLY_ADOPTION_INPUT, monthly_adoption
 from sproutcast.streaming.job import StreamJob
 from sproutcast.streaming.monitoring import waiting_table
 from sproutcast.streaming.scoring import SESSION_FEATURES_INPUT, session_features
@@ -95,6 +96,13 @@ def test_the_loss_monitor_keeps_only_unmatched_ids(spark, untidy_dir, tmp_path):
     assert_same_rows(waiting_table(spark, f"{tmp_path}/job").read().select("id"), zip(unmatched))
 
 
+def test_the_monthly_totals_keep_no_state_that_would_fix_the_shuffle_width(spark, untidy_dir, tmp_path):
+    records = replay_table(spark, f"{untidy_dir}/{PRIOR}.parquet", MONTHLY_ADOPTION_INPUT, f"{tmp_path}/landing")
+    query = monthly_adoption(records, str(tmp_path)).start(availableNow=True)
+    query.awaitTermination()
+    assert [batch.stateOperators for batch in query.recentProgress] == [[], [], []]
+
+
 def test_a_table_is_replayed_whole_in_several_batches(spark, untidy_dir, tmp_path):
     records = replay_table(spark, f"{untidy_dir}/{TRAIN}.parquet", SESSION_SCHEMA, f"{tmp_path}/landing")
     sizes = []

@@ -1,6 +1,10 @@
 """Intermediate tables of jobs whose shuffles are as large as the corpus."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
+from pyspark.sql import DataFrame, SparkSession
 
 from sproutcast.runtime.scratch import stage
 
@@ -11,18 +15,34 @@ _WHILE_SETTLING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+# Per session, its own values of those settings, once for each table that is being written.
+_own_settings: dict[SparkSession, list[dict[str, str]]] = {}
+_lock = Lock()
 
-def settle(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` into the shared folder, sparing the executors' disks and memory."""
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_SETTLING}
+
+@contextmanager
+def frugal_settings(spark: SparkSession) -> Iterator[None]:
+    """Spare the executors' disks and memory. Where threads overlap, the last to leave restores the session."""
+    with _lock:
+        writers = _own_settings.setdefault(spark, [])
+        writers.append(writers[0] if writers else {name: spark.conf.get(name) for name in _WHILE_SETTLING})
     try:
         for name, value in _WHILE_SETTLING.items():
-            settings.set(name, value)
-        return stage(rows, purpose)
+            spark.conf.set(name, value)
+        yield
     finally:
-        for name, value in before.items():
-            settings.set(name, value)
+        with _lock:
+            before = writers.pop()
+            if not writers:
+                del _own_settings[spark]
+                for name, value in before.items():
+                    spark.conf.set(name, value)
+
+
+def settle(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` into the shared folder under ``frugal_settings``."""
+    with frugal_settings(rows.sparkSession):
+        return stage(rows, purpose)
 
 
 def shuffle_width(rows: DataFrame) -> int:

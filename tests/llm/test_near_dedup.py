@@ -8,8 +8,9 @@ import pytest
 from sproutcast.llm.components import connected_components
 from sproutcast.llm.darts import WeightedSets, dart_signatures
 from sproutcast.llm.near_dedup import NearCopies
+from sproutcast.llm.queries import near_duplicates
 from tests.llm.corpus import documents, odd_rows, prose, reworded, words
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, frame, table
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -19,9 +20,10 @@ def brute_force(rows) -> list[tuple]:
     for doc_id, text in rows:
         own = words(text)
         shingles[doc_id] = Counter(tuple(own[first : first + 5]) for first in range(max(len(own) - 4, 1)))
+    distinct = {doc_id: set(own) for doc_id, own in shingles.items()}
     classes = {doc_id: {doc_id} for doc_id in shingles}
     for (one, left), (other, right) in combinations(shingles.items(), 2):
-        if 5 * (left & right).total() >= 4 * (left | right).total():
+        if distinct[one] & distinct[other] and 5 * (left & right).total() >= 4 * (left | right).total():
             merged = classes[one] | classes[other]
             classes |= dict.fromkeys(merged, merged)
     return [(doc_id, min(own), len(own), doc_id == min(own)) for doc_id, own in classes.items()]
@@ -59,6 +61,13 @@ def test_classes_are_those_of_comparing_all_pairs(spark, configure, block_size,
     assert_same_rows(NearCopies(block_size=block_size).classes(documents(spark, rows)), brute_force(rows))
 
 
+def test_the_sample_documents_fall_into_the_classes_of_comparing_all_pairs(spark, medium_dir):
+    docs = frame(medium_dir, "documents")
+    expected = brute_force(zip(docs.doc_id, docs.text))
+    assert sum(kept for *_, kept in expected) < docs.text.nunique()
+    assert_same_rows(near_duplicates(spark, medium_dir), expected)
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (None, reworded(prose("long", 30_000), 1, 100))]
     together = [(9000, 9000, 4, True), (9001, 9000, 4, False), (9002, 9000, 4, False), (None, 9000, 4, False)]

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sproutcast.functions.csv_fields import MISSING_TOKENS, is_well_quoted, split_fields
 from sproutcast.plans.deliver import deliver
@@ -96,3 +97,15 @@ def test_a_failed_rerun_leaves_the_earlier_result_in_place(spark, tmp_path, name
     with pytest.raises(Exception, match="made-up stop"):
         write_csv(spark.range(4).selectExpr("if(id = 3, raise_error('made-up stop'), id) AS id"), str(tmp_path / name))
     assert rows_of(read_input(spark, str(tmp_path / name))) == [("0",), ("1",)]
+
+
+def test_one_large_partition_is_read_back_by_several_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "1MB")
+    rows = spark.range(450_000, numPartitions=1).withColumn("text", F.lit("two\nlines"))
+    write_csv(rows, str(tmp_path / "folder"))
+    read = read_declared_csv(spark, str(tmp_path / "folder"), rows.schema).where(F.col("text") == "two\nlines")
+    per_task = [size for _, size in rows_of(read.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 450_000 and max(per_task) <= 200_000
+
+    write_csv(rows, str(tmp_path / "single"), single_file=True)
+    assert len(list((tmp_path / "single").glob("*.csv"))) == 1

@@ -14,12 +14,14 @@ from sproutcast.queries import streams
 from sproutcast.relational.lookups import LookupTable, look_up, matching_rows
 from sproutcast.schema import SESSION_SCHEMA
 from sproutcast.sources.tables import load_table
-from sproutcast.streaming.history import MONTHLY_ADOPTION_INPUT, monthly_adoption
+from sproutcast.streaming.history import MONTHLY_ADOPTION_INPUT, monthly_adoption, session_upsert
 from sproutcast.streaming.job import StreamJob
 from sproutcast.streaming.monitoring import waiting_table
 from sproutcast.streaming.scoring import SESSION_FEATURES_INPUT, session_features
 from sproutcast.streaming.sources import replay_table
 from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.test_versions import TOPIC_BYTES, wide_sessions
+from tests.traffic import shuffled_bytes
 
 PRIOR, TRAIN, TEST, SCORES = "prior_sessions", "train_sessions", "test_sessions", "horizon_scores"
 
@@ -109,3 +111,16 @@ def test_a_table_is_replayed_whole_in_several_batches(spark, untidy_dir, tmp_pat
     writer = records.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     StreamJob(spark, str(tmp_path), writer, result=lambda: None).catch_up()
     assert sizes == [40, 40, 40]
+
+
+def test_a_stream_shuffles_only_the_sessions_that_come_more_than_once(spark, tmp_path):
+    count, source, result = 330_000, str(tmp_path / "source"), str(tmp_path / "result")
+    # The last session is a correction of the first, and lies in another batch.
+    is_last = F.col("id") == str(count - 1)
+    correction = {"id": F.when(is_last, "0").otherwise(F.col("id")), "updated_at": F.timestamp_seconds(F.col("late"))}
+    sessions = wide_sessions(spark, count).withColumn("late", is_last.cast("int")).withColumns(correction)
+    sessions.drop("late").write.parquet(source)
+    job = session_upsert(replay_table(spark, source, SESSION_SCHEMA, str(tmp_path / "landing")), str(tmp_path / "job"))
+
+    assert 0 < shuffled_bytes(spark, lambda: job.catch_up().write.parquet(result)) < count * TOPIC_BYTES / 2
+    assert_same_rows(spark.read.parquet(result).groupBy(F.unix_seconds("updated_at")).count(), [(0, count - 2), (1, 1)])

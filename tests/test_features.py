@@ -127,3 +127,9 @@ def test_a_column_that_is_text_in_one_file_only_is_coded_in_both(periods):
     history, train, test = periods
     numbers, texts = (test.withColumn("age", F.lit(35).cast(kind)) for kind in ("bigint", "string"))
     assert_same_rows(build_features(history, train, numbers), build_features(history, train, texts))
+
+
+def test_vectors_do_not_store_the_zeros_of_absent_terms(model, periods):
+    vectors = [row[VECTOR] for row in model.vectors(periods[1]).collect()]
+    assert {vector.size for vector in vectors} == {len(model.names)}
+    assert sum(len(vector.values) for vector in vectors) < len(vectors) * len(model.names) / 2

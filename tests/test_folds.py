@@ -1,12 +1,13 @@
 """Folds never split a farmer, are balanced in positives and rows, and do not depend on row order."""
 
 import random
+from datetime import date
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sproutcast.operators.folds import assign_folds, fold_column
+from sproutcast.operators.folds import assign_folds, fold_column, split_by_date
 from sproutcast.queries import training
 from sproutcast.schema import DAYS_7
 from sproutcast.sources.tables import load_table
@@ -66,3 +67,11 @@ def test_a_split_has_no_farmer_on_both_sides(spark, small_dir):
     split = training.fold_split(spark, small_dir).toPandas()
     assert split.groupby("farmer_name", dropna=False).held_out.nunique().max() == 1
     assert split.held_out.mean() == pytest.approx(1 / 15, abs=0.02)
+
+
+def test_only_real_days_from_the_cutoff_on_are_held_out(spark):
+    # The malformed days are made up for the test.
+    late = [("2024-10-01",), ("2025-01-31",)]
+    others = [("2024-09-30",), ("2025-02-30",), ("2025-1-1",), ("31/12/2024",), ("2024-10-01 ",), ("",), (None,)]
+    fitting, held_out = split_by_date(table(spark, "training_day string", late + others), date(2024, 10, 1))
+    assert rows_of(held_out) == late and rows_of(fitting) == rows_of(others)

@@ -11,6 +11,7 @@ from sproutcast.operators.metrics import RANKING_DECIMALS, class_counts
 from sproutcast.relational.lookups import LookupTable, look_up
 from sproutcast.relational.ordering import running_sums
 from sproutcast.relational.reshape import one_row_each
+from sproutcast.relational.sizing import bounded_tasks
 from sproutcast.runtime.scratch import checkpoint
 
 
@@ -21,12 +22,13 @@ def compare_scores(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     The AUC gap's error is DeLong's. It rests on each session's *placement*: the share of the other class that it is
     ranked rightly against, ties counting half. New scores are computed ones, and so are rounded for ranking.
     """
-    pairs = checkpoint(pairs)
-    ranked_by = {"old": F.col("old"), "new": F.round("new", RANKING_DECIMALS)}
+    pairs = checkpoint(pairs.withColumn("_rounded", F.round("new", RANKING_DECIMALS)))
+    ranked_by = {"old": F.col("old"), "new": F.col("_rounded")}
+    tasks = bounded_tasks(pairs.sparkSession, pairs.count() * len(ranked_by))
     scores = pairs.select(*keys, "label", one_row_each({"run": run, "score": by} for run, by in ranked_by.items()))
     counts = scores.groupBy(*keys, "run", "score").agg(*class_counts())
     up_to = {"hits": F.col("positives"), "misses": F.col("negatives")}
-    placements = running_sums(counts, [*keys, "run"], [F.col("score")], up_to).selectExpr(
+    placements = running_sums(counts, [*keys, "run"], [F.col("score")], up_to, tasks).selectExpr(
         *(*keys, "run", "score"),
         "try_divide(misses - negatives / 2, misses_total) AS of_positive",
         "try_divide(hits_total - hits + positives / 2, hits_total) AS of_negative",

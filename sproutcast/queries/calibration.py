@@ -193,7 +193,8 @@ FROM {calibrated_sql(_HELD_OUT)} GROUP BY ALL
 def cross_fitted_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold scores calibrated on the other folds, so that no session's own label flatters its score."""
     held_out = _load_held_out(spark, data_dir)
-    return blending.out_of_fold(Calibrators.cross_fit(held_out).blended(held_out)).drop("n_states")
+    n_rows = load_table(spark, data_dir, "validation_scores").count()
+    return blending.out_of_fold(Calibrators.cross_fit(held_out).blended(held_out), n_rows).drop("n_states")
 
 
 CROSS_FITTED_CALIBRATION_SQL = f"""

@@ -7,7 +7,9 @@ import pytest
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import functions as F
 
-from sproutcast.operators.blending import Calibrators, average_folds
+from sproutcast.operators.blending import Calibrators, average_folds, labelled_log, out_of_fold
+from sproutcast.relational import sizing
+from sproutcast.schema import DAYS_7
 from tests.support import assert_same_rows, rows_of, table
 
 LOG = "id string, horizon int, fold int, random_state int, score_a double, score_b double, label int"
@@ -56,3 +58,13 @@ def test_folds_weigh_equally_however_many_repetitions_each_has(spark):
     blends = [("x", 7, 0, 0.1), ("x", 7, 0, 0.2), ("x", 7, 0, 0.3), ("x", 7, 1, 0.8), ("x", 7, 2, None)]
     averaged = average_folds(table(spark, "id string, horizon int, fold int, blend double", blends))
     assert_same_rows(averaged, [("x", 7, 2, 0.5, 0.2, 0.8)])
+
+
+def test_a_task_labels_and_averages_a_bounded_number_of_logged_rows(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MOST_ROWS", 100)
+    ids = spark.range(1000, numPartitions=1).selectExpr("string(id) AS id")
+    log = ids.selectExpr("id", "7 AS horizon", "0 AS fold", "0.5D AS blend")
+    labelled = labelled_log(log, ids.withColumn(DAYS_7.label, F.lit(1)), [DAYS_7])
+    for rows in (labelled, out_of_fold(log.withColumn("label", F.lit(1)), n_rows=1000)):
+        per_task = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+        assert sum(per_task) == 1000 and max(per_task) < 150

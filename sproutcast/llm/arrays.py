@@ -1,6 +1,7 @@
 """NumPy helpers for tasks that treat a batch of variable-length rows as one flat array."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,23 @@ import pyarrow as pa
 GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def returning_memory(task: Task) -> Task:
+    """A function for ``mapInArrow`` that ends by handing the memory it has freed back to the system.
+
+    A Python worker outlives its task, and would otherwise stay at its largest size through all later jobs.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values with their bits well mixed. Different values stay different."""

@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutcast.llm.arrays import GOLDEN_STEP, begins_run, scrambled
+from sproutcast.llm.arrays import GOLDEN_STEP, begins_run, returning_memory, scrambled
 from sproutcast.llm.documents import packed, whole_text
+from sproutcast.llm.staging import gather
 from sproutcast.llm.words import Ragged, folded_characters, text_portions
 from sproutcast.relational.reshape import computed_once
 from sproutcast.runtime.shipping import ship_library
@@ -75,6 +76,7 @@ class LanguageModel:
         languages = tuple(sizes)
         bits = min(bits, (MAX_CELLS // (len(languages) + 1)).bit_length() - 1)
 
+        @returning_memory
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros((len(languages), 1 << bits), np.int64)
             for batch in batches:
@@ -86,7 +88,7 @@ class LanguageModel:
             cells = np.flatnonzero(totals)
             yield pa.record_batch({"cell": cells, "n": totals.ravel()[cells]})
 
-        found = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        found = gather(labelled.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")))
         counts = np.zeros((len(languages), 1 << bits), np.float32)
         counts.ravel()[found["cell"].to_numpy()] = found["n"].to_numpy()
         seen = counts.any(axis=0)

@@ -23,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sproutcast.llm.arrays import bounds_of, scrambled
+from sproutcast.llm.arrays import bounds_of, returning_memory, scrambled
 from sproutcast.llm.components import connected_components
 from sproutcast.llm.darts import dart_signatures
 from sproutcast.llm.documents import KEY, keep_once, keyed
 from sproutcast.llm.hash_index import HashIndex
 from sproutcast.llm.shingles import ROUNDING, reaches, similar_sets, token_sets, weighted_shingles
-from sproutcast.llm.staging import settle
+from sproutcast.llm.staging import gather, settle
 from sproutcast.llm.words import powers, text_portions
 from sproutcast.relational.lookups import with_entry
 from sproutcast.runtime.shipping import ship_library
@@ -167,6 +167,7 @@ class NearCopies:
     def _common_tokens(self, crowded: DataFrame) -> pa.Table:
         """The ``token`` values that many members have, roughly how many (``uses``), and one of them as ``holder``."""
 
+        @returning_memory
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sets = token_sets(batch["text"], self.shingle_size)
@@ -178,7 +179,7 @@ class NearCopies:
         counts = crowded.select("node", "text").mapInArrow(count, "token long, uses long, holder long")
         totals = counts.groupBy("token").agg(F.sum("uses").alias("uses"), F.min("holder").alias("holder"))
         common = totals.where(F.col("uses") > self.block_size // 16)
-        return common.orderBy(F.desc("uses"), "token").limit(MAX_COMMON_TOKENS).toArrow()
+        return gather(common.orderBy(F.desc("uses"), "token").limit(MAX_COMMON_TOKENS))
 
     def _rare_buckets(self, crowded: DataFrame) -> Column:
         """Buckets for a member's rarest tokens, one of which it shares with every text that it is linked to.

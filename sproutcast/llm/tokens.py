@@ -3,7 +3,7 @@
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sproutcast.llm.arrays import binary_column, bounds_of, enumerated, flat_bytes, portions
+from sproutcast.llm.arrays import binary_column, bounds_of, enumerated, flat_bytes, portions, returning_memory
 from sproutcast.llm.documents import whole_text
 from sproutcast.llm.words import Ragged
 from sproutcast.runtime.shipping import ship_library
@@ -41,7 +41,10 @@ class Vocabulary:
 
 
 class _Encoder:
-    """Encodes columns of texts. If the tokenizer ignores white space, each distinct word is encoded only once."""
+    """Encodes columns of texts. If the tokenizer ignores white space, each distinct word is encoded only once.
+
+    The words and their ids are remembered as Arrow columns, which take a fraction of the memory of Python objects.
+    """
 
     def __init__(self, definition: str):
         # A task has one core.
@@ -49,37 +52,40 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_by_word = self._ids([_SPACING_PROBE])[0] == b"".join(self._ids(_SPACING_PROBE.split()))
-        self._known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoded.ids, ID_TYPE).tobytes()
-            for part in portions([len(text) + 64 for text in texts], 1 << 18)
-            for encoded in self._tokenizer.encode_batch_fast(texts[part], add_special_tokens=False)
-        ]
+        whole, *by_word = self._ids(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()])).to_pylist()
+        self._word_by_word = whole == b"".join(by_word)
+        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def _ids(self, texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.large_binary())]
+        for part in portions(np.diff(flat_bytes(texts)[1]) + 64, 1 << 18):
+            some = texts[part].to_numpy(zero_copy_only=False).tolist()
+            ids = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            flat, bounds = np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids)))
+            parts.append(binary_column(flat, bounds * ID_TYPE.itemsize).cast(pa.large_binary()))
+        return pa.concat_arrays(parts)
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        known = len(self._words)
+        # Words are numbered as they first appear, so the known ones keep their places.
+        coded = pa.concat_arrays([self._words, words.cast(pa.large_string())]).dictionary_encode()
+        places = coded.indices[known:]
+        ids = pa.concat_arrays([self._word_ids, self._ids(coded.dictionary[known:])])
+        self._words, self._word_ids = coded.dictionary, ids
+        if known > _REMEMBERED_WORDS:
+            used = pc.unique(places)
+            self._words, self._word_ids = coded.dictionary.take(used), ids.take(used)
+        return ids.take(places)
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._word_by_word:
-            data, bounds = flat_bytes(pa.array(self._ids(texts.to_pylist()), pa.large_binary()))
+            data, bounds = flat_bytes(self._ids(texts))
             return Ragged(data.view(ID_TYPE), bounds // ID_TYPE.itemsize)
         split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known = {word: self._known[word] for word in words if word in self._known}
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._ids(new)))
-        encoded = pa.array([self._known[word] for word in words], pa.large_binary())
-        data, bounds = flat_bytes(encoded.take(coded.indices))
+        data, bounds = flat_bytes(self._ids_of_words(split.flatten()))
         return Ragged(data.view(ID_TYPE), bounds[split.offsets.to_numpy()] // ID_TYPE.itemsize)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
-
-
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
     """Each row's token ids and the end id, cut into pieces of ``capacity`` ids; only its last piece may be shorter.
 
@@ -91,10 +97,12 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
     ship_library(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition())
 
+    @returning_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _Encoder(definition.value)
         for batch in batches:
             for part in portions(np.diff(flat_bytes(batch["text"])[1]), _BYTES_AT_ONCE):
-                ids, bounds = _encoder(definition.value).encode(batch["text"][part])
+                ids, bounds = encoder.encode(batch["text"][part])
                 ids, totals = np.insert(ids, bounds[1:], vocabulary.end_id), np.diff(bounds) + 1
                 row, piece = enumerated(-(-totals // capacity))
                 length = np.minimum(totals[row] - piece * capacity, capacity)

@@ -45,3 +45,8 @@ def test_small_fits_are_not_held_back(spark):
 def test_an_ensembles_fits_take_turns_where_memory_is_short(spark, signal_dir, tmp_path, overlaps):
     ensemble.cross_validate(*load_periods(spark, signal_dir), str(tmp_path), QUICK, [DAYS_120])
     assert overlaps == [1] * 6
+
+
+def test_candidates_take_turns_where_memory_is_short(spark, signal_dir, overlaps):
+    selection.candidate_scores(*load_periods(spark, signal_dir), selection.Contest(folds=2))
+    assert overlaps == [1] * 8

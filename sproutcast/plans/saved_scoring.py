@@ -1,6 +1,7 @@
 """Train once and score many times: one job saves an ensemble, another needs only that folder."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,7 @@ from sproutcast.models.ensemble import Settings
 from sproutcast.models.saved_ensemble import Ensemble
 from sproutcast.plans.forecast import report_training
 from sproutcast.runtime import files
+from sproutcast.runtime.concurrency import concurrently
 from sproutcast.schema import HORIZONS, Horizon
 from sproutcast.sources.outputs import write_table
 from sproutcast.sources.tables import read_input
@@ -25,8 +27,7 @@ def run_training(
     if files.count_matching(spark, f"{model_dir}/*"):
         raise FileExistsError(f"{model_dir} is not empty")
     ensemble, run = Ensemble.fit(read_input(spark, history), read_input(spark, train), horizons, settings)
-    report_training(run, model_dir)
-    ensemble.save(model_dir)
+    concurrently(spark, [partial(report_training, run, model_dir), partial(ensemble.save, model_dir)])
     return ensemble
 
 

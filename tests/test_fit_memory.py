@@ -2,15 +2,16 @@
 
 import threading
 import time
+from types import SimpleNamespace
 
 import pytest
 
 from sproutcast.models import ensemble, layout
 from sproutcast.models.boosting import ConstantRate
 from sproutcast.models.ensemble import QUICK
-from sproutcast.plans import selection
+from sproutcast.plans import saved_scoring, selection
 from sproutcast.schema import DAYS_120
-from sproutcast.sources.tables import load_periods
+from sproutcast.sources.tables import load_periods, table_paths
 
 
 @pytest.fixture
@@ -50,3 +51,15 @@ def test_an_ensembles_fits_take_turns_where_memory_is_short(spark, signal_dir, t
 def test_candidates_take_turns_where_memory_is_short(spark, signal_dir, overlaps):
     selection.candidate_scores(*load_periods(spark, signal_dir), selection.Contest(folds=2))
     assert overlaps == [1] * 8
+
+
+def test_an_ensemble_is_saved_while_its_report_is_made(spark, signal_dir, tmp_path, monkeypatch):
+    both, met = threading.Barrier(2, timeout=10), []
+
+    def meet(*_):
+        met.append(both.wait())
+
+    monkeypatch.setattr(saved_scoring.Ensemble, "fit", lambda *_: (SimpleNamespace(save=meet), None))
+    monkeypatch.setattr(saved_scoring, "report_training", meet)
+    saved_scoring.run_training(spark, *table_paths(signal_dir, "prior_sessions", "train_sessions"), str(tmp_path))
+    assert sorted(met) == [0, 1]

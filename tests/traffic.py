@@ -16,3 +16,14 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     before = so_far()
     work()
     return so_far() - before
+
+
+def file_bytes_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The bytes that the work reads from tables and the shared folder, rather than from the executors' caches."""
+
+    def so_far() -> int:
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = so_far()
+    work()
+    return so_far() - before

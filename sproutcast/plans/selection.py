@@ -13,7 +13,7 @@ from sproutcast.operators.features import FeatureSpec
 from sproutcast.operators.folds import FOLDS, is_held_out
 from sproutcast.operators.metrics import ranking_metrics
 from sproutcast.plans.reporting import report_settings, report_table
-from sproutcast.relational.reshape import union_all
+from sproutcast.relational.reshape import one_row_each, union_all
 from sproutcast.runtime import files
 from sproutcast.runtime.concurrency import concurrently
 from sproutcast.runtime.scratch import checkpoint
@@ -45,18 +45,25 @@ def candidate_scores(history: DataFrame, train: DataFrame, test: DataFrame, cont
     """Per candidate and training session: its label, its fold, and the ``probability`` learned from the other folds."""
     horizon, settings = contest.horizon, Settings(contest.folds)
     data = prepare(history, train, test, settings, [horizon], FeatureSpec(), score_test=False)
-    rates = data.fitting_rates([horizon])
+    spark, candidates = train.sparkSession, contest.candidates
+    results = {name: f"_probability_{place}" for place, name in enumerate(candidates)}
 
-    def held_out_scores(name: str, fold: int) -> DataFrame:
-        held_out, learner, rate = is_held_out(horizon, fold), contest.candidates[name], rates[horizon.days, fold]
-        fitting = data.train.where(~held_out)
-        scorer = fit_scorer(fitting, horizon.label, rate, learner, contest.boosting, contest.seed + fold)
-        scored = scorer.score(data.train.where(held_out), "probability").withColumn("candidate", F.lit(name))
-        columns = ["candidate", ID, f"{horizon.label} AS label", f"{fold} AS fold", "probability"]
-        return checkpoint(scored.selectExpr(*columns))
+    def held_out_scores(fold: int, rate: float) -> DataFrame:
+        """The fold's sessions with a column per candidate, from one pass over them."""
+        held_out = is_held_out(horizon, fold)
+        fit = partial(fit_scorer, data.train.where(~held_out), horizon.label, rate)
+        fits = [partial(fit, learner, contest.boosting, contest.seed + fold) for learner in candidates.values()]
+        rows = data.train.where(held_out)
+        for scorer, result in zip(concurrently(spark, fits, data.fits_at_once), results.values()):
+            rows = scorer.score(rows, result)
+        return checkpoint(rows.selectExpr(ID, f"{horizon.label} AS label", f"{fold} AS fold", *results.values()))
 
-    fits = [partial(held_out_scores, name, fold) for name in contest.candidates for fold in range(contest.folds)]
-    return union_all(concurrently(train.sparkSession, fits, data.fits_at_once))
+    with data.cached(len(candidates)):
+        rates = data.fitting_rates([horizon])
+        folds = [partial(held_out_scores, fold, rates[horizon.days, fold]) for fold in range(contest.folds)]
+        scored = union_all(concurrently(spark, folds, data.folds_at_once(len(candidates))))
+    lines = one_row_each({"candidate": name, "probability": F.col(result)} for name, result in results.items())
+    return scored.select("*", lines).select("candidate", ID, "label", "fold", "probability")
 
 
 def run_selection(

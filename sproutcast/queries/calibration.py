blend_weight_search: join the score log to its labels once

Symptom: The search shuffled about 25 times the size of its input.
Evidence: The label join ran three times, at 79 MB each: for the fit, for the hot-key sketch and for calibrating.
Fix: Checkpoint the labelled log, which keeps its task sizes. out_of_fold_scores, fold_report and calibration_plateaus share the step; their cost was not measured.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2043 -> 1984 s, shuffle 7.71 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.59 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 355 -> 355 MB; at 6 GB of input CPU 9302 -> 9178 s, shuffle 42.63 -> 22.48 GB, spill 4.79 -> 3.42 GB, read 5.22 -> 3.46 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 2080 -> 1954 s, shuffle 7.71 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.59 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 355 -> 355 MB.

@@ -7,6 +7,7 @@ from sproutcast.operators import blending
 from sproutcast.operators.blending import FIT_KEY, Calibrators
 from sproutcast.operators.folds import audit_folds
 from sproutcast.queries import sql_parts as sql
+from sproutcast.runtime.scratch import checkpoint
 from sproutcast.schema import ID
 from sproutcast.sources.tables import load_table, load_tables
 
@@ -78,7 +79,8 @@ def _load_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _blended_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    held_out = _load_held_out(spark, data_dir)
+    # Fitting and applying both read the log, and would each join it to its labels again.
+    held_out = checkpoint(_load_held_out(spark, data_dir))
     return Calibrators.fit(held_out).blended(held_out)
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from sproutcast.operators import blending
 from sproutcast.operators.metrics import RANKING_DECIMALS, ranking_metrics
+from sproutcast.queries import calibration
 from sproutcast.relational import sizing
-from tests.support import assert_same_rows, mean_loss, pairwise_auc, table
+from tests.support import assert_matches_sql, assert_same_rows, frame, mean_loss, pairwise_auc, table
+from tests.traffic import rows_read
 
 
 def test_pooled_negatives_leave_every_metric_as_it_is(spark):
@@ -36,3 +38,14 @@ def test_a_task_ranks_a_bounded_number_of_blended_scores(spark, monkeypatch):
     assert sum(sizes) == 500 * 12 and max(sizes) < 1000
     assert [line.auc for line in report] == pytest.approx([pairwise_auc(labels, scores)] * 12, rel=1e-12)
     assert [line.log_loss for line in report] == pytest.approx([mean_loss(labels, scores)] * 12, rel=1e-12)
+
+
+def test_the_log_is_joined_to_its_labels_once(spark, configure, untidy_dir):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    logged, sessions = (len(frame(untidy_dir, name)) for name in ("validation_scores", "train_sessions"))
+    reports = []
+    read = rows_read(spark, lambda: reports.append(calibration.blend_weight_search(spark, untidy_dir).toArrow()))
+
+    # The log is counted and labelled, and its calibrated copy is counted and averaged.
+    assert 0 < read <= 4 * logged + sessions
+    assert_matches_sql(*reports, calibration.BLEND_WEIGHT_SEARCH_SQL, untidy_dir)

@@ -1,6 +1,7 @@
 """What Spark's own task metrics say about a piece of work."""
 
 from collections.abc import Callable
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +28,18 @@ def file_bytes_read(spark: SparkSession, work: Callable[[], object]) -> int:
     before = so_far()
     work()
     return so_far() - before
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that the work scans from tables, each as often as it is scanned."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, jvm.java.util.ArrayList())
+        return iter(jvm.scala.jdk.javaapi.CollectionConverters.asJava(newest_first))
+
+    before = next((stage.stageId() for stage in stages()), -1)
+    work()
+    return sum(stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > before, stages()))

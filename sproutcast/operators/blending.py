blend_weight_search: calibrate both learners after one shuffle

Symptom: Once the calibration curves outgrew the broadcast threshold, the score log was shuffled and sorted once per learner.
Evidence: The two curve lookups differ in their score cell, so each had its own exchange, of 102 and 92 MB.
Fix: Deal the log once to even tasks by horizon and fold, and send each task only its own folds' curves. Large folds span more tasks; no table is newly broadcast.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2043 -> 1984 s, shuffle 7.71 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.59 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 355 -> 355 MB; at 6 GB of input CPU 9302 -> 9178 s, shuffle 42.63 -> 22.48 GB, spill 4.79 -> 3.42 GB, read 5.22 -> 3.46 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 2080 -> 1954 s, shuffle 7.71 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.59 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 355 -> 355 MB.

@@ -22,7 +22,8 @@ from sproutcast.runtime.scratch import stage
 from sproutcast.schema import HORIZONS, ID, Horizon
 
 LEARNERS = ("a", "b")
-FIT_KEY = ("horizon", "fold", "random_state")
+FOLD_KEY = ("horizon", "fold")
+FIT_KEY = (*FOLD_KEY, "random_state")
 CALIBRATOR_KEY = (*FIT_KEY, "learner")
 
 # The fold number of a report's line of means.
@@ -84,7 +85,7 @@ class Calibrators:
         """Add the clipped ``calibrated_a`` and ``calibrated_b``; null where a row has no curve."""
         fit = {key: F.col(key) for key in FIT_KEY}
         results = {f"calibrated_{name}": (f"score_{name}", fit | {"learner": F.lit(name)}) for name in LEARNERS}
-        calibrated = isotonic.apply_curves(log, self.pieces, results)
+        calibrated = isotonic.apply_curves(log, self.pieces, results, within=FOLD_KEY)
         return calibrated.withColumns({result: clip(F.col(result)) for result in results})
 
     def blended(self, log: DataFrame, blend: Blend = Blend()) -> DataFrame:

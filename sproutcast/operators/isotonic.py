@@ -139,10 +139,12 @@ def apply_curves(
     pieces: LookupTable,
     results: Mapping[str, tuple[str, Mapping[str, Column]]],
     spread_by: Sequence[str] = (ID,),
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add each of the ``results``: a finite score passed through its group's curve; null if either is missing.
 
     A result is given as its score column and the expressions that name its group among the ``curve_pieces``.
+    ``spread_by`` and ``within`` are those of ``look_up``.
     """
     lookups, calibrated = [], []
     for result, (score, group) in results.items():
@@ -152,4 +154,4 @@ def apply_curves(
         lookups.append(pieces.lookup({**group, "cell": _cell(score)}, piece, condition=holds_score))
         on_ramp = f"{at_start} + ({at_stop} - {at_start}) * (({score} - {start}) / ({stop} - {start}))"
         calibrated.append(f"if({at_start} = {at_stop}, {at_start}, least({on_ramp}, {at_stop})) AS {result}")
-    return look_up(rows, lookups, spread_by).selectExpr(*map(quoted, rows.columns), *calibrated)
+    return look_up(rows, lookups, spread_by, within=within).selectExpr(*map(quoted, rows.columns), *calibrated)

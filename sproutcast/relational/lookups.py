@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutcast.functions.names import quoted
+from sproutcast.relational.dealing import Groups
 from sproutcast.relational.frequent import frequent_values
+from sproutcast.relational.sizing import TASK, bounded_tasks
 from sproutcast.runtime.scratch import checkpoint
 from sproutcast.schema import ID
 
@@ -102,7 +104,11 @@ class LookupTable:
 
 
 def look_up(
-    rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str] = (ID,), few: bool = False
+    rows: DataFrame,
+    lookups: Sequence[Lookup],
+    spread_by: Sequence[str] = (ID,),
+    few: bool = False,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add the values of all lookups; no row is lost or repeated. Lookups with equal keys share one shuffle.
 
@@ -110,6 +116,9 @@ def look_up(
     partition they come from. Unlike with a random salt, a retried task sends every row the same way again.
     Where the rows are ``few``, as in a stream's batch, large lookups are first cut down to the entries that the rows
     ask for, which spares those tables a shuffle.
+
+    ``within`` names columns that every lookup matches by name, and whose groups each have few enough entries for a task
+    to hold. The rows are then shuffled once for all large lookups, whatever their other keys.
     """
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -119,9 +128,11 @@ def look_up(
         lookups = [_asked_for(lookup, rows) if lookup.size > limit else lookup for lookup in lookups]
     large = sorted((lookup for lookup in lookups if lookup.size > limit), key=lambda each: str([*each.keys.values()]))
 
+    spread = F.xxhash64(F.spark_partition_id(), *map(quoted, spread_by))
+    if within and large and all(_hash_alike(rows, lookup.entries, within) for lookup in large):
+        rows, large = _join_within_groups(rows, large, within, spread), []
     hot_keys = _hot_keys(rows, large, tasks)
     if any(hot_keys):
-        spread = F.xxhash64(F.spark_partition_id(), *map(quoted, spread_by))
         rows = rows.withColumn(_SALT, F.pmod(spread, F.lit(tasks)).cast("int"))
     for lookup, hot in zip(large, hot_keys):
         rows = _join(rows, _salted(lookup, hot, tasks) if hot else lookup)
@@ -159,6 +170,27 @@ def _join(rows: DataFrame, lookup: Lookup) -> DataFrame:
     return rows.join(entries, matches, "left").drop(*renamed)
 
 
+def _hash_alike(rows: DataFrame, entries: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the keys have the same types in both tables. Equal numbers of different types hash differently."""
+    return rows.select(*keys).dtypes == entries.select(*keys).dtypes
+
+
+def _join_within_groups(rows: DataFrame, lookups: Sequence[Lookup], keys: Sequence[str], spread: Column) -> DataFrame:
+    """Deal the rows out by group, and let each task's rows stream past the entries of its own groups."""
+    groups = Groups.measure(rows, keys)
+    tasks = bounded_tasks(rows.sparkSession, groups.n_rows)
+    rows, same_task = groups.deal(rows, tasks, spread), F.col(TASK) == F.col("_entry_task")
+    for lookup in lookups:
+        local = replace(
+            lookup,
+            entries=groups.copy(lookup.entries, tasks).hint("shuffle_hash"),
+            values={**lookup.values, "_entry_task": TASK},
+            condition=same_task if lookup.condition is None else same_task & lookup.condition,
+        )
+        rows = _join(rows, local).drop("_entry_task")
+    return rows.drop(TASK)
+
+
 def _salted(lookup: Lookup, hot: list[int], tasks: int) -> Lookup:
     """The same join with a salt in its key. Only the entries of hot keys are repeated for every salt."""
     last_salt = F.when(F.xxhash64(*lookup.keys).isin(hot), tasks - 1).otherwise(0)

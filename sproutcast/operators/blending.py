blend_weight_search: tally more before the ranking shuffle

Symptom: Ranking the twelve candidate blends was the largest shuffle of the search, and held its largest task.
Evidence: It wrote 9.0 million tallies in 275 MB. A fold's tied scores lay in all tasks, and every tally carried a loss sum and a cell number that it did not need.
Fix: Deal sessions to even tasks by fold, so that ties merge in place. Send a task's loss once per candidate, and derive the cell after the shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2043 -> 1984 s, shuffle 7.71 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.59 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 355 -> 355 MB; at 6 GB of input CPU 9302 -> 9178 s, shuffle 42.63 -> 22.48 GB, spill 4.79 -> 3.42 GB, read 5.22 -> 3.46 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 2080 -> 1954 s, shuffle 7.71 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.59 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 355 -> 355 MB.

@@ -15,6 +15,7 @@ from sproutcast.functions.names import expressions
 from sproutcast.functions.probability import SCORE_FLOOR, Blend, clip
 from sproutcast.operators import isotonic
 from sproutcast.operators.metrics import RANKING_DECIMALS, ranking_metrics, tie_shares
+from sproutcast.relational.dealing import Groups
 from sproutcast.relational.lookups import LookupTable
 from sproutcast.relational.reshape import one_row_each, stack
 from sproutcast.relational.sizing import TASK, bounded_tasks
@@ -169,15 +170,16 @@ def compare_blends(
     """Out-of-fold ROC AUC and log loss per horizon for each learner weight and geometric share.
 
     The candidates stay columns until the seeds are averaged, so the log is shuffled only once. Each session then
-    becomes a row per candidate, and the tasks are sized for those rows.
+    becomes a row per candidate, and the tasks are sized for those rows. A fold's sessions share their calibrators'
+    plateaus, so they are dealt out together and their ties are counted before the ranking shuffles them.
     """
     a, b = F.col("calibrated_a"), F.col("calibrated_b")
     candidates = {f"blend_{w}_{g}": (w, g) for w in a_percents for g in geometric_percents}
     session = [ID, "horizon", "fold", "label"]
     log = stage(calibrated.select(*session, a, b), "calibrated")
-    n_sessions = log.agg(F.approx_count_distinct(F.xxhash64(*session))).first()[0]
-    tasks = bounded_tasks(log.sparkSession, n_sessions * len(candidates))
-    dealt = log.withColumn(TASK, F.pmod(F.hash(ID), F.lit(tasks))).repartitionById(tasks, TASK)
+    folds = Groups.measure_distinct(log, FOLD_KEY, session)
+    tasks = bounded_tasks(log.sparkSession, folds.n_rows * len(candidates))
+    dealt = folds.deal(log, tasks, F.xxhash64(ID))
     averaged = dealt.groupBy(TASK, *session).agg(
         *(F.avg(Blend(w / 100, g / 100).hybrid(a, b)).alias(name) for name, (w, g) in candidates.items())
     )

@@ -101,13 +101,25 @@ def _threshold_metrics() -> list[Column]:
     )
 
 
+def _tallies_per_task(outcomes: DataFrame, keys: Sequence[str], score: Column, totals: Sequence[str]) -> DataFrame:
+    """Each task's class counts per group and score, with its sums of loss and ``totals`` on one row without a score.
+
+    Those sums take no part in the ranking, so they need not travel with every score.
+    """
+    ranked = {"score": score, "label": F.col("label")}
+    summed = {"loss": row_loss()} | {name: F.col(name) for name in totals}
+    parts = outcomes.select(TASK, *keys, one_row_each([ranked | dict.fromkeys(summed), dict.fromkeys(ranked) | summed]))
+    sums = (F.sum(name).alias(name) for name in summed)
+    return parts.groupBy(TASK, *keys, "score").agg(*class_counts(), *sums).drop(TASK)
+
+
 def _pool_between_positives(counts: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """Add up the tasks' tallies of rounded scores, and merge neighbouring scores that hold no positive.
 
     How negatives rank among themselves changes no metric, so with a rare label few rows are left to be ordered.
     """
-    cell = [*keys, "_cell"]
-    in_cells = counts.withColumn("_cell", F.expr(f"score div {_CELL_WIDTH}")).repartition(tasks, *cell)
+    cell, cell_no = [*keys, "_cell"], F.expr(f"score div {_CELL_WIDTH}")
+    in_cells = counts.repartition(tasks, *keys, cell_no).withColumn("_cell", cell_no)
     so_far = Window.partitionBy(*cell).orderBy("score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_hit = F.col("positives") > 0
     stretch = {"_hits": F.count_if(is_hit).over(so_far), "_is_hit": is_hit}
@@ -138,14 +150,13 @@ def ranking_metrics(
     Very many outcomes can come dealt to ``tasks`` by their column ``TASK``. No later step then has larger tasks.
     """
     score = F.col("score") if decimals is None else rounded_score(decimals)
-    sums = expressions(**{name: f"sum({name})" for name in totals})
     if tasks is None:
+        sums = expressions(**{name: f"sum({name})" for name in totals})
         counts = outcomes.groupBy(*keys, score.alias("score")).agg(*_score_tallies(), *sums)
     elif decimals is None:
         raise ValueError("outcomes that are dealt to tasks need decimals to be ranked at")
     else:
-        per_task = outcomes.groupBy(TASK, *keys, score.alias("score")).agg(*_score_tallies(), *sums)
-        counts = checkpoint(_pool_between_positives(per_task.drop(TASK), keys, tasks))
+        counts = checkpoint(_pool_between_positives(_tallies_per_task(outcomes, keys, score, totals), keys, tasks))
         tasks = bounded_tasks(outcomes.sparkSession, counts.count())
     return _with_mean_loss(metrics_from_counts(counts, keys, ["loss", *totals], tasks))
 

@@ -32,6 +32,12 @@ class Groups:
         n_rows, (sizes,) = frequent_values(rows, [F.xxhash64(*keys)], MAX_GROUPS, tracked=10 * MAX_GROUPS)
         return cls(keys, n_rows, sizes)
 
+    @classmethod
+    def measure_distinct(cls, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> "Groups":
+        """The estimated groups once rows that agree in ``columns`` are merged. The ``keys`` must have few values."""
+        sizes = dict(rows.groupBy(F.xxhash64(*keys)).agg(F.approx_count_distinct(F.xxhash64(*columns))).collect())
+        return cls(keys, sum(sizes.values()), sizes)
+
     def deal(self, rows: DataFrame, tasks: int, spread: Column) -> DataFrame:
         """Send each row to its ``TASK``. The rows of a group that agree in the hash ``spread`` stay together."""
         return rows.withColumn(TASK, self._task(tasks, spread)).repartitionById(tasks, TASK)

@@ -10,7 +10,7 @@ from sproutcast.operators.metrics import RANKING_DECIMALS, ranking_metrics
 from sproutcast.queries import calibration
 from sproutcast.relational import sizing
 from tests.support import assert_matches_sql, assert_same_rows, frame, mean_loss, pairwise_auc, table
-from tests.traffic import rows_read
+from tests.traffic import rows_read, shuffled_bytes
 
 
 def test_pooled_negatives_leave_every_metric_as_it_is(spark):
@@ -49,3 +49,21 @@ def test_the_log_is_joined_to_its_labels_once(spark, configure, untidy_dir):
     # The log is counted and labelled, and its calibrated copy is counted and averaged.
     assert 0 < read <= 4 * logged + sessions
     assert_matches_sql(*reports, calibration.BLEND_WEIGHT_SEARCH_SQL, untidy_dir)
+
+
+def test_outcomes_without_a_score_or_label_are_measured_alike_when_dealt(spark):
+    outcomes = [(score, label) for score in (None, float("nan"), 0.0, 0.25, 1.0) for label in (None, 0, 0, 1)]
+    rows = [(n % 3, "mixed", *outcome, n) for n, outcome in enumerate(outcomes)] + [(0, None, None, None, None)] * 2
+    outcomes = table(spark, f"{sizing.TASK} int, key string, score double, label int, visits int", rows)
+    dealt = ranking_metrics(outcomes.repartitionById(3, sizing.TASK), ["key"], RANKING_DECIMALS, ["visits"], tasks=3)
+    assert_same_rows(dealt, ranking_metrics(outcomes, ["key"], RANKING_DECIMALS, ["visits"]))
+
+
+def test_the_ties_of_a_fold_are_counted_before_they_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MOST_ROWS", 24_000)
+    monkeypatch.setattr(sizing, "FEWEST_ROWS", 24_000)
+    # Each of ten folds has 200 plateaus of its own, with ten sessions on each.
+    count, plateau = 20_000, "(id % 2000 + 1) / 2001"
+    scores = f"{plateau} AS calibrated_a", f"sqrt({plateau}) AS calibrated_b"
+    log = spark.range(count).selectExpr("id", "7 AS horizon", "id % 10 AS fold", "int(id % 997 = 0) AS label", *scores)
+    assert 0 < shuffled_bytes(spark, lambda: blending.compare_blends(log).collect()) < count * 12 * 8

stream_session_upsert: pick a batch's latest versions once

Symptom: Every batch was read five times, and the whole job read nine rows for each input row.
Evidence: Three of a batch's scans only served to drop its repeated ids, which reading or folding the table does again for all changes.
Fix: Store later batches' changes as they came, and leave their repeats to that step. The full copy is still stored with one row per id, and the table reads the same after every batch.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1730 -> 1266 s, shuffle 1.16 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 4.60 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7041 -> 5668 s, shuffle 6.95 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 38.38 -> 28.15 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1600 -> 1302 s, shuffle 1.16 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 4.59 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -63,12 +63,16 @@ class KeyedTable:
     same result however its input is split and ordered. A merge stores only the batch's combined rows, as changes that
     reading applies to the last full copy, so a small batch never rewrites a large table. It then publishes a numbered
     manifest of the live folders, so that nothing ever lists all that were written.
+
+    Reading and folding always combine the changes again. Where that takes several scans and removes few rows, turn off
+    ``combine_changes`` to store a batch's changes as they came. The full copy is combined in any case.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
+    combine_changes: bool = True
 
     def applied(self) -> list[str]:
         """The names of the batches merged so far, oldest first."""
@@ -90,9 +94,11 @@ class KeyedTable:
             absorbed.update([live.popitem()])
         if absorbed:
             rows = self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in absorbed)).unionByName(rows)
+        if self.combine_changes or absorbed or not live:
+            rows = self.combine(rows)
 
         folder = f"batch-{number:09d}-{uuid.uuid4().hex}"
-        self.combine(rows).write.parquet(f"{self.path}/{folder}")
+        rows.write.parquet(f"{self.path}/{folder}")
         live[folder] = files.size_in_bytes(self.spark, f"{self.path}/{folder}")
         draft = f"{self.path}/manifests/_{folder}"
         files.write_json(self.spark, draft, {"batch": name, "sizes": live})

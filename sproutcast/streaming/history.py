@@ -27,7 +27,8 @@ def session_upsert(records: DataFrame, folder: str) -> StreamJob:
     The versions live in the table rather than in stream state, which would have to hold the whole history.
     """
     spark = records.sparkSession
-    sessions = KeyedTable(spark, f"{folder}/table", [ID], partial(latest, keys=[ID], precedence=[UPDATED_AT]))
+    newest = partial(latest, keys=[ID], precedence=[UPDATED_AT])
+    sessions = KeyedTable(spark, f"{folder}/table", [ID], newest, combine_changes=False)
     quarantine = BatchLog(spark, f"{folder}/quarantine")
 
     def upsert(batch: DataFrame, number: int) -> None:

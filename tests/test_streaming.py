@@ -13,15 +13,17 @@ from sproutcast.plans import live
 from sproutcast.queries import streams
 from sproutcast.relational.lookups import LookupTable, look_up, matching_rows
 from sproutcast.schema import SESSION_SCHEMA
+from sproutcast.sources import stored
 from sproutcast.sources.tables import load_table
 from sproutcast.streaming.history import MONTHLY_ADOPTION_INPUT, monthly_adoption, session_upsert
 from sproutcast.streaming.job import StreamJob
 from sproutcast.streaming.monitoring import waiting_table
 from sproutcast.streaming.scoring import SESSION_FEATURES_INPUT, session_features
 from sproutcast.streaming.sources import replay_table
+from tests.made_up import moment, sessions_table
 from tests.support import assert_matches_sql, assert_same_rows, frame
 from tests.test_versions import TOPIC_BYTES, wide_sessions
-from tests.traffic import shuffled_bytes
+from tests.traffic import rows_read, shuffled_bytes
 
 PRIOR, TRAIN, TEST, SCORES = "prior_sessions", "train_sessions", "test_sessions", "horizon_scores"
 
@@ -124,3 +126,36 @@ def test_a_stream_shuffles_only_the_sessions_that_come_more_than_once(spark, tmp
 
     assert 0 < shuffled_bytes(spark, lambda: job.catch_up().write.parquet(result)) < count * TOPIC_BYTES / 2
     assert_same_rows(spark.read.parquet(result).groupBy(F.unix_seconds("updated_at")).count(), [(0, count - 2), (1, 1)])
+
+
+def test_a_batch_of_changes_is_scanned_only_for_the_table_and_the_quarantine(spark, tmp_path):
+    count, source = 110_000, str(tmp_path / "source")
+    wide_sessions(spark, 10).write.parquet(source)
+    job = live.watch_session_versions(spark, source, str(tmp_path / "job"), files_per_batch=3)
+    job.catch_up()
+    wide_sessions(spark, count).write.parquet(source, mode="append")
+
+    assert rows_read(spark, lambda: job.start(availableNow=True).awaitTermination()) == 2 * count
+    assert job.result().count() == count
+
+
+@pytest.mark.parametrize("few_changes_share", [0, 100])
+def test_repeats_within_a_batch_never_show_in_the_table(spark, monkeypatch, tmp_path, few_changes_share):
+    monkeypatch.setattr(stored, "FEW_CHANGES_SHARE", few_changes_share)
+    monkeypatch.setattr(stored, "MAX_LIVE_FOLDERS", 3)
+    # Made-up versions, as id, hour and county. The fourth batch folds all earlier ones into a new full copy.
+    batches = [
+        [("a", 1, "x"), ("a", 2, None), (None, 1, "x")],
+        [("a", 0, "z"), ("b", 1, None), ("b", 1, "x"), ("b", 1, "x"), (None, 1, "x"), (None, 1, "x")],
+        [],
+        [("", 1, "x"), ("", 1, "y"), ("b", 3, None)],
+        [("c", 1, "x"), ("c", 1, "x"), ("a", 2, "x")],
+    ]
+    source = tmp_path / f"{PRIOR}.parquet"
+    source.mkdir()
+    job = live.watch_session_versions(spark, str(source), str(tmp_path / "job"), files_per_batch=1)
+    for number, versions in enumerate(batches):
+        rows = [{"id": key, "updated_at": moment(hour), "county": county} for key, hour, county in versions]
+        pq.write_table(sessions_table(rows), source / f"{number}.parquet")
+        assert_matches_sql(job.catch_up().toArrow(), streams.STREAM_SESSION_UPSERT_SQL, str(tmp_path))
+    assert stored.BatchLog(spark, f"{tmp_path}/job/quarantine").read().count() == 3

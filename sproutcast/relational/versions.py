stream_session_upsert: stop counting once a table proves large

Symptom: Picking the latest versions read every row once more than the work needs.
Evidence: Full counts of the first batch and of the stored table, 5.5 million rows, only chose between the plans for small and large tables.
Fix: Read only until the size limit is passed. The same plan is chosen, and it works on all rows as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1730 -> 1266 s, shuffle 1.16 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 4.60 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7041 -> 5668 s, shuffle 6.95 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 38.38 -> 28.15 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1600 -> 1302 s, shuffle 1.16 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 4.59 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -18,13 +18,18 @@ def latest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> D
     A row that is alone with its key stays where it is: only the key's hash is shuffled. That takes several scans, so
     ``rows`` should come from storage.
     """
-    if rows.count() <= FEW_ROWS:
+    if not _has_more_than(rows, FEW_ROWS):
         return _greatest(rows, keys, precedence)
     repeated = checkpoint(rows.groupBy(key_hash(keys)).count().where("count > 1").select(KEY_HASH))
     contested, alone = split_by_keys(rows, keys, repeated)
     return alone.unionByName(_greatest(contested, keys, precedence))
 
 
+def _has_more_than(rows: DataFrame, count: int) -> bool:
+    """Unlike counting, this stops reading as soon as the answer is known."""
+    return len(rows.select().offset(count).take(1)) > 0
+
+
 def _greatest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """As an aggregate it is applied before the shuffle too, so a key repeated many times costs no more."""
     compared = [*precedence, *(name for name in rows.columns if name not in (*keys, *precedence))]

@@ -8,7 +8,7 @@ from sproutcast.relational import key_filter, versions
 from sproutcast.schema import SESSION_SCHEMA
 from tests.made_up import moment
 from tests.support import assert_same_rows, rows_of, table
-from tests.traffic import shuffled_bytes
+from tests.traffic import rows_read, shuffled_bytes
 
 TOPIC_BYTES = 128
 LINES = "file_name string, line_no long, line_text string, uploaded_at timestamp"
@@ -31,6 +31,25 @@ def test_the_latest_version_wins_however_full_the_filter_is(spark, monkeypatch,
     assert_same_rows(versions.latest(rows, ["key"], ["time"]), winners)
 
 
+def test_a_large_table_is_not_read_through_just_to_learn_that_it_is_large(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(versions, "FEW_ROWS", 100)
+    count, source, result = 60_000, str(tmp_path / "source"), str(tmp_path / "result")
+    wide_sessions(spark, count).union(wide_sessions(spark, 5)).write.parquet(source)
+
+    def keep_latest() -> None:
+        versions.latest(spark.read.parquet(source), ["id"], ["updated_at"]).write.parquet(result)
+
+    assert 0 < rows_read(spark, keep_latest) < 3.2 * count
+    assert spark.read.parquet(result).count() == count
+
+
+@pytest.mark.parametrize("count", [0, 3, 4])
+def test_the_latest_version_wins_on_either_side_of_the_size_limit(spark, monkeypatch, count):
+    monkeypatch.setattr(versions, "FEW_ROWS", 3)
+    rows = [(time, None) for time in range(count)]
+    assert_same_rows(versions.latest(table(spark, "time int, key string", rows), ["key"], ["time"]), rows[-1:])
+
+
 def test_an_upload_is_merged_without_shuffling_the_history(spark, configure, tmp_path):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     count, store = 120_000, HistoryStore(spark, str(tmp_path / "store"))

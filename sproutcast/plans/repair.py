repair_training_days: list and count the days in one narrow scan

Symptom: Every session was read five times, and every table was written twice in full.
Evidence: All columns were staged (168 MB), and that copy was scanned for the tables, the unreadable days, the report and the result.
Fix: Stage only ids and days, count the formats during that write, and store the unreadable days apart. The tables are rewritten straight from their input, which parses each day once more.
Effect: at 1 GB of input CPU 1386 -> 1050 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.63 GB, longest task 54 -> 31 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 6044 -> 5436 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.89 -> 9.74 GB, longest task 59 -> 48 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 1372 -> 1252 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.63 GB, longest task 53 -> 39 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -1,19 +1,23 @@
 """Rewriting training days from several formats into the one that all other jobs read."""
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sproutcast.functions.dates import FIELD_DATE_FORMATS, UNREADABLE, format_of, iso_day
+from sproutcast.functions.dates import FIELD_DATE_FORMATS, MISSING, UNREADABLE, format_of, iso_day
 from sproutcast.operators.columns import require_columns
 from sproutcast.plans.reporting import report_table
-from sproutcast.relational.reshape import stack
+from sproutcast.relational.reshape import constant_rows, stack
 from sproutcast.runtime.scratch import stage
 from sproutcast.schema import ID, ORIGIN, TRAINING_DAY
 from sproutcast.sources.outputs import write_table
 from sproutcast.sources.tables import read_inputs
 
+_ORIGINS = ("prior", "train", "test")
+_IS_UNREADABLE = "is_unreadable"
+
 
 def run_day_repair(
     spark: SparkSession, history: str, train: str, test: str, output: str, formats: Sequence[str] = FIELD_DATE_FORMATS
@@ -22,17 +26,30 @@ def run_day_repair(
 
     Returns every session's origin, id, ``raw_day``, ``day_format`` and repaired day, which is null if unreadable.
     """
-    raw, repairs = F.col(TRAINING_DAY).cast("string"), {}
+    raw = F.col(TRAINING_DAY).cast("string")
     days = {"raw_day": raw, "day_format": format_of(raw, formats), TRAINING_DAY: iso_day(raw, formats)}
-    for origin, sessions in zip(("prior", "train", "test"), read_inputs(spark, history, train, test)):
+    tables, repairs = dict(zip(_ORIGINS, read_inputs(spark, history, train, test))), {}
+    for origin, sessions in tables.items():
         require_columns(sessions, [ID, TRAINING_DAY], f"the {origin} sessions")
-        repair = F.struct(ID, *(value.alias(name) for name, value in days.items()))
-        parsed = stage(sessions.withColumn("_repair", repair), "days")
-        repaired = parsed.withColumn(TRAINING_DAY, F.col(f"_repair.{TRAINING_DAY}")).drop("_repair")
-        write_table(repaired, f"{output}/{origin}_sessions.parquet")
-        repairs[origin] = parsed.select("_repair.*")
-    listed = stack(repairs)
-    unreadable = listed.where(F.col("day_format") == UNREADABLE)
-    write_table(unreadable.select(ORIGIN, ID, "raw_day"), f"{output}/unreadable_days")
-    report_table(listed.groupBy(ORIGIN, "day_format").agg(F.count("*").alias("n_rows")), output, "day_formats")
-    return listed
+        repairs[origin] = sessions.select(ID, *(value.alias(name) for name, value in days.items()))
+    # The days are listed first, because a repaired table may replace its own input.
+    listed, counts = _stage_and_count(stack(repairs), formats)
+    for origin, sessions in tables.items():
+        write_table(sessions.withColumn(TRAINING_DAY, days[TRAINING_DAY]), f"{output}/{origin}_sessions.parquet")
+    write_table(listed.where(_IS_UNREADABLE).select(ORIGIN, ID, "raw_day"), f"{output}/unreadable_days")
+    report_table(counts, output, "day_formats")
+    return listed.drop(_IS_UNREADABLE)
+
+
+def _stage_and_count(days: DataFrame, formats: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """From one scan: the days, with the unreadable ones stored apart, and their number per origin and format."""
+    groups = sorted(product(_ORIGINS, {*formats, MISSING, UNREADABLE}))
+    tallies = (F.count_if((F.col(ORIGIN) == origin) & (F.col("day_format") == name)) for origin, name in groups)
+    seen = Observation()
+    counted = days.observe(seen, F.array(*tallies).alias("n_rows"))
+    staged = stage(counted.withColumn(_IS_UNREADABLE, F.col("day_format") == UNREADABLE), "days", _IS_UNREADABLE)
+    lines = (
+        {ORIGIN: origin, "day_format": name, "n_rows": F.lit(n_rows).cast("bigint")}
+        for (origin, name), n_rows in zip(groups, seen.get["n_rows"])
+    )
+    return staged, constant_rows(days.sparkSession, lines).where("n_rows > 0")

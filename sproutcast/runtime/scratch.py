@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sproutcast.runtime import files
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a single-machine session may leave it unset."""
@@ -36,8 +38,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into Parquet. Suits wide tables whose readers prune columns or filter."""
+def stage(rows: DataFrame, purpose: str, split_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into Parquet. Suits wide tables whose readers prune columns or filter.
+
+    ``split_by`` names a boolean column whose values get files of their own, so that a filter on it reads no other rows.
+    """
     path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
+    if split_by is None:
+        rows.write.parquet(path)
+    else:
+        _write_split(rows, path, split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _write_split(rows: DataFrame, path: str, flag: str) -> None:
+    """Spark sorts each task's rows by the flag, unless a task may keep more files open than the flag has values."""
+    settings = rows.sparkSession.conf
+    is_unset = settings.get(_OPEN_FILES, None) is None
+    if is_unset:
+        settings.set(_OPEN_FILES, 4)
+    try:
+        rows.write.parquet(path, partitionBy=flag)
+    finally:
+        if is_unset:
+            settings.unset(_OPEN_FILES)

stream_session_upsert: scan stored batches apart

Symptom: With one id on a fifth of the rows, storing batches as they came made the largest task larger.
Evidence: One scan packed several stored files into a task, which sorted all their rows of that id. Spark's event log on a skewed copy shows 56 MB, up from 50.
Fix: Scan each uncombined batch on its own, so that it is split about as it was on arrival.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1730 -> 1266 s, shuffle 1.16 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 4.60 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7041 -> 5668 s, shuffle 6.95 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 38.38 -> 28.15 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1600 -> 1302 s, shuffle 1.16 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 4.59 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,15 +7,16 @@ to a folder.
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from sproutcast.relational.key_filter import key_hash, split_by_keys
 from sproutcast.relational.lookups import matching_rows
+from sproutcast.relational.reshape import union_all
 from sproutcast.runtime import files
 
 # A keyed table never has more live folders than this. A merge that would exceed it takes in the newest folder, and
@@ -93,7 +94,7 @@ class KeyedTable:
         while len(live) >= MAX_LIVE_FOLDERS or live and sum(absorbed.values()) >= REWRITE_SHARE * [*live.values()][-1]:
             absorbed.update([live.popitem()])
         if absorbed:
-            rows = self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in absorbed)).unionByName(rows)
+            rows = self._scan(self.spark.read, (f"{self.path}/{folder}" for folder in absorbed)).unionByName(rows)
         if self.combine_changes or absorbed or not live:
             rows = self.combine(rows)
 
@@ -111,7 +112,7 @@ class KeyedTable:
         full = self.spark.read.parquet(full_folder)
         if not later:
             return full
-        changes = self.spark.read.schema(full.schema).parquet(*dict(later))
+        changes = self._scan(self.spark.read.schema(full.schema), dict(later))
         if sum(size for _, size in later) > FEW_CHANGES_SHARE * full_size:
             return self.combine(full.unionByName(changes))
 
@@ -130,6 +131,10 @@ class KeyedTable:
         """The last full copy, then the changes since. The data files of other folders are no longer read."""
         return list(self._live_sizes())
 
+    def _scan(self, reader: DataFrameReader, folders: Iterable[str]) -> DataFrame:
+        """Uncombined batches are scanned apart, so that a task sorts no more rows of a hot key than on arrival."""
+        return reader.parquet(*folders) if self.combine_changes else union_all(map(reader.parquet, folders))
+
     def _live_sizes(self) -> dict[str, int]:
         if not (merges := self._count_merges()):
             raise FileNotFoundError(f"{self.path} holds no table")

@@ -55,6 +55,21 @@ def test_many_changes_are_folded_into_a_new_copy(spark, totals):
     assert len(totals.live_folders()) == 2 and rows_of(totals.read()) == [("x", 10)]
 
 
+def test_no_task_gathers_the_rows_of_several_uncombined_batches(spark, request, tmp_path):
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    request.addfinalizer(partial(spark.conf.unset, "spark.sql.files.minPartitionNum"))
+    sizes = []
+
+    def combine(rows):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return add_up(rows, ["key"])
+
+    totals = KeyedTable(spark, str(tmp_path), ["key"], combine, combine_changes=False)
+    for number in range(4):
+        totals.merge(str(number), amounts(spark, *[("hot", 1)] * 10).coalesce(1))
+    assert rows_of(totals.read()) == [("hot", 40)] and max(sizes) == 10
+
+
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 500)
     files = {"a b+c%.csv": [f"line {n}" if n % 7 else "" for n in range(1, 400)], "short.csv": ["only"]}
